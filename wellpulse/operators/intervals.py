@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import MICROS, MINUTE_S, instant, period
 from wellpulse.operators.rows import stack
-from wellpulse.operators.sequences import running_totals, with_previous
+from wellpulse.operators.sequences import sequenced
 from wellpulse.operators.spans import FOREVER
 from wellpulse.session import cut_lineage
 
@@ -26,8 +26,8 @@ def overlap_summary(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "ts")
         .agg(F.sum("change").alias("change"))
     )
-    levels = running_totals(
-        changes, keys, period("ts", TIME_BLOCK_S), ["ts"], {"active": F.col("change")}
+    levels = sequenced(
+        changes, keys, period("ts", TIME_BLOCK_S), ["ts"], totals={"active": F.col("change")}
     )
     # Covered time is the sum of the instants at which cover ends, less those at which it begins.
     ends, begins = F.col("active") == 0, F.col("active") == F.col("change")
@@ -63,11 +63,12 @@ def totals_within(
         .agg(F.min("position").alias("start"), F.max("position").alias("position"))
     )
     amounts = stretches.groupBy(*keys, "position").agg(*(F.sum(n).alias(n) for n in counts))
-    visits = with_previous(
+    visits = sequenced(
         stretches.where(F.col(visitor).isNotNull()).select(*keys, visitor, "position"),
         [*keys, visitor],
         F.shiftright("position", POSITION_BLOCK_BITS),
         ["position"],
+        previous=[],
     ).selectExpr(*keys, "position", "previous.position AS after", "1L AS visitors")
     points = stack([amounts, visits]).fillna({"after": 0})
     return _sums_in_ranges(points, ranges, interval_id, keys, [*counts, "visitors"])
@@ -79,12 +80,12 @@ def _stretches(intervals, interval_id, events, keys, counts, visitor) -> DataFra
         *keys, interval_id, "stack(2, starts_at, 1, ends_at, -1) AS (ts, change)"
     )
     is_edge = F.col("change").isNotNull()
-    timeline = running_totals(
+    timeline = sequenced(
         stack([edges, events]),
         keys,
         period("ts", TIME_BLOCK_S),
         ["ts", F.asc_nulls_last(interval_id)],
-        {"position": is_edge.cast("long"), "active": F.col("change")},
+        totals={"position": is_edge.cast("long"), "active": F.col("change")},
     )
     return (
         timeline.where(is_edge | (F.col("active") > 0))
@@ -117,12 +118,12 @@ def _sums_in_ranges(points, ranges, range_id, keys, amounts) -> DataFrame:
     tiled_ranges = ranges.select("*", levels).selectExpr(
         *keys, "level", "shiftright(start, level) AS tile", "position", range_id
     )
-    totals = running_totals(
+    totals = sequenced(
         stack([tiled_points, tiled_ranges]),
         [*keys, "level", "tile"],
         F.shiftright("position", POSITION_BLOCK_BITS),
         ["position", F.asc_nulls_last(range_id)],
-        {name: F.coalesce(name, F.lit(0)) for name in amounts},
+        totals={name: F.coalesce(name, F.lit(0)) for name in amounts},
     )
     return (
         totals.where(F.col(range_id).isNotNull())

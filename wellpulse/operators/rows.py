@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXPANSION_CHUNK = 4_096
+MIN_OUTPUTS_PER_TASK = 100_000
+MAX_OUTPUTS_PER_TASK = 20_000_000
 
 
 def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -29,15 +31,27 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def expand(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def expand(
+    rows: DataFrame, first: Column, last: Column, name: str, tasks: int | None = None
+) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, and not at all if none.
 
-    Long ranges are produced chunk by chunk, so no range has to fit into one array.
+    Long ranges are produced chunk by chunk, so no range has to fit into one array. Given a
+    number of ``tasks``, the chunks are dealt out to them, so that they share a long range too.
     """
     starts = F.when(first <= last, F.sequence(first, last, F.lit(EXPANSION_CHUNK)))
+    chunks = rows.select("*", last.alias("_last"), F.explode(starts).alias("_from"))
+    if tasks:
+        chunks = chunks.repartition(tasks)
     chunk = F.sequence("_from", F.least(F.col("_from") + (EXPANSION_CHUNK - 1), "_last"))
-    return (
-        rows.select("*", last.alias("_last"), F.explode(starts).alias("_from"))
-        .withColumn(name, F.explode(chunk))
-        .drop("_from", "_last")
-    )
+    return chunks.withColumn(name, F.explode(chunk)).drop("_from", "_last")
+
+
+def tasks_for(rows: DataFrame, outputs: Column) -> int:
+    """The tasks needed to turn each row into ``outputs`` values. Runs a small aggregation.
+
+    Spark sizes tasks by their input, which says little where a row can grow a millionfold.
+    """
+    total = rows.agg(F.sum(outputs)).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(total // MAX_OUTPUTS_PER_TASK + 1, min(total // MIN_OUTPUTS_PER_TASK, cores))

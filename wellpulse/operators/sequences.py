@@ -2,8 +2,7 @@
 
 A window over a key sends all of the key's rows through one task. Here the caller cuts the order
 into blocks, usually periods of time. Rows are windowed per key and block, and only one summary
-row per block is windowed per key, to tell each block what lies beyond its edges. ``block`` must
-never fall as ``order`` rises, and null keys are equal.
+row per block is windowed per key, to tell each block what lies beyond its edges.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,70 +13,46 @@ from pyspark.sql import functions as F
 from wellpulse.operators.rows import stack
 
 
-def running_totals(
+def sequenced(
     rows: DataFrame,
     keys: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+    *,
+    totals: Mapping[str, Column] | None = None,
+    previous: Sequence[str] | None = None,
+    following: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add each of ``amounts``, summed over the key's rows up to and including this one."""
-    blocked = rows.withColumns({"_block": block, **amounts})
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    """Add what a window over ``keys`` in ascending ``order`` would, all in a single pass.
+
+    Each of ``totals`` becomes a column, summed over the key's rows up to and including this one.
+    ``previous`` and ``following`` each ask for a struct of that name, which holds ``order`` and
+    the listed columns of the neighbouring row, and is null where there is none.
+
+    ``block`` must never fall as ``order`` rises. Null keys are equal.
+    """
+    totals = totals or {}
+    over_blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    # What a block is told travels as an extra row, which sorts before the block's own.
+    in_block = Window.partitionBy("_block", *keys).orderBy("_own", *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    told = {name: F.sum(F.sum(name)).over(earlier_blocks) for name in totals}
+    results = {name: F.sum(name).over(so_far) for name in totals}
+    if previous is not None:
+        row = F.struct(*order, *previous)
+        told["previous"] = F.lag(F.max(row)).over(over_blocks)
+        own_or_told = F.when(F.col("_own"), row).otherwise(F.col("previous"))
+        results["previous"] = F.lag(own_or_told).over(in_block)
+    if following is not None:
+        row = F.struct(*order, *following)
+        told["following"] = F.lead(F.min(row)).over(over_blocks)
+        beyond = F.first("following").over(so_far)
+        results["following"] = F.coalesce(F.lead(row).over(in_block), beyond)
+
+    own = rows.withColumns({"_block": block, "_own": F.lit(True), **totals})
+    summaries = own.groupBy(*keys, "_block").agg(
+        F.lit(False).alias("_own"), *(value.alias(name) for name, value in told.items())
     )
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({name: F.sum(name).over(earlier_blocks) for name in amounts})
-    )
-    so_far = (
-        Window.partitionBy("_block", *keys)
-        .orderBy("_own", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {name: F.sum(name).over(so_far) for name in amounts}
-    return _computed_beside(blocked, carried, totals)
-
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[str],
-    columns: Sequence[str] = (),
-) -> DataFrame:
-    """Add the struct ``previous``: ``order`` and ``columns`` of the key's row before this one."""
-    return _with_neighbour(rows, keys, block, order, columns, "previous", F.asc, F.max)
-
-
-def with_following(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[str],
-    columns: Sequence[str] = (),
-) -> DataFrame:
-    """Add the struct ``following``: ``order`` and ``columns`` of the key's row after this one."""
-    return _with_neighbour(rows, keys, block, order, columns, "following", F.desc, F.min)
-
-
-def _with_neighbour(rows, keys, block, order, columns, name, direction, outermost) -> DataFrame:
-    """Copy each block's outermost row into the next block that has rows, then look one back."""
-    blocked = rows.withColumn("_block", block)
-    row = F.struct(*order, *columns)
-    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy(direction("_block")))
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(outermost(row).alias("_edge"))
-        .select(*keys, "_edge.*", next_block.alias("_block"))
-        .where(F.col("_block").isNotNull())
-    )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
-    return _computed_beside(blocked, carried, {name: F.lag(row).over(in_block)})
-
-
-def _computed_beside(own: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add window ``columns`` that also see the ``carried`` rows, and keep only the ``own`` rows."""
-    both = stack([own.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))])
-    return both.withColumns(columns).where("_own").drop("_own", "_block")
+    return stack([own, summaries]).withColumns(results).where("_own").drop("_own", "_block")

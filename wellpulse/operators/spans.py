@@ -1,7 +1,7 @@
 """Spans of time, held as plain numbers so that filters on them reach the file scan."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,18 @@ class Span:
         """Whether the span overlaps the UTC day spelt YYYY-MM-DD."""
         return _day(self.first) <= day and (self.last >= FOREVER or day <= _day(self.last))
 
+    def covers_day(self, day: str) -> bool:
+        """Whether all of the UTC day spelt YYYY-MM-DD lies within the span."""
+        return _day(self.first - 1) < day < _day(self.last + 1)
+
     def reaching_back(self, seconds: int) -> "Span":
         """The span, begun ``seconds`` earlier."""
         return Span(max(self.first - seconds * MICROS, BEGINNING), self.last)
 
+    def preceding(self, seconds: int) -> "Span":
+        """The ``seconds`` just before the span."""
+        return Span(self.reaching_back(seconds).first, self.first - 1)
+
     def hull(self, other: "Span") -> "Span":
         """The shortest span that contains both."""
         return Span(min(self.first, other.first), max(self.last, other.last))
@@ -66,6 +74,11 @@ ALWAYS = Span()
 NEVER = Span(FOREVER, BEGINNING)
 
 
+def day_span(day: date) -> Span:
+    """All of a UTC day."""
+    return Span(*(to_micros(datetime.combine(day, clock)) for clock in (time.min, time.max)))
+
+
 def time_span(rows: DataFrame, column: str = "ts") -> Span:
     """From the earliest to the latest value of a timestamp column. Runs a small aggregation."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()

@@ -69,9 +69,14 @@ def volume(days_in: Column) -> Column:
     return FIRST_DAY_VOLUME + DAILY_GAIN * days_in
 
 
-def daily_forecasts(calls: DataFrame) -> DataFrame:
-    """One row per accepted call and day of its range, both ends included."""
-    days = expand(calls.where(is_accepted()), F.lit(0), _days_in("last_day"), "days_in")
+def days_asked() -> Column:
+    """The length of an accepted call's range, both ends included; null for a rejected call."""
+    return F.when(is_accepted(), _days_in("last_day") + 1)
+
+
+def daily_forecasts(calls: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per accepted call and day of its range, shared out between ``tasks`` if given."""
+    days = expand(calls.where(is_accepted()), F.lit(0), _days_in("last_day"), "days_in", tasks)
     return days.select(
         "request_id",
         "id_well",
@@ -113,7 +118,7 @@ def outcomes_by_day(calls: DataFrame) -> DataFrame:
 
 def demand_by_field(calls: DataFrame, wells: DataFrame) -> DataFrame:
     """How much is asked for per asset and field, with unknown wells as a group of their own."""
-    days = (_days_in("last_day") + 1).alias("days")
+    days = days_asked().alias("days")
     asked = (
         once(calls.where(is_accepted()), "request_id", "id_well", "caller_id", days)
         .groupBy("id_well", "caller_id")

@@ -14,7 +14,7 @@ from wellpulse.functions.clock import HOUR_S, MICROS, MINUTE_S, next_period, per
 from wellpulse.functions.exposition import sample_line
 from wellpulse.operators.quantiles import bucket_percentiles, exact_percentiles
 from wellpulse.operators.rows import expand, stack
-from wellpulse.operators.sequences import running_totals, with_following
+from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.requests import counted
 
 SCRAPE_INTERVAL_S = 15
@@ -28,6 +28,7 @@ LATENCY_BUCKET = f"{LATENCY}_bucket"
 LATENCY_COUNT = f"{LATENCY}_count"
 LATENCY_SUM = f"{LATENCY}_sum"
 BUCKET_BOUNDS = (0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, math.inf)
+BUCKET_COLUMNS = tuple(f"bucket_{n}" for n in range(len(BUCKET_BOUNDS)))
 
 FAMILIES = {
     REQUESTS_TOTAL: ("counter", "Requests handled."),
@@ -43,15 +44,13 @@ PERCENTILES = (50, 95, 99)
 
 def bucket_tests() -> dict[str, Column]:
     """For each bucket in rising order, a column name and whether a request falls into it."""
-    return {
-        f"bucket_{n}": F.col("latency_us") / MICROS <= bound
-        for n, bound in enumerate(BUCKET_BOUNDS)
-    }
+    latency_s = F.col("latency_us") / MICROS
+    return {name: latency_s <= bound for name, bound in zip(BUCKET_COLUMNS, BUCKET_BOUNDS)}
 
 
 def bucket_rows(wide: DataFrame, *keep: str) -> DataFrame:
     """Turn one column per bucket, named by ``bucket_tests``, into rows of ``le`` and ``value``."""
-    pairs = ", ".join(f"double('{bound}'), bucket_{n}" for n, bound in enumerate(BUCKET_BOUNDS))
+    pairs = ", ".join(f"double('{le}'), {name}" for name, le in zip(BUCKET_COLUMNS, BUCKET_BOUNDS))
     return wide.selectExpr(*keep, f"stack({len(BUCKET_BOUNDS)}, {pairs}) AS (le, value)")
 
 
@@ -136,12 +135,12 @@ def exposition_lines(series: DataFrame) -> DataFrame:
 
 def counter_history(requests: DataFrame) -> DataFrame:
     """Each request with the value that its counter had just after it."""
-    return running_totals(
+    return sequenced(
         counted(requests, *COUNTER, "ts"),
         COUNTER,
         period("ts", 10 * MINUTE_S),
         ["ts", "request_id"],
-        {"counter_value": F.lit(1)},
+        totals={"counter_value": F.lit(1)},
     )
 
 
@@ -174,9 +173,9 @@ def _scraped(requests: DataFrame, keys: Sequence[str], counts: Mapping[str, Colu
         *(F.count_if(test).alias(name) for name, test in counts.items())
     )
     hour = F.floor(F.col("busy") / (HOUR_S // SCRAPE_INTERVAL_S))
-    totals = running_totals(busy, keys, hour, ["busy"], {name: F.col(name) for name in counts})
+    totals = {name: F.col(name) for name in counts}
     ends = busy.groupBy(*PROCESS).agg(F.max("busy").alias("end"))
-    held = with_following(totals, keys, hour, ["busy"]).join(ends, list(PROCESS))
+    held = sequenced(busy, keys, hour, ["busy"], totals=totals, following=[]).join(ends, [*PROCESS])
     ticks = expand(held, F.col("busy"), F.coalesce(F.col("following.busy") - 1, "end"), "tick")
     return ticks.select(*keys, period_start(F.col("tick"), SCRAPE_INTERVAL_S).alias("tick"), *counts)
 

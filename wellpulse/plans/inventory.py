@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import period, utc_day
 from wellpulse.operators.ranges import BLOCK_S
-from wellpulse.operators.sequences import with_previous
+from wellpulse.operators.sequences import sequenced
 from wellpulse.operators.series import LABELS, SERIES, SERIES_ID, TARGET_LABELS, identified
 
 LABEL_VALUE_LIMIT = 100
@@ -51,7 +51,7 @@ def holdings(samples: DataFrame) -> DataFrame:
 
 def consecutive_samples(points: DataFrame) -> DataFrame:
     """Pair distinct ``identified`` samples with their series' ``previous`` one, however old."""
-    paired = with_previous(points, SERIES_ID, period("ts", BLOCK_S), ["ts"], ["value"])
+    paired = sequenced(points, SERIES_ID, period("ts", BLOCK_S), ["ts"], previous=["value"])
     return paired.where(F.col("previous").isNotNull())
 
 

@@ -13,6 +13,7 @@ from wellpulse.operators.rows import expand
 
 HIERARCHY = ("asset", "field", "id_well")
 LEVELS = ("well", "field", "asset", "total")
+MEASUREMENTS = ("prod", "hours_on", "pressure_bar")
 
 
 def has_volume() -> Column:
@@ -33,7 +34,7 @@ def with_defect(readings: DataFrame, wells: DataFrame) -> DataFrame:
 
 def actuals(readings: DataFrame, wells: DataFrame) -> DataFrame:
     """Per registered well and day, the valid reading that was loaded last."""
-    latest = [F.max_by(name, "reading_id").alias(name) for name in ("prod", "hours_on", "pressure_bar")]
+    latest = [F.max_by(name, "reading_id").alias(name) for name in MEASUREMENTS]
     return (
         readings.where(F.col("prod_date").isNotNull() & has_volume())
         .groupBy("id_well", "prod_date")

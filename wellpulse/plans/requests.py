@@ -16,6 +16,7 @@ UNMATCHED = "<unmatched>"
 
 STATUS_WITHOUT_RESPONSE = 500
 LATENCY_TARGET_S = 5
+MAX_COLLECTOR_DELAY_S = 600
 
 # 2^14 registers per sketch give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -61,6 +62,16 @@ def is_slow() -> Column:
     return F.col("latency_us") > LATENCY_TARGET_S * MICROS
 
 
+def collector_delay_s() -> Column:
+    """The seconds that a record took to reach the collector."""
+    return micros_between("ts", "logged_at") / MICROS
+
+
+def is_late() -> Column:
+    """Whether a record reached the collector too late for the live counters."""
+    return collector_delay_s() > MAX_COLLECTOR_DELAY_S
+
+
 def normalized(requests: DataFrame) -> DataFrame:
     """Each request once, as the instrumentation sees it."""
     return counted(

@@ -4,9 +4,10 @@ A *match* is a step at which a rule's condition holds for one set of labels. An
 unbroken run of matches; it is pending at first and fires once it has lasted the rule's hold.
 """
 
+import math
 from collections.abc import Callable, Collection
 from functools import reduce
-from operator import or_
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ def is_needed(rules: Collection[Rule], steps: Span = ALWAYS) -> Column:
     return reduce(or_, (s.reads() & steps.reaching_back(s.reach_s).covers("ts") for s in signals))
 
 
+def breaches(rule: Rule, value: Column) -> Column:
+    """Whether ``value`` meets the condition of ``rule``."""
+    compared = value if rule.decimals is None else judged(value, rule.decimals)
+    # Spark holds NaN to be greater than any number, but it must never raise an alert.
+    return COMPARISONS[rule.comparison](compared, rule.threshold) & ~F.isnan(value)
+
+
 def rule_states(samples: DataFrame, rule: Rule) -> DataFrame:
     """One rule's matches, each with ``active_since`` and its ``state``."""
     known = time_span(samples) if _is_bounded(rule) else ALWAYS
@@ -72,44 +80,39 @@ def alerts_of(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
 
     Everything follows from an alert's latest match, so earlier ones need not be present.
     """
-
-    def setting(of: Callable[[Rule], object]) -> Column:
-        return F.coalesce(*(F.when(F.col("rule_id") == r.rule_id, of(r)) for r in rules))
-
-    due = shifted("active_since", setting(lambda rule: -(-rule.hold_s // STEP_S) * STEP_S))
+    labels = ("alertname", "severity", "component", "kpi")
     steps = (seconds_between("active_since", "last_active") / STEP_S).cast("long") + 1
     texts = F.transform(
-        F.array(setting(lambda rule: rule.summary), setting(lambda rule: rule.description)),
+        F.array(*(_setting(rules, attrgetter(name)) for name in ("summary", "description"))),
         lambda template: render(template, TEMPLATE_LABELS, F.col("last_value")),
     )
     return (
-        matches.groupBy(*ALERT_KEY, "active_since")
-        .agg(F.max("eval_ts").alias("last_active"), F.max_by("value", "eval_ts").alias("last_value"))
-        .withColumns(
-            {
-                "firing_since": F.when(due <= F.col("last_active"), due),
-                "evaluations": steps,
-                "alertname": setting(lambda rule: rule.alertname),
-                "severity": setting(lambda rule: rule.severity),
-                "component": setting(lambda rule: rule.component),
-                "kpi": setting(lambda rule: rule.kpi).cast("string"),
-            }
+        _runs(matches, rules)
+        .withColumns({name: _setting(rules, attrgetter(name)).cast("string") for name in labels})
+        .withColumns({"evaluations": steps, "texts": texts})
+        .selectExpr(
+            "* EXCEPT (texts, first_value, firing_value)",
+            "texts[0] AS summary",
+            "texts[1] AS description",
         )
-        .withColumn("texts", texts)
-        .selectExpr("* EXCEPT (texts)", "texts[0] AS summary", "texts[1] AS description")
     )
 
 
-def state_changes(alerts: DataFrame) -> DataFrame:
-    """When each alert became pending, began firing, and was resolved or, unfired, cancelled."""
+def state_changes(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
+    """When each alert became pending, began firing, and was resolved or, unfired, cancelled.
+
+    ``value`` is that of the match at the change, and null if that is not among ``matches``.
+    """
     return (
-        alerts.withColumn("ended", shifted("last_active", STEP_S))
+        _runs(matches, rules)
+        .withColumn("ended", shifted("last_active", STEP_S))
         .selectExpr(
             *ALERT_KEY,
-            """stack(3, active_since, if(firing_since <=> active_since, NULL, 'pending'),
-                        firing_since, 'firing',
-                        ended, if(firing_since IS NULL, 'cancelled', 'resolved')
-               ) AS (eval_ts, state)""",
+            """stack(3,
+                active_since, if(firing_since <=> active_since, NULL, 'pending'), first_value,
+                firing_since, 'firing', firing_value,
+                ended, if(firing_since IS NULL, 'cancelled', 'resolved'), double(NULL)
+            ) AS (eval_ts, state, value)""",
             "active_since",
         )
         .where("eval_ts IS NOT NULL AND state IS NOT NULL")
@@ -127,6 +130,25 @@ def as_feed(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _setting(rules: Collection[Rule], of: Callable[[Rule], object]) -> Column:
+    return F.coalesce(*(F.when(F.col("rule_id") == rule.rule_id, of(rule)) for rule in rules))
+
+
+def _runs(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
+    whole_steps = _setting(rules, lambda rule: math.ceil(rule.hold_s / STEP_S) * STEP_S)
+    due = shifted("active_since", whole_steps)
+    return (
+        matches.groupBy(*ALERT_KEY, "active_since")
+        .agg(
+            F.max("eval_ts").alias("last_active"),
+            F.max_by("value", "eval_ts").alias("last_value"),
+            F.expr("max(if(eval_ts = active_since, value, NULL)) AS first_value"),
+            F.max(F.when(F.col("eval_ts") == due, F.col("value"))).alias("firing_value"),
+        )
+        .withColumn("firing_since", F.when(due <= F.col("last_active"), due))
+    )
+
+
 def _is_bounded(rule: Rule) -> bool:
     return signal_of(rule).bounded or rule.no_data == "alerting"
 
@@ -138,9 +160,7 @@ def _matches(samples: DataFrame, rule: Rule, known: Span, steps: Span) -> DataFr
     visible = samples.where(steps.reaching_back(signal.reach_s).covers("ts"))
     value = F.col("value")
     vector = signal.compute(visible, steps).where(steps.covers("eval_ts") & value.isNotNull())
-    compared = value if rule.decimals is None else judged(value, rule.decimals)
-    # Spark holds NaN to be greater than any number, but it must never raise an alert.
-    matches = vector.where(COMPARISONS[rule.comparison](compared, rule.threshold) & ~F.isnan(value))
+    matches = vector.where(breaches(rule, value))
     if rule.no_data != "alerting":
         return matches
     answered = vector.select("eval_ts").distinct()

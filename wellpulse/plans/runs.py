@@ -1,12 +1,14 @@
 """The register of issued forecasts: which is current, how good they were and where they came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.numbers import is_finite
 from wellpulse.operators.ancestry import inherited_tags, roots
 from wellpulse.operators.rows import latest_per_key, stack
-from wellpulse.operators.sequences import with_previous
+from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.production import rolled_up
 
 # The last day after issue of the short and of the medium term, and the traceability target.
@@ -15,6 +17,7 @@ MEDIUM_TERM_DAYS = 180
 TRACED_TARGET_PCT = 85
 
 RUN_ORDER = ("issued_on", "run_id")
+PROVENANCE = ("model_version", "training_set")
 
 
 def current(runs: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def horizon(days_ahead: Column) -> Column:
 
 def daily_volumes(runs: DataFrame) -> DataFrame:
     """One row per run and date, with repeated dates added up and the run's provenance."""
-    keys = ["run_id", "date", "id_well", "issued_on", "model_version", "training_set"]
+    keys = ["run_id", "date", "id_well", "issued_on", *PROVENANCE]
     return points(runs).groupBy(*keys).agg(F.sum("prod").alias("prod"))
 
 
@@ -53,11 +56,11 @@ def monthly_forecast(runs: DataFrame, wells: DataFrame) -> DataFrame:
     return rolled_up(per_well, wells, ["prod_total"])
 
 
-def horizon_totals(runs: DataFrame) -> DataFrame:
-    """Each well's current forecast, summed up for the short, medium and long term."""
+def horizon_totals(runs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each run summed up for the short, medium and long term, with its columns to ``keep``."""
     return (
-        _points_ahead(current(runs))
-        .groupBy("id_well", "horizon", "run_id")
+        _points_ahead(runs)
+        .groupBy("id_well", "horizon", "run_id", *keep)
         .agg(
             F.count("*").alias("point_count"),
             F.min("date").alias("first_date"),
@@ -120,9 +123,9 @@ def traceability(runs: DataFrame) -> DataFrame:
 
 def changes(runs: DataFrame) -> DataFrame:
     """Each run beside its well's previous one: what changed, and both totals on shared dates."""
-    provenance = ["model_version", "training_set"]
+    headers = runs.select("id_well", *RUN_ORDER, *PROVENANCE)
     pairs = (
-        with_previous(runs.drop("points"), ["id_well"], F.col("issued_on"), RUN_ORDER, provenance)
+        sequenced(headers, ["id_well"], F.col("issued_on"), RUN_ORDER, previous=PROVENANCE)
         .where("previous IS NOT NULL")
         .selectExpr(
             "run_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellpulse.functions.clock import DAY_S, period, utc_day
 from wellpulse.functions.numbers import sum_if
 from wellpulse.operators.rows import latest_per_key
-from wellpulse.operators.sequences import running_totals, with_following, with_previous
+from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.runs import current, points
 
 PAIR = ("scenario_id", "id_well")
@@ -24,13 +24,14 @@ def holding_edits(edits: DataFrame) -> DataFrame:
 
 def versions(edits: DataFrame) -> DataFrame:
     """Each edit once, with its place in its well's history and what it changed."""
-    day = period("edited_at", DAY_S)
-    numbered = running_totals(edits.distinct(), PAIR, day, EDIT_ORDER, {"version": F.lit(1)})
-    linked = with_following(
-        with_previous(numbered, PAIR, day, EDIT_ORDER, ["removed", *ASSUMPTIONS]),
+    linked = sequenced(
+        edits.distinct(),
         PAIR,
-        day,
+        period("edited_at", DAY_S),
         EDIT_ORDER,
+        totals={"version": F.lit(1)},
+        previous=["removed", *ASSUMPTIONS],
+        following=[],
     )
     change = (
         F.when(F.col("removed"), "remove").when(~F.col("previous.removed"), "update").otherwise("add")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wellpulse.functions import exposition
 from wellpulse.functions.clock import HOUR_S, period, period_start
 from wellpulse.operators.rows import expand, once
-from wellpulse.operators.sequences import with_following, with_previous
+from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.instrumentation import API_JOB, REQUESTS_TOTAL, SCRAPE_INTERVAL_S
 from wellpulse.plans.requests import FORECAST_ROUTE, WELLS_ROUTE
 
@@ -74,9 +74,8 @@ def request_total_changes(scrapes: DataFrame) -> DataFrame:
         "ts",
         F.inline(F.array(total(FORECAST_ROUTE), total(WELLS_ROUTE))),
     )
-    return with_previous(
-        totals, ["instance", "endpoint"], period("ts", HOUR_S), ["ts", "scrape_id"], ["total"]
-    ).selectExpr(
+    hour, order = period("ts", HOUR_S), ["ts", "scrape_id"]
+    return sequenced(totals, ["instance", "endpoint"], hour, order, previous=["total"]).selectExpr(
         "scrape_id", "endpoint", "instance", "ts", "total", "total - previous.total AS delta"
     )
 
@@ -92,7 +91,7 @@ def up_per_slot(scrapes: DataFrame) -> DataFrame:
     )
     hour = F.floor(F.col("tried") / (HOUR_S // SCRAPE_INTERVAL_S))
     slots = expand(
-        with_following(tried, target, hour, ["tried"]),
+        sequenced(tried, target, hour, ["tried"], following=[]),
         F.col("tried"),
         F.coalesce(F.col("following.tried") - 1, "tried"),
         "slot",

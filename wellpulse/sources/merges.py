@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wellpulse.operators.spans import Span
 from wellpulse.sources.store import Store, Table
 
+# A partition that many small batches have appended to is rewritten as one folder.
+MAX_FOLDERS_PER_PARTITION = 100
+
 
 def touched_partitions(store: Store, table: Table, rows: DataFrame) -> list[str]:
     """The stored partitions into which any of ``rows`` falls."""
@@ -37,23 +40,52 @@ def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) ->
 
 def append_new(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows that the table lacks, and return them. A replayed batch adds nothing."""
-    new = unseen(store, table, rows, keys)
-    return store.append(table, new)
+    _compact(store, table)
+    return store.append(table, unseen(store, table, rows.select(table.columns), keys))
 
 
 def upsert(
     store: Store, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge ``rows`` into the table; ``combine`` reduces old and new rows to one per key."""
+) -> DataFrame:
+    """Merge ``rows`` into the table, and return the rewritten partitions.
+
+    ``combine`` reduces old and new rows to one per key.
+    """
     partitions = touched_partitions(store, table, rows)
-    stored = store.read(table, partitions).select(rows.columns)
-    store.replace(table, combine(rows.unionByName(stored)), partitions)
+    if partitions:
+        rows = rows.unionByName(store.read(table, partitions).select(rows.columns))
+    return store.replace(table, combine(rows), partitions)
+
+
+def replace_partitions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the content of the partitions that they fall into, and keep all others."""
+    return store.replace(table, rows, touched_partitions(store, table, rows))
+
+
+def remove_matching(store: Store, table: Table, rows: DataFrame, key: str) -> None:
+    """Take out the stored rows that share ``key``, and with it the partition, with ``rows``."""
+    if partitions := touched_partitions(store, table, rows):
+        keys = rows.select(key)
+        matched = store.read(table, partitions).join(keys, key, "left_semi")
+        if partitions := touched_partitions(store, table, matched):
+            kept = store.read(table, partitions).join(keys, key, "left_anti")
+            store.replace(table, kept, partitions)
 
 
 def read_span(store: Store, table: Table, span: Span) -> DataFrame:
     """The rows of a table partitioned by day whose time lies within ``span``."""
-    days = [day for day in store.partitions(table) if span.touches_day(day)]
-    return store.read(table, days).where(span.covers(table.partition.column))
+    return store.read(table, _days(store, table, span)).where(span.covers(table.partition.column))
+
+
+def remove_span(store: Store, table: Table, span: Span) -> None:
+    """Take ``span`` out of a table partitioned by day. Only the days at its ends are read."""
+    days = _days(store, table, span)
+    cut = [day for day in days if not span.covers_day(day)]
+    store.drop(table, set(days) - set(cut))
+    if cut:
+        rows, is_within = store.read(table, cut), span.covers(table.partition.column)
+        if not rows.where(is_within).isEmpty():
+            store.replace(table, rows.where(~is_within), cut)
 
 
 def replace_since(store: Store, table: Table, rows: DataFrame, since: int) -> DataFrame:
@@ -62,8 +94,20 @@ def replace_since(store: Store, table: Table, rows: DataFrame, since: int) -> Da
     While input arrives in order the table has nothing that recent, and this is a plain append.
     """
     recent = Span(first=since)
-    days = [day for day in store.partitions(table) if recent.touches_day(day)]
-    if days and not read_span(store, table, recent).isEmpty():
-        kept = store.read(table, days).where(~recent.covers(table.partition.column))
-        store.replace(table, kept, days)
-    return store.append(table, rows)
+    remove_span(store, table, recent)
+    _compact(store, table)
+    return store.append(table, rows.where(recent.covers(table.partition.column)))
+
+
+def _days(store: Store, table: Table, span: Span) -> list[str]:
+    return [day for day in store.partitions(table) if span.touches_day(day)]
+
+
+def _compact(store: Store, table: Table) -> None:
+    crowded = [
+        key
+        for key in store.partitions(table)
+        if len(store.folders(table, [key])) >= MAX_FOLDERS_PER_PARTITION
+    ]
+    if crowded:
+        store.replace(table, store.read(table, crowded), crowded)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellpulse.functions.clock import utc_day
+from wellpulse.session import scratch_path
 from wellpulse.sources.files import Folder
 
 
@@ -37,13 +38,13 @@ class ByDay:
 
 @dataclass(frozen=True)
 class ByMonth:
-    """Partitions by the month of a date that is never null."""
+    """Partitions by the month of a date. Null goes to 'undated'."""
 
     column: str
     name = "month"
 
     def value(self) -> Column:
-        return F.trunc(self.column, "month").cast("string")
+        return F.coalesce(F.trunc(self.column, "month").cast("string"), F.lit("undated"))
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,16 @@ class Table:
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 class Store:
     """A job's tables as of the last commit, plus this object's own uncommitted writes.
 
     ``notes`` holds a few JSON values, such as how far a job has got, committed with the tables.
+    As a context manager, a store commits at the end of the block unless the block failed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,6 +91,13 @@ class Store:
         self._tables: dict[str, dict[str, list[str]]] = index.get("tables", {})
         self._committed = self._index()
 
+    def __enter__(self) -> "Store":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self.commit()
+
     def partitions(self, table: Table) -> list[str]:
         """The partitions that have been written; an unpartitioned table has one, named ''."""
         return sorted(self._tables.get(table.name, {}))
@@ -103,26 +116,20 @@ class Store:
         """Add ``rows`` to the table, and return them as written."""
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition is None:
-            return self.append_arranged(table, rows)
-        column = table.partition.name
+            return self._list(table, {"": self._write(table, rows)})
+        by = table.partition.name
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        rows = rows.withColumn(column, table.partition.value()).hint("rebalance", column)
-        return self.append_arranged(
-            table, rows.sortWithinPartitions(column, *table.sort_by), column
-        )
+        rows = rows.withColumn(by, table.partition.value()).hint("rebalance", by)
+        folder = self._write(table, rows.sortWithinPartitions(by, *table.sort_by), by)
+        names = self._root.names(f"{folder}/{by}=*")
+        return self._list(table, {name.partition("=")[2]: f"{folder}/{name}" for name in names})
 
-    def append_arranged(self, table: Table, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Add rows in the tasks and order they come in, partitioned by the extra column ``by``."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self._root.path}/{folder}", format=table.format, partitionBy=by)
-        if by is None:
-            written = {"": folder}
-        else:
-            names = self._root.names(f"{folder}/{by}=*")
-            written = {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
-        for key, name in written.items():
-            self._tables.setdefault(table.name, {}).setdefault(key, []).append(name)
-        return self._load(table, [f"{self._root.path}/{name}" for name in written.values()])
+    def export(self, table: Table, rows: DataFrame, by: str) -> None:
+        """Replace a table meant for other programs by one folder, with a subfolder per ``by``.
+
+        Rows are written in the tasks and in the order in which they come.
+        """
+        self._tables[table.name] = {"": [self._write(table, rows, by)]}
 
     def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
         """Take the given partitions, or all of them, out of the table."""
@@ -154,6 +161,16 @@ class Store:
                 stale += [name for name in parts or [write] if name not in live]
         return [f"{self._root.path}/{name}" for name in sorted(stale)]
 
+    def _write(self, table: Table, rows: DataFrame, by: str | None = None) -> str:
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        rows.write.save(f"{self._root.path}/{folder}", format=table.format, partitionBy=by)
+        return folder
+
+    def _list(self, table: Table, written: dict[str, str]) -> DataFrame:
+        for key, name in written.items():
+            self._tables.setdefault(table.name, {}).setdefault(key, []).append(name)
+        return self._load(table, [f"{self._root.path}/{name}" for name in written.values()])
+
     def _index(self) -> str:
         return json.dumps({"notes": self.notes, "tables": self._tables}, indent=1, sort_keys=True)
 
@@ -162,3 +179,8 @@ class Store:
             return self.spark.read.load(folders, format=table.format, schema=table.schema)
         nothing = F.lit(None).cast(StructType.fromDDL(table.schema)).alias("row")
         return self.spark.range(1).select(nothing).select("row.*").limit(0)
+
+
+def scratch_store(spark: SparkSession, name: str) -> Store:
+    """A new, empty store in the cluster's shared folder."""
+    return Store(spark, scratch_path(spark, name))

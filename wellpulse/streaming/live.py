@@ -1,0 +1,49 @@
+"""Streams whose state lives in Spark's state store and is let go behind a watermark.
+
+They keep no record of what they have seen, which makes a micro-batch cheap enough to run every
+few seconds. The price is a horizon: a row that arrives more than ``horizon_s`` behind the latest
+one is dropped, and Spark counts it in the query's progress as ``numRowsDroppedByWatermark``.
+"""
+
+from pyspark.sql import DataFrame
+
+from wellpulse.functions.clock import HOUR_S
+from wellpulse.operators.rows import latest_per_key
+from wellpulse.sources.merges import upsert
+from wellpulse.sources.store import Store
+from wellpulse.streaming.requests import punctual_requests
+from wellpulse.streaming.rollups import Rollup
+from wellpulse.streaming.runner import run_into_store
+
+HORIZON_S = HOUR_S
+
+
+def roll_up(
+    log: DataFrame,
+    rollup: Rollup,
+    output_dir: str,
+    every_s: int | None = None,
+    horizon_s: int = HORIZON_S,
+) -> Store:
+    """Keep the table of ``rollup`` up to date with the punctual requests within the horizon."""
+    requests = (
+        punctual_requests(log)
+        .withWatermark("ts", f"{horizon_s} seconds")
+        .dropDuplicatesWithinWatermark(["request_id"])
+    )
+
+    def merge(store: Store, updated: DataFrame) -> None:
+        # Reading a stateful micro-batch twice would compute it twice. Totals only grow, so the
+        # row with the most requests is the newest.
+        updated.persist()
+        try:
+            upsert(
+                store,
+                rollup.table,
+                updated,
+                lambda rows: latest_per_key(rows, rollup.keys, ["requests"]),
+            )
+        finally:
+            updated.unpersist()
+
+    return run_into_store(rollup.of(requests), output_dir, merge, every_s, "update")
