@@ -7,6 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from wellpulse.queries.sql import statements
+
+STATEMENTS = statements()
 TOLERANCE = 1e-9
 
 
@@ -32,7 +35,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert sorted(actual.column_names) == sorted(expected.column_names)
     floats = [f'"{f.name}"' for f in actual.schema if pa.types.is_floating(f.type)]
     exact = [f'"{name}"' for name in actual.column_names if f'"{name}"' not in floats]
-    order = ", ".join([*exact, *(f"{name}::FLOAT8" for name in floats)])
+    order = ", ".join([*exact, *floats])
     agree = [f"a.{name} IS NOT DISTINCT FROM e.{name}" for name in exact] + [
         f"""(a.{name} IS NOT DISTINCT FROM e.{name} OR coalesce(isfinite(e.{name})
             AND abs(a.{name} - e.{name}) <= {TOLERANCE} * (1 + abs(e.{name})), false))"""
@@ -53,3 +56,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     if differences:
         shown = "".join(f"\n  got      {a!s:.600}\n  expected {e!s:.600}" for a, e in differences)
         pytest.fail(f"{actual.num_rows} rows where {expected.num_rows} are expected:{shown}")
+
+
+def assert_as_stated(query: str, actual: DataFrame | pa.Table, data_dir: str) -> None:
+    """Fail unless the rows are those, at least one, that the SQL statement of ``query`` gives."""
+    expected = run_sql(data_dir, STATEMENTS[query])
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)

@@ -29,6 +29,12 @@ def next_period(ts: Column | str, seconds: int) -> Column:
     return period(F.timestamp_micros(F.unix_micros(ts) - 1), seconds) + 1
 
 
+def whole_periods(micros: str, seconds: int) -> str:
+    """Like ``period``, but from SQL for a time in microseconds to SQL."""
+    length = f"{seconds * MICROS}L"
+    return f"(({micros} - pmod({micros}, {length})) div {length})"
+
+
 def period_start(number: Column, seconds: int) -> Column:
     """The timestamp of the multiple of ``seconds`` with the given number."""
     return F.timestamp_seconds(number * seconds)

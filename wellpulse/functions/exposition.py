@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # The format's grammar. Repetitions are possessive because Java's matcher otherwise recurses once
 # per character and overflows its stack on long label values.
 METRIC_NAME = r"[A-Za-z_:][A-Za-z0-9_:]*+"
-LABEL_PAIR = r'[A-Za-z_][A-Za-z0-9_]*+="(?:[^"\\]++|\\[\\"n])*+"'
+LABEL_VALUE = r'(?:[^"\\]++|\\[\\"n])*+'
+LABEL_PAIR = rf'[A-Za-z_][A-Za-z0-9_]*+="{LABEL_VALUE}"'
 LABEL_SET = rf"\{{(?:{LABEL_PAIR}(?:,{LABEL_PAIR})*+)?+\}}"
 NUMBER = r"[+-]?[0-9]++\.?[0-9]*+(?:[eE][+-]?[0-9]++)?"
 SAMPLE_LINE = rf"\A{METRIC_NAME}(?:{LABEL_SET})?+ (?:NaN|[+-]Inf|{NUMBER})\z"
@@ -36,14 +37,11 @@ def sample_value(line: Column) -> Column:
 
 def sample_labels(line: Column) -> Column:
     """The labels of a sample line as sorted ``key=value`` texts, unquoted and unescaped."""
-
-    def plain(pair: Column) -> Column:
-        unquoted = F.regexp_replace(pair, r'(?s)\A([^=]++)="(.*)"\z', "$1=$2")
-        return F.when(pair.contains("\\"), _unescaped(unquoted)).otherwise(
-            F.replace(pair, F.lit('"'))
-        )
-
-    return F.sort_array(F.transform(F.regexp_extract_all(line, F.lit(LABEL_PAIR), 0), plain))
+    # The format's escapes are JSON's too, so moving each opening quote leaves a JSON array.
+    pairs = F.regexp_extract(line, r"(?s)\{(.*)\}", 1)
+    quoted = F.regexp_replace(pairs, rf'([^=,]++)="({LABEL_VALUE})"', '"$1=$2"')
+    array = F.concat(F.lit("["), quoted, F.lit("]"))
+    return F.sort_array(F.from_json(array, "array<string>", {"allowUnquotedControlChars": "true"}))
 
 
 def sample_line(metric: Column, labels: Mapping[str, Column], number: Column) -> Column:
@@ -56,11 +54,3 @@ def sample_line(metric: Column, labels: Mapping[str, Column], number: Column) ->
 
 def _escaped(text: Column) -> Column:
     return F.replace(F.regexp_replace(text, r'[\\"]', r"\\$0"), F.lit("\n"), F.lit("\\n"))
-
-
-def _unescaped(text: Column) -> Column:
-    # Splitting at escaped backslashes first keeps them from pairing with the next character.
-    def restore(piece: Column) -> Column:
-        return F.replace(F.replace(piece, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
-
-    return F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")

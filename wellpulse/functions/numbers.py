@@ -49,13 +49,15 @@ class ColorScale:
 
 def significant(value: Column) -> Column:
     """``value`` as C prints it with ``%.4g``; null and NaN give NaN, infinities +Inf and -Inf."""
-    return _let(
-        value,
-        lambda number: F.when(is_finite(number), _let(_scientific(number), _shortest_form))
-        .when(number == math.inf, "+Inf")
-        .when(number == -math.inf, "-Inf")
-        .otherwise("NaN"),
-    )
+
+    def printed(number: Column) -> Column:
+        # Java prints too few digits of the very smallest numbers, so those are scaled up first.
+        shift = F.when((F.abs(number) < 1e-310) & (number != 0), 20).otherwise(0)
+        digits = _scientific(number * F.pow(10, shift))
+        text = F.when(is_finite(number), _let(digits, lambda text: _shortest_form(text, shift)))
+        return text.when(number == math.inf, "+Inf").when(number == -math.inf, "-Inf")
+
+    return F.coalesce(_let(value, printed), F.lit("NaN"))
 
 
 def humanize(value: Column) -> Column:
@@ -99,9 +101,9 @@ def _scientific(number: Column) -> Column:
     )
 
 
-def _shortest_form(scientific: Column) -> Column:
+def _shortest_form(scientific: Column, shift: Column) -> Column:
     mantissa = F.substring_index(scientific, "E", 1).try_cast("double")
-    exponent = F.substring_index(scientific, "E", -1).try_cast("int")
+    exponent = F.substring_index(scientific, "E", -1).try_cast("int") - shift
     plain = _formatted(scientific.try_cast("double"), "0.#######")
     with_exponent = F.concat(_formatted(mantissa, "0.###"), F.format_string("e%+03d", exponent))
     return F.when(exponent.between(-4, 3), plain).otherwise(with_exponent)

@@ -35,7 +35,7 @@ BANDS = Table(
     "forecast_bands",
     f"{_MODEL}, id_well string, date date, p10 double, p50 double, p90 double, actual double",
 )
-ISSUED_RUNS = Table("issued_runs", f"{FORECAST_RUNS.schema}, basis string")
+ISSUED_RUNS = Table(FORECAST_RUNS.name, f"{FORECAST_RUNS.schema}, basis string")
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,11 @@ from wellpulse.operators.rows import stack
 from wellpulse.plans.production import MEASUREMENTS, with_defect
 from wellpulse.plans.runs import RUN_ORDER, current, daily_volumes
 from wellpulse.sources.inputs import WELL_PRODUCTION, WELLS
-from wellpulse.sources.merges import append_new, remove_matching, upsert
+from wellpulse.sources.merges import append_new, remove_matching, unseen, upsert
 from wellpulse.sources.store import ByHash, ByMonth, Store, Table
 
-REGISTER = Table("wells", WELLS.schema)
-READINGS = Table("valid_readings", WELL_PRODUCTION.schema, ByMonth("prod_date"))
+REGISTER = Table(WELLS.name, WELLS.schema)
+READINGS = Table(WELL_PRODUCTION.name, WELL_PRODUCTION.schema, ByMonth("prod_date"))
 QUARANTINE = Table(
     "invalid_readings", f"{WELL_PRODUCTION.schema}, defect string", ByMonth("prod_date")
 )
@@ -53,13 +53,14 @@ def merge_readings(store: Store, readings: DataFrame, wells: DataFrame, source:
     """Quarantine invalid readings, upsert valid ones by well and day, and log what was new.
 
     The greatest ``reading_id`` of a day holds, in whatever order readings come. A reading
-    quarantined for its unknown well is released if it is loaded again once the well is known.
+    quarantined for its unknown well is judged anew if it is loaded again once the well is known.
     """
     checked = with_defect(readings, wells)
     valid = append_new(store, READINGS, checked.where("defect IS NULL"), ["reading_id"])
-    remove_matching(store, QUARANTINE, valid, "reading_id")
-    invalid = append_new(store, QUARANTINE, checked.where("defect IS NOT NULL"), ["reading_id"])
-    new = stack([valid, invalid])
+    invalid = checked.where("defect IS NOT NULL")
+    invalid = unseen(store, QUARANTINE, invalid, ["reading_id", "defect"])
+    remove_matching(store, QUARANTINE, stack([valid, invalid]), "reading_id")
+    new = stack([valid, store.append(QUARANTINE, invalid)])
     if new.isEmpty():
         return
     upsert(store, PRODUCTION, valid.drop("loaded_at").withColumn("versions", F.lit(1)), _corrected)

@@ -30,7 +30,7 @@ QUARANTINE = Table(
     "scrape_id bigint, line_no int, job string, instance string, ts timestamp, line string",
     ByDay("ts"),
 )
-SAMPLES = Table("samples", METRIC_SAMPLES.schema, ByDay("ts"), ("metric",))
+SAMPLES = Table(METRIC_SAMPLES.name, METRIC_SAMPLES.schema, ByDay("ts"), ("metric",))
 
 
 def ingest_scrapes(
@@ -39,12 +39,12 @@ def ingest_scrapes(
     targets: DataFrame,
     monitor: str = MONITOR,
     environment: str = ENVIRONMENT,
-) -> None:
-    """Add the samples of the scrapes that the store lacks, and quarantine malformed lines."""
+) -> DataFrame:
+    """Add and return the samples of the scrapes that the store lacks. Quarantine bad lines."""
+    append_new(store, QUARANTINE, malformed_lines(scrapes), ["scrape_id", "line_no"])
     samples = parsed_samples(unseen(store, SCRAPED, scrapes, ["scrape_id"]), targets)
     origin = {"monitor": F.lit(monitor), "environment": F.lit(environment)}
-    store.append(SCRAPED, samples.withColumns(origin))
-    append_new(store, QUARANTINE, malformed_lines(scrapes), ["scrape_id", "line_no"])
+    return store.append(SCRAPED, samples.withColumns(origin))
 
 
 def merge_samples(store: Store, samples: DataFrame, retention_days: int = RETENTION_DAYS) -> None:

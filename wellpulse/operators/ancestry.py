@@ -13,7 +13,7 @@ from wellpulse.session import cut_lineage
 
 
 def roots(nodes: DataFrame) -> DataFrame:
-    """Give each ``id`` the last existing node of its walk, ``root``, and the steps to it, ``depth``.
+    """Give each ``id`` its ``root``, the last existing node of its walk, and its ``depth``.
 
     ``status`` is 'rooted' if that node has no parent and 'broken' if its parent does not exist.
     It is 'cyclic', with null root and depth, if the walk never ends.

@@ -17,10 +17,16 @@ def with_active_since(matches: DataFrame, keys: Sequence[str], step_s: int = STE
     window over the whole key, which links the runs that pass midnight. Null keys are equal.
     """
     size = max(DAY_S // step_s, 1)
-    steps = matches.withColumn("_step", period("eval_ts", step_s)).withColumn(
-        "_day", F.struct(F.floor(F.col("_step") / size).alias("_number"), *keys)
-    )
-    in_day = Window.partitionBy("_day").orderBy("_step")
+
+    def day_of(step: Column) -> list[Column]:
+        # A struct joins null keys as equal, and its hash in front of it makes it quick to sort.
+        day = F.struct(F.floor(step / size).alias("_number"), *keys)
+        return [F.xxhash64(day).alias("_hash"), day.alias("_day")]
+
+    step = period("eval_ts", step_s)
+    steps = matches.select("*", step.alias("_step"), *day_of(step))
+    # Naming every column keeps the two uses of this window alike, so they share one shuffle.
+    in_day = Window.partitionBy("_hash", "_day").orderBy("_step", *matches.columns)
     follows = F.lag("_step").over(in_day) == F.col("_step") - 1
     daily = steps.withColumn("_since", F.when(follows, None).otherwise(F.col("_step"))).withColumn(
         "_since", F.max("_since").over(in_day)
@@ -32,13 +38,10 @@ def with_active_since(matches: DataFrame, keys: Sequence[str], step_s: int = STE
     carried = (
         daily.where((F.col("_step") + 1) % size == 0)
         .withColumn("_since", F.when(goes_on, None).otherwise(F.col("_since")))
-        .select(
-            F.struct((F.col("_day._number") + 1).alias("_number"), *keys).alias("_day"),
-            F.max("_since").over(over_days).alias("_carried"),
-        )
+        .select(*day_of(F.col("_step") + 1), F.max("_since").over(over_days).alias("_carried"))
     )
     since = F.coalesce(F.when(from_midnight, F.col("_carried")), "_since")
-    return daily.join(carried, "_day", "left").select(
+    return daily.join(carried, ["_hash", "_day"], "left").select(
         *matches.columns, period_start(since, step_s).alias("active_since")
     )
 

@@ -1,44 +1,62 @@
 """Evaluating series at regular steps, over windows that look back from each step.
 
-Every operator takes samples and returns a *vector*: the labels to ``keep``, ``eval_ts`` and
-``value``, with one row per series and step that has a value. The window of a step ``t`` is
-``[t - window_s, t]``, both ends included. Copies count once and non-finite samples are ignored.
+Every operator takes samples, or chunks of them, and returns a *vector*: the labels to ``keep``,
+``eval_ts`` and ``value``, with one row per series and step that has a value. The window of a step
+``t`` is ``[t - window_s, t]``, both ends included. Copies count once and non-finite samples are
+ignored.
 
-Steps are cut into blocks, and a sample goes to each block with a step that can see it: nearly
-always one. A task thus holds some hours of a series however long the series is, and no operator
-shuffles a sample once per window or joins on a range.
+A chunk holds all that the steps of its block can see, so no operator shuffles a sample once per
+window or joins on a range. Steps are numbered from the epoch until the very end.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellpulse.functions.clock import HOUR_S, MICROS, next_period, period, period_start, shifted
-from wellpulse.operators.series import SERIES_ID, identified
+from wellpulse.functions.clock import MICROS, whole_periods
+from wellpulse.operators.chunks import BLOCK_S, chunked, unpacked
+from wellpulse.operators.series import SERIES_ID
 from wellpulse.operators.spans import ALWAYS, Span
 
 STEP_S = 30
 WINDOW_S = 300
-BLOCK_S = 6 * HOUR_S
 
 
 def latest_value(
     samples: DataFrame, keep: Sequence[str], window_s: int = WINDOW_S, step_s: int = STEP_S
 ) -> DataFrame:
     """Each series' latest sample in the window, with its time as ``sample_ts``."""
-    latest_of_step = (
-        identified(samples, *keep)
-        .groupBy(*SERIES_ID, *keep, next_period("ts", step_s).alias("step"))
-        .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-        .drop("step")
-    )
-    replaced_at = F.lead("first_step").over(_series_block().orderBy("ts"))
     return (
-        _in_blocks(latest_of_step, window_s, step_s)
-        .withColumn("last_step", F.least("last_step", replaced_at - 1))
-        .withColumn("step", _each_step())
-        .select(*keep, _eval_ts(step_s), F.col("ts").alias("sample_ts"), "value")
+        _with_steps(samples, keep, window_s, step_s)
+        .selectExpr("*", _each_step("first_step", "least(last_step, next_from - 1)"))
+        .selectExpr(*keep, _eval_ts(step_s), "timestamp_micros(t) AS sample_ts", "value")
+    )
+
+
+def rate(
+    samples: DataFrame, keep: Sequence[str], window_s: int = WINDOW_S, step_s: int = STEP_S
+) -> DataFrame:
+    """Each counter's growth per second, in windows with at least two ``samples``.
+
+    A fall means that the counter restarted, so the value before it is added back. The growth
+    between the first and the last sample is extrapolated to the window's edges. An edge that is
+    1.1 mean spacings away or more counts as half a spacing, since the series probably began or
+    ended there, and the start is never extrapolated beyond the point where the counter was 0.
+    """
+
+    def reach(gap: str) -> str:
+        return f"if(10 * ({gap}) * (samples - 1) >= 11 * span, span / (samples - 1) / 2, {gap})"
+
+    window_end = f"step * {step_s * MICROS}L"
+    before = reach(f"opened - ({window_end} - {window_s * MICROS}L)")
+    after = reach(f"{window_end} - opened - span")
+    since_zero = "if(increase > 0 AND opening >= 0, span * try_divide(opening, increase), NULL)"
+    return _window_ends(samples, keep, window_s, step_s).selectExpr(
+        *keep,
+        _eval_ts(step_s),
+        "samples",
+        f"increase * (span + least({before}, {since_zero}) + {after}) / span / {window_s} AS value",
     )
 
 
@@ -51,135 +69,101 @@ def mean_over_time(
 ) -> DataFrame:
     """The plain mean of each series' samples in the window, at the steps within ``span``.
 
-    A sample is added to a running sum at the first step that sees it and taken out after the
-    last, so a window of a day costs no more than one of a minute.
+    Samples join a running sum at the first step that sees them and leave it after the last, so a
+    window of a day costs no more than one of a minute. The sum starts afresh in every ``stretch``
+    of steps, which splits a long series.
     """
-    points = identified(samples.where(span.reaching_back(window_s).covers("ts")), *keep).distinct()
+    size = max(BLOCK_S, window_s, step_s) // step_s
     first, last = span.steps(step_s)
+    enters = f"greatest(first_step, stretch * {size})"
+    leaves = f"least(last_step + 1, (stretch + 1) * {size})"
     changes = (
-        _in_blocks(points, window_s, step_s)
-        .withColumn("first_step", F.greatest("first_step", F.lit(first)))
-        .withColumn("last_step", F.least("last_step", F.lit(last)))
-        .where("first_step <= last_step")
+        unpacked(chunked(samples), keep)
+        .selectExpr(
+            "*",
+            f"greatest({_first_step('t', step_s)}, {first}L) AS first_step",
+            f"least({_last_step('t', window_s, step_s)}, {last}L) AS last_step",
+        )
+        .where(f"first_step <= last_step AND {whole_periods('t', BLOCK_S)} = block")
+        .groupBy(*SERIES_ID, "block", *keep, "first_step", "last_step")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+        .selectExpr(
+            "*", f"explode(sequence(floor(first_step / {size}), floor(last_step / {size}))) stretch"
+        )
         .selectExpr(
             *SERIES_ID,
-            "block",
+            "stretch",
             *keep,
-            "stack(2, first_step, value, 1, last_step + 1, -value, -1) AS (first_step, total, n)",
+            f"stack(2, {enters}, total, n, {leaves}, -total, -n) AS (since, total, n)",
         )
-        .groupBy(*SERIES_ID, "block", *keep, "first_step")
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     )
-    in_order = _series_block().orderBy("first_step")
+    in_order = Window.partitionBy(*SERIES_ID, "stretch").orderBy("since", "n")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         changes.select(
             *keep,
-            "first_step",
-            (F.lead("first_step").over(in_order) - 1).alias("last_step"),
+            "since",
+            F.lead("since").over(in_order).alias("until"),
             F.try_divide(F.sum("total").over(so_far), F.sum("n").over(so_far)).alias("value"),
         )
-        .where(F.col("value").isNotNull())
-        .withColumn("step", _each_step())
-        .select(*keep, _eval_ts(step_s), "value")
-    )
-
-
-def rate(
-    samples: DataFrame, keep: Sequence[str], window_s: int = WINDOW_S, step_s: int = STEP_S
-) -> DataFrame:
-    """Each counter's growth per second, in windows with at least two ``samples``.
-
-    A fall means that the counter restarted, so the value before it is added back. The growth
-    between the first and the last sample is extrapolated to the window's edges. An edge that is
-    1.1 mean spacings away or more counts as half a spacing, since the series probably began or
-    ended there, and the start is never extrapolated beyond the point where the counter was 0.
-    """
-
-    def reach(gap: str) -> str:
-        return f"if(10 * ({gap}) * (samples - 1) >= 11 * span, span / (samples - 1) / 2, {gap})"
-
-    window_end = f"step * {step_s * MICROS}L"
-    since_zero = "if(increase > 0 AND opening >= 0, span * try_divide(opening, increase), NULL)"
-    return (
-        _window_ends(samples, keep, window_s, step_s)
-        .selectExpr(
-            "*",
-            f"{reach(f'opened - ({window_end} - {window_s * MICROS}L)')} AS before",
-            f"{reach(f'{window_end} - opened - span')} AS after",
-        )
-        .select(
-            *keep,
-            _eval_ts(step_s),
-            "samples",
-            F.expr(
-                f"increase * (span + least(before, {since_zero}) + after) / span / {window_s}"
-            ).alias("value"),
-        )
+        .where("value IS NOT NULL")
+        .selectExpr("*", _each_step("since", "until - 1"))
+        .selectExpr(*keep, _eval_ts(step_s), "value")
     )
 
 
 def _window_ends(samples: DataFrame, keep: Sequence[str], window_s: int, step_s: int) -> DataFrame:
-    """Describe each window by its first and last sample alone, with times in microseconds.
-
-    Samples carry their position and the sum of the values lost to restarts so far, so the two
-    ends tell the number of samples and the increase between them.
-    """
-    in_order = _series_block().orderBy("ts")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag("value").over(in_order)
-    numbered = (
-        _in_blocks(identified(samples, *keep).distinct(), window_s, step_s)
-        .select(
-            "*",
-            F.row_number().over(in_order).alias("position"),
-            F.when(previous > F.col("value"), previous).otherwise(0.0).alias("lost"),
-            F.lag("last_step").over(in_order).alias("previous_until"),
-            F.lead("first_step").over(in_order).alias("next_from"),
-        )
-        .withColumn("lost", F.sum("lost").over(so_far))
-    )
+    """Describe each window by the only samples that matter: its first, its last and its falls."""
     return (
-        numbered.withColumn("step", _each_step())
+        _with_steps(samples, keep, window_s, step_s)
+        .selectExpr("*", _each_step("first_step", "last_step"))
         .selectExpr(
             "*",
             "previous_until IS NULL OR step > previous_until AS is_first",
             "next_from IS NULL OR step < next_from AS is_last",
+            "step <= previous_until AND value < previous_value AS is_fall",
         )
-        .where("is_first != is_last")
+        .where("is_first != is_last OR is_fall")
         .groupBy(*SERIES_ID, "block", "step", *keep)
         .agg(
             F.expr("max(position) - min(position) + 1 AS samples"),
-            F.expr("unix_micros(min(ts)) AS opened"),
-            F.expr("unix_micros(max(ts)) - unix_micros(min(ts)) AS span"),
+            F.expr("min(t) AS opened"),
+            F.expr("max(t) - min(t) AS span"),
             F.expr("max(if(is_first, value, NULL)) AS opening"),
-            F.expr("sum(if(is_last, value, -value)) + sum(if(is_last, lost, -lost)) AS increase"),
+            F.expr(
+                """max(if(is_last, value, NULL)) - max(if(is_first, value, NULL))
+                + sum(if(is_fall, previous_value, 0)) AS increase"""
+            ),
         )
     )
 
 
-def _in_blocks(points: DataFrame, window_s: int, step_s: int) -> DataFrame:
-    """Repeat each sample per ``block`` that sees it, from ``first_step`` to ``last_step``."""
-    size = max(BLOCK_S, window_s, step_s) // step_s
-    seen = {
-        "first_step": next_period("ts", step_s),
-        "last_step": period(shifted("ts", window_s), step_s),
-    }
-    within_block = {
-        "first_step": F.expr(f"greatest(first_step, block * {size})"),
-        "last_step": F.expr(f"least(last_step, block * {size} + {size - 1})"),
-    }
-    blocks = F.expr(f"sequence(floor(first_step / {size}), floor(last_step / {size}))")
-    return points.withColumns(seen).withColumn("block", F.explode(blocks)).withColumns(within_block)
+def _with_steps(samples: DataFrame, keep: Sequence[str], window_s: int, step_s: int) -> DataFrame:
+    """Each sample per block that sees it, from ``first_step`` to ``last_step``.
+
+    The sample before it is seen up to ``previous_until``, and the one after it ``next_from``.
+    """
+    start, end = f"block * {BLOCK_S * MICROS}L", f"(block + 1) * {BLOCK_S * MICROS}L - 1"
+    return unpacked(chunked(samples, window_s), keep).selectExpr(
+        "*",
+        f"{_first_step(f'greatest(t, {start})', step_s)} AS first_step",
+        f"{whole_periods(f'least(t + {window_s * MICROS}L, {end})', step_s)} AS last_step",
+        f"{_last_step('previous_t', window_s, step_s)} AS previous_until",
+        f"{_first_step('next_t', step_s)} AS next_from",
+    )
+
+
+def _first_step(t: str, step_s: int) -> str:
+    return whole_periods(f"{t} + {step_s * MICROS - 1}L", step_s)
 
 
-def _series_block() -> WindowSpec:
-    return Window.partitionBy(*SERIES_ID, "block")
+def _last_step(t: str, window_s: int, step_s: int) -> str:
+    return whole_periods(f"{t} + {window_s * MICROS}L", step_s)
 
 
-def _each_step() -> Column:
-    return F.expr("explode(if(first_step <= last_step, sequence(first_step, last_step), NULL))")
+def _each_step(first: str, last: str) -> str:
+    return f"explode(if({first} <= {last}, sequence({first}, {last}, 1L), NULL)) AS step"
 
 
-def _eval_ts(step_s: int) -> Column:
-    return period_start(F.col("step"), step_s).alias("eval_ts")
+def _eval_ts(step_s: int) -> str:
+    return f"timestamp_seconds(step * {step_s}) AS eval_ts"

@@ -1,8 +1,11 @@
-"""Combining vectors: frames of labels, ``eval_ts`` and ``value`` where absence is a missing row."""
+"""Combining vectors: frames of labels, ``eval_ts`` and ``value``.
+
+A series without a value at a step has no row there. In grouping, a null label is the empty text.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import period_start
@@ -20,34 +23,21 @@ def step_grid(spark: SparkSession, span: Span, step_s: int = STEP_S) -> DataFram
 def aggregate(
     vector: DataFrame, function: Callable[[str], Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Reduce the series that agree in the text labels ``by``, of which null counts as empty."""
-    labels = [F.coalesce(label, F.lit("")).alias(label) for label in by]
-    return vector.groupBy(*labels, "eval_ts").agg(function("value").alias("value"))
+    """Reduce the series that agree in the labels ``by``."""
+    return _grouped(vector, by).agg(function("value").alias("value"))
 
 
-def combine(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    operation: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Apply ``operation`` to the two values wherever both vectors have the labels ``on``.
+def side_by_side(vector: DataFrame, by: Sequence[str], **sides: Column) -> DataFrame:
+    """Sum the series that each of ``sides`` selects into a column of its name, null if none does.
 
-    Those labels must be non-null and tell each side's series apart.
+    Arithmetic between such columns is arithmetic between vectors matched on the labels ``by``,
+    and ``coalesce`` is their ``or``, at the cost of one aggregation instead of a scan per side
+    and a join.
     """
-    keys = [*on, "eval_ts"]
-    paired = left.select(*keys, F.col("value").alias("left")).join(
-        right.select(*keys, F.col("value").alias("right")), keys
-    )
-    return paired.select(*keys, operation(F.col("left"), F.col("right")).alias("value"))
-
-
-def or_else(preferred: DataFrame, fallback: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``preferred``, and ``fallback`` where that lacks the labels ``on``; ``filled`` says which."""
-    keys = [*on, "eval_ts"]
-    both = preferred.select(*keys, "value", F.lit(False).alias("filled")).unionByName(
-        fallback.select(*keys, "value", F.lit(True).alias("filled"))
-    )
-    return both.groupBy(*keys).agg(
-        F.min_by("value", "filled").alias("value"), F.min("filled").alias("filled")
-    )
+    sums = (F.sum(F.when(selects, F.col("value"))).alias(name) for name, selects in sides.items())
+    return _grouped(vector, by).agg(*sums)
+
+
+def _grouped(vector: DataFrame, by: Sequence[str]) -> GroupedData:
+    labels = [F.coalesce(label, F.lit("")).alias(label) for label in by]
+    return vector.groupBy(*labels, "eval_ts")

@@ -40,11 +40,12 @@ def validated(requests: DataFrame, api_key: str, *resources: str) -> DataFrame:
         return F.expr(f"if(resource = 'forecast', {forecast}, {wells})")
 
     incomplete = "id_well IS NULL OR date_start IS NULL OR date_end IS NULL"
+    unreadable = "first_day IS NULL OR last_day IS NULL"
     reason = (
         F.when(F.col("api_key").isNull(), "missing_key")
         .when(F.sha2("api_key", 256) != digest, "wrong_key")
         .when(by_resource(incomplete, "date_query IS NULL"), "missing_parameter")
-        .when(by_resource("first_day IS NULL OR last_day IS NULL", "query_date IS NULL"), "bad_date")
+        .when(by_resource(unreadable, "query_date IS NULL"), "bad_date")
         .when(by_resource("last_day < first_day", "false"), "inverted_range")
         .otherwise("ok")
     )

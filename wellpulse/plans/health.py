@@ -20,7 +20,9 @@ def checked_snapshots(snapshots: DataFrame) -> DataFrame:
     targets = F.try_variant_get(
         whole_json(F.col("targets_json")), "$.data.activeTargets", "array<variant>"
     )
-    datasource = F.try_variant_get(whole_json(F.col("datasource_json")), "$", "struct<status:string>")
+    datasource = F.try_variant_get(
+        whole_json(F.col("datasource_json")), "$", "struct<status: string>"
+    )
     findings = {
         "api_health": _first_target_health(API_JOB),
         "node_health": _first_target_health(HOST_JOB),

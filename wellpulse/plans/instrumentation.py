@@ -5,7 +5,7 @@ latency histogram by method and endpoint. All start again from nothing when it r
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wellpulse.functions.clock import HOUR_S, MICROS, MINUTE_S, next_period, period, period_start
 from wellpulse.functions.exposition import sample_line
 from wellpulse.operators.quantiles import bucket_percentiles, exact_percentiles
-from wellpulse.operators.rows import expand, stack
+from wellpulse.operators.rows import expand
 from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.requests import counted
 
@@ -80,12 +80,13 @@ def final_series(requests: DataFrame) -> DataFrame:
             value.cast("double").alias("value"),
         )
 
-    failures = F.filter("per_status", lambda counter: counter.status >= 400)
+    failures = F.filter("per_status", lambda count: count.status >= 400)
+    bounds = zip(BUCKET_COLUMNS, BUCKET_BOUNDS)
     every_series = F.concat(
-        F.transform("per_status", lambda counter: series(REQUESTS_TOTAL, counter.n, counter.status)),
-        F.transform(failures, lambda counter: series(ERRORS_TOTAL, counter.n, counter.status)),
+        F.transform("per_status", lambda count: series(REQUESTS_TOTAL, count.n, count.status)),
+        F.transform(failures, lambda count: series(ERRORS_TOTAL, count.n, count.status)),
         F.array(
-            *(series(LATENCY_BUCKET, F.col(name), le=le) for name, le in zip(buckets, BUCKET_BOUNDS)),
+            *(series(LATENCY_BUCKET, F.col(name), le=le) for name, le in bounds),
             series(LATENCY_COUNT, F.col("n")),
             series(LATENCY_SUM, F.col("latency_us") / MICROS),
         ),
@@ -108,10 +109,8 @@ def exposition_lines(series: DataFrame) -> DataFrame:
     number = number.otherwise(F.expr("string(cast(value AS decimal(38, 1)))"))
 
     family = F.when(metric.startswith(LATENCY), LATENCY).otherwise(metric)
-    comments = F.map_from_arrays(
-        F.lit(list(FAMILIES)),
-        F.lit([[f"# HELP {n} {text}", f"# TYPE {n} {kind}"] for n, (kind, text) in FAMILIES.items()]),
-    )
+    headers = [[f"# HELP {n} {text}", f"# TYPE {n} {kind}"] for n, (kind, text) in FAMILIES.items()]
+    comments = F.map_from_arrays(F.lit(list(FAMILIES)), F.lit(headers))
     document = Window.partitionBy("instance").orderBy(
         "family", "endpoint", "method", "metric", "le", "status_code"
     )
@@ -146,38 +145,43 @@ def counter_history(requests: DataFrame) -> DataFrame:
 
 def scraped_counters(requests: DataFrame) -> DataFrame:
     """The ``value`` that a scrape at every ``tick`` would have read from each request counter."""
-    return _scraped(counted(requests, *COUNTER, "ts"), COUNTER, {"value": F.lit(True)})
+    return _scraped(counted(requests, *COUNTER, "ts"), {"value": F.lit(True)})
 
 
 def scraped_samples(requests: DataFrame) -> DataFrame:
-    """Request counters and latency buckets as the samples that scraping would have stored."""
-    timed = counted(requests, *HISTOGRAM, "ts", "latency_us")
-    buckets = bucket_rows(_scraped(timed, HISTOGRAM, bucket_tests()), *HISTOGRAM, "tick")
-    both = stack(
-        [
-            scraped_counters(requests).withColumn("metric", F.lit(REQUESTS_TOTAL)),
-            buckets.withColumn("metric", F.lit(LATENCY_BUCKET)),
-        ]
-    )
-    return both.selectExpr(
-        "metric", f"'{API_JOB}' AS job", *COUNTER, "le", "tick AS ts", "double(value) AS value"
+    """The counter and bucket samples that scraping would have stored, from distinct requests."""
+    # A request counts once under its status and once without: a counter is a histogram's total.
+    twice = requests.withColumn("status_code", F.expr("explode(array(status_code, NULL))"))
+    return (
+        bucket_rows(_scraped(twice, bucket_tests()), *COUNTER, "tick")
+        .where("status_code IS NULL OR le = double('inf')")
+        .selectExpr(
+            f"if(status_code IS NULL, '{LATENCY_BUCKET}', '{REQUESTS_TOTAL}') AS metric",
+            f"'{API_JOB}' AS job",
+            *COUNTER,
+            "if(status_code IS NULL, le, NULL) AS le",
+            "tick AS ts",
+            "double(value) AS value",
+        )
     )
 
 
-def _scraped(requests: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
-    """Cumulative ``counts`` per key at every tick from its first request to its process's last.
+def _scraped(requests: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Cumulative ``counts`` per counter at every tick from its first request to its process's last.
 
     Only ticks with requests are shuffled; idle ones are filled in at the very end.
     """
-    busy = requests.groupBy(*keys, next_period("ts", SCRAPE_INTERVAL_S).alias("busy")).agg(
+    busy = requests.groupBy(*COUNTER, next_period("ts", SCRAPE_INTERVAL_S).alias("busy")).agg(
         *(F.count_if(test).alias(name) for name, test in counts.items())
     )
     hour = F.floor(F.col("busy") / (HOUR_S // SCRAPE_INTERVAL_S))
     totals = {name: F.col(name) for name in counts}
     ends = busy.groupBy(*PROCESS).agg(F.max("busy").alias("end"))
-    held = sequenced(busy, keys, hour, ["busy"], totals=totals, following=[]).join(ends, [*PROCESS])
-    ticks = expand(held, F.col("busy"), F.coalesce(F.col("following.busy") - 1, "end"), "tick")
-    return ticks.select(*keys, period_start(F.col("tick"), SCRAPE_INTERVAL_S).alias("tick"), *counts)
+    held = sequenced(busy, COUNTER, hour, ["busy"], totals=totals, following=[])
+    held_until = F.coalesce(F.col("following.busy") - 1, "end")
+    ticks = expand(held.join(ends, list(PROCESS)), F.col("busy"), held_until, "tick")
+    tick = period_start(F.col("tick"), SCRAPE_INTERVAL_S).alias("tick")
+    return ticks.select(*COUNTER, tick, *counts)
 
 
 def sketched_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.functions.clock import period, utc_day
-from wellpulse.operators.ranges import BLOCK_S
-from wellpulse.operators.sequences import sequenced
-from wellpulse.operators.series import LABELS, SERIES, SERIES_ID, TARGET_LABELS, identified
+from wellpulse.functions.clock import utc_day
+from wellpulse.operators.chunks import consecutive
+from wellpulse.operators.series import LABELS, SERIES, TARGET_LABELS
 
 LABEL_VALUE_LIMIT = 100
 COUNTER_SUFFIXES = ("total", "bucket", "count", "sum")
@@ -49,18 +48,12 @@ def holdings(samples: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_samples(points: DataFrame) -> DataFrame:
-    """Pair distinct ``identified`` samples with their series' ``previous`` one, however old."""
-    paired = sequenced(points, SERIES_ID, period("ts", BLOCK_S), ["ts"], previous=["value"])
-    return paired.where(F.col("previous").isNotNull())
-
-
 def restarts(samples: DataFrame) -> DataFrame:
     """The scrapes at which counters of a target fell, and when they were last seen before."""
     totals = samples.where(F.col("metric").endswith("_total"))
     return (
-        consecutive_samples(identified(totals, *TARGET_LABELS).distinct())
-        .where("value < previous.value")
+        consecutive(totals, TARGET_LABELS)
+        .where("value < previous_value")
         .groupBy(*TARGET_LABELS, "ts")
-        .agg(F.count("*").alias("series_reset"), F.max("previous.ts").alias("last_seen"))
+        .agg(F.count("*").alias("series_reset"), F.max("previous_ts").alias("last_seen"))
     )

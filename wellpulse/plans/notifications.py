@@ -107,13 +107,14 @@ def schedule(alerts: DataFrame, until: int) -> DataFrame:
     so an open group is windowed with at most one row per check, however many alerts it has.
     """
 
-    def check_after(column: str) -> str:
+    def check_after(column: str) -> Column:
         interval = f"(group.group_interval_s * {MICROS}L)"
-        return f"(greatest(unix_micros({column}) - first_check, 0) + {interval} - 1) div {interval}"
+        elapsed = f"greatest(unix_micros({column}) - first_check, 0)"
+        return F.expr(f"({elapsed} + {interval} - 1) div {interval}")
 
     changes = (
         _with_first_check(alerts.select("group", "starts_at", "ends_at"))
-        .selectExpr("*", f"{check_after('starts_at')} AS enters", f"{check_after('ends_at')} AS leaves")
+        .withColumns({"enters": check_after("starts_at"), "leaves": check_after("ends_at")})
         # An alert that no check sees changes nothing, but it still causes the first check.
         .selectExpr(
             "group",
@@ -214,10 +215,11 @@ def _with_first_check(alerts: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("block", "group").orderBy("starts_at")
     covered_until = F.max("ends_at").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("starts_at") <= covered_until, None).otherwise(F.unix_micros("starts_at"))
     in_spells = (
         alerts.withColumn("block", period("starts_at", MERGE_BLOCK_S))
-        .withColumn("overlaps", F.col("starts_at") <= covered_until)
-        .withColumn("spell", F.max(F.expr("if(`overlaps`, NULL, unix_micros(starts_at))")).over(in_block))
+        .withColumn("spell", begins)
+        .withColumn("spell", F.max("spell").over(in_block))
     )
     spells = in_spells.groupBy("block", "group", "spell").agg(
         F.unix_micros(F.max("ends_at")).alias("spell_end")
@@ -237,11 +239,9 @@ def _with_first_check(alerts: DataFrame) -> DataFrame:
                 first_checks.append(first_check)
             yield batch.append_column("first_check", pa.array(first_checks, pa.int64()))
 
-    openings = (
-        spells.repartition("group")
-        .sortWithinPartitions("group", "spell")
-        .mapInArrow(find_openings, StructType([*spells.schema, StructField("first_check", LongType())]))
-    )
+    in_order = spells.repartition("group").sortWithinPartitions("group", "spell")
+    schema = StructType([*spells.schema, StructField("first_check", LongType())])
+    openings = in_order.mapInArrow(find_openings, schema)
     return in_spells.join(openings, ["block", "group", "spell"]).select(
         *alerts.columns, "first_check"
     )

@@ -29,7 +29,8 @@ def with_defect(readings: DataFrame, wells: DataFrame) -> DataFrame:
         .when(~has_volume().eqNullSafe(True), "bad_volume")
     )
     register = wells.select("id_well", F.lit(True).alias("listed"))
-    return readings.join(register, "id_well", "left").select(*readings.columns, defect.alias("defect"))
+    matched = readings.join(register, "id_well", "left")
+    return matched.select(*readings.columns, defect.alias("defect"))
 
 
 def actuals(readings: DataFrame, wells: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from wellpulse.functions.clock import (
 )
 from wellpulse.functions.numbers import is_finite, judged
 from wellpulse.operators.asof import with_latest_reading
+from wellpulse.operators.chunks import BLOCK_S
 from wellpulse.operators.intervals import overlap_summary, totals_within
 from wellpulse.operators.quantiles import exact_percentiles
-from wellpulse.operators.ranges import BLOCK_S, WINDOW_S
+from wellpulse.operators.ranges import WINDOW_S
 from wellpulse.operators.rows import once
 from wellpulse.operators.series import TARGET_LABELS, identified, selector
 from wellpulse.plans import signals
@@ -64,13 +65,13 @@ def outages(samples: DataFrame, max_gap_s: int = WINDOW_S) -> DataFrame:
     the pieces that cross a block's edge are brought together per target to be joined up.
     """
     target = list(TARGET_LABELS)
-    nearby_blocks = F.sequence(*(period(shifted("ts", s), BLOCK_S) for s in (-max_gap_s, max_gap_s)))
+    nearby = F.sequence(*(period(shifted("ts", s), BLOCK_S) for s in (-max_gap_s, max_gap_s)))
     in_block = Window.partitionBy("block", *target).orderBy("ts")
     scrape = F.struct("ts", "down")
     before, after = F.lag(scrape).over(in_block), F.lead(scrape).over(in_block)
     pieces = (
         _scrape_outcomes(samples.where(signals.is_up()))
-        .withColumn("block", F.explode(nearby_blocks))
+        .withColumn("block", F.explode(nearby))
         .withColumns({"before": before, "after": after})
         .where(F.col("down") & (period("ts", BLOCK_S) == F.col("block")))
         .withColumns(
@@ -105,8 +106,8 @@ def outages(samples: DataFrame, max_gap_s: int = WINDOW_S) -> DataFrame:
 
 def daily_kpis(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """Forecast latency, server errors and uptime per UTC day, with the targets ``missed``."""
-    forecast_latency = F.when(F.col("endpoint") == FORECAST_ROUTE, F.col("latency_us"))
-    calls = counted(requests, "day", is_server_error().alias("failed"), forecast_latency.alias("us"))
+    forecast_latency = F.when(F.col("endpoint") == FORECAST_ROUTE, F.col("latency_us")).alias("us")
+    calls = counted(requests, "day", is_server_error().alias("failed"), forecast_latency)
     traffic = calls.groupBy("day").agg(
         F.count("*").alias("requests"), F.expr("100 * count_if(failed) / count(*) AS error_pct")
     )
@@ -161,11 +162,14 @@ def latency_by_memory(requests: DataFrame, samples: DataFrame, targets: DataFram
 
 def alert_impact(feed: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests, failures and callers that each alert's instance saw while it was active."""
-    alerts = once(
-        feed.where("instance IS NOT NULL"), "alert_id", "alertname", "instance", "starts_at", "ends_at"
-    )
+    located = feed.where("instance IS NOT NULL")
+    alerts = once(located, "alert_id", "alertname", "instance", "starts_at", "ends_at")
     calls = counted(requests, "instance", "ts", "caller_id", "status", "latency_us")
-    counts = {"requests": F.lit(True), "server_errors": is_server_error(), "slow_requests": is_slow()}
+    counts = {
+        "requests": F.lit(True),
+        "server_errors": is_server_error(),
+        "slow_requests": is_slow(),
+    }
     totals = totals_within(
         alerts.where(is_ever_active()), "alert_id", calls, ["instance"], counts, "caller_id"
     )

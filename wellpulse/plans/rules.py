@@ -16,13 +16,15 @@ from wellpulse.config.alerting import COMPARISONS, Rule
 from wellpulse.functions.clock import seconds_between, shifted
 from wellpulse.functions.numbers import judged
 from wellpulse.functions.templates import render
+from wellpulse.operators.chunks import chunked
 from wellpulse.operators.holds import hold_state, with_active_since
-from wellpulse.operators.ranges import STEP_S
+from wellpulse.operators.ranges import STEP_S, WINDOW_S
 from wellpulse.operators.rows import stack
 from wellpulse.operators.series import TARGET_LABELS
 from wellpulse.operators.spans import ALWAYS, Span, time_span
 from wellpulse.operators.vectors import step_grid
 from wellpulse.plans.signals import SIGNALS, Signal
+from wellpulse.session import cut_lineage
 
 ALERT_KEY = ("rule_id", *TARGET_LABELS)
 TEMPLATE_LABELS = ("alertname", "severity", "component", *TARGET_LABELS)
@@ -48,6 +50,11 @@ def breaches(rule: Rule, value: Column) -> Column:
     return COMPARISONS[rule.comparison](compared, rule.threshold) & ~F.isnan(value)
 
 
+def fires_after_s(rule: Rule) -> int:
+    """The seconds from an alert's first match to the step at which it fires."""
+    return math.ceil(rule.hold_s / STEP_S) * STEP_S
+
+
 def rule_states(samples: DataFrame, rule: Rule) -> DataFrame:
     """One rule's matches, each with ``active_since`` and its ``state``."""
     known = time_span(samples) if _is_bounded(rule) else ALWAYS
@@ -61,18 +68,20 @@ def all_matches(
 ) -> DataFrame:
     """The matches of all ``rules`` at the steps within a span, with ``active_since``.
 
-    ``known`` reaches from the first to the last sample of any metric.
+    ``known`` reaches from the first to the last sample of any metric. The samples are read and
+    packed once, however many rules there are.
     """
+    chunks = cut_lineage(chunked(samples.where(is_needed(rules, steps)), WINDOW_S))
 
     def keyed(rule: Rule) -> DataFrame:
-        matches = _matches(samples, rule, known, steps)
+        matches = _matches(chunks, rule, known, steps)
         labels = [
             F.col(label) if label in matches.columns else F.lit(None).cast("string").alias(label)
             for label in TARGET_LABELS
         ]
         return matches.select(F.lit(rule.rule_id).alias("rule_id"), *labels, "eval_ts", "value")
 
-    return with_active_since(stack(map(keyed, rules)), ALERT_KEY)
+    return with_active_since(cut_lineage(stack(map(keyed, rules))), ALERT_KEY)
 
 
 def alerts_of(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
@@ -135,8 +144,7 @@ def _setting(rules: Collection[Rule], of: Callable[[Rule], object]) -> Column:
 
 
 def _runs(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
-    whole_steps = _setting(rules, lambda rule: math.ceil(rule.hold_s / STEP_S) * STEP_S)
-    due = shifted("active_since", whole_steps)
+    due = shifted("active_since", _setting(rules, fires_after_s))
     return (
         matches.groupBy(*ALERT_KEY, "active_since")
         .agg(
@@ -156,10 +164,9 @@ def _is_bounded(rule: Rule) -> bool:
 def _matches(samples: DataFrame, rule: Rule, known: Span, steps: Span) -> DataFrame:
     if _is_bounded(rule):
         steps = steps.overlap(known)
-    signal = signal_of(rule)
-    visible = samples.where(steps.reaching_back(signal.reach_s).covers("ts"))
     value = F.col("value")
-    vector = signal.compute(visible, steps).where(steps.covers("eval_ts") & value.isNotNull())
+    is_wanted = steps.covers("eval_ts") & value.isNotNull()
+    vector = signal_of(rule).compute(samples, steps).where(is_wanted)
     matches = vector.where(breaches(rule, value))
     if rule.no_data != "alerting":
         return matches

@@ -1,4 +1,4 @@
-"""The register of issued forecasts: which is current, how good they were and where they came from."""
+"""The register of issued forecasts: the current ones, their accuracy and their lineage."""
 
 from collections.abc import Sequence
 

@@ -33,9 +33,7 @@ def versions(edits: DataFrame) -> DataFrame:
         previous=["removed", *ASSUMPTIONS],
         following=[],
     )
-    change = (
-        F.when(F.col("removed"), "remove").when(~F.col("previous.removed"), "update").otherwise("add")
-    )
+    change = F.expr("if(removed, 'remove', if(NOT previous.removed, 'update', 'add'))")
     changed = [
         F.when((change == "update") & ~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name)
         for name in ASSUMPTIONS
@@ -51,7 +49,7 @@ def versions(edits: DataFrame) -> DataFrame:
 
 
 def comparison(edits: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each scenario's base volume, split into lost to a later turn-on, lost to downtime and kept."""
+    """Each scenario's base volume: what is kept, and what is lost to turn-on and to downtime."""
     prod, loss = F.col("prod"), F.col("loss")
     totals = {
         "base_total": F.sum(prod),

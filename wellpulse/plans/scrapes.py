@@ -7,6 +7,7 @@ from wellpulse.functions import exposition
 from wellpulse.functions.clock import HOUR_S, period, period_start
 from wellpulse.operators.rows import expand, once
 from wellpulse.operators.sequences import sequenced
+from wellpulse.operators.series import OPTIONAL_LABELS, SERIES
 from wellpulse.plans.instrumentation import API_JOB, REQUESTS_TOTAL, SCRAPE_INTERVAL_S
 from wellpulse.plans.requests import FORECAST_ROUTE, WELLS_ROUTE
 
@@ -39,6 +40,23 @@ def parsed_samples(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def as_series(parsed: DataFrame) -> DataFrame:
+    """``parsed_samples`` in the form that panels and rules read, with a column per label.
+
+    Samples with labels that have no column are left out, as their series would run together.
+    """
+
+    def label(name: str) -> Column:
+        pair = F.get(F.filter("labels", lambda text: text.startswith(f"{name}=")), 0)
+        return F.substr(pair, F.lit(len(name) + 2)).try_cast("double" if name == "le" else "string")
+
+    # Unpacking keeps Spark from copying the parsing of the labels into the filter seven times.
+    columns = F.inline(F.array(F.struct(*(label(name).alias(name) for name in OPTIONAL_LABELS))))
+    placed = sum(F.col(name).isNotNull().cast("int") for name in OPTIONAL_LABELS)
+    complete = parsed.select("*", columns).where(F.size("labels") == placed)
+    return complete.select(*SERIES, "ts", "value")
+
+
 def malformed_lines(scrapes: DataFrame) -> DataFrame:
     """The lines of successful scrapes that are neither samples, comments nor empty."""
     malformed = _content_lines(scrapes).where(~exposition.is_sample_line(F.col("line")))

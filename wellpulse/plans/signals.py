@@ -1,4 +1,7 @@
-"""What the dashboard charts and the alert rules watch, as vectors computed from samples."""
+"""What the dashboard charts and the alert rules watch, as vectors computed from samples.
+
+Every function also takes chunks in place of samples, so that several can share one packing.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import DAY_S, MINUTE_S
+from wellpulse.operators.chunks import chunked
 from wellpulse.operators.quantiles import bucket_percentiles
 from wellpulse.operators.ranges import WINDOW_S, latest_value, mean_over_time, rate
 from wellpulse.operators.series import TARGET_LABELS, equals, matches, selector, unlabelled
 from wellpulse.operators.spans import Span
-from wellpulse.operators.vectors import aggregate, combine
+from wellpulse.operators.vectors import aggregate, side_by_side
 from wellpulse.plans.instrumentation import API_JOB, LATENCY_BUCKET, REQUESTS_TOTAL
 from wellpulse.plans.requests import FORECAST_ROUTE
 
@@ -81,16 +85,15 @@ def request_rate(samples: DataFrame, by: Sequence[str] = (), window_s: int = WIN
 def server_error_rates(samples: DataFrame) -> DataFrame:
     """``requests`` and server ``errors`` per second; the latter is null if no series has any."""
     is_error = matches("status_code", SERVER_ERROR_CODES)
-    return (
-        rate(samples.where(is_request_count()), ["status_code"])
-        .groupBy("eval_ts")
-        .agg(F.sum(F.when(is_error, F.col("value"))).alias("errors"), F.sum("value").alias("requests"))
-    )
+    counters = chunked(samples.where(is_request_count()), WINDOW_S).withColumn("failed", is_error)
+    rates = rate(counters, ["failed"])
+    return side_by_side(rates, [], errors=F.col("failed"), requests=F.lit(True))
 
 
 def server_error_ratio(samples: DataFrame) -> DataFrame:
     """The share of requests that end in a server error; null without errors or without traffic."""
-    return server_error_rates(samples).selectExpr("eval_ts", "try_divide(errors, requests) AS value")
+    rates = server_error_rates(samples)
+    return rates.selectExpr("eval_ts", "try_divide(errors, requests) AS value")
 
 
 def latency_percentiles(
@@ -120,11 +123,14 @@ def used_percent(total: Column, available: Column) -> Column:
 
 def host_memory(samples: DataFrame) -> DataFrame:
     """The percentage of each host's memory in use, wherever both gauges have a value."""
-    total, available = (
-        latest_value(samples.where(is_memory_gauge() & selector(metric)), ["instance"])
-        for metric in (MEMORY_TOTAL, MEMORY_AVAILABLE)
+    gauges = latest_value(samples.where(is_memory_gauge()), ["metric", "instance"])
+    sides = {"total": selector(MEMORY_TOTAL), "available": selector(MEMORY_AVAILABLE)}
+    used = used_percent(F.col("total"), F.col("available"))
+    return (
+        side_by_side(gauges, ["instance"], **sides)
+        .where("total IS NOT NULL AND available IS NOT NULL")
+        .select("instance", "eval_ts", used.alias("value"))
     )
-    return combine(total, available, ["instance"], used_percent)
 
 
 @dataclass(frozen=True)

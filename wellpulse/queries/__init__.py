@@ -3,3 +3,21 @@
 Those that stand for a job or a stream run it into a new store in the cluster's shared folder and
 return what it stored. ``sql`` states most of them a second time, in plain SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    names = [found.name for found in iter_modules(__path__, f"{__name__}.") if not found.ispkg]
+    return {
+        name: function
+        for module in names
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellpulse.jobs import forecasts as jobs
 from wellpulse.plans import forecasts
 from wellpulse.plans.production import actuals
-from wellpulse.sources.inputs import API_REQUESTS, WELL_PRODUCTION, WELLS
+from wellpulse.sources.inputs import API_REQUESTS, WELLS, production_history
 from wellpulse.sources.store import scratch_store
 
 # The placeholder key of sample installations. Real ones pass their own.
@@ -47,7 +47,7 @@ def served_forecast_error(
     spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY
 ) -> DataFrame:
     """Per well, the error and the bias of the service's linear answers against real production."""
-    daily = actuals(WELL_PRODUCTION.read(spark, data_dir), WELLS.read(spark, data_dir))
+    daily = actuals(*production_history(spark, data_dir))
     return forecasts.served_error(_calls(spark, data_dir, api_key), daily)
 
 

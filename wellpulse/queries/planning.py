@@ -6,7 +6,7 @@ from wellpulse.jobs import scenarios as scenario_jobs
 from wellpulse.jobs.production import PUBLISHED, publish
 from wellpulse.plans import runs, scenarios
 from wellpulse.plans.production import actuals
-from wellpulse.sources.inputs import FORECAST_RUNS, SCENARIO_EDITS, WELL_PRODUCTION, WELLS
+from wellpulse.sources.inputs import FORECAST_RUNS, SCENARIO_EDITS, WELLS, production_history
 from wellpulse.sources.store import scratch_store
 
 
@@ -29,7 +29,7 @@ def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy KPI: the error of issued forecasts against that of keeping the last value."""
-    daily = actuals(WELL_PRODUCTION.read(spark, data_dir), WELLS.read(spark, data_dir))
+    daily = actuals(*production_history(spark, data_dir))
     return runs.accuracy(FORECAST_RUNS.read(spark, data_dir), daily)
 
 

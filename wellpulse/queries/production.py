@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellpulse.jobs import models
 from wellpulse.jobs import production as jobs
 from wellpulse.plans import production, runs
-from wellpulse.sources.inputs import FORECAST_RUNS, WELL_PRODUCTION, WELLS
+from wellpulse.sources.inputs import FORECAST_RUNS, production_history
 from wellpulse.sources.store import scratch_store
 
 # Models are tested on the days after this one unless the caller names another.
@@ -17,25 +17,25 @@ BACKTEST_CUTOFF = date(2026, 2, 15)
 def production_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every reading loaded: current, superseded, or quarantined and why."""
     with scratch_store(spark, "production") as store:
-        jobs.ingest(store, *_history(spark, data_dir), source=data_dir)
+        jobs.ingest(store, *production_history(spark, data_dir), source=data_dir)
     return jobs.reading_outcomes(store)
 
 
 def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly production by well, field, asset and overall."""
-    readings, wells = _history(spark, data_dir)
+    readings, wells = production_history(spark, data_dir)
     return production.monthly_totals(production.actuals(readings, wells), wells)
 
 
 def production_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's daily production with its 30-day mean, its total and the figure a year ago."""
-    readings, wells = _history(spark, data_dir)
+    readings, wells = production_history(spark, data_dir)
     return production.asset_trends(production.actuals(readings, wells), wells)
 
 
 def well_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line through each well's last 90 days of production."""
-    return production.linear_trends(production.actuals(*_history(spark, data_dir)))
+    return production.linear_trends(production.actuals(*production_history(spark, data_dir)))
 
 
 def production_model_backtest(
@@ -43,7 +43,7 @@ def production_model_backtest(
 ) -> DataFrame:
     """The decline model's 30 days after ``cutoff``, beside the last value and the real volume."""
     with scratch_store(spark, "backtest") as store:
-        models.backtest(store, *_history(spark, data_dir), cutoff)
+        models.backtest(store, *production_history(spark, data_dir), cutoff)
     return store.read(models.BACKTEST).drop(*runs.PROVENANCE)
 
 
@@ -52,7 +52,7 @@ def forecast_uncertainty_bands(
 ) -> DataFrame:
     """Low, middle and high volumes for the 30 days after ``cutoff``, beside the real volume."""
     with scratch_store(spark, "bands") as store:
-        models.estimate_bands(store, *_history(spark, data_dir), cutoff)
+        models.estimate_bands(store, *production_history(spark, data_dir), cutoff)
     return store.read(models.BANDS).drop(*runs.PROVENANCE)
 
 
@@ -60,10 +60,6 @@ def base_forecast_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly issued run for every well, summed up per horizon, with its lineage."""
     register = FORECAST_RUNS.read(spark, data_dir)
     with scratch_store(spark, "base-forecast") as store:
-        models.issue_forecasts(store, *_history(spark, data_dir), register)
+        models.issue_forecasts(store, *production_history(spark, data_dir), register)
     lineage = ["issued_on", *runs.PROVENANCE, "parent_run_id", "basis"]
     return runs.horizon_totals(store.read(models.ISSUED_RUNS), lineage)
-
-
-def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return WELL_PRODUCTION.read(spark, data_dir), WELLS.read(spark, data_dir)

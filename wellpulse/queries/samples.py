@@ -21,6 +21,13 @@ def scrape_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.SCRAPED).drop("monitor", "environment")
 
 
+def scraped_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped text as samples with a column per label, ready for any panel or rule."""
+    targets = SCRAPE_TARGETS.read(spark, data_dir)
+    parsed = scrapes.parsed_samples(SCRAPES.read(spark, data_dir).distinct(), targets)
+    return scrapes.as_series(parsed)
+
+
 def counter_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business route's request total in every scraped text, and its change since the last."""
     return scrapes.request_total_changes(SCRAPES.read(spark, data_dir))

@@ -1,6 +1,6 @@
 SELECT rule_id, job, instance, active_since, min(eval_ts) FILTER (state = 'firing') AS firing_since,
-    max(eval_ts) AS last_active, count(*) AS evaluations, arg_max_null(value, eval_ts) AS last_value,
-    severity, component, kpi
+    max(eval_ts) AS last_active, count(*) AS evaluations,
+    arg_max_null(value, eval_ts) AS last_value, severity, component, kpi
 FROM ${rule_states}
 JOIN (VALUES
     ('alert_service_down', 'critical', 'api', NULL),

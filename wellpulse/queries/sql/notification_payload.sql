@@ -4,7 +4,8 @@ WITH ticks AS (
     FROM alert_feed
 )
 SELECT route, alertname AS title, component, make_timestamp(t) AS tick, receiver,
-    count(*) AS alerts, string_agg(coalesce(description, '') || chr(10), '' ORDER BY alert_id) AS body
+    count(*) AS alerts,
+    string_agg(coalesce(description, '') || chr(10), '' ORDER BY alert_id) AS body
 FROM (SELECT DISTINCT * FROM alert_feed)
 JOIN ${alert_routing} USING (alert_id)
 JOIN ticks ON t >= epoch_us(starts_at)

@@ -1,0 +1,4 @@
+-- Holds for samples that arrive within the horizon, as those read in a single batch do.
+FROM ${stream_alert_states}
+WHERE epoch_us(eval_ts) + 60000000
+    <= (SELECT max(t) FROM ${finite_samples} WHERE metric = 'up' AND unlabelled)

@@ -1,0 +1,2 @@
+-- Holds for a log that arrives within the horizon, as one that is read in a single batch does.
+FROM ${stream_sliding_rate}

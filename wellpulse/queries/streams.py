@@ -1,8 +1,13 @@
-"""Queries that run a stream over all the files present, and return the table that it keeps."""
+"""Queries that run a stream over the files present, and return the table that it keeps.
+
+Given the ``output_dir`` of an earlier call, a query resumes there and reads only the new files.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellpulse.config.alerting import load_routes, load_rules
+from wellpulse.config.alerting import Rule, load_routes, load_rules
 from wellpulse.jobs.alerts import messages
 from wellpulse.jobs.forecasts import answer_totals
 from wellpulse.jobs.production import PRODUCTION
@@ -22,94 +27,142 @@ from wellpulse.streaming import alerts, live, planning, requests, rollups, sampl
 
 
 def stream_forecast_responses(
-    spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, api_key: str = SAMPLE_KEY
 ) -> DataFrame:
     """Each streamed forecast call's status, with the number and the sum of its stored days."""
     calls = API_REQUESTS.stream(spark, data_dir)
-    return answer_totals(planning.answer(calls, api_key, scratch_path(spark, "forecasts")))
+    return answer_totals(planning.answer(calls, api_key, _folder(spark, output_dir)))
 
 
-def stream_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_production_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The daily production table, kept current from streamed readings and corrections."""
+    readings = WELL_PRODUCTION.stream(spark, data_dir)
     store = planning.track_production(
-        WELL_PRODUCTION.stream(spark, data_dir),
-        lambda: WELLS.read(spark, data_dir),
-        data_dir,
-        scratch_path(spark, "production"),
+        readings, lambda: WELLS.read(spark, data_dir), data_dir, _folder(spark, output_dir)
     )
     return store.read(PRODUCTION)
 
 
-def stream_request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The streamed request records, landed without their redeliveries."""
-    store = requests.land(REQUEST_LOG.stream(spark, data_dir), scratch_path(spark, "records"))
+    store = requests.land(REQUEST_LOG.stream(spark, data_dir), _folder(spark, output_dir))
     return store.read(requests.RECORDS).drop("process_start", "started_at", "caller_id")
 
 
-def stream_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Requests and errors per minute, method, endpoint and status."""
-    return _rolled_up(spark, data_dir, rollups.COUNTERS).drop("window_end")
+    return _rolled_up(spark, data_dir, output_dir, rollups.COUNTERS).drop("window_end")
 
 
-def stream_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latency_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cumulative latency histograms per five minutes, method and endpoint."""
-    return rollups.histograms(_rolled_up(spark, data_dir, rollups.HISTOGRAMS))
+    return rollups.histograms(_rolled_up(spark, data_dir, output_dir, rollups.HISTOGRAMS))
 
 
-def stream_sliding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each endpoint's request rate and share of server errors over sliding five minutes."""
-    return rollups.rates(_rolled_up(spark, data_dir, rollups.TRAFFIC))
+    return rollups.rates(_rolled_up(spark, data_dir, output_dir, rollups.TRAFFIC))
 
 
-def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per hour and instance, the records that came in time for the live counters and too late."""
     log = REQUEST_LOG.stream(spark, data_dir)
-    return requests.set_aside_late(log, scratch_path(spark, "lateness")).read(requests.LATENESS)
+    return requests.set_aside_late(log, _folder(spark, output_dir)).read(requests.LATENESS)
 
 
-def stream_error_rate_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_rate_alert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The states of the server-error alert, raised straight from the request stream."""
     log, rule = REQUEST_LOG.stream(spark, data_dir), load_rules()["alert_error_rate"]
-    store = requests.watch_error_rate(log, rule, scratch_path(spark, "error-alert"))
+    store = requests.watch_error_rate(log, rule, _folder(spark, output_dir))
     return store.read(requests.ERROR_ALERT)
 
 
-def stream_counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counter_increase(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hourly increases of the streamed request counters per instance and endpoint."""
     stream = METRIC_SAMPLES.stream(spark, data_dir)
-    return samples.track_increases(stream, scratch_path(spark, "increases")).read(samples.INCREASES)
+    return samples.track_increases(stream, _folder(spark, output_dir)).read(samples.INCREASES)
 
 
-def stream_target_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_target_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each scrape target's current health and its run of failures."""
-    store = samples.track_targets(SCRAPES.stream(spark, data_dir), scratch_path(spark, "targets"))
+    store = samples.track_targets(SCRAPES.stream(spark, data_dir), _folder(spark, output_dir))
     return store.read(samples.TARGET_HEALTH)
 
 
-def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every change of state of the scrape-failure alerts, also of targets that fall silent."""
     rule = load_rules()["alert_scrape_failed"]
-    return _state_changes(spark, data_dir, [rule]).drop("rule_id", "value")
+    return _state_changes(spark, data_dir, output_dir, [rule]).drop("rule_id", "value")
 
 
-def stream_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each alert of any rule once, as it starts firing on the sample stream."""
-    fired = _state_changes(spark, data_dir, load_rules().values()).where("state = 'firing'")
-    return fired.selectExpr(*ALERT_KEY, "active_since", "eval_ts AS firing_since", "value")
+    return (
+        _state_changes(spark, data_dir, output_dir, load_rules().values())
+        .where("state = 'firing'")
+        .selectExpr(*ALERT_KEY, "active_since", "eval_ts AS firing_since", "value")
+    )
 
 
-def stream_notification_timers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_notification_timers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The messages that fall due as the alert stream advances."""
     feed = ALERT_FEED.stream(spark, data_dir)
-    return messages(alerts.notify(feed, load_routes(), scratch_path(spark, "notifications")))
+    return messages(alerts.notify(feed, load_routes(), _folder(spark, output_dir)))
+
+
+def stream_live_sliding_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sliding request rates from Spark's own state, which forgets behind an hour's watermark."""
+    log, rollup = REQUEST_LOG.stream(spark, data_dir), rollups.TRAFFIC
+    return rollups.rates(live.roll_up(log, rollup, _folder(spark, output_dir)).read(rollup.table))
+
 
+def stream_live_scrape_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The scrape-failure alerts' changes of state, each final once it is a minute old."""
+    stream, rule = METRIC_SAMPLES.stream(spark, data_dir), load_rules()["alert_scrape_failed"]
+    return live.watch_scrapes(stream, rule, _folder(spark, output_dir))
+
+
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or scratch_path(spark, "stream")
 
-def _rolled_up(spark: SparkSession, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
+
+def _rolled_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rollup: rollups.Rollup
+) -> DataFrame:
     log = REQUEST_LOG.stream(spark, data_dir)
-    return requests.roll_up(log, rollup, scratch_path(spark, rollup.name)).read(rollup.table)
+    return requests.roll_up(log, rollup, _folder(spark, output_dir)).read(rollup.table)
 
 
-def _state_changes(spark: SparkSession, data_dir: str, rules) -> DataFrame:
+def _state_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rules: Collection[Rule]
+) -> DataFrame:
     stream = METRIC_SAMPLES.stream(spark, data_dir)
-    store = alerts.watch_rules(stream, rules, scratch_path(spark, "alert-states"))
-    return store.read(alerts.STATE_CHANGES)
+    return alerts.watch_rules(stream, rules, _folder(spark, output_dir)).read(alerts.STATE_CHANGES)

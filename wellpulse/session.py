@@ -15,10 +15,16 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Metric samples compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even where that costs the following step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column slows the building of plans several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep generated code from one micro-batch to the next; a job alone overflows the default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -1,6 +1,7 @@
 """The input tables and their schemas, which are declared and never inferred.
 
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A job's store serves as a data folder too, for those of its tables that are named like an input.
 Collectors deliver at least once, so every log or feed can contain exact copies of a row.
 """
 
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellpulse.sources.store import Store, Table
+
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -21,6 +24,9 @@ class Input:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table as it is now."""
+        store, table = Store(spark, data_dir), Table(self.name, self.schema)
+        if store.partitions(table):
+            return store.read(table)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -88,3 +94,8 @@ SCENARIO_EDITS = Input(
     """edit_id bigint, scenario_id bigint, engineer_id bigint, edited_at timestamp,
     id_well string, removed boolean, turn_on_date date, down_from date, down_to date""",
 )
+
+
+def production_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The production readings, and the register of wells without which none counts."""
+    return WELL_PRODUCTION.read(spark, data_dir), WELLS.read(spark, data_dir)

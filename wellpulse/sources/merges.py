@@ -73,8 +73,13 @@ def remove_matching(store: Store, table: Table, rows: DataFrame, key: str) -> No
 
 
 def read_span(store: Store, table: Table, span: Span) -> DataFrame:
-    """The rows of a table partitioned by day whose time lies within ``span``."""
-    return store.read(table, _days(store, table, span)).where(span.covers(table.partition.column))
+    """The rows of a table partitioned by day whose time lies within ``span``.
+
+    A null time has yet to come, so it lies within every span that has no end.
+    """
+    time = table.partition.column
+    rows = store.read(table, _days(store, table, span))
+    return rows.where(span.covers(time) | F.col(time).isNull())
 
 
 def remove_span(store: Store, table: Table, span: Span) -> None:

@@ -151,6 +151,10 @@ class Store:
             self.version += 1
             self._committed = index
 
+    def live_folders(self) -> list[str]:
+        """The folders of all tables."""
+        return [path for name in sorted(self._tables) for path in self.folders(Table(name, ""))]
+
     def stale_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped runs. Meaningful only while no job is writing."""
         stale = []

@@ -5,17 +5,31 @@ few seconds. The price is a horizon: a row that arrives more than ``horizon_s``
 one is dropped, and Spark counts it in the query's progress as ``numRowsDroppedByWatermark``.
 """
 
+from bisect import bisect_right
+from collections.abc import Callable
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wellpulse.functions.clock import HOUR_S
+from wellpulse.config.alerting import Rule
+from wellpulse.functions.clock import HOUR_S, MICROS, MINUTE_S
+from wellpulse.functions.numbers import is_finite
+from wellpulse.operators.ranges import STEP_S, WINDOW_S
 from wellpulse.operators.rows import latest_per_key
+from wellpulse.operators.series import TARGET_LABELS
+from wellpulse.plans.rules import breaches, fires_after_s
+from wellpulse.plans.signals import is_up
 from wellpulse.sources.merges import upsert
 from wellpulse.sources.store import Store
 from wellpulse.streaming.requests import punctual_requests
 from wellpulse.streaming.rollups import Rollup
-from wellpulse.streaming.runner import run_into_store
+from wellpulse.streaming.runner import run, run_into_store
 
-HORIZON_S = HOUR_S
+_CHANGE = "job string, instance string, step bigint, state string, since bigint"
+_TARGET_STATE = "times array<bigint>, matches array<boolean>, evaluated bigint, since bigint"
 
 
 def roll_up(
@@ -23,7 +37,7 @@ def roll_up(
     rollup: Rollup,
     output_dir: str,
     every_s: int | None = None,
-    horizon_s: int = HORIZON_S,
+    horizon_s: int = HOUR_S,
 ) -> Store:
     """Keep the table of ``rollup`` up to date with the punctual requests within the horizon."""
     requests = (
@@ -31,19 +45,96 @@ def roll_up(
         .withWatermark("ts", f"{horizon_s} seconds")
         .dropDuplicatesWithinWatermark(["request_id"])
     )
+    # Totals only grow, so of two rows for a window the one with more requests is the newer.
+    newest = partial(latest_per_key, keys=rollup.keys, order=["requests"])
 
     def merge(store: Store, updated: DataFrame) -> None:
-        # Reading a stateful micro-batch twice would compute it twice. Totals only grow, so the
-        # row with the most requests is the newest.
-        updated.persist()
         try:
-            upsert(
-                store,
-                rollup.table,
-                updated,
-                lambda rows: latest_per_key(rows, rollup.keys, ["requests"]),
-            )
+            upsert(store, rollup.table, updated.persist(), newest)
         finally:
             updated.unpersist()
 
     return run_into_store(rollup.of(requests), output_dir, merge, every_s, "update")
+
+
+def watch_scrapes(
+    samples: DataFrame,
+    rule: Rule,
+    output_dir: str,
+    every_s: int | None = None,
+    horizon_s: int = MINUTE_S,
+) -> DataFrame:
+    """Hold every target's ``up`` against ``rule``, and append each change of its alert's state.
+
+    A step is evaluated once the watermark reaches it, on a timer if the target has fallen silent,
+    so a change is never taken back. Returns the changes written to ``<output_dir>/changes``.
+    """
+    value = F.col("value")
+    changes = (
+        samples.where(is_up() & is_finite(value))
+        .withColumns({"t": F.unix_micros("ts"), "matches": breaches(rule, value)})
+        .select(*TARGET_LABELS, "ts", "t", "matches")
+        .withWatermark("ts", f"{horizon_s} seconds")
+        .groupBy(*TARGET_LABELS)
+        .applyInPandasWithState(
+            _holder(fires_after_s(rule) * MICROS),
+            _CHANGE,
+            _TARGET_STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        .selectExpr(
+            *TARGET_LABELS,
+            "timestamp_micros(step) AS eval_ts",
+            "state",
+            "timestamp_micros(since) AS active_since",
+        )
+    )
+    path = f"{output_dir}/changes"
+    run(changes.writeStream.format("parquet").option("path", path), output_dir, every_s)
+    return samples.sparkSession.read.schema(changes.schema).parquet(path)
+
+
+def _holder(hold: int, spacing: int = STEP_S * MICROS, window: int = WINDOW_S * MICROS) -> Callable:
+    """The function that advances one target to the watermark. All times are microseconds."""
+
+    def step_from(t: int) -> int:
+        return t + -t % spacing
+
+    def advance(target: tuple, batches, state: GroupState):
+        times, matches, evaluated, since = state.get if state.exists else ([], [], 0, None)
+        outcomes = dict(zip(times, matches))
+        for batch in batches:
+            outcomes.update(zip(batch["t"].tolist(), batch["matches"].tolist()))
+        # Only the latest sample before each step is ever looked at.
+        times = list({step_from(t): t for t in sorted(outcomes)}.values())
+        watermark = state.getCurrentWatermarkMs() * 1000
+
+        changes = []
+        step = step_from(max(evaluated + 1, times[0]))
+        while step is not None and step <= watermark:
+            latest = bisect_right(times, step) - 1
+            is_fresh = step - times[latest] <= window
+            if is_fresh and outcomes[times[latest]]:
+                since = step if since is None else since
+                if step - since in (0, hold):
+                    changes.append((step, "firing" if step - since == hold else "pending", since))
+            elif since is not None:
+                changes.append((step, "resolved" if step - since > hold else "cancelled", since))
+                since = None
+            if is_fresh:
+                step += spacing
+            else:
+                step = step_from(times[latest + 1]) if latest + 1 < len(times) else None
+
+        if step is None:
+            state.remove()
+        else:
+            needed = times[max(bisect_right(times, watermark) - 1, 0) :]
+            state.update((needed, [outcomes[t] for t in needed], watermark, since))
+            state.setTimeoutTimestamp(step // 1000 - 1)
+        if changes:
+            columns = [*TARGET_LABELS, "step", "state", "since"]
+            yield pd.DataFrame([(*target, *change) for change in changes], columns=columns)
+
+    return advance

@@ -22,7 +22,7 @@ from wellpulse.sources.store import ByDay, Store, Table
 from wellpulse.streaming.rollups import TRAFFIC, Rollup
 from wellpulse.streaming.runner import run_into_store
 
-RECORDS = Table("request_records", REQUEST_LOG.schema, ByDay("ts"), ("request_id",))
+RECORDS = Table(REQUEST_LOG.name, REQUEST_LOG.schema, ByDay("ts"), ("request_id",))
 COUNTED = Table(
     "counted_requests",
     """request_id bigint, ts timestamp, method string, endpoint string, status int,

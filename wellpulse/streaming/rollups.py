@@ -77,6 +77,7 @@ TRAFFIC = Rollup(
     totals=("requests", "server_errors"),
     amounts=lambda: [F.lit(1), is_server_error()],
 )
+ROLLUPS = {rollup.name: rollup for rollup in (COUNTERS, HISTOGRAMS, TRAFFIC)}
 
 
 def histograms(totals: DataFrame) -> DataFrame:

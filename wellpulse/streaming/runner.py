@@ -1,12 +1,23 @@
-"""Running a stream into a store, one commit per micro-batch."""
+"""Running streams. Offsets and state are kept in the output folder, so a later run resumes."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from wellpulse.sources.store import Store
 
 
+def run(writer: DataStreamWriter, output_dir: str, every_s: int | None = None) -> None:
+    """Process all that is available and return, or go on processing every ``every_s`` seconds."""
+    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/_checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_into_store(
     stream: DataFrame,
     output_dir: str,
@@ -14,26 +25,15 @@ def run_into_store(
     every_s: int | None = None,
     output_mode: str = "append",
 ) -> Store:
-    """Merge all that is available and return the store, or go on merging every ``every_s`` seconds.
+    """``run`` a stream, merging each micro-batch into the store with one commit.
 
-    Offsets are kept in the output folder, so a later call resumes. Spark repeats a micro-batch if
-    it stops between the store's commit and its own, so ``merge`` must ignore rows that it has had.
+    Spark repeats a micro-batch if it stops between the store's commit and its own, so merging the
+    same rows again must change nothing.
     """
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         with Store(batch.sparkSession, output_dir) as store:
             merge(store, batch)
 
-    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(commit_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), output_dir, every_s)
     return Store(stream.sparkSession, output_dir)

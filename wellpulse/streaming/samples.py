@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import HOUR_S, floor_time
+from wellpulse.operators.chunks import consecutive
 from wellpulse.operators.rows import latest_per_key, stack
 from wellpulse.operators.series import SERIES_ID, TARGET_LABELS, identified
-from wellpulse.plans.inventory import consecutive_samples
 from wellpulse.plans.scrapes import succeeded
 from wellpulse.plans.signals import is_request_count
 from wellpulse.sources.merges import append_new, replace_partitions, upsert
@@ -96,12 +96,12 @@ def _samples_to_continue(store: Store, new: DataFrame) -> DataFrame:
 
 
 def _steps(points: DataFrame) -> DataFrame:
-    return consecutive_samples(points).select(
+    return consecutive(points, ["instance", "endpoint"]).select(
         floor_time("ts", HOUR_S).alias("hour_start"),
         "instance",
         "endpoint",
-        F.expr("if(value < previous.value, value, value - previous.value) AS increase"),
-        F.expr("bigint(value < previous.value) AS resets"),
+        F.expr("if(value < previous_value, value, value - previous_value) AS increase"),
+        F.expr("bigint(value < previous_value) AS resets"),
     )
 
 
