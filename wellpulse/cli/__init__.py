@@ -1,7 +1,7 @@
 """The command line: one subcommand per job and per stream.
 
-A command is a function of a session and of options. Its parameters name the options that it
-takes and give their defaults, and its docstring is its help. It may return an exit status.
+A command is a function. Its parameters, apart from ``spark``, name the options that it takes and
+give their defaults, and its docstring is its help. It may return an exit status.
 """
 
 import argparse
@@ -28,7 +28,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         _add_command(subparsers, command)
     options = vars(parser.parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
-    return command(spark or build_session(master), **options) or 0
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or build_session(master)
+    return command(**options) or 0
 
 
 def _add_command(subparsers, command: Callable) -> None:
@@ -36,5 +38,6 @@ def _add_command(subparsers, command: Callable) -> None:
     name = command.__name__.replace("_", "-")
     parser = subparsers.add_parser(name, help=text.partition("\n")[0], description=text)
     parser.set_defaults(command=command)
-    for parameter in list(inspect.signature(command).parameters.values())[1:]:
-        add_option(parser, parameter)
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name != "spark":
+            add_option(parser, parameter)

@@ -10,7 +10,7 @@ from wellpulse.sources.store import Store
 QUERIES = catalog()
 
 
-def list_queries(spark: SparkSession):
+def list_queries():
     """List the ready-made queries."""
     width = max(map(len, QUERIES))
     for name, function in QUERIES.items():

@@ -19,9 +19,9 @@ def url_path(url: Column | str) -> Column:
 
 def query_parameter(url: Column | str, name: str) -> Column:
     """The last value that the query string gives to ``name``, undecoded; null if it gives none."""
-    pieces = F.split(F.get(F.split(url, r"\?", 2), 1), "&")
-    given = F.filter(pieces, lambda piece: piece.startswith(f"{name}="))
-    return F.substr(F.try_element_at(given, F.lit(-1)), F.lit(len(name) + 2))
+    pieces = F.concat(F.lit("&"), F.substr(url, F.length(url_path(url)) + 2))
+    value = F.substring_index(F.substring_index(pieces, f"&{name}=", -1), "&", 1)
+    return F.when(pieces.contains(f"&{name}="), value)
 
 
 def whole_json(text: Column) -> Column:

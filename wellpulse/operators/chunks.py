@@ -29,13 +29,13 @@ def chunked(samples: DataFrame, reach_s: int = 0) -> DataFrame:
         return samples
     labels = [name for name in samples.columns if name not in (*SERIES_ID, "ts", "value")]
     points = samples if SERIES_ID[0] in samples.columns else identified(samples, *labels)
-    first, last = (whole_periods(f"t + {s * MICROS}L", BLOCK_S) for s in (0, reach_s))
+    first, last = (whole_periods(f"sample.t + {s * MICROS}L", BLOCK_S) for s in (0, reach_s))
     return (
-        points.selectExpr("*", "unix_micros(ts) AS t")
+        points.selectExpr("*", "struct(unix_micros(ts) AS t, value) AS sample")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
         .groupBy(*SERIES_ID, F.col("block").alias("block", metadata={"reach_s": reach_s}))
         .agg(
-            F.expr("sort_array(collect_set(struct(t, value))) AS samples"),
+            F.expr("sort_array(collect_set(sample)) AS samples"),
             *(F.expr(f"first(`{name}`) AS `{name}`") for name in labels),
         )
         .selectExpr("* EXCEPT (samples)", "samples.t AS times", "samples.value AS values")

@@ -55,15 +55,15 @@ def bucket_percentiles(
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Per non-null key and ``percentile`` p, the integer ``column`` at position ceil(p × n / 100).
+    """Per key and ``percentile`` p, the integer ``column`` at position ceil(p × n / 100).
 
     Counts per bin of 65,536 adjacent values show which bin holds a position, and only that bin's
-    distinct values are sorted. The result also has the key's number of rows, ``n``.
+    distinct values are sorted. The result also has ``n``, the key's number of non-null values.
     """
     counts = (
         rows.groupBy(*keys, column)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("bin", F.shiftright(column, BIN_BITS))
+        .agg(F.count(column).alias("ties"))
+        .withColumn("bin", F.struct(F.shiftright(column, BIN_BITS).alias("number"), *keys))
     )
     by_bin = Window.partitionBy(*keys).orderBy("bin")
     holding_bins = (
@@ -77,7 +77,7 @@ def exact_percentiles(
     )
     by_value = Window.partitionBy(*keys, "percentile").orderBy(column)
     return (
-        counts.join(holding_bins, [*keys, "bin"])
+        counts.join(holding_bins.drop(*keys), "bin")
         .withColumn("reached", F.sum("ties").over(by_value))
         .where("reached - ties < position AND position <= reached")
         .select(*keys, "percentile", "n", column)

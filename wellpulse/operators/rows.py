@@ -19,6 +19,21 @@ def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     return rows.select(key, *columns).distinct()
 
 
+def count_once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """Per value of ``columns``, ``n``, the exact number of distinct values of the integer ``key``.
+
+    Up to 64 neighbouring keys cross the shuffle as the bits of one number, so ids that were handed
+    out in sequence cost a fraction of what ``once`` does, and scattered ones no more.
+    """
+    names = rows.select(*columns).columns
+    return (
+        rows.groupBy(*columns, F.shiftright(key, 6).alias("_word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _bits"))
+        .groupBy(*names)
+        .agg(F.sum(F.bit_count("_bits")).alias("n"))
+    )
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` per key. Each task sends on one row per key."""
     others = [name for name in rows.columns if name not in keys]

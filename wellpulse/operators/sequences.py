@@ -52,7 +52,8 @@ def sequenced(
         results["following"] = F.coalesce(F.lead(row).over(in_block), beyond)
 
     own = rows.withColumns({"_block": block, "_own": F.lit(True), **totals})
-    summaries = own.groupBy(*keys, "_block").agg(
-        F.lit(False).alias("_own"), *(value.alias(name) for name, value in told.items())
-    )
+    # Always false, but if nothing were counted, Spark would skip a ``distinct`` in ``rows`` on this
+    # side alone, and read their source again instead of reusing that shuffle.
+    is_own = (F.count("*") == 0).alias("_own")
+    summaries = own.groupBy(*keys, "_block").agg(is_own, *(x.alias(n) for n, x in told.items()))
     return stack([own, summaries]).withColumns(results).where("_own").drop("_own", "_block")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.numbers import is_finite
-from wellpulse.operators.rows import expand
+from wellpulse.operators.rows import expand, tasks_for
 from wellpulse.session import cut_lineage
 
 MODEL_VERSION = "weighted-decline-1"
@@ -23,7 +23,9 @@ HALF_LIFE_DAYS = 60
 # Days' squared distance from their mean at which a well's own slope and the fleet's weigh the
 # same. About five weeks of readings reach it.
 SLOPE_EVIDENCE = 4_000.0
+# Limits that keep forecasts finite whatever the readings say.
 MAX_DAILY_CHANGE = 0.05
+MAX_RATE = 1e100
 # Declines flatten with age: after this many days a well's has slowed to half.
 FLATTENING_DAYS = 1_500
 # Rounding keeps the order in which floats were added out of the stored curves.
@@ -65,7 +67,7 @@ def fit_curves(actuals: DataFrame) -> DataFrame:
         "id_well",
         "first_date",
         "last_date",
-        F.when(is_finite(rate), rate).otherwise(F.col("last_volume")).alias("rate"),
+        F.least(F.coalesce(rate, F.lit(0.0)), F.lit(MAX_RATE)).alias("rate"),
         "slope",
         F.round("uptime", DECIMALS).alias("uptime"),
         "last_volume",
@@ -75,8 +77,7 @@ def fit_curves(actuals: DataFrame) -> DataFrame:
 def rate_on(day: Column | str) -> Column:
     """The volume of a full day on ``day``, by a row of ``fit_curves``."""
     flattened = FLATTENING_DAYS * F.log1p(F.datediff(day, "last_date") / FLATTENING_DAYS)
-    rate = F.col("rate") * F.exp(F.col("slope") * flattened)
-    return F.when(is_finite(rate), rate).otherwise(F.col("rate"))
+    return F.col("rate") * F.exp(F.col("slope") * flattened)
 
 
 def fit_spread(actuals: DataFrame) -> dict[int, list[float]]:
@@ -158,25 +159,22 @@ def base_forecasts(curves: DataFrame, wells: DataFrame, issued_on: date, days: i
     fields = producers.join(wells, "id_well").groupBy("field").agg(typical.alias("of_field"))
     own = curves.select("id_well", "last_date", F.struct("rate", "slope", "uptime").alias("own"))
     issue = F.lit(issued_on)
-
-    def point(ahead: Column) -> Column:
-        day = F.date_add(issue, ahead)
-        volume = F.when(day >= F.col("last_date"), rate_on(day) * F.col("uptime"))
-        return F.struct(day.alias("date"), F.coalesce(volume, F.lit(0.0)).alias("prod"))
-
     basis = F.expr("if(own IS NULL, if(of_field IS NULL, 'fleet', 'field'), 'well') AS basis")
-    return (
+    chosen = (
         wells.join(own, "id_well", "left")
         .join(fields, "field", "left")
         .withColumn("curve", F.coalesce("own", "of_field", producers.agg(typical).scalar()))
         .withColumn("last_date", F.coalesce("last_date", "turn_on_date", issue))
         .select("id_well", "last_date", "curve.*", basis)
-        .select(
-            "id_well",
-            "basis",
-            issue.alias("issued_on"),
-            F.transform(F.sequence(F.lit(1), F.lit(days)), point).alias("points"),
-        )
+        .repartition(tasks_for(wells, F.lit(days)), "id_well")
+    )
+    day = F.date_add(issue, "ahead")
+    volume = F.when(day >= F.col("last_date"), rate_on(day) * F.col("uptime"))
+    return (
+        expand(chosen, F.lit(1), F.lit(days), "ahead")
+        .withColumns({"date": day, "prod": F.coalesce(volume, F.lit(0.0))})
+        .groupBy("id_well", "basis", issue.alias("issued_on"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "prod"))).alias("points"))
     )
 
 

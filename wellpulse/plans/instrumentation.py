@@ -176,7 +176,8 @@ def _scraped(requests: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     )
     hour = F.floor(F.col("busy") / (HOUR_S // SCRAPE_INTERVAL_S))
     totals = {name: F.col(name) for name in counts}
-    ends = busy.groupBy(*PROCESS).agg(F.max("busy").alias("end"))
+    # Using the counts makes Spark take the ends from their shuffle rather than from another scan.
+    ends = busy.where(sum(totals.values()) > 0).groupBy(*PROCESS).agg(F.max("busy").alias("end"))
     held = sequenced(busy, COUNTER, hour, ["busy"], totals=totals, following=[])
     held_until = F.coalesce(F.col("following.busy") - 1, "end")
     ticks = expand(held.join(ends, list(PROCESS)), F.col("busy"), held_until, "tick")
@@ -208,9 +209,10 @@ def bucket_accuracy(requests: DataFrame) -> DataFrame:
     )
     estimates = bucket_percentiles(bucket_rows(histograms, *keys), keys, PERCENTILES, tolerance=0)
     estimate = F.coalesce(*(F.when(F.col("percentile") == p, F.col(f"p{p}")) for p in PERCENTILES))
+    # An inner join would push null filters into only some branches, and they would scan apart.
     return (
         exact_percentiles(timed, keys, "latency_us", PERCENTILES)
-        .join(estimates, keys)
+        .join(estimates, keys, "full")
         .select(
             *keys,
             "percentile",

@@ -18,7 +18,7 @@ from wellpulse.operators.chunks import BLOCK_S
 from wellpulse.operators.intervals import overlap_summary, totals_within
 from wellpulse.operators.quantiles import exact_percentiles
 from wellpulse.operators.ranges import WINDOW_S
-from wellpulse.operators.rows import once
+from wellpulse.operators.rows import once, stack
 from wellpulse.operators.series import TARGET_LABELS, identified, selector
 from wellpulse.plans import signals
 from wellpulse.plans.instrumentation import API_JOB
@@ -111,7 +111,7 @@ def daily_kpis(requests: DataFrame, samples: DataFrame) -> DataFrame:
     traffic = calls.groupBy("day").agg(
         F.count("*").alias("requests"), F.expr("100 * count_if(failed) / count(*) AS error_pct")
     )
-    latency = exact_percentiles(calls.where("us IS NOT NULL"), ["day"], "us", [99]).select(
+    latency = exact_percentiles(calls, ["day"], "us", [99]).select(
         "day", (F.col("us") / MICROS).alias("forecast_p99_s")
     )
     uptime = (
@@ -120,14 +120,16 @@ def daily_kpis(requests: DataFrame, samples: DataFrame) -> DataFrame:
         .groupBy(utc_day("ts").alias("day"))
         .agg((100 * F.avg("value")).alias("uptime_pct"))
     )
+    figures = ["requests", "error_pct", "forecast_p99_s", "uptime_pct"]
     missed = F.array(
         F.when(judged(F.col("forecast_p99_s")) > LATENCY_TARGET_S, "latency"),
         F.when(judged(F.col("error_pct")) > ERROR_TARGET_PCT, "error_rate"),
         F.when(judged(F.col("uptime_pct")) < UPTIME_TARGET_PCT, "uptime"),
     )
     return (
-        traffic.join(latency, "day", "left")
-        .join(uptime, "day", "full")
+        stack([traffic, latency, uptime])
+        .groupBy("day")
+        .agg(*(F.max(name).alias(name) for name in figures))
         .fillna({"requests": 0})
         .withColumn("missed", F.array_compact(missed))
     )

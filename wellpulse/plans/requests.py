@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import HOUR_S, MICROS, floor_time, micros_between, utc_day
 from wellpulse.functions.text import query_parameter, url_path
-from wellpulse.operators.rows import once, stack
+from wellpulse.operators.rows import count_once, once, stack
 
 # The service's routes. All other paths share one label, so that strays cannot multiply series.
 FORECAST_ROUTE = "/api/v1/forecast"
@@ -47,6 +47,11 @@ def counted(requests: DataFrame, *columns: Column | str) -> DataFrame:
     return once(requests, "request_id", *columns)
 
 
+def tallied(requests: DataFrame, *columns: Column | str) -> DataFrame:
+    """``n``, the number of observed requests per value of ``columns``, each request once."""
+    return count_once(requests, "request_id", *columns)
+
+
 def is_error() -> Column:
     """Whether a request failed, through the caller's fault or the server's."""
     return F.col("status") >= 400
@@ -92,11 +97,9 @@ def templating_effect(requests: DataFrame) -> DataFrame:
     labels = ["method", "endpoint"]
     top = F.min(F.struct((-F.col("hits")).alias("rank"), "path"))
     return (
-        counted(requests, *labels, "url")
-        .groupBy(*labels, "url")
-        .count()
+        tallied(requests, *labels, "url")
         .groupBy(*labels, url_path("url").alias("path"))
-        .agg(F.sum("count").alias("hits"), F.count("*").alias("urls"))
+        .agg(F.sum("n").alias("hits"), F.count("*").alias("urls"))
         .groupBy(*labels)
         .agg(
             F.sum("hits").alias("requests"),
@@ -132,9 +135,8 @@ def forecasts_per_hour(requests: DataFrame) -> DataFrame:
     hour = floor_time("ts", HOUR_S).alias("hour_start")
     hour_by_hour = Window.partitionBy("status").orderBy("hour_start")
     return (
-        counted(requests.where(F.col("endpoint") == FORECAST_ROUTE), hour, outcome)
-        .groupBy("hour_start", "status")
-        .agg(F.count("*").alias("forecasts"))
+        tallied(requests.where(F.col("endpoint") == FORECAST_ROUTE), hour, outcome)
+        .withColumnRenamed("n", "forecasts")
         .withColumn("per_second", F.col("forecasts") / HOUR_S)
         .withColumn("running_total", F.sum("forecasts").over(hour_by_hour))
     )
@@ -145,12 +147,12 @@ def external_usage(requests: DataFrame, callers: DataFrame) -> DataFrame:
     business = requests.where(F.col("endpoint").isin(FORECAST_ROUTE, WELLS_ROUTE))
     is_forecast = (F.col("endpoint") == FORECAST_ROUTE).alias("is_forecast")
     usage = (
-        counted(business, "day", "caller_id", is_forecast, is_error().alias("failed"))
+        tallied(business, "day", "caller_id", is_forecast, is_error().alias("failed"))
         .groupBy("day", "caller_id")
         .agg(
-            F.count("*").alias("calls"),
-            F.count_if("is_forecast").alias("forecast_calls"),
-            F.count_if("failed").alias("failed_calls"),
+            F.sum("n").alias("calls"),
+            F.expr("sum(if(is_forecast, n, 0)) AS forecast_calls"),
+            F.expr("sum(if(failed, n, 0)) AS failed_calls"),
         )
         .join(callers.where("is_external"), "caller_id")
     )
@@ -172,10 +174,8 @@ def dominant_wells(requests: DataFrame, percent: float = 1) -> DataFrame:
     Dropping copies already costs the one large shuffle, so the counts are exact, not sketched.
     """
     forecasts = requests.where(F.col("endpoint") == FORECAST_ROUTE)
-    per_well = (
-        counted(forecasts, query_parameter("url", "id_well").alias("id_well"))
-        .groupBy("id_well")
-        .agg(F.count_if(F.col("id_well") != "").alias("requests"))
+    per_well = tallied(forecasts, query_parameter("url", "id_well").alias("id_well")).selectExpr(
+        "id_well", "if(id_well != '', n, 0) AS requests"
     )
     total = per_well.agg(F.sum("requests")).scalar()
     return per_well.where((F.col("requests") > 0) & (100 * F.col("requests") >= percent * total))

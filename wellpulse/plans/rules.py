@@ -167,9 +167,24 @@ def _matches(samples: DataFrame, rule: Rule, known: Span, steps: Span) -> DataFr
     value = F.col("value")
     is_wanted = steps.covers("eval_ts") & value.isNotNull()
     vector = signal_of(rule).compute(samples, steps).where(is_wanted)
-    matches = vector.where(breaches(rule, value))
-    if rule.no_data != "alerting":
-        return matches
-    answered = vector.select("eval_ts").distinct()
-    silent = step_grid(samples.sparkSession, steps).join(answered, "eval_ts", "left_anti")
-    return stack([matches, silent])
+    if rule.no_data == "alerting":
+        return _matches_or_silence(vector, breaches(rule, value), steps)
+    return vector.where(breaches(rule, value))
+
+
+def _matches_or_silence(vector: DataFrame, condition: Column, steps: Span) -> DataFrame:
+    """The rows that meet ``condition``, and one of nulls for each step without any row at all.
+
+    Every row leaves a blank at its step, and a match itself too, so the vector is computed once.
+    """
+    match = F.struct(*(name for name in vector.columns if name != "eval_ts"))
+    left = F.when(condition, F.array(F.lit(None), match)).otherwise(F.array(F.lit(None)))
+    heard = vector.select("eval_ts", F.explode(left).alias("match"), F.lit(True).alias("heard"))
+    return (
+        stack([heard, step_grid(vector.sparkSession, steps)])
+        .groupBy("eval_ts", "match")
+        .agg(F.count("heard").alias("heard"))
+        .where("match IS NOT NULL OR heard = 0")
+        .select("eval_ts", "match.*")
+        .select(vector.columns)
+    )

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even where that costs the following step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams checkpoint in every micro-batch, so let Spark clear those it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows the building of plans several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated code from one micro-batch to the next; a job alone overflows the default.

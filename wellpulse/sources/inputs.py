@@ -1,7 +1,9 @@
 """The input tables and their schemas, which are declared and never inferred.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
-A job's store serves as a data folder too, for those of its tables that are named like an input.
+A data folder holds each table as ``<name>.parquet``, ``<name>.json`` or ``<name>.csv``, either one
+file or a folder of files. A job's store serves as a data folder too, for those of its tables that
+are named like an input.
+
 Collectors deliver at least once, so every log or feed can contain exact copies of a row.
 """
 
@@ -9,8 +11,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellpulse.sources.files import Folder
 from wellpulse.sources.store import Store, Table
 
+# How each format is read, in order of preference. A row that does not fit its schema is an error.
+FORMATS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "csv": {
+        "mode": "FAILFAST",
+        "timeZone": "UTC",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+    },
+}
+
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -24,20 +40,29 @@ class Input:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table as it is now."""
-        store, table = Store(spark, data_dir), Table(self.name, self.schema)
-        if store.partitions(table):
-            return store.read(table)
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        store = Store(spark, data_dir)
+        if self.name in store.table_names():
+            return store.read(Table(self.name, self.schema))
+        form = self._format(spark, data_dir)
+        return spark.read.load(f"{data_dir}/{self.name}.{form}", form, self.schema, **FORMATS[form])
 
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         """Read the table's files as they appear, at most ``max_files`` per micro-batch."""
-        reader = spark.readStream.schema(self.schema)
+        form = self._format(spark, data_dir)
+        reader = spark.readStream.format(form).schema(self.schema).options(**FORMATS[form])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         else:
             reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # Spark streams from a plain path only if it is a folder; a glob also matches one file.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return reader.load(f"{data_dir}/{{{self.name}.{form}}}")
+
+    def _format(self, spark: SparkSession, data_dir: str) -> str:
+        present = Folder(spark, data_dir).names(f"{self.name}.*")
+        for form in FORMATS:
+            if f"{self.name}.{form}" in present:
+                return form
+        raise FileNotFoundError(f"{data_dir} has no table {self.name}")
 
 
 API_REQUESTS = Input(

@@ -7,8 +7,8 @@ that lists the folders of each table::
     <store>/<table>/<write id>/day=2026-03-01/part-*.parquet
     <store>/_index/0000000007.json
 
-Readers follow the highest index. Nothing is ever deleted: ``Store.stale_folders`` tells the
-owner of the storage what can go. A store has one writer at a time.
+Readers follow the highest index. Nothing is ever deleted: lower indexes and the folders that
+``Store.stale_folders`` names are the storage owner's to clear. A store has one writer at a time.
 """
 
 import json
@@ -24,6 +24,8 @@ from wellpulse.functions.clock import utc_day
 from wellpulse.session import scratch_path
 from wellpulse.sources.files import Folder
 
+WRITE_ID = "[0-9a-f]" * 32
+
 
 @dataclass(frozen=True)
 class ByDay:
@@ -98,6 +100,10 @@ class Store:
         if error is None:
             self.commit()
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written, even if without rows."""
+        return sorted(self._tables)
+
     def partitions(self, table: Table) -> list[str]:
         """The partitions that have been written; an unpartitioned table has one, named ''."""
         return sorted(self._tables.get(table.name, {}))
@@ -153,17 +159,17 @@ class Store:
 
     def live_folders(self) -> list[str]:
         """The folders of all tables."""
-        return [path for name in sorted(self._tables) for path in self.folders(Table(name, ""))]
+        return [path for name in self.table_names() for path in self.folders(Table(name, ""))]
 
     def stale_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped runs. Meaningful only while no job is writing."""
-        stale = []
-        for table, stored in self._tables.items():
-            live = {name for names in stored.values() for name in names}
-            for write in (f"{table}/{name}" for name in self._root.names(f"{table}/*")):
-                parts = [f"{write}/{name}" for name in self._root.names(f"{write}/*=*")]
-                stale += [name for name in parts or [write] if name not in live]
-        return [f"{self._root.path}/{name}" for name in sorted(stale)]
+        written = []
+        for table in self._root.names("*"):
+            for write in self._root.names(f"{table}/{WRITE_ID}"):
+                parts = [f"/{name}" for name in self._root.names(f"{table}/{write}/*=*")]
+                written += [(f"{self._root.path}/{table}/{write}", part) for part in parts or [""]]
+        live = set(self.live_folders())
+        return [write + part for write, part in written if not {write, write + part} & live]
 
     def _write(self, table: Table, rows: DataFrame, by: str | None = None) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -171,8 +177,9 @@ class Store:
         return folder
 
     def _list(self, table: Table, written: dict[str, str]) -> DataFrame:
+        stored = self._tables.setdefault(table.name, {})
         for key, name in written.items():
-            self._tables.setdefault(table.name, {}).setdefault(key, []).append(name)
+            stored.setdefault(key, []).append(name)
         return self._load(table, [f"{self._root.path}/{name}" for name in written.values()])
 
     def _index(self) -> str:

@@ -10,12 +10,13 @@ from collections.abc import Callable
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wellpulse.config.alerting import Rule
-from wellpulse.functions.clock import HOUR_S, MICROS, MINUTE_S
+from wellpulse.functions.clock import HOUR_S, MICROS, MINUTE_S, next_period
 from wellpulse.functions.numbers import is_finite
 from wellpulse.operators.ranges import STEP_S, WINDOW_S
 from wellpulse.operators.rows import latest_per_key
@@ -41,7 +42,7 @@ def roll_up(
 ) -> Store:
     """Keep the table of ``rollup`` up to date with the punctual requests within the horizon."""
     requests = (
-        punctual_requests(log)
+        _thinned(punctual_requests(log), ["request_id"])
         .withWatermark("ts", f"{horizon_s} seconds")
         .dropDuplicatesWithinWatermark(["request_id"])
     )
@@ -70,10 +71,15 @@ def watch_scrapes(
     so a change is never taken back. Returns the changes written to ``<output_dir>/changes``.
     """
     value = F.col("value")
+    outcomes = samples.where(is_up() & is_finite(value)).select(
+        *TARGET_LABELS,
+        "ts",
+        F.unix_micros("ts").alias("t"),
+        next_period("ts", STEP_S).alias("next_step"),
+        breaches(rule, value).alias("matches"),
+    )
     changes = (
-        samples.where(is_up() & is_finite(value))
-        .withColumns({"t": F.unix_micros("ts"), "matches": breaches(rule, value)})
-        .select(*TARGET_LABELS, "ts", "t", "matches")
+        _thinned(outcomes, [*TARGET_LABELS, "next_step"])
         .withWatermark("ts", f"{horizon_s} seconds")
         .groupBy(*TARGET_LABELS)
         .applyInPandasWithState(
@@ -95,6 +101,22 @@ def watch_scrapes(
     return samples.sparkSession.read.schema(changes.schema).parquet(path)
 
 
+def _thinned(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the latest row per key within each Arrow batch, where the stream is read.
+
+    Stateful operators combine nothing before their shuffle, so a hot key would swamp one task.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            rows = pa.table(batch).sort_by("ts")
+            positions = rows.select(keys).append_column("position", pa.array(range(len(rows))))
+            latest = positions.group_by(keys, use_threads=False).aggregate([("position", "max")])
+            yield from rows.take(latest["position_max"]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def _holder(hold: int, spacing: int = STEP_S * MICROS, window: int = WINDOW_S * MICROS) -> Callable:
     """The function that advances one target to the watermark. All times are microseconds."""
 

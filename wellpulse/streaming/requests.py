@@ -4,7 +4,8 @@ Every stream records the ids it has counted in a table organised by day, and che
 against the days that it touches. A copy is thus known for one however late it comes.
 """
 
-from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def punctual_requests(log: DataFrame) -> DataFrame:
 
 def roll_up(log: DataFrame, rollup: Rollup, output_dir: str, every_s: int | None = None) -> Store:
     """Keep the table of ``rollup`` up to date with the punctual requests, open windows included."""
-    return run_into_store(punctual_requests(log), output_dir, _adder(rollup), every_s)
+    return run_into_store(punctual_requests(log), output_dir, partial(_add_new, rollup), every_s)
 
 
 def watch_error_rate(
@@ -77,9 +78,11 @@ def watch_error_rate(
     Counting requests directly needs no scrape and no extrapolation. Each micro-batch evaluates
     the windows from the first that it changed, and continues the run that was open before it.
     """
+    # A ratio of two counts has no rounding noise to allow for.
+    rule = replace(rule, decimals=None)
 
     def merge(store: Store, batch: DataFrame) -> None:
-        changed = time_span(_adder(TRAFFIC)(store, batch))
+        changed = time_span(_add_new(TRAFFIC, store, batch))
         if changed.is_empty:
             return
         steps = Span(first=changed.first)
@@ -117,15 +120,11 @@ def set_aside_late(log: DataFrame, output_dir: str, every_s: int | None = None)
     return run_into_store(log, output_dir, merge, every_s)
 
 
-def _adder(rollup: Rollup) -> Callable[[Store, DataFrame], DataFrame]:
-    """A merge that adds the requests not yet counted to the stored totals, and returns them."""
-
-    def merge(store: Store, batch: DataFrame) -> DataFrame:
-        new = append_new(store, COUNTED, batch, ["request_id"])
-        upsert(store, rollup.table, rollup.of(new), rollup.added)
-        return new
-
-    return merge
+def _add_new(rollup: Rollup, store: Store, batch: DataFrame) -> DataFrame:
+    """Add the requests not yet counted to the stored totals, and return them."""
+    new = append_new(store, COUNTED, batch, ["request_id"])
+    upsert(store, rollup.table, rollup.of(new), rollup.added)
+    return new
 
 
 def _hourly_lateness(rows: DataFrame) -> DataFrame:
