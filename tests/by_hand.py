@@ -7,6 +7,9 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
+from tests.comparing import STATEMENTS, run_sql
+from wellpulse.config.alerting import load_rules
+
 # Receiver, wait and repeat interval of the standard routes, by number.
 ROUTES = {
     1: ("email-ops", 0, 3600),
@@ -39,6 +42,19 @@ def messages(alerts: list[dict], until=None) -> list[dict]:
     ]
 
 
+def rule_messages(data_dir: str) -> list[dict]:
+    """The messages about the alerts that, by their SQL statement, the standard rules raise."""
+    names = {rule_id: rule.alertname for rule_id, rule in load_rules().items()}
+    fired = run_sql(
+        data_dir,
+        f"""SELECT *, firing_since AS starts_at, last_active + INTERVAL 30 SECONDS AS ends_at
+        FROM ({STATEMENTS["alert_evaluation_job"]}) WHERE firing_since IS NOT NULL""",
+    ).to_pylist()
+    latest = run_sql(data_dir, "SELECT max(ts)::TIMESTAMP FROM metric_samples")[0][0].as_py()
+    alerts = [alert | {"alertname": names[alert["rule_id"]], "description": ""} for alert in fired]
+    return messages(alerts, latest)
+
+
 def _group_messages(alerts, wait_s, repeat_s, until):
     starts = sorted(alert["starts_at"] for alert in alerts)
     while starts:

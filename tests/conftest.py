@@ -8,11 +8,18 @@ import pytest
 from tests.odd_tables import write_odd_tables
 from wellpulse.session import CHECKPOINT_SETTING, build_session
 
+# Most of the time here goes on starting small processes and on touching fresh memory.
+JVM_OPTIONS = (
+    "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours are UTC whatever the session says, and this zone is 5:45 away from it.

@@ -108,11 +108,18 @@ def check_stack(spark: SparkSession, input_dir: str, output_dir: str) -> int:
     return 0 if is_healthy else 1
 
 
-def evaluate_alerts(spark: SparkSession, input_dir: str, output_dir: str, rules: str | None = None):
-    """Evaluate the alert rules from where the last run stopped, and update the alerts."""
+def evaluate_alerts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: str | None = None,
+    routes: str | None = None,
+):
+    """Evaluate the alert rules from where the last run stopped; update alerts and messages."""
     series = inputs.METRIC_SAMPLES.read(spark, input_dir)
     with Store(spark, output_dir) as store:
-        alerts.evaluate_rules(store, series, load_rules(rules).values())
+        evaluated = alerts.evaluate_rules(store, series, load_rules(rules).values())
+        alerts.announce_alerts(store, load_routes(routes), evaluated)
 
 
 def dispatch_notifications(

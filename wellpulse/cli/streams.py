@@ -76,11 +76,17 @@ def stream_targets(spark: SparkSession, input_dir, output_dir, every_s=None, max
 
 
 def stream_alerts(
-    spark: SparkSession, input_dir, output_dir, rules=None, every_s=None, max_files=None
+    spark: SparkSession,
+    input_dir,
+    output_dir,
+    rules=None,
+    routes=None,
+    every_s=None,
+    max_files=None,
 ):
-    """Evaluate the alert rules on samples as they arrive, and log every change of state."""
+    """Evaluate the alert rules on samples as they arrive; log changes of state and messages."""
     stream = inputs.METRIC_SAMPLES.stream(spark, input_dir, max_files)
-    alerts.watch_rules(stream, load_rules(rules).values(), output_dir, every_s)
+    alerts.watch_rules(stream, load_rules(rules).values(), output_dir, every_s, load_routes(routes))
 
 
 def stream_scrape_alerts(

@@ -1,7 +1,8 @@
 """Keeping the tables of alerts and of notifications up to date, run after run."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from wellpulse.operators.holds import continue_runs
 from wellpulse.operators.ranges import STEP_S
 from wellpulse.operators.spans import BEGINNING, NEVER, Span, time_span
 from wellpulse.plans import notifications
-from wellpulse.plans.rules import ALERT_KEY, alerts_of, all_matches, is_needed
+from wellpulse.plans.rules import ALERT_KEY, alerts_of, all_matches, as_feed, is_needed
 from wellpulse.sources.inputs import ALERT_FEED, METRIC_SAMPLES
 from wellpulse.sources.merges import append_new, read_span, replace_since
 from wellpulse.sources.store import ByDay, Store, Table
@@ -46,11 +47,12 @@ NOTIFICATIONS = Table(
 )
 
 
-def evaluate_rules(store: Store, samples: DataFrame, rules: Collection[Rule]) -> None:
+def evaluate_rules(store: Store, samples: DataFrame, rules: Collection[Rule]) -> Span:
     """Evaluate the steps from the previous run's latest sample onward, and upsert the alerts.
 
     ``samples`` may be the whole history or only what is new: the store keeps the samples that
     later steps can still see. Earlier steps are final, as they are for a live evaluator.
+    Returns the time by which the evaluation has advanced.
     """
     before = evaluated_span(store)
     known = before.hull(time_span(samples))
@@ -59,6 +61,7 @@ def evaluate_rules(store: Store, samples: DataFrame, rules: Collection[Rule]) ->
     update_alerts(store, samples, rules, known, Span(first=before.last))
     still_visible = samples.where(is_needed(rules, Span(first=known.last)))
     store.replace(WINDOW_SAMPLES, still_visible.distinct())
+    return Span(before.last, known.last)
 
 
 def evaluated_span(store: Store) -> Span:
@@ -82,29 +85,44 @@ def update_alerts(
     return matches
 
 
+def announce_alerts(store: Store, routes: Sequence[Route], due: Span) -> None:
+    """Record the messages that the store's own alerts lead to at the times just evaluated."""
+
+    def fired(ending: Span) -> DataFrame:
+        return as_feed(read_span(store, ALERTS, ending.reaching_back(STEP_S)))
+
+    _record_messages(store, fired, routes, due)
+
+
 def dispatch(store: Store, feed: DataFrame, routes: Sequence[Route]) -> None:
-    """Take in alerts, and record the messages that have fallen due. Nothing is delivered.
+    """Take in other evaluators' alerts, and record the messages that have fallen due.
 
     The clock is the latest start of any alert, so every group's timers advance with every batch.
-    If an alert comes late, the messages since its start are put right.
+    If an alert comes late, the messages since its start are put right. Nothing is delivered.
     """
     before = store.notes.get("dispatched_until", BEGINNING)
     starts = time_span(append_new(store, RECEIVED, feed, ["alert_id"]), "starts_at")
-    if starts.is_empty:
-        return
-    since, until = min(starts.first, before + 1), max(starts.last, before)
-
-    # An open group is never quiet for longer than this, so nothing older can matter.
-    memory_s = max(r.group_wait_s + r.group_interval_s + r.repeat_interval_s for r in routes)
-    remembered = Span(first=since).preceding(memory_s)
-    received = read_span(store, RECEIVED, Span(first=remembered.first))
-    alerts = notifications.grouped(received, routes, until)
-    resumed = notifications.resumed(alerts, read_span(store, CHECKS, remembered))
-    checks = replace_since(store, CHECKS, notifications.schedule(resumed, until), since)
-    replace_since(store, NOTIFICATIONS, notifications.with_texts(checks, alerts), since)
-    store.notes["dispatched_until"] = until
+    if not starts.is_empty:
+        due = Span(min(starts.first, before + 1), max(starts.last, before))
+        _record_messages(store, partial(read_span, store, RECEIVED), routes, due)
+        store.notes["dispatched_until"] = due.last
 
 
 def messages(store: Store) -> DataFrame:
     """One row per recorded message, without its text."""
     return store.read(NOTIFICATIONS).where("part = 1").drop("title", "part", "parts", "text")
+
+
+def _record_messages(
+    store: Store, alerts_ending: Callable[[Span], DataFrame], routes: Sequence[Route], due: Span
+) -> None:
+    """Continue every group from its last check before ``due``, through the end of that span."""
+    # An open group is never quiet for longer than this, so nothing older can matter.
+    memory_s = max(r.group_wait_s + r.group_interval_s + r.repeat_interval_s for r in routes)
+    remembered = due.preceding(memory_s)
+    alerts = notifications.grouped(alerts_ending(Span(first=remembered.first)), routes, due.last)
+    pending = alerts
+    if store.partitions(CHECKS):
+        pending = notifications.resumed(alerts, read_span(store, CHECKS, remembered))
+    checks = replace_since(store, CHECKS, notifications.schedule(pending, due.last), due.first)
+    replace_since(store, NOTIFICATIONS, notifications.with_texts(checks, alerts), due.first)

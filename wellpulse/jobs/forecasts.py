@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wellpulse.operators.rows import once, stack, tasks_for
 from wellpulse.plans import forecasts
+from wellpulse.session import cut_lineage
 from wellpulse.sources.merges import append_new
 from wellpulse.sources.store import ByDay, Store, Table
 
@@ -58,8 +59,9 @@ def answer_totals(store: Store) -> DataFrame:
 
 def export_responses(store: Store, requests: DataFrame, api_key: str) -> None:
     """Replace the export: one JSON line per nested response, and one per rejection."""
+    needed = ("id_well", "status", "reason", "first_day", "last_day")
     calls = forecasts.validated(requests, api_key, "forecast")
-    calls = once(calls, "request_id", "id_well", "status", "reason", "first_day", "last_day")
+    calls = cut_lineage(once(calls, "request_id", *needed))
     accepted = calls.where(forecasts.is_accepted())
     spread = accepted.repartition(tasks_for(accepted, forecasts.days_asked()))
     store.replace(RESPONSES, forecasts.nested_responses(spread))

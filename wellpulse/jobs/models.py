@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellpulse.operators.rows import stack
 from wellpulse.operators.sequences import sequenced
 from wellpulse.plans import decline
 from wellpulse.plans.production import MEASUREMENTS, actuals
-from wellpulse.plans.runs import current, percent_error
+from wellpulse.plans.runs import RUN_ORDER, current, percent_error
+from wellpulse.session import cut_lineage
 from wellpulse.sources.inputs import FORECAST_RUNS
 from wellpulse.sources.store import Store, Table
 
@@ -109,27 +111,31 @@ def issue_forecasts(
     New runs are numbered on from ``runs`` and from those issued before, and each derives from
     its well's current run. Unchanged history issues runs only for newly registered wells.
     """
-    model = train(store, actuals(readings, wells))
-    if model.trained_through is None:
-        return
-    register = runs.unionByName(store.read(ISSUED_RUNS).drop("basis"))
-    last_run_id = register.agg(F.max("run_id")).first()[0] or 0
-    parents = current(register.select("id_well", "issued_on", "run_id"))
-    forecasts = (
-        decline.base_forecasts(model.load(store), wells, model.trained_through, days)
-        .join(parents.selectExpr("id_well", "run_id AS parent_run_id"), "id_well", "left")
-    )
+    model = train(store, cut_lineage(actuals(readings, wells)))
     waiting = wells.select("id_well").join(model.load(store, ISSUED_RUNS), "id_well", "left_anti")
+    if model.trained_through is None or waiting.isEmpty():
+        return
+    register = stack([runs, store.read(ISSUED_RUNS)]).select("id_well", *RUN_ORDER)
+    forecasts = decline.base_forecasts(model.load(store), wells, model.trained_through, days)
+    store.append(ISSUED_RUNS, model.stamp(forecasts.join(_next_runs(waiting, register), "id_well")))
+
+
+def _next_runs(wells: DataFrame, register: DataFrame) -> DataFrame:
+    """Give each well an unused ``run_id``, and its current run as ``parent_run_id``."""
+    last_run_id = F.coalesce(register.agg(F.max("run_id")).scalar(), F.lit(0))
     block = F.pmod(F.xxhash64("id_well"), F.lit(NUMBERING_BLOCKS))
-    numbers = sequenced(waiting, [], block, ["id_well"], totals={"run_id": F.lit(1)})
-    issued = forecasts.join(numbers, "id_well").withColumn("run_id", F.col("run_id") + last_run_id)
-    if not waiting.isEmpty():
-        store.append(ISSUED_RUNS, model.stamp(issued))
+    parents = current(register).selectExpr("id_well", "run_id AS parent_run_id")
+    return (
+        sequenced(wells, [], block, ["id_well"], totals={"number": F.lit(1)})
+        .select("id_well", (last_run_id + F.col("number")).alias("run_id"))
+        .join(parents, "id_well", "left")
+    )
 
 
 def _split(readings: DataFrame, wells: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     is_known = F.col("prod_date") <= F.lit(cutoff)
-    return actuals(readings.where(is_known), wells), actuals(readings.where(~is_known), wells)
+    history = cut_lineage(actuals(readings.where(is_known), wells))
+    return history, actuals(readings.where(~is_known), wells)
 
 
 def _one_row(store: Store) -> DataFrame:

@@ -64,6 +64,15 @@ def alert_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.ALERTS).drop("alertname", "summary", "description")
 
 
+def rule_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages that the samples lead to, through all rules and the routes."""
+    samples = METRIC_SAMPLES.read(spark, data_dir)
+    with scratch_store(spark, "alerts") as store:
+        evaluated = jobs.evaluate_rules(store, samples, load_rules().values())
+        jobs.announce_alerts(store, load_routes(), evaluated)
+    return jobs.messages(store)
+
+
 def alert_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming alert's summary, rendered with its labels and its value."""
     return notifications.summaries(ALERT_FEED.read(spark, data_dir))

@@ -29,15 +29,27 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates or
+# renames. These do without checksum files and rename directly.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for these jobs. No result depends on the tuning."""
-    builder = SparkSession.builder.appName("wellpulse")
+    builder = SparkSession.builder.appName("wellpulse").config(map=SESSION_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+        builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

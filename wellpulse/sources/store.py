@@ -173,7 +173,9 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, by: str | None = None) -> str:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self._root.path}/{folder}", format=table.format, partitionBy=by)
+        # The index says which folders are complete, so they need no marker of their own.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.save(f"{self._root.path}/{folder}", format=table.format, partitionBy=by)
         return folder
 
     def _list(self, table: Table, written: dict[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from wellpulse.config.alerting import Route, Rule
-from wellpulse.jobs.alerts import dispatch, evaluated_span, update_alerts
+from wellpulse.jobs.alerts import announce_alerts, dispatch, evaluated_span, update_alerts
 from wellpulse.operators.series import SERIES
 from wellpulse.operators.spans import Span, time_span
 from wellpulse.plans.rules import is_needed, signal_of, state_changes
@@ -29,9 +29,16 @@ STATE_CHANGES = Table(
 
 
 def watch_rules(
-    samples: DataFrame, rules: Collection[Rule], output_dir: str, every_s: int | None = None
+    samples: DataFrame,
+    rules: Collection[Rule],
+    output_dir: str,
+    every_s: int | None = None,
+    routes: Sequence[Route] = (),
 ) -> Store:
-    """Evaluate ``rules`` at every step up to the latest sample, and log ``STATE_CHANGES``."""
+    """Evaluate ``rules`` at every step up to the latest sample, and log ``STATE_CHANGES``.
+
+    Given ``routes``, also record the messages that the alerts lead to.
+    """
     reach_s = max(signal_of(rule).reach_s for rule in rules)
 
     def merge(store: Store, batch: DataFrame) -> None:
@@ -47,6 +54,8 @@ def watch_rules(
         visible = read_span(store, WATCHED_SAMPLES, steps.reaching_back(reach_s))
         changes = state_changes(update_alerts(store, visible, rules, known, steps), rules)
         replace_since(store, STATE_CHANGES, changes.where(steps.covers("eval_ts")), steps.first)
+        if routes:
+            announce_alerts(store, routes, steps)
 
     return run_into_store(samples, output_dir, merge, every_s)
 
