@@ -6,6 +6,7 @@ give their defaults, and its docstring is its help. It may return an exit status
 
 import argparse
 import inspect
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -22,14 +23,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = argparse.ArgumentParser(
         prog="wellpulse", description="Production forecasts and service monitoring on Spark."
     )
-    parser.add_argument("--master", help="Spark master URL, unless spark-submit provides one")
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    parser.add_argument(
+        "--master",
+        default=None if is_submitted else "local[*]",
+        help="Spark master URL; by default that of spark-submit, or else this machine",
+    )
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         _add_command(subparsers, command)
     options = vars(parser.parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "spark" in inspect.signature(command).parameters:
-        options["spark"] = spark or build_session(master)
+        options["spark"] = spark or build_session(master, settings)
     return command(**options) or 0
 
 

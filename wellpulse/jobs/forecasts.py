@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wellpulse.operators.rows import once, stack, tasks_for
 from wellpulse.plans import forecasts
 from wellpulse.session import cut_lineage
-from wellpulse.sources.merges import append_new
+from wellpulse.sources.merges import append_batch, append_new
 from wellpulse.sources.store import ByDay, Store, Table
 
 _AS_SENT = """request_id bigint, ts timestamp, caller_id bigint, id_well string,
@@ -38,9 +38,9 @@ def answer_calls(store: Store, requests: DataFrame, api_key: str) -> None:
     calls = forecasts.validated(requests, api_key, "forecast")
     new = append_new(store, CALLS, calls, ["request_id"])
     if not new.isEmpty():
-        store.append(QUARANTINE, new.where(~forecasts.is_accepted()))
+        append_batch(store, QUARANTINE, new.where(~forecasts.is_accepted()))
         tasks = tasks_for(new, forecasts.days_asked())
-        store.append(FORECASTS, forecasts.daily_forecasts(new, tasks))
+        append_batch(store, FORECASTS, forecasts.daily_forecasts(new, tasks))
 
 
 def answer_totals(store: Store) -> DataFrame:

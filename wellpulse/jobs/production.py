@@ -7,7 +7,7 @@ from wellpulse.operators.rows import stack
 from wellpulse.plans.production import MEASUREMENTS, with_defect
 from wellpulse.plans.runs import RUN_ORDER, current, daily_volumes
 from wellpulse.sources.inputs import WELL_PRODUCTION, WELLS
-from wellpulse.sources.merges import append_new, remove_matching, unseen, upsert
+from wellpulse.sources.merges import append_batch, append_new, remove_matching, unseen, upsert
 from wellpulse.sources.store import ByHash, ByMonth, Store, Table
 
 REGISTER = Table(WELLS.name, WELLS.schema)
@@ -60,7 +60,7 @@ def merge_readings(store: Store, readings: DataFrame, wells: DataFrame, source:
     invalid = checked.where("defect IS NOT NULL")
     invalid = unseen(store, QUARANTINE, invalid, ["reading_id", "defect"])
     remove_matching(store, QUARANTINE, stack([valid, invalid]), "reading_id")
-    new = stack([valid, store.append(QUARANTINE, invalid)])
+    new = stack([valid, append_batch(store, QUARANTINE, invalid)])
     if new.isEmpty():
         return
     upsert(store, PRODUCTION, valid.drop("loaded_at").withColumn("versions", F.lit(1)), _corrected)
@@ -73,7 +73,7 @@ def merge_readings(store: Store, readings: DataFrame, wells: DataFrame, source:
         F.min("reading_id").alias("first_reading_id"),
         F.max("reading_id").alias("last_reading_id"),
     )
-    store.append(LOADS, load)
+    append_batch(store, LOADS, load)
 
 
 def reading_outcomes(store: Store) -> DataFrame:
@@ -97,7 +97,7 @@ def publish(store: Store, runs: DataFrame) -> None:
         newest = newest.join(published, "id_well", "left").where(is_newer)
     headers = newest.select("id_well", *RUN_ORDER)
     remove_matching(store, PUBLISHED, headers, "id_well")
-    store.append(PUBLISHED, daily_volumes(newest))
+    append_batch(store, PUBLISHED, daily_volumes(newest))
     upsert(store, PUBLISHED_RUNS, headers, current)
 
 

@@ -8,7 +8,7 @@ from wellpulse.operators.series import SERIES
 from wellpulse.operators.spans import BEGINNING, Span, time_span
 from wellpulse.plans.scrapes import malformed_lines, parsed_samples
 from wellpulse.sources.inputs import METRIC_SAMPLES
-from wellpulse.sources.merges import append_new, remove_span, unseen
+from wellpulse.sources.merges import append_batch, append_new, remove_span, unseen
 from wellpulse.sources.store import ByDay, Store, Table
 
 RETENTION_DAYS = 15
@@ -44,7 +44,7 @@ def ingest_scrapes(
     append_new(store, QUARANTINE, malformed_lines(scrapes), ["scrape_id", "line_no"])
     samples = parsed_samples(unseen(store, SCRAPED, scrapes, ["scrape_id"]), targets)
     origin = {"monitor": F.lit(monitor), "environment": F.lit(environment)}
-    return store.append(SCRAPED, samples.withColumns(origin))
+    return append_batch(store, SCRAPED, samples.withColumns(origin))
 
 
 def merge_samples(store: Store, samples: DataFrame, retention_days: int = RETENTION_DAYS) -> None:

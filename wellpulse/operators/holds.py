@@ -28,9 +28,8 @@ def with_active_since(matches: DataFrame, keys: Sequence[str], step_s: int = STE
     # Naming every column keeps the two uses of this window alike, so they share one shuffle.
     in_day = Window.partitionBy("_hash", "_day").orderBy("_step", *matches.columns)
     follows = F.lag("_step").over(in_day) == F.col("_step") - 1
-    daily = steps.withColumn("_since", F.when(follows, None).otherwise(F.col("_step"))).withColumn(
-        "_since", F.max("_since").over(in_day)
-    )
+    starts = steps.withColumn("_since", F.when(follows, None).otherwise(F.col("_step")))
+    daily = starts.withColumn("_since", F.max("_since").over(in_day))
 
     from_midnight = F.col("_since") % size == 0
     over_days = Window.partitionBy(*keys).orderBy("_step")

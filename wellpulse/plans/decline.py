@@ -183,8 +183,10 @@ def _stage(ahead: Column) -> Column:
 
 
 def _sums_per_well(actuals: DataFrame) -> DataFrame:
-    """Weighted means, and sums of products about them, of the day x with log rate y and log
-    pressure p."""
+    """Weighted means, and sums of products about them.
+
+    In their names, x is the day, y the logarithm of the rate and p that of the pressure.
+    """
     last_date = F.max("prod_date").over(Window.partitionBy("id_well"))
     days = (
         actuals.withColumn("x", F.datediff("prod_date", last_date).cast("double"))

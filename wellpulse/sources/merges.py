@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wellpulse.operators.spans import Span
 from wellpulse.sources.store import Store, Table
 
-# A partition that many small batches have appended to is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 100
 
 
@@ -38,10 +37,21 @@ def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) ->
     return rows.select("*", key).join(seen, "_key", "left_anti").drop("_key")
 
 
+def append_batch(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Append one of many batches, first uniting the folders of partitions that have too many."""
+    crowded = [
+        key
+        for key in store.partitions(table)
+        if len(store.folders(table, [key])) >= MAX_FOLDERS_PER_PARTITION
+    ]
+    if crowded:
+        store.replace(table, store.read(table, crowded), crowded)
+    return store.append(table, rows)
+
+
 def append_new(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows that the table lacks, and return them. A replayed batch adds nothing."""
-    _compact(store, table)
-    return store.append(table, unseen(store, table, rows.select(table.columns), keys))
+    return append_batch(store, table, unseen(store, table, rows.select(table.columns), keys))
 
 
 def upsert(
@@ -100,19 +110,8 @@ def replace_since(store: Store, table: Table, rows: DataFrame, since: int) -> Da
     """
     recent = Span(first=since)
     remove_span(store, table, recent)
-    _compact(store, table)
-    return store.append(table, rows.where(recent.covers(table.partition.column)))
+    return append_batch(store, table, rows.where(recent.covers(table.partition.column)))
 
 
 def _days(store: Store, table: Table, span: Span) -> list[str]:
     return [day for day in store.partitions(table) if span.touches_day(day)]
-
-
-def _compact(store: Store, table: Table) -> None:
-    crowded = [
-        key
-        for key in store.partitions(table)
-        if len(store.folders(table, [key])) >= MAX_FOLDERS_PER_PARTITION
-    ]
-    if crowded:
-        store.replace(table, store.read(table, crowded), crowded)

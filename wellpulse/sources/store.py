@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,10 @@ class ByHash:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. ``sort_by`` orders each file, so that filters can skip parts of it."""
+    """A table of a store. ``sort_by`` orders a partition's files, so that filters can skip parts.
+
+    Without a ``partition``, rows are written as they come and filed under the day of writing.
+    """
 
     name: str
     schema: str
@@ -105,7 +109,7 @@ class Store:
         return sorted(self._tables)
 
     def partitions(self, table: Table) -> list[str]:
-        """The partitions that have been written; an unpartitioned table has one, named ''."""
+        """The partitions that have been written."""
         return sorted(self._tables.get(table.name, {}))
 
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
@@ -122,7 +126,7 @@ class Store:
         """Add ``rows`` to the table, and return them as written."""
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition is None:
-            return self._list(table, {"": self._write(table, rows)})
+            return self._list(table, {_today(): self._write(table, rows)})
         by = table.partition.name
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         rows = rows.withColumn(by, table.partition.value()).hint("rebalance", by)
@@ -135,7 +139,7 @@ class Store:
 
         Rows are written in the tasks and in the order in which they come.
         """
-        self._tables[table.name] = {"": [self._write(table, rows, by)]}
+        self._tables[table.name] = {_today(): [self._write(table, rows, by)]}
 
     def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
         """Take the given partitions, or all of them, out of the table."""
@@ -197,3 +201,7 @@ class Store:
 def scratch_store(spark: SparkSession, name: str) -> Store:
     """A new, empty store in the cluster's shared folder."""
     return Store(spark, scratch_path(spark, name))
+
+
+def _today() -> str:
+    return datetime.now(UTC).date().isoformat()
