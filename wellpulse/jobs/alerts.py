@@ -86,7 +86,11 @@ def update_alerts(
 
 
 def announce_alerts(store: Store, routes: Sequence[Route], due: Span) -> None:
-    """Record the messages that the store's own alerts lead to at the times just evaluated."""
+    """Record the messages that the store's own alerts lead to at the times just evaluated.
+
+    Texts quote each alert's latest value as of this run. The tables are those of ``dispatch``,
+    so a store serves one of the two.
+    """
 
     def fired(ending: Span) -> DataFrame:
         return as_feed(read_span(store, ALERTS, ending.reaching_back(STEP_S)))

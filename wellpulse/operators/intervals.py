@@ -15,7 +15,7 @@ from wellpulse.operators.sequences import sequenced
 from wellpulse.operators.spans import FOREVER
 from wellpulse.session import cut_lineage
 
-TIME_BLOCK_S = 10 * MINUTE_S
+TIME_BLOCK_S = MINUTE_S
 POSITION_BLOCK_BITS = 12
 
 

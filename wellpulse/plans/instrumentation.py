@@ -137,7 +137,7 @@ def counter_history(requests: DataFrame) -> DataFrame:
     return sequenced(
         counted(requests, *COUNTER, "ts"),
         COUNTER,
-        period("ts", 10 * MINUTE_S),
+        period("ts", MINUTE_S),
         ["ts", "request_id"],
         totals={"counter_value": F.lit(1)},
     )

@@ -36,6 +36,7 @@ SILENT = "silent"
 
 LINES_PER_PART = 1_000
 MERGE_BLOCK_S = 10 * MINUTE_S
+MERGE_SALTS = 32
 
 
 def summaries(feed: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def schedule(alerts: DataFrame, until: int) -> DataFrame:
         return F.expr(f"({elapsed} + {interval} - 1) div {interval}")
 
     changes = (
-        _with_first_check(alerts.select("group", "starts_at", "ends_at"))
+        _with_first_check(alerts.drop("description"))
         .withColumns({"enters": check_after("starts_at"), "leaves": check_after("ends_at")})
         # An alert that no check sees changes nothing, but it still causes the first check.
         .selectExpr(
@@ -210,26 +211,32 @@ def _with_first_check(alerts: DataFrame) -> DataFrame:
     """Add ``first_check``, in microseconds, of the opening of the group that each alert is in.
 
     When a group closes depends on when it opened, which depends on when it closed before, so
-    this one step is sequential. Overlapping alerts are first merged in parallel into spells,
-    which shrinks a storm to one row per ten minutes, and the spells stream past in order.
+    this one step is sequential. Overlapping alerts act on it just as one long alert would, so they
+    are first merged into *spells*, in parallel. A storm shrinks to a few rows per ten minutes.
     """
-    in_block = Window.partitionBy("block", "group").orderBy("starts_at")
-    covered_until = F.max("ends_at").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    share = ["block", "salt", "group"]
+    in_share = Window.partitionBy(*share).orderBy("starts_at")
+    covered_until = F.max("ends_at").over(in_share.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("starts_at") <= covered_until, None).otherwise(F.unix_micros("starts_at"))
     in_spells = (
         alerts.withColumn("block", period("starts_at", MERGE_BLOCK_S))
+        .withColumn("salt", F.pmod(F.xxhash64("alert_id"), F.lit(MERGE_SALTS)))
         .withColumn("spell", begins)
-        .withColumn("spell", F.max("spell").over(in_block))
-    )
-    spells = in_spells.groupBy("block", "group", "spell").agg(
-        F.unix_micros(F.max("ends_at")).alias("spell_end")
+        .withColumn("spell", F.max("spell").over(in_share))
     )
+    spells = in_spells.groupBy(*share, "spell").agg(F.unix_micros(F.max("ends_at")).alias("end"))
+    opened = in_spells.join(_openings(spells), [*share, "spell"])
+    return opened.select(*alerts.columns, "first_check")
+
 
-    def find_openings(batches):
+def _openings(spells: DataFrame) -> DataFrame:
+    """Add ``first_check`` to each group's spells, which stream past in order and are never held."""
+
+    def follow_groups(batches):
         current, first_check, closing_check = None, 0, 0
         for batch in batches:
             first_checks = []
-            columns = (batch[name].to_pylist() for name in ("group", "spell", "spell_end"))
+            columns = (batch[name].to_pylist() for name in ("group", "spell", "end"))
             for group, start, end in zip(*columns):
                 if group != current or start > closing_check:
                     current = group
@@ -241,7 +248,4 @@ def _with_first_check(alerts: DataFrame) -> DataFrame:
 
     in_order = spells.repartition("group").sortWithinPartitions("group", "spell")
     schema = StructType([*spells.schema, StructField("first_check", LongType())])
-    openings = in_order.mapInArrow(find_openings, schema)
-    return in_spells.join(openings, ["block", "group", "spell"]).select(
-        *alerts.columns, "first_check"
-    )
+    return in_order.mapInArrow(follow_groups, schema)

@@ -29,10 +29,11 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# Without its native library, Hadoop starts a process for every local file that it creates or
-# renames. These do without checksum files and rename directly.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Without its native library, Hadoop starts a process for every local file that it creates or
+    # renames. These do without checksum files and rename directly.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
