@@ -10,14 +10,25 @@ from wellpulse.streaming.rollups import ROLLUPS
 
 
 def stream_forecasts(
-    spark: SparkSession, input_dir, output_dir, api_key, every_s=None, max_files=None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    api_key: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Answer forecast calls as they arrive."""
     calls = inputs.API_REQUESTS.stream(spark, input_dir, max_files)
     planning.answer(calls, api_key, output_dir, every_s)
 
 
-def stream_production(spark: SparkSession, input_dir, output_dir, every_s=None, max_files=None):
+def stream_production(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
+):
     """Keep the production table current from readings and corrections as they arrive."""
     readings = inputs.WELL_PRODUCTION.stream(spark, input_dir, max_files)
     planning.track_production(
@@ -25,13 +36,25 @@ def stream_production(spark: SparkSession, input_dir, output_dir, every_s=None,
     )
 
 
-def stream_requests(spark: SparkSession, input_dir, output_dir, every_s=None, max_files=None):
+def stream_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
+):
     """Land the request log without its redeliveries."""
     requests.land(inputs.REQUEST_LOG.stream(spark, input_dir, max_files), output_dir, every_s)
 
 
 def stream_rollup(
-    spark: SparkSession, input_dir, output_dir, rollup, horizon_s=None, every_s=None, max_files=None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rollup: str,
+    horizon_s: int | None = None,
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Keep request counters, latency histograms or sliding rates up to date.
 
@@ -44,7 +67,13 @@ def stream_rollup(
         live.roll_up(log, ROLLUPS[rollup], output_dir, every_s, horizon_s)
 
 
-def stream_late_requests(spark: SparkSession, input_dir, output_dir, every_s=None, max_files=None):
+def stream_late_requests(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
+):
     """Set aside the records that come too late for the live counters, and account for them."""
     log = inputs.REQUEST_LOG.stream(spark, input_dir, max_files)
     requests.set_aside_late(log, output_dir, every_s)
@@ -52,37 +81,49 @@ def stream_late_requests(spark: SparkSession, input_dir, output_dir, every_s=Non
 
 def stream_error_rate(
     spark: SparkSession,
-    input_dir,
-    output_dir,
-    rules=None,
-    rule="alert_error_rate",
-    every_s=None,
-    max_files=None,
+    input_dir: str,
+    output_dir: str,
+    rules: str | None = None,
+    rule: str = "alert_error_rate",
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Raise the server-error alert straight from the request log."""
     log = inputs.REQUEST_LOG.stream(spark, input_dir, max_files)
     requests.watch_error_rate(log, load_rules(rules)[rule], output_dir, every_s)
 
 
-def stream_increases(spark: SparkSession, input_dir, output_dir, every_s=None, max_files=None):
+def stream_increases(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
+):
     """Turn cumulative request counters into hourly increases."""
     stream = inputs.METRIC_SAMPLES.stream(spark, input_dir, max_files)
     samples.track_increases(stream, output_dir, every_s)
 
 
-def stream_targets(spark: SparkSession, input_dir, output_dir, every_s=None, max_files=None):
+def stream_targets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every_s: int | None = None,
+    max_files: int | None = None,
+):
     """Keep each scrape target's health and its run of failures up to date."""
     samples.track_targets(inputs.SCRAPES.stream(spark, input_dir, max_files), output_dir, every_s)
 
 
 def stream_alerts(
     spark: SparkSession,
-    input_dir,
-    output_dir,
-    rules=None,
-    routes=None,
-    every_s=None,
-    max_files=None,
+    input_dir: str,
+    output_dir: str,
+    rules: str | None = None,
+    routes: str | None = None,
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Evaluate the alert rules on samples as they arrive; log changes of state and messages."""
     stream = inputs.METRIC_SAMPLES.stream(spark, input_dir, max_files)
@@ -91,13 +132,13 @@ def stream_alerts(
 
 def stream_scrape_alerts(
     spark: SparkSession,
-    input_dir,
-    output_dir,
-    rules=None,
-    rule="alert_scrape_failed",
-    horizon_s=MINUTE_S,
-    every_s=None,
-    max_files=None,
+    input_dir: str,
+    output_dir: str,
+    rules: str | None = None,
+    rule: str = "alert_scrape_failed",
+    horizon_s: int = MINUTE_S,
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Log the states of the scrape-failure alert for paging: quickly, and never taken back."""
     stream = inputs.METRIC_SAMPLES.stream(spark, input_dir, max_files)
@@ -105,7 +146,12 @@ def stream_scrape_alerts(
 
 
 def stream_notifications(
-    spark: SparkSession, input_dir, output_dir, routes=None, every_s=None, max_files=None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    routes: str | None = None,
+    every_s: int | None = None,
+    max_files: int | None = None,
 ):
     """Record the messages that fall due as alerts arrive."""
     feed = inputs.ALERT_FEED.stream(spark, input_dir, max_files)

@@ -58,7 +58,8 @@ def evaluate_rules(store: Store, samples: DataFrame, rules: Collection[Rule]) ->
     known = before.hull(time_span(samples))
     if not before.is_empty:
         samples = samples.unionByName(store.read(WINDOW_SAMPLES))
-    update_alerts(store, samples, rules, known, Span(first=before.last))
+    steps = Span(first=before.last)
+    update_alerts(store, update_matches(store, samples, rules, known, steps), rules, steps)
     still_visible = samples.where(is_needed(rules, Span(first=known.last)))
     store.replace(WINDOW_SAMPLES, still_visible.distinct())
     return Span(before.last, known.last)
@@ -69,20 +70,22 @@ def evaluated_span(store: Store) -> Span:
     return Span(*store.notes.get("evaluated", astuple(NEVER)))
 
 
-def update_alerts(
+def update_matches(
     store: Store, samples: DataFrame, rules: Collection[Rule], known: Span, steps: Span
 ) -> DataFrame:
-    """Evaluate ``steps``, in place of all results from its start on, continuing open holds.
+    """Evaluate ``steps``, in place of all matches from its start on, continuing open holds.
 
     Returns the matches at those steps and at the one before them.
     """
-    seam = steps.preceding(STEP_S)
-    open_runs = read_span(store, MATCHES, seam)
+    open_runs = read_span(store, MATCHES, steps.preceding(STEP_S))
     matches = continue_runs(all_matches(samples, rules, known, steps), open_runs, ALERT_KEY)
-    matches = replace_since(store, MATCHES, matches, steps.first).unionByName(open_runs)
-    replace_since(store, ALERTS, alerts_of(matches, rules), seam.first)
     store.notes["evaluated"] = astuple(known)
-    return matches
+    return replace_since(store, MATCHES, matches, steps.first).unionByName(open_runs)
+
+
+def update_alerts(store: Store, matches: DataFrame, rules: Collection[Rule], steps: Span) -> None:
+    """Upsert the alerts of the ``matches`` that ``update_matches`` returned for ``steps``."""
+    replace_since(store, ALERTS, alerts_of(matches, rules), steps.preceding(STEP_S).first)
 
 
 def announce_alerts(store: Store, routes: Sequence[Route], due: Span) -> None:

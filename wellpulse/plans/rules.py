@@ -45,7 +45,11 @@ def is_needed(rules: Collection[Rule], steps: Span = ALWAYS) -> Column:
 
 def breaches(rule: Rule, value: Column) -> Column:
     """Whether ``value`` meets the condition of ``rule``."""
-    compared = value if rule.decimals is None else judged(value, rule.decimals)
+    compared = value
+    if rule.decimals is not None:
+        # Rounding is slow, and can change the verdict only right beside the threshold.
+        is_close = F.abs(value - rule.threshold) < 10.0**-rule.decimals
+        compared = F.when(is_close, judged(value, rule.decimals)).otherwise(value)
     # Spark holds NaN to be greater than any number, but it must never raise an alert.
     return COMPARISONS[rule.comparison](compared, rule.threshold) & ~F.isnan(value)
 

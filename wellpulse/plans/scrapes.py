@@ -44,6 +44,7 @@ def as_series(parsed: DataFrame) -> DataFrame:
     """``parsed_samples`` in the form that panels and rules read, with a column per label.
 
     Samples with labels that have no column are left out, as their series would run together.
+    Where lines disagree about a series' value at one instant, the greatest holds.
     """
 
     def label(name: str) -> Column:
@@ -54,7 +55,7 @@ def as_series(parsed: DataFrame) -> DataFrame:
     columns = F.inline(F.array(F.struct(*(label(name).alias(name) for name in OPTIONAL_LABELS))))
     placed = sum(F.col(name).isNotNull().cast("int") for name in OPTIONAL_LABELS)
     complete = parsed.select("*", columns).where(F.size("labels") == placed)
-    return complete.select(*SERIES, "ts", "value")
+    return complete.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
 def malformed_lines(scrapes: DataFrame) -> DataFrame:

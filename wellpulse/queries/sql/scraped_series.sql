@@ -7,6 +7,7 @@ WITH placed AS (
 )
 SELECT metric, job, instance, found[1] AS method, found[2] AS endpoint, found[3] AS status_code,
     try_cast(ltrim(found[4], '+') AS DOUBLE) AS le, found[5] AS mode, found[6] AS cpu,
-    found[7] AS device, ts, value
+    found[7] AS device, ts, max(value) AS value
 FROM placed
 WHERE list_count(found) = len(labels) AND (found[4] IS NULL OR le IS NOT NULL)
+GROUP BY ALL

@@ -2,6 +2,8 @@
 
 The clock of both is the latest time seen in any row. It moves every hold and every timer with
 each micro-batch, so a target that falls silent or a group that gets no news is still acted on.
+It stands still while no row at all arrives, so watch the stream's own progress from outside.
+
 Results are appended; only input that is older than the clock rewrites those that it changes.
 """
 
@@ -10,7 +12,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from wellpulse.config.alerting import Route, Rule
-from wellpulse.jobs.alerts import announce_alerts, dispatch, evaluated_span, update_alerts
+from wellpulse.jobs.alerts import (
+    announce_alerts,
+    dispatch,
+    evaluated_span,
+    update_alerts,
+    update_matches,
+)
 from wellpulse.operators.series import SERIES
 from wellpulse.operators.spans import Span, time_span
 from wellpulse.plans.rules import is_needed, signal_of, state_changes
@@ -37,7 +45,7 @@ def watch_rules(
 ) -> Store:
     """Evaluate ``rules`` at every step up to the latest sample, and log ``STATE_CHANGES``.
 
-    Given ``routes``, also record the messages that the alerts lead to.
+    Given ``routes``, also keep the alerts with their texts, and the messages that they lead to.
     """
     reach_s = max(signal_of(rule).reach_s for rule in rules)
 
@@ -52,9 +60,11 @@ def watch_rules(
         if steps.is_empty:
             return
         visible = read_span(store, WATCHED_SAMPLES, steps.reaching_back(reach_s))
-        changes = state_changes(update_alerts(store, visible, rules, known, steps), rules)
-        replace_since(store, STATE_CHANGES, changes.where(steps.covers("eval_ts")), steps.first)
+        matches = update_matches(store, visible, rules, known, steps)
+        changes = state_changes(matches, rules).where(steps.covers("eval_ts"))
+        replace_since(store, STATE_CHANGES, changes, steps.first)
         if routes:
+            update_alerts(store, matches, rules, steps)
             announce_alerts(store, routes, steps)
 
     return run_into_store(samples, output_dir, merge, every_s)
