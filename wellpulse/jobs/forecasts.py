@@ -15,7 +15,7 @@ from wellpulse.sources.store import ByDay, Store, Table
 _AS_SENT = """request_id bigint, ts timestamp, caller_id bigint, id_well string,
     date_start string, date_end string, status int, reason string"""
 
-CALLS = Table("calls", f"{_AS_SENT}, first_day date, last_day date", ByDay("ts"), ("request_id",))
+CALLS = Table("calls", f"{_AS_SENT}, first_day date, last_day date", ByDay("ts"), ("ts",))
 QUARANTINE = Table("rejected_calls", _AS_SENT)
 FORECASTS = Table("daily_forecasts", "request_id bigint, id_well string, date date, prod double")
 RESPONSES = Table(

@@ -101,9 +101,12 @@ def _sums_in_ranges(points, ranges, range_id, keys, amounts) -> DataFrame:
     2^level positions. A range visits the one tile of each level that holds its start, where a
     running total yields the points before its end.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.length(F.bin("position")) - 1)).alias("level")
+
+    def levels(widest_tile: str) -> Column:
+        return F.expr(f"explode(sequence(0, length(bin({widest_tile})) - 1)) AS level")
+
     tiled_points = (
-        points.select("*", levels)
+        points.select("*", levels("position - after"))
         .selectExpr(
             "*", "shiftright(after, level) + 1 AS low", "shiftright(position + 1, level) AS high"
         )
@@ -115,7 +118,7 @@ def _sums_in_ranges(points, ranges, range_id, keys, amounts) -> DataFrame:
         .groupBy(*keys, "level", "tile", "position")
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    tiled_ranges = ranges.select("*", levels).selectExpr(
+    tiled_ranges = ranges.select("*", levels("start")).selectExpr(
         *keys, "level", "shiftright(start, level) AS tile", "position", range_id
     )
     totals = sequenced(

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.operators.spans import Span
-from wellpulse.sources.store import Store, Table
+from wellpulse.operators.spans import Span, time_span
+from wellpulse.sources.store import ByDay, Store, Table
 
 MAX_FOLDERS_PER_PARTITION = 100
 
@@ -23,18 +23,21 @@ def touched_partitions(store: Store, table: Table, rows: DataFrame) -> list[str]
 def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of each of ``rows`` whose key the table lacks. Rows with equal keys must be copies.
 
-    A copy falls into its original's partition however late it comes, so the check is exact
-    without a horizon and without state that grows in the executors.
+    A copy has its original's time and partition however late it comes, so looking only there is
+    exact, without a horizon and without state that grows in the executors.
     """
     partitions = touched_partitions(store, table, rows)
-    rows = rows.distinct()
     if not partitions:
-        return rows
+        return rows.distinct()
+    stored = store.read(table, partitions)
+    if isinstance(table.partition, ByDay):
+        stored = stored.where(_is_within(table, time_span(rows, table.partition.column)))
     # Structs compare nulls as equal. Narrowing the stored keys to the batch's first lets Spark
     # avoid shuffling them whenever it finds the batch small.
     key = F.struct(*keys).alias("_key")
-    seen = store.read(table, partitions).select(key).join(rows.select(key), "_key", "left_semi")
-    return rows.select("*", key).join(seen, "_key", "left_anti").drop("_key")
+    keyed = rows.distinct().select("*", key)
+    seen = stored.select(key).join(keyed, "_key", "left_semi")
+    return keyed.join(seen, "_key", "left_anti").drop("_key")
 
 
 def append_batch(store: Store, table: Table, rows: DataFrame) -> DataFrame:
@@ -87,9 +90,7 @@ def read_span(store: Store, table: Table, span: Span) -> DataFrame:
 
     A null time has yet to come, so it lies within every span that has no end.
     """
-    time = table.partition.column
-    rows = store.read(table, _days(store, table, span))
-    return rows.where(span.covers(time) | F.col(time).isNull())
+    return store.read(table, _days(store, table, span)).where(_is_within(table, span))
 
 
 def remove_span(store: Store, table: Table, span: Span) -> None:
@@ -115,3 +116,7 @@ def replace_since(store: Store, table: Table, rows: DataFrame, since: int) -> Da
 
 def _days(store: Store, table: Table, span: Span) -> list[str]:
     return [day for day in store.partitions(table) if span.touches_day(day)]
+
+
+def _is_within(table: Table, span: Span) -> Column:
+    return span.covers(table.partition.column) | F.col(table.partition.column).isNull()

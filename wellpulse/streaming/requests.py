@@ -1,7 +1,7 @@
 """Streams over the request log, which its collector delivers at least once and in no firm order.
 
 Every stream records the ids it has counted in a table organised by day, and checks a micro-batch
-against the days that it touches. A copy is thus known for one however late it comes.
+against the times that it spans. A copy is thus known for one however late it comes.
 """
 
 from dataclasses import replace
@@ -23,19 +23,19 @@ from wellpulse.sources.store import ByDay, Store, Table
 from wellpulse.streaming.rollups import TRAFFIC, Rollup
 from wellpulse.streaming.runner import run_into_store
 
-RECORDS = Table(REQUEST_LOG.name, REQUEST_LOG.schema, ByDay("ts"), ("request_id",))
+RECORDS = Table(REQUEST_LOG.name, REQUEST_LOG.schema, ByDay("ts"), ("ts",))
 COUNTED = Table(
     "counted_requests",
     """request_id bigint, ts timestamp, method string, endpoint string, status int,
     status_code string, latency_us bigint""",
     ByDay("ts"),
-    ("request_id",),
+    ("ts",),
 )
 ARRIVALS = Table(
     "arrivals",
     "request_id bigint, instance string, ts timestamp, logged_at timestamp",
     ByDay("ts"),
-    ("request_id",),
+    ("ts",),
 )
 LATE_RECORDS = Table("late_records", REQUEST_LOG.schema, ByDay("ts"))
 LATENESS = Table(
