@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellpulse.session import scratch_path
@@ -27,6 +27,11 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def covered(spans: str) -> Column:
+    """The length of a column of disjoint ``SPANS`` together."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder, where they outlive any executor.
 
@@ -45,6 +50,35 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def in_groups(rows: DataFrame, key: str, summary: Column) -> DataFrame:
+    """The rows whose ``key`` others have too, with their group's ``summary`` and its size ``n``.
+
+    Unlike a window, this pre-aggregates and then joins two plain tables, so a hot key is split.
+    """
+    groups = rows.groupBy(key).agg(summary, F.count("*").alias("n")).where("n > 1")
+    return rows.join(materialise(groups), key)
+
+
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with their columns in order, whose ``doc_id`` is not among the unwanted."""
+    ids = lookup_table(unwanted.select("doc_id"))
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, that with the least text. Rows without an id all stay.
+
+    Ids are usually unique already, which is found out without moving any text.
+    """
+    ids = documents.select("doc_id").dropna().groupBy("doc_id").count()
+    if ids.where("count > 1").count() == 0:
+        return documents
+    rank, has_id = unused_name(documents, "rank"), F.col("doc_id").isNotNull()
+    by_text = Window.partitionBy("doc_id").orderBy("text")
+    ranked = documents.where(has_id).withColumn(rank, F.row_number().over(by_text))
+    return materialise(ranked.where(F.col(rank) == 1).drop(rank).union(documents.where(~has_id)))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

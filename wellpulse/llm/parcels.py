@@ -118,6 +118,26 @@ def hot_keys(
     return HashSet(hot.toArrow()["key"].to_numpy().view(np.uint64))
 
 
+def count_keys(
+    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], wanted: HashSet
+) -> np.ndarray:
+    """How often each of a bounded set of keys occurs in all texts. Tasks send only their sums."""
+    totals = np.zeros(len(wanted), np.int64)
+    if not len(wanted):
+        return totals
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches):
+        counts = np.zeros(len(shared.value), np.int64)
+        for batch in sliced(batches):
+            np.add.at(counts, shared.value.find(keys_of(batch))[1], 1)
+        yield pa.record_batch({"rank": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    sums = texts.mapInArrow(count, "rank long, n long").groupBy("rank").sum("n").toArrow()
+    totals[sums[0].to_numpy()] = sums[1].to_numpy()
+    return totals
+
+
 def _compress(records: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
