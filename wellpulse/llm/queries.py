@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellpulse.llm.decontamination import find_contamination
+from wellpulse.llm.frames import covered, materialise
+from wellpulse.llm.mixing import cycled_weights, draw_copies, plan_mix, word_count
+from wellpulse.llm.near_dedup import near_duplicate_classes
+from wellpulse.llm.search import build_index, is_finite, search_top_k
+from wellpulse.llm.sharding import assign_shards
 from wellpulse.llm.substring_dedup import remove_repeated_passages
 from wellpulse.llm.suffix_dedup import remove_earlier_substrings
+from wellpulse.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity
+from wellpulse.llm.warc import page_records, read_archives, resolve_revisits, write_archives
+from wellpulse.session import scratch_path
+
+SHARDS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,12 +23,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The fifth of all documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def standard_mix(documents: DataFrame, size: Column | None = None) -> DataFrame:
+    """The plan in which sources weigh 5, 2 and 1 in turn and share 150 %, at most twice each."""
+    return plan_mix(documents, cycled_weights([5, 2, 1]), budget=1.5, max_repeats=2, size=size)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = embeddings.select("vec_id", quantised.alias("vector"))
+    index = materialise(build_index(vectors))
+    return search_top_k(index, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
     return remove_earlier_substrings(read_table(spark, data_dir, "documents"), threshold=50).select(
         "doc_id",
         "n_bytes",
-        _covered("removed").alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -28,10 +64,76 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35).select(
         "doc_id",
         "n_words",
-        _covered("removed").alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
-def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes of each document, beside its source's target."""
+    documents = read_table(spark, data_dir, "documents")
+    sizes = materialise(documents.select("doc_id", "source", word_count().alias("size")))
+    return draw_copies(sizes, standard_mix(sizes, F.col("size")), "mix").select(
+        "doc_id",
+        "size",
+        "mix.source_size",
+        "mix.target",
+        (F.col("size") * F.col("mix.copies")).alias("taken"),
+        "source",
+        "mix.copies",
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold for each page when they are read back."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(
+        page_records(read_archives(spark, folder)),
+        payload_bytes=F.octet_length("payload").cast("long"),
+        payload_digest=F.sha1("payload"),
+    ).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and the sentences that it is blamed on."""
+    verdict = toxicity_model(spark, data_dir).verdict(F.col("text").cast("string"))
+    judged = read_table(spark, data_dir, "documents").select("doc_id", verdict.alias("verdict"))
+    return judged.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "verdict.offending",
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among eight shards whose numbers of rows are at most one apart."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    placed = assign_shards(materialise(described), SHARDS)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is made of 13-word windows of benchmark items, and of which."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark, window=13, min_hit_share=0.05).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
