@@ -26,8 +26,8 @@ SENTENCE_ENDS = b".!?\n"
 STEM_BYTES = (4, 5, 6, 7)
 # A feature's hash leaves this many bits free for the number of a row in its slice.
 ROW_BITS = 20
-# The log-likelihood ratio statistic that chance exceeds once in a hundred times.
-MIN_EVIDENCE = 6.63
+# The log-likelihood ratio statistic that chance exceeds once in ten thousand times.
+MIN_EVIDENCE = 15.14
 # A toxic document's sentences are named as offending from this share of its worst one's hazard.
 OFFENDING_SHARE = 0.1
 L1_PENALTY, LEARNING_RATE, STEPS = 1.0, 0.15, 300
@@ -199,17 +199,20 @@ def _telling_features(examples: DataFrame, max_features: int, max_sightings: int
             )
             yield from totals.rename_columns(["feature", *sums]).to_batches()
 
-    def surprise(seen: str, share: float) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * share
-        return F.coalesce(2 * F.col(seen) * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+    def surprise(toxic: Column, clean: Column) -> Column:
+        """How unlike all examples these counts are."""
+        cells = ((toxic, share), (clean, 1 - share))
+        terms = (2 * n * F.log(F.try_divide(n, (toxic + clean) * usual)) for n, usual in cells)
+        return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
-    share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    evidence = surprise("toxic", share) + surprise("clean", 1 - share)
+    all_toxic, all_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    share, toxic, clean = all_toxic / max(all_toxic + all_clean, 1), F.col("toxic"), F.col("clean")
+    evidence = surprise(toxic, clean) + surprise(all_toxic - toxic, all_clean - clean)
     best = (
         examples.mapInArrow(count, "feature long, toxic long, clean long, sightings long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .where(F.col("toxic") * (1 - share) > F.col("clean") * share)
+        .where(toxic * (1 - share) > clean * share)
         .where((evidence >= MIN_EVIDENCE) & (F.col("sightings") <= max_sightings))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
@@ -248,8 +251,7 @@ def _fit(bags: pa.Table, features: HashSet) -> ToxicityModel:
 
     weights, bias, leak = values[:-2], float(values[-2]), float(np.exp(values[-1]))
     scale = _best_scale(forward(weights, bias)[1] + leak, toxic)
-    used = weights > 0
-    return ToxicityModel(HashSet(features.hashes[used]), weights[used], bias, leak * scale, scale)
+    return ToxicityModel(features, weights, bias, leak * scale, scale)
 
 
 def _best_scale(hazards: np.ndarray, toxic: np.ndarray) -> float:
