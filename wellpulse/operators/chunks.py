@@ -57,6 +57,13 @@ def unpacked(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def samples_of(chunks: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The samples in ``chunks``, with a copy of those that two chunks hold."""
+    return chunks.selectExpr(*labels, "inline(arrays_zip(times, values))").selectExpr(
+        *labels, "timestamp_micros(times) AS ts", "values AS value"
+    )
+
+
 def consecutive(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every sample but a series' first, with ``previous_ts`` and ``previous_value``, however old.
 

@@ -11,7 +11,7 @@ window or joins on a range. Steps are numbered from the epoch until the very end
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import MICROS, whole_periods
@@ -27,10 +27,8 @@ def latest_value(
     samples: DataFrame, keep: Sequence[str], window_s: int = WINDOW_S, step_s: int = STEP_S
 ) -> DataFrame:
     """Each series' latest sample in the window, with its time as ``sample_ts``."""
-    return (
-        _with_steps(samples, keep, window_s, step_s)
-        .selectExpr("*", _each_step("first_step", "least(last_step, next_from - 1)"))
-        .selectExpr(*keep, _eval_ts(step_s), "timestamp_micros(t) AS sample_ts", "value")
+    return _latest_per_step(samples, keep, window_s, step_s).selectExpr(
+        *keep, _eval_ts(step_s), "timestamp_micros(t) AS sample_ts", "value"
     )
 
 
@@ -69,14 +67,15 @@ def mean_over_time(
 ) -> DataFrame:
     """The plain mean of each series' samples in the window, at the steps within ``span``.
 
-    Samples join a running sum at the first step that sees them and leave it after the last, so a
-    window of a day costs no more than one of a minute. The sum starts afresh in every ``stretch``
-    of steps, which splits a long series.
+    Steps are cut into stretches no longer than the window, so a sample is seen either up to the end
+    of a stretch or from its start. A mean is then one running sum from each side, so a window of a
+    day costs no more than one of a minute, and nothing is subtracted that could leave an error.
     """
-    size = max(BLOCK_S, window_s, step_s) // step_s
+    size = max(window_s // step_s, 1)
     first, last = span.steps(step_s)
     enters = f"greatest(first_step, stretch * {size})"
     leaves = f"least(last_step + 1, (stretch + 1) * {size})"
+    stays = f"last_step >= least((stretch + 1) * {size} - 1, {last}L)"
     changes = (
         unpacked(chunked(samples), keep)
         .selectExpr(
@@ -86,7 +85,7 @@ def mean_over_time(
         )
         .where(f"first_step <= last_step AND {whole_periods('t', BLOCK_S)} = block")
         .groupBy(*SERIES_ID, "block", *keep, "first_step", "last_step")
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+        .agg(F.expr("struct(sum(value) AS total, count(*) AS n) AS seen"))
         .selectExpr(
             "*", f"explode(sequence(floor(first_step / {size}), floor(last_step / {size}))) stretch"
         )
@@ -94,17 +93,24 @@ def mean_over_time(
             *SERIES_ID,
             "stretch",
             *keep,
-            f"stack(2, {enters}, total, n, {leaves}, -total, -n) AS (since, total, n)",
+            f"""stack(2, {enters}, if({stays}, seen, NULL), NULL,
+                         {leaves}, NULL, if({stays}, NULL, seen)) AS (since, entering, leaving)""",
         )
     )
-    in_order = Window.partitionBy(*SERIES_ID, "stretch").orderBy("since", "n")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretch = Window.partitionBy(*SERIES_ID, "stretch")
+    entered = stretch.orderBy("since")
+    yet_to_leave = stretch.orderBy(F.desc("since")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def seen(field: str) -> Column:
+        before = F.sum(f"entering.{field}").over(entered)
+        return F.zeroifnull(before) + F.zeroifnull(F.sum(f"leaving.{field}").over(yet_to_leave))
+
     return (
         changes.select(
             *keep,
             "since",
-            F.lead("since").over(in_order).alias("until"),
-            F.try_divide(F.sum("total").over(so_far), F.sum("n").over(so_far)).alias("value"),
+            F.lead("since").over(entered).alias("until"),
+            F.try_divide(seen("total"), seen("n")).alias("value"),
         )
         .where("value IS NOT NULL")
         .selectExpr("*", _each_step("since", "until - 1"))
@@ -113,44 +119,72 @@ def mean_over_time(
 
 
 def _window_ends(samples: DataFrame, keep: Sequence[str], window_s: int, step_s: int) -> DataFrame:
-    """Describe each window by the only samples that matter: its first, its last and its falls."""
-    return (
-        _with_steps(samples, keep, window_s, step_s)
-        .selectExpr("*", _each_step("first_step", "last_step"))
+    """Describe each window by the only samples that matter: its first, its last and its falls.
+
+    Each chunk lists, for every step of its block, the position of the window's first sample and
+    what its falls took. The last sample looks these up, so nothing is grouped or shuffled.
+    """
+    first, last = _block_steps(step_s)
+    until = f"least(greatest({_last_step('t', window_s, step_s)}, opening_step - 1), closing_step)"
+    sees_fall = f"""times[fall] <= step * {step_s * MICROS}L
+        AND step * {step_s * MICROS}L <= times[fall - 1] + {window_s * MICROS}L"""
+    chunks = (
+        chunked(samples, window_s)
+        .selectExpr(
+            "*",
+            f"{first} AS opening_step",
+            f"{last} AS closing_step",
+            "filter(sequence(0, size(values) - 1), i -> values[i] < get(values, i - 1)) AS falls",
+        )
+        .selectExpr("*", f"transform(times, t -> {until}) AS until")
         .selectExpr(
             "*",
-            "previous_until IS NULL OR step > previous_until AS is_first",
-            "next_from IS NULL OR step < next_from AS is_last",
-            "step <= previous_until AND value < previous_value AS is_fall",
+            """flatten(transform(until, (step, i) ->
+                array_repeat(i, int(step - coalesce(get(until, i - 1), opening_step - 1)))
+            )) AS openers""",
+            f"""if(size(falls) = 0, NULL, transform(sequence(opening_step, closing_step), step ->
+                aggregate(falls, 0D, (sum, fall) -> if({sees_fall}, sum + values[fall - 1], sum))
+            )) AS taken""",
         )
-        .where("is_first != is_last OR is_fall")
-        .groupBy(*SERIES_ID, "block", "step", *keep)
-        .agg(
-            F.expr("max(position) - min(position) + 1 AS samples"),
-            F.expr("min(t) AS opened"),
-            F.expr("max(t) - min(t) AS span"),
-            F.expr("max(if(is_first, value, NULL)) AS opening"),
-            F.expr(
-                """max(if(is_last, value, NULL)) - max(if(is_first, value, NULL))
-                + sum(if(is_fall, previous_value, 0)) AS increase"""
-            ),
+    )
+    lookups = ["times", "values", "opening_step", "openers", "taken"]
+    return (
+        _latest_per_step(chunks, [*keep, *lookups], window_s, step_s)
+        .selectExpr("*", "get(openers, int(step - opening_step)) AS opener")
+        .where("opener < position")
+        .selectExpr(
+            *keep,
+            "step",
+            "position - opener + 1 AS samples",
+            "get(times, opener) AS opened",
+            "t - get(times, opener) AS span",
+            "get(values, opener) AS opening",
+            """value - get(values, opener)
+                + coalesce(get(taken, int(step - opening_step)), 0) AS increase""",
         )
     )
 
 
-def _with_steps(samples: DataFrame, keep: Sequence[str], window_s: int, step_s: int) -> DataFrame:
-    """Each sample per block that sees it, from ``first_step`` to ``last_step``.
+def _latest_per_step(
+    samples: DataFrame, keep: Sequence[str], window_s: int, step_s: int
+) -> DataFrame:
+    """Each sample at every ``step`` of its chunk's block whose window has none later."""
+    first, last = _block_steps(step_s)
+    seen_until, next_from = _last_step("t", window_s, step_s), _first_step("next_t", step_s)
+    return (
+        unpacked(chunked(samples, window_s), keep)
+        .selectExpr(
+            "*",
+            f"greatest({_first_step('t', step_s)}, {first}) AS first_step",
+            f"least({seen_until}, {next_from} - 1, {last}) AS last_step",
+        )
+        .selectExpr("*", _each_step("first_step", "last_step"))
+    )
+
 
-    The sample before it is seen up to ``previous_until``, and the one after it ``next_from``.
-    """
+def _block_steps(step_s: int) -> tuple[str, str]:
     start, end = f"block * {BLOCK_S * MICROS}L", f"(block + 1) * {BLOCK_S * MICROS}L - 1"
-    return unpacked(chunked(samples, window_s), keep).selectExpr(
-        "*",
-        f"{_first_step(f'greatest(t, {start})', step_s)} AS first_step",
-        f"{whole_periods(f'least(t + {window_s * MICROS}L, {end})', step_s)} AS last_step",
-        f"{_last_step('previous_t', window_s, step_s)} AS previous_until",
-        f"{_first_step('next_t', step_s)} AS next_from",
-    )
+    return _first_step(start, step_s), whole_periods(end, step_s)
 
 
 def _first_step(t: str, step_s: int) -> str:
