@@ -2,14 +2,18 @@
 
 Both operators take nodes as a unique ``id`` and a nullable ``parent``. Each pass lets every node
 jump to its ancestor's ancestor, so a chain of a million links takes twenty joins. Every pass is
-checkpointed, which keeps plans short and lets a lost executor's work restart from there.
+written down, which keeps plans short and lets a lost executor's work restart from there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.operators.rows import stack
-from wellpulse.session import cut_lineage
+from wellpulse.operators.sequences import sequenced
+from wellpulse.session import as_table
+
+SIBLING_BLOCKS = 1_024
+PLACES_PER_BLOCK = 2**16
 
 
 def roots(nodes: DataFrame) -> DataFrame:
@@ -19,7 +23,7 @@ def roots(nodes: DataFrame) -> DataFrame:
     It is 'cyclic', with null root and depth, if the walk never ends.
     """
     parents = nodes.selectExpr("id AS parent", "true AS has_parent")
-    walks = cut_lineage(
+    walks = as_table(
         nodes.join(parents, "parent", "left").selectExpr(
             "id",
             "if(has_parent, parent, id) AS reached",
@@ -38,7 +42,7 @@ def roots(nodes: DataFrame) -> DataFrame:
             .join(onward, "reached")
             .selectExpr("id", "next AS reached", "depth + more AS depth", "status")
         )
-        walks = cut_lineage(walks.where(~is_open).unionByName(jumped))
+        walks = as_table(walks.where(~is_open).unionByName(jumped))
         open_before, open_now = open_now, walks.where(is_open).count()
     return walks.select(
         "id",
@@ -48,24 +52,74 @@ def roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def inherited_tags(nodes: DataFrame) -> DataFrame:
-    """One row per ``id`` and distinct non-null ``tag`` that the node or any ancestor carries."""
-    is_tag, is_link = F.col("tag").isNotNull(), F.col("parent").isNotNull()
-    # One frame holds both kinds of fact, so that one join hands down the tags and the next link.
-    facts = stack(
-        [nodes.where(is_tag).select("id", "tag"), nodes.where(is_link).select("id", "parent")]
+def tag_reach(nodes: DataFrame) -> DataFrame:
+    """Per ``tag`` and ``kind``, the ``n`` nodes that carry or inherit it, and their ``latest``.
+
+    No node is paired with the tags above it. Each subtree is summed up once, per kind, and a tag
+    adds up the subtrees of those of its nodes that lie below no other. A cycle counts as one node.
+    """
+    forest = as_table(_without_cycles(nodes))
+    links = forest.where("parent IS NOT NULL").select("id", "parent")
+    totals = [F.sum("n").alias("n"), F.max("latest").alias("latest")]
+    subtrees = forest.withColumn("n", F.lit(1)).groupBy("id", "kind").agg(*totals)
+    strides = []
+    while not links.isEmpty():
+        strides.append(links)
+        handed_up = subtrees.join(links, "id").drop("id").withColumnRenamed("parent", "id")
+        subtrees = as_table(stack([subtrees, handed_up]).groupBy("id", "kind").agg(*totals))
+        onward = links.selectExpr("id AS parent", "parent AS next")
+        links = as_table(links.join(onward, "parent").selectExpr("id", "next AS parent"))
+
+    sizes = subtrees.groupBy("id").agg(F.sum("n").alias("size"))
+    placed = _in_preorder(forest.select("id", "parent").distinct().join(sizes, "id"), strides)
+    tagged = forest.where("tag IS NOT NULL").select("id", "tag").distinct().join(placed, "id")
+    return _outermost(as_table(tagged)).join(subtrees, "id").groupBy("tag", "kind").agg(*totals)
+
+
+def _without_cycles(nodes: DataFrame) -> DataFrame:
+    """The nodes with each cycle under its least id, and with no parent but an existing other."""
+    parents = nodes.selectExpr("id AS parent")
+    walks = nodes.join(parents, "parent").selectExpr("id", "parent AS reached", "id AS least")
+    figures = [F.count("*"), F.count_distinct("reached"), F.sum(F.col("least").cast("decimal(38)"))]
+    before, now = None, walks.agg(*figures).first()
+    # Walks that end drop out. The others reach ever fewer nodes, until only cycles are left.
+    while now[0] and now != before:
+        onward = walks.selectExpr("id AS reached", "reached AS next", "least AS later")
+        jumped = walks.join(onward, "reached")
+        walks = as_table(jumped.selectExpr("id", "next AS reached", "least(least, later) least"))
+        before, now = now, walks.agg(*figures).first()
+    cycles = walks.join(walks.selectExpr("reached AS id").distinct(), "id").select("id", "least")
+    names = nodes.join(cycles, "id", "left").withColumn("name", F.coalesce("least", "id"))
+    parents = names.selectExpr("id AS parent", "name AS above")
+    return names.join(parents, "parent", "left").selectExpr(
+        "name AS id", "nullif(above, name) AS parent", "tag", "kind", "latest"
+    )
+
+
+def _in_preorder(nodes: DataFrame, strides: list[DataFrame]) -> DataFrame:
+    """Give each node of known ``size`` a ``place``, such that its subtree has the next places."""
+    block = F.pmod(F.xxhash64("id"), F.lit(SIBLING_BLOCKS))
+    siblings = sequenced(nodes, ["parent"], block, ["id"], totals={"passed": F.col("size")})
+    placed = as_table(siblings.selectExpr("id", "size", "passed - size + 1 AS place"))
+    for links in strides:
+        above = links.join(placed.selectExpr("id AS parent", "place AS base"), "parent")
+        moved = placed.join(above, "id", "left")
+        placed = as_table(moved.selectExpr("id", "size", "place + coalesce(base, 0) AS place"))
+    return placed
+
+
+def _outermost(tagged: DataFrame) -> DataFrame:
+    """The nodes whose place no subtree of an earlier node with their tag covers."""
+    end = F.col("place") + F.col("size")
+    blocked = tagged.withColumn("block", F.floor(F.col("place") / PLACES_PER_BLOCK))
+    before = Window.unboundedPreceding, -1
+    earlier_blocks = Window.partitionBy("tag").orderBy("block").rowsBetween(*before)
+    earlier_nodes = Window.partitionBy("tag", "block").orderBy("place").rowsBetween(*before)
+    farthest = F.max(F.max(end)).over(earlier_blocks)
+    carried = blocked.groupBy("tag", "block").agg(farthest.alias("to"))
+    return (
+        blocked.join(carried, ["tag", "block"])
+        .withColumn("covered", F.greatest(F.max(end).over(earlier_nodes), "to"))
+        .where("covered IS NULL OR covered <= place")
+        .select("id", "tag")
     )
-    tags_before = None
-    while True:
-        handed_down = (
-            facts.where(is_link)
-            .selectExpr("id AS heir", "parent AS id")
-            .join(facts, "id")
-            .selectExpr("heir AS id", "tag", "parent")
-        )
-        facts = cut_lineage(facts.where(is_tag).unionByName(handed_down).distinct())
-        tags, links = facts.agg(F.count("tag"), F.count("parent")).first()
-        # A pass that teaches no node anything proves that longer jumps cannot either.
-        if links == 0 or tags == tags_before:
-            return facts.where(is_tag).select("id", "tag")
-        tags_before = tags

@@ -150,9 +150,12 @@ def latency_by_memory(requests: DataFrame, samples: DataFrame, targets: DataFram
         .join(hosts, "instance")
     )
     calls = counted(requests, "instance", "ts", "latency_us").join(hosts, "instance", "left")
+    # Requests without a host can match nothing, so each is a key of its own and not one hot one.
+    calls = calls.withColumn("stray", F.when(F.col("host").isNull(), F.col("request_id")))
+    readings = readings.withColumn("stray", F.lit(None).cast("long"))
     band = F.coalesce(COLORS["memory"].color(F.col("used")), F.lit("unknown"))
     return (
-        with_latest_reading(calls, readings, ["host"], "used", WINDOW_S)
+        with_latest_reading(calls, readings, ["host", "stray"], "used", WINDOW_S)
         .groupBy(utc_day("ts").alias("day"), band.alias("band"))
         .agg(
             F.count("*").alias("requests"),

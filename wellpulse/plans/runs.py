@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.numbers import is_finite
-from wellpulse.operators.ancestry import inherited_tags, roots
+from wellpulse.operators.ancestry import roots, tag_reach
 from wellpulse.operators.rows import latest_per_key, stack
 from wellpulse.operators.sequences import sequenced
 from wellpulse.plans.production import rolled_up
@@ -166,24 +166,17 @@ def training_set_reach(runs: DataFrame) -> DataFrame:
         F.col("run_id").alias("id"),
         F.col("parent_run_id").alias("parent"),
         F.when(_is_recorded("training_set"), F.col("training_set")).alias("tag"),
+        F.col("id_well").alias("kind"),
+        F.col("issued_on").alias("latest"),
     )
-    return (
-        inherited_tags(nodes)
-        .join(runs.withColumnRenamed("run_id", "id"), "id")
-        .groupBy("tag", "id_well")
-        .agg(
-            F.count_if(F.col("tag") == F.col("training_set")).alias("direct"),
-            F.count("*").alias("affected"),
-            F.max("issued_on").alias("issued_on"),
-        )
-        .groupBy(F.col("tag").alias("training_set"))
-        .agg(
-            F.sum("direct").alias("direct_runs"),
-            F.sum("affected").alias("affected_runs"),
-            F.count("*").alias("affected_wells"),
-            F.max("issued_on").alias("latest_issue"),
-        )
+    direct = nodes.groupBy("tag").agg(F.count("*").alias("direct_runs"))
+    per_well = tag_reach(nodes).groupBy("tag")
+    affected = per_well.agg(
+        F.sum("n").alias("affected_runs"),
+        F.count("*").alias("affected_wells"),
+        F.max("latest").alias("latest_issue"),
     )
+    return direct.join(affected, "tag").withColumnRenamed("tag", "training_set")
 
 
 def _points_ahead(runs: DataFrame) -> DataFrame:

@@ -78,3 +78,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint keeps the estimate, which a loop of self-joins squares until planning stalls.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
