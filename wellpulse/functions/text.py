@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 # Spark's own cast also takes padding, short fields, a time of day and the year 0.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
 
 def iso_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly YYYY-MM-DD; null for anything else."""
@@ -24,13 +30,18 @@ def query_parameter(url: Column | str, name: str) -> Column:
     return F.when(pieces.contains(f"&{name}="), value)
 
 
-def whole_json(text: Column) -> Column:
-    """``text`` as a variant; null unless all of it is one JSON value without repeated keys.
+def from_strict_json(text: Column, schema: str) -> Column:
+    """Like ``from_json``, without Spark's additions to the format or its limits on sizes."""
+    return F.from_json(text, schema, STRICT_JSON)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether all of ``text`` is one JSON object.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array whose second, the text's own digest, must be found in its place.
     """
     digest = F.md5(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    complete = F.filter(F.array(framed), lambda v: F.try_variant_get(v, "$[1]", "string") == digest)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    framed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    is_whole = F.get(from_strict_json(framed, "array<string>"), 1) == digest
+    return (text.rlike(r"\A[ \t\r\n]*+\{") & is_whole).eqNullSafe(True)

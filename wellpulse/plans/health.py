@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.functions.text import whole_json
+from wellpulse.functions.text import from_strict_json, is_json_object
 from wellpulse.plans.instrumentation import API_JOB
 from wellpulse.plans.signals import HOST_JOB
 
@@ -17,12 +17,8 @@ def checked_snapshots(snapshots: DataFrame) -> DataFrame:
     A finding is 'unreadable' if the answer is not the JSON expected, 'missing' if it lists no
     target of the job, and 'unknown' if it gives no health or status.
     """
-    targets = F.try_variant_get(
-        whole_json(F.col("targets_json")), "$.data.activeTargets", "array<variant>"
-    )
-    datasource = F.try_variant_get(
-        whole_json(F.col("datasource_json")), "$", "struct<status: string>"
-    )
+    listing = _answer("targets_json", "data struct<activeTargets: array<string>>")
+    datasource = _answer("datasource_json", "status string")
     findings = {
         "api_health": _first_target_health(API_JOB),
         "node_health": _first_target_health(HOST_JOB),
@@ -32,18 +28,25 @@ def checked_snapshots(snapshots: DataFrame) -> DataFrame:
     }
     failed = F.array(*(F.when(F.col(check) != good, check) for check, good in EXPECTED.items()))
     return (
-        snapshots.withColumns({"targets": targets, "datasource": datasource})
+        snapshots.withColumns({"targets": listing.data.activeTargets, "datasource": datasource})
         .withColumns(findings)
         .select("snapshot_id", "ts", *findings, F.array_compact(failed).alias("failed_checks"))
         .withColumn("passed", F.size("failed_checks") == 0)
     )
 
 
+def _answer(column: str, schema: str) -> Column:
+    return F.when(is_json_object(F.col(column)), from_strict_json(F.col(column), schema))
+
+
 def _first_target_health(job: str) -> Column:
+    def is_of_job(target: Column) -> Column:
+        return from_strict_json(target, "labels struct<job: string>").labels.job == job
+
     def health(target: Column) -> Column:
-        return F.coalesce(F.try_variant_get(target, "$.health", "string"), F.lit("unknown"))
+        return F.coalesce(from_strict_json(target, "health string").health, F.lit("unknown"))
 
-    of_job = F.filter("targets", lambda t: F.try_variant_get(t, "$.labels.job", "string") == job)
+    first = F.slice(F.filter("targets", is_of_job), 1, 1)
     return F.when(F.col("targets").isNull(), "unreadable").otherwise(
-        F.coalesce(F.get(F.transform(of_job, health), 0), F.lit("missing"))
+        F.coalesce(F.get(F.transform(first, health), 0), F.lit("missing"))
     )
