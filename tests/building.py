@@ -1,15 +1,19 @@
 """Building small frames and Parquet files from Python rows, and reading frames back."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wellpulse.sources.store import Store
+
 # A Monday that also begins a month, so times around it cross every kind of boundary.
 MIDNIGHT = datetime(2026, 6, 1, tzinfo=UTC)
 
@@ -50,3 +54,38 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def stored_rows(folder: Path) -> dict[str, int]:
+    """The number of rows in each file below ``folder`` that has any, by the file's name."""
+    files = [file for file in Path(folder).rglob("part-*") if "_checkpoint" not in file.parts]
+    sizes = {
+        str(file): pq.read_metadata(file).num_rows
+        if file.suffix == ".parquet"
+        else file.read_bytes().count(b"\n")
+        for file in files
+    }
+    return {name: rows for name, rows in sizes.items() if rows}
+
+
+@contextmanager
+def adding_nothing(folder: Path) -> Iterator[None]:
+    """Fail if the block stores any row below ``folder``, or takes any away."""
+    before = stored_rows(folder)
+    yield
+    assert stored_rows(folder) == before
+
+
+@contextmanager
+def stopping_before(table_name: str, folder: Path) -> Iterator[None]:
+    """Expect the block to be stopped as it is about to write this table below ``folder``."""
+    original = Store.write
+
+    def write_or_stop(store, written, *arguments, **options):
+        if written.name == table_name and store.path.startswith(str(folder)):
+            raise OSError("made-up stop")
+        original(store, written, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="made-up stop"):
+        patched.setattr(Store, "write", write_or_stop)
+        yield

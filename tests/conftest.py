@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

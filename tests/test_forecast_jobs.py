@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.building import at, frame, tuples
+from tests.building import adding_nothing, at, frame, stopping_before, tuples
 from wellpulse.jobs import forecasts
 from wellpulse.plans.forecasts import validated
-from wellpulse.sources.inputs import API_REQUESTS
+from wellpulse.sources.inputs import API_REQUESTS, FORECAST_RUNS
 from wellpulse.sources.store import Store
 
 # Both keys are made up for the tests.
@@ -42,16 +42,20 @@ def calls(spark):
 
 
 def json_lines(store, table):
-    files = [file for folder in store.folders(table) for file in Path(folder).glob("*.json")]
+    files = Path(store.folder(table)).glob("*.json")
     lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert len({line["request_id"] for line in lines}) == len(lines)
     return {line.pop("request_id"): line for line in lines}
 
 
 def test_a_rerun_answers_only_the_calls_that_are_new(spark, tmp_path, calls):
-    for batch in (calls.where("request_id IN (0, 2)"), calls, calls):
-        with Store(spark, tmp_path) as store:
-            forecasts.answer_calls(store, batch, KEY)
-    assert store.version == 2
+    store = Store(spark, tmp_path)
+    forecasts.answer_calls(store, calls.where("request_id IN (0, 2)"), KEY)
+    with stopping_before(forecasts.CALLS.name, tmp_path):
+        forecasts.answer_calls(store, calls, KEY)
+    forecasts.answer_calls(store, calls, KEY)
+    with adding_nothing(tmp_path):
+        forecasts.answer_calls(store, calls, KEY)
     assert tuples(store.read(forecasts.FORECASTS), "request_id", "date", "prod") == [
         (0, date(2026, 3, 30), 100.0),
         (0, date(2026, 3, 31), 102.5),
@@ -61,7 +65,7 @@ def test_a_rerun_answers_only_the_calls_that_are_new(spark, tmp_path, calls):
     ]
     rejected = tuples(store.read(forecasts.QUARANTINE), "request_id", "status")
     assert rejected == [(2, 400), (3, 422), (4, 403)]
-    stored = [tuples(spark.read.parquet(folder)) for folder in store.live_folders()]
+    stored = [tuples(spark.read.parquet(str(folder))) for folder in tmp_path.iterdir()]
     assert "made-up" not in repr(stored)
 
 
@@ -70,10 +74,10 @@ def test_the_valid_key_stays_out_of_query_plans(spark, sample_dir, capsys):
     assert KEY not in capsys.readouterr().out
 
 
-def test_an_export_is_json_lines_and_replaces_the_one_before(spark, tmp_path, calls):
-    for batch in (calls, calls.where("request_id IN (1, 2)")):
-        with Store(spark, tmp_path) as store:
-            forecasts.export_responses(store, batch, KEY)
+def test_an_export_is_json_lines_that_a_rerun_does_not_repeat(spark, tmp_path, calls):
+    for batch in (calls.where("request_id = 1"), calls.where("request_id IN (1, 2)")):
+        store = Store(spark, tmp_path)
+        forecasts.export_responses(store, batch, KEY)
     assert json_lines(store, forecasts.RESPONSES) == {
         1: {"id_well": AWKWARD_WELL, "data": [{"date": "2026-03-30", "prod": 100.0}]}
     }
@@ -82,6 +86,38 @@ def test_an_export_is_json_lines_and_replaces_the_one_before(spark, tmp_path, ca
     }
 
 
+def test_an_export_replaces_the_one_before(spark, tmp_path, calls):
+    store = Store(spark, tmp_path)
+    forecasts.export_responses(store, calls, KEY)
+    forecasts.export_responses(store, calls.where("request_id IN (1, 4)"), WRONG_KEY)
+    answers = tuples(forecasts.exported_responses(store), "request_id", "status", "data")
+    assert answers == [(1, 403, None), (4, 422, None)]
+
+
+def test_a_call_is_served_from_the_run_in_force_on_its_day(spark, tmp_path, calls):
+    def run(run_id, issued_on, *points):
+        days = [{"date": date(2026, 3, day), "prod": prod} for day, prod in points]
+        return run_id, "WELL-001", issued_on, f"m{run_id}", "set", None, days
+
+    issued = [
+        run(9, date(2026, 5, 31), (30, 9.0)),
+        run(1, date(2026, 6, 1), (30, 1.0)),
+        run(2, date(2026, 6, 1), (29, 2.0), (30, float("nan")), (31, 2.0), (31, 0.5)),
+        run(3, date(2026, 6, 2), (30, 3.0)),
+    ]
+    store, runs = Store(spark, tmp_path), frame(spark, FORECAST_RUNS.schema, issued)
+    with stopping_before(forecasts.REJECTIONS.name, tmp_path):
+        forecasts.serve_issued(store, calls, runs, KEY)
+    forecasts.serve_issued(store, calls, runs, KEY)
+    only_day = {"date": "2026-03-31", "prod": 2.5}
+    assert json_lines(store, forecasts.SERVED) == {
+        0: {"id_well": "WELL-001", "data": [only_day], "missing_days": 3},
+        1: {"id_well": AWKWARD_WELL, "data": [], "missing_days": 1},
+    }
+    lineage = tuples(store.history(forecasts.SERVED_RUNS), "request_id", "run_id", "model_version")
+    assert lineage == [(0, 2, "m2"), (1, None, None)]
+
+
 def test_listings_need_a_key_and_name_the_three_wells(spark, tmp_path, calls):
     store = Store(spark, tmp_path)
     forecasts.export_listings(store, calls, KEY)

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from wellpulse.config.alerting import load_rules
+from wellpulse.operators.spans import time_span
+from wellpulse.plans.panels import dashboard_series
+from wellpulse.plans.rules import all_matches, packed
 from wellpulse.queries import catalog
+from wellpulse.sources.inputs import METRIC_SAMPLES
 
 QUERIES = catalog()
 PAIRWISE_OR_PER_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -32,6 +37,20 @@ def test_a_range_operator_shuffles_once_and_sorts_nothing(final_plan, name):
     assert not re.search(r"\b(Sort|Window|\w+Join) ", plan)
 
 
+def test_jobs_shuffle_no_rate_by_series_and_compute_each_once(spark, odd_dir, capsys):
+    samples = METRIC_SAMPLES.read(spark, odd_dir)
+    known = time_span(samples)
+    panels = dashboard_series(samples, known)
+    matches = all_matches(packed(samples), load_rules().values(), known)
+    for rows, scans in [(panels, 7), (matches, 8)]:
+        rows.explain()
+        plan = capsys.readouterr().out
+        by_series = re.findall(r"hashpartitioning\((series_high.*)", plan)
+        assert len(by_series) == 2, "only the day-long mean is gathered per series"
+        assert not any(re.search(r"\bstep#", keys) for keys in by_series)
+        assert plan.count("Scan ExistingRDD") == scans
+
+
 def test_label_matchers_reach_the_scan(final_plan):
     (pushed,) = re.findall(r"PushedFilters: (.*?), ReadSchema", final_plan("host_cpu_pct"))
     assert all(text in pushed for text in ("node_cpu_seconds_total", "node-exporter", "idle"))

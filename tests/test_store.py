@@ -1,79 +1,109 @@
-"""A store's tables change together or not at all, and merges touch only what they must."""
+"""Tables are plain folders that only grow, and merges append no more than the difference."""
 
-from pathlib import Path
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import at, frame, tuples
+from tests.building import adding_nothing, at, frame, stopping_before, stored_rows, tuples
+from wellpulse.operators.backlog import Backlog
 from wellpulse.operators.spans import Span, to_micros
 from wellpulse.sources import merges
 from wellpulse.sources.inputs import Input
-from wellpulse.sources.store import ByDay, Store, Table
+from wellpulse.sources.store import ByDay, ByHash, ByHour, Store, Table
 
-EVENTS = Table("events", "id int, ts timestamp", ByDay("ts"))
+EVENTS = Table("events", "id int, ts timestamp", ["id"], ByDay("ts"))
+TOTALS = Table(
+    "totals", "key string, n double, batch_id bigint", ["key"], ByHash("key", 4), revisable=True
+)
 DAY = 86_400
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path)
+
+
 @pytest.fixture
 def events(spark):
     return lambda *times: frame(spark, EVENTS.schema, [(t, at(t)) for t in times])
 
 
-def ids(store):
-    return [n for (n,) in tuples(store.read(EVENTS), "id")]
-
-
-def test_a_job_that_stops_leaves_nothing_visible(spark, tmp_path, events):
-    with Store(spark, tmp_path) as store:
-        store.append(EVENTS, events(1))
-    with pytest.raises(KeyboardInterrupt), Store(spark, tmp_path) as stopped:
-        stopped.replace(EVENTS, events(2))
-        stopped.notes["progress"] = 2
-        raise KeyboardInterrupt
-    after = Store(spark, tmp_path)
-    assert (ids(after), after.notes) == ([1], {})
-    assert after.stale_folders() == stopped.live_folders()
-
-
-def test_replaced_folders_are_reported_and_not_deleted(spark, tmp_path, events):
-    with Store(spark, tmp_path) as before:
-        before.append(EVENTS, events(1, DAY))
-    with Store(spark, tmp_path) as after:
-        merges.replace_partitions(after, EVENTS, events(2))
-    assert (ids(before), ids(after)) == ([1, DAY], [2, DAY])
-    assert after.stale_folders() == before.folders(EVENTS, ["2026-06-01"])
-    assert all(Path(folder).is_dir() for folder in after.stale_folders())
-
-
-def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
-    first, second = Store(spark, tmp_path), Store(spark, tmp_path)
-    first.notes["by"], second.notes["by"] = "first", "second"
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-    assert Store(spark, tmp_path).notes == {"by": "first"}
-
-
-def test_small_appends_are_deduplicated_and_compacted(spark, tmp_path, events, monkeypatch):
-    monkeypatch.setattr(merges, "MAX_FOLDERS_PER_PARTITION", 2)
-    store = Store(spark, tmp_path)
-    for batch, new in [((1, 1), [1]), ((1, 2), [2]), ((3, 2, 1), [3])]:
-        added = merges.append_new(store, EVENTS, events(*batch), ["id"])
-        assert tuples(added, "id") == list(zip(new))
-    assert ids(store) == [1, 2, 3]
-    assert len(store.folders(EVENTS)) == 2
-
-
-def test_removing_a_span_cuts_the_days_at_its_ends(spark, tmp_path, events):
-    store = Store(spark, tmp_path)
-    store.append(EVENTS, events(-1, 4, 5, DAY, 2 * DAY, 2 * DAY + 1))
-    untouched = store.folders(EVENTS, ["2026-05-31"])
-    merges.remove_span(store, EVENTS, Span(to_micros(at(5)), to_micros(at(2 * DAY))))
-    assert ids(store) == [-1, 4, 2 * DAY + 1]
-    assert store.folders(EVENTS, ["2026-05-31", "2026-06-02"]) == untouched
-
-
-def test_one_jobs_store_is_the_next_jobs_input(spark, tmp_path, events):
-    with Store(spark, tmp_path) as store:
-        store.append(EVENTS, events(1, DAY))
-    assert Input(EVENTS.name, EVENTS.schema).read(spark, str(tmp_path)).count() == 2
+@pytest.fixture
+def totals(spark):
+    return lambda *rows: frame(spark, "key string, n double", rows)
+
+
+def test_any_reader_finds_each_row_once_in_the_folder_of_its_day(spark, tmp_path, store, events):
+    for batch in [(1, 1), (1, DAY), (3, DAY, 1)]:
+        merges.append_new(store, EVENTS, events(*batch))
+    found = spark.read.parquet(str(tmp_path / "events")).selectExpr("id", "string(day)")
+    assert tuples(found) == [(1, "2026-06-01"), (3, "2026-06-01"), (DAY, "2026-06-02")]
+
+
+def test_rows_count_as_seen_only_once_their_work_is_done(tmp_path, store, events):
+    with stopping_before("events", tmp_path), merges.taking_in(store, EVENTS, events(1)):
+        pass
+    for expected in ([(1,), (2,)], []):
+        with merges.taking_in(store, EVENTS, events(1, 2, 2)) as new:
+            assert tuples(new, "id") == expected
+
+
+def test_what_a_killed_write_had_staged_is_not_published(tmp_path, store, events):
+    store.append(EVENTS, events(1))
+    staged = tmp_path / "events/_temporary/0/task_202606010000_0001_m_000000/day=2026-06-01"
+    staged.mkdir(parents=True)
+    shutil.copy(*stored_rows(tmp_path), staged / "part-00000-left-over.parquet")
+    store.append(EVENTS, events(2))
+    assert tuples(store.read(EVENTS), "id") == [(1,), (2,)]
+
+
+def test_a_revision_retracts_what_changed_or_went_and_leaves_the_rest(tmp_path, store, totals):
+    merges.revise(store, TOTALS, totals(("same", 0.3), (None, 1.0), ("gone", 2.0)))
+    first_files = stored_rows(tmp_path)
+    merges.revise(store, TOTALS, totals(("same", 0.1 + 0.2), (None, None)))
+    with adding_nothing(tmp_path):
+        merges.revise(store, TOTALS, totals(("same", 0.3), (None, None)))
+    merges.revise(store, TOTALS, totals(("same", 0.3), (None, None), ("gone", 5.0)))
+    assert tuples(store.read(TOTALS), "key", "n") == [(None, None), ("gone", 5), ("same", 0.3)]
+    assert tuples(store.history(TOTALS), "key", "revision", "retracted", "n") == [
+        *((None, None, None, 1), (None, 1, True, 1), (None, 2, None, None)),
+        *(("gone", None, None, 2), ("gone", 1, True, 2), ("gone", 2, None, 5)),
+        ("same", None, None, 0.3),
+    ]
+    assert first_files.items() < stored_rows(tmp_path).items()
+
+
+def test_a_batch_is_added_once_and_only_to_its_own_keys(store, totals):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    merges.accumulate(store, TOTALS, totals(*((str(n), 1.0) for n in range(20))), add_up, 0)
+    for _ in range(2):
+        merges.accumulate(store, TOTALS, totals(("7", 2.0)), add_up, 1)
+    assert tuples(store.read(TOTALS).where("n != 1"), "key", "n") == [("7", 3)]
+    assert store.history(TOTALS).count() == 22
+
+
+def test_a_backlog_reopens_only_the_late_keys(spark):
+    rows = frame(spark, "key string, ts timestamp", [(k, at(t)) for k in "ab" for t in (0, 30, 60)])
+    late = frame(spark, rows.schema.toDDL(), [("a", at(30)), ("b", at(60))])
+    backlog = Backlog.after(to_micros(at(60)), late, "ts", F.col("key"))
+    assert tuples(backlog.covered(rows, "ts")) == [("a", 30), ("a", 60), ("b", 60)]
+    assert tuples(backlog.preceding(rows, "ts", 30)) == [("a", 0), ("b", 30)]
+
+
+def test_a_span_opens_only_its_own_hours(store, events):
+    hourly = Table("hourly", EVENTS.schema, ["id"], ByHour("ts"))
+    store.append(hourly, events(-1, 0, 3_599, 3_600))
+    found = merges.read_span(store, hourly, Span(to_micros(at(1)), to_micros(at(3_599))))
+    assert tuples(found, "id") == [(3_599,)]
+    assert [file.split("/")[-2] for file in found.inputFiles()] == ["hour=2026-06-01T00"]
+
+
+def test_one_jobs_store_is_the_next_jobs_input(spark, tmp_path, store, events):
+    store.append(EVENTS, events(1, DAY, 2 * DAY))
+    source, last = Input(EVENTS.name, EVENTS.schema), to_micros(at(2 * DAY))
+    assert source.read(spark, str(tmp_path)).count() == 3
+    assert source.latest_time(spark, str(tmp_path)) == last
+    assert len(source.during(spark, str(tmp_path), Span(last)).inputFiles()) == 1

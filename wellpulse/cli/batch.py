@@ -1,13 +1,15 @@
-"""Commands that run a batch job. Each commits once, at its end, and is safe to run again."""
+"""Commands that run a batch job. Each is safe to run again, also after a stop."""
 
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wellpulse.config.alerting import load_routes, load_rules
+from wellpulse.config.custom import load_custom_panels, load_custom_routes, load_custom_rules
 from wellpulse.functions.clock import HOUR_S
 from wellpulse.jobs import (
     alerts,
+    custom,
     dashboard,
     forecasts,
     models,
@@ -17,47 +19,55 @@ from wellpulse.jobs import (
     samples,
     scenarios,
 )
-from wellpulse.plans.scrapes import as_series
+from wellpulse.operators.series import renamed
+from wellpulse.operators.spans import Span, time_span, to_micros
+from wellpulse.plans.custom import both_feeds
 from wellpulse.sources import inputs
 from wellpulse.sources.store import Store
 
 
 def forecast(spark: SparkSession, input_dir: str, output_dir: str, api_key: str):
     """Store the daily forecasts that calls ask for, and quarantine rejected calls."""
-    with Store(spark, output_dir) as store:
-        forecasts.answer_calls(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
+    store = Store(spark, output_dir)
+    forecasts.answer_calls(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
 
 
 def export_responses(spark: SparkSession, input_dir: str, output_dir: str, api_key: str):
     """Export the response to every forecast call as JSON lines."""
-    with Store(spark, output_dir) as store:
-        forecasts.export_responses(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
+    store = Store(spark, output_dir)
+    forecasts.export_responses(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
+
+
+def serve_forecasts(spark: SparkSession, input_dir: str, output_dir: str, api_key: str):
+    """Export every call's answer from the model run in force on its day, with its lineage."""
+    calls, runs = (t.read(spark, input_dir) for t in (inputs.API_REQUESTS, inputs.FORECAST_RUNS))
+    forecasts.serve_issued(Store(spark, output_dir), calls, runs, api_key)
 
 
 def export_listings(spark: SparkSession, input_dir: str, output_dir: str, api_key: str):
     """Export the answer to every call for the list of wells as JSON lines."""
-    with Store(spark, output_dir) as store:
-        forecasts.export_listings(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
+    store = Store(spark, output_dir)
+    forecasts.export_listings(store, inputs.API_REQUESTS.read(spark, input_dir), api_key)
 
 
 def normalize_requests(
     spark: SparkSession, input_dir: str, output_dir: str, day: date | None = None
 ):
     """Store the HTTP requests in the raw log, by day."""
-    with Store(spark, output_dir) as store:
-        requests.store_requests(store, inputs.REQUEST_LOG.read(spark, input_dir), day)
+    store = Store(spark, output_dir)
+    requests.store_requests(store, inputs.REQUEST_LOG.read(spark, input_dir), day)
 
 
 def request_metrics(spark: SparkSession, input_dir: str, output_dir: str):
     """Store every process's request counter, error counter and latency histogram."""
-    with Store(spark, output_dir) as store:
-        requests.store_metrics(store, inputs.REQUEST_LOG.read(spark, input_dir))
+    store = Store(spark, output_dir)
+    requests.store_metrics(store, inputs.REQUEST_LOG.read(spark, input_dir))
 
 
 def export_metrics(spark: SparkSession, input_dir: str, output_dir: str):
     """Export each API instance's metrics as a document in the text exposition format."""
-    with Store(spark, output_dir) as store:
-        requests.export_metrics(store, inputs.REQUEST_LOG.read(spark, input_dir))
+    store = Store(spark, output_dir)
+    requests.export_metrics(store, inputs.REQUEST_LOG.read(spark, input_dir))
 
 
 def ingest_scrapes(
@@ -71,9 +81,10 @@ def ingest_scrapes(
     """Parse scraped text into samples, quarantine bad lines, and update the sample store."""
     scrapes = inputs.SCRAPES.read(spark, input_dir)
     targets = inputs.SCRAPE_TARGETS.read(spark, input_dir)
-    with Store(spark, output_dir) as store:
-        new = samples.ingest_scrapes(store, scrapes, targets, monitor, environment)
-        samples.merge_samples(store, as_series(new), retention_days)
+    store = Store(spark, output_dir)
+    samples.ingest_scrapes(store, scrapes, targets, monitor, environment)
+    samples.merge_scraped(store, time_span(scrapes), retention_days)
+    _report("Expired", samples.expired_folders(store, retention_days))
 
 
 def merge_samples(
@@ -82,9 +93,10 @@ def merge_samples(
     output_dir: str,
     retention_days: int = samples.RETENTION_DAYS,
 ):
-    """Merge exported samples into the sample store, and let old ones expire."""
-    with Store(spark, output_dir) as store:
-        samples.merge_samples(store, inputs.METRIC_SAMPLES.read(spark, input_dir), retention_days)
+    """Merge exported samples into the sample store, and name the days that have expired."""
+    store = Store(spark, output_dir)
+    samples.merge_samples(store, inputs.METRIC_SAMPLES.read(spark, input_dir), retention_days)
+    _report("Expired", samples.expired_folders(store, retention_days))
 
 
 def refresh_dashboard(
@@ -93,16 +105,44 @@ def refresh_dashboard(
     output_dir: str,
     end: datetime | None = None,
     range_s: int = HOUR_S,
+    alias: list[tuple[str, str]] | None = None,
 ):
     """Store all dashboard panels up to the given end, or up to the latest sample."""
-    with Store(spark, output_dir) as store:
-        dashboard.refresh(store, inputs.METRIC_SAMPLES.read(spark, input_dir), end, range_s)
+
+    def read_samples(span: Span) -> DataFrame:
+        return renamed(inputs.METRIC_SAMPLES.during(spark, input_dir, span), dict(alias or []))
+
+    last = to_micros(end) if end else inputs.METRIC_SAMPLES.latest_time(spark, input_dir)
+    dashboard.refresh(Store(spark, output_dir), read_samples, dashboard.shown_span(last, range_s))
+
+
+def custom_panels(spark: SparkSession, input_dir: str, output_dir: str, panels: str | None = None):
+    """Store the series of panels of your own, on any metric and grouped by any label."""
+    configured = load_custom_panels(panels)
+    exported, scrapes, targets = inputs.monitoring_feeds(spark, input_dir)
+    store, series = Store(spark, output_dir), both_feeds(exported, scrapes, targets)
+    _report("Selects no series", custom.refresh_panels(store, series, targets, configured))
+
+
+def custom_rules(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: str | None = None,
+    routes: str | None = None,
+    end: datetime | None = None,
+):
+    """Evaluate rules of your own up to the given end, or up to the latest sample."""
+    settings = load_custom_rules(rules), load_custom_routes(routes), end and to_micros(end)
+    exported, scrapes, targets = inputs.monitoring_feeds(spark, input_dir)
+    store, series = Store(spark, output_dir), both_feeds(exported, scrapes, targets)
+    _report("Selects no series", custom.evaluate_rules(store, series, targets, *settings))
 
 
 def check_stack(spark: SparkSession, input_dir: str, output_dir: str) -> int:
     """Report failed health checks, and exit with 1 unless the latest snapshot passes."""
-    with Store(spark, output_dir) as store:
-        dashboard.check_stack(store, inputs.HEALTH_SNAPSHOTS.read(spark, input_dir))
+    store = Store(spark, output_dir)
+    dashboard.check_stack(store, inputs.HEALTH_SNAPSHOTS.read(spark, input_dir))
     is_healthy = dashboard.is_stack_healthy(store)
     print(f"The latest snapshot {'passed' if is_healthy else 'did not pass'} its checks.")
     return 0 if is_healthy else 1
@@ -114,20 +154,24 @@ def evaluate_alerts(
     output_dir: str,
     rules: str | None = None,
     routes: str | None = None,
+    end: datetime | None = None,
+    alias: list[tuple[str, str]] | None = None,
 ):
-    """Evaluate the alert rules from where the last run stopped; update alerts and messages."""
-    series = inputs.METRIC_SAMPLES.read(spark, input_dir)
-    with Store(spark, output_dir) as store:
-        evaluated = alerts.evaluate_rules(store, series, load_rules(rules).values())
-        alerts.announce_alerts(store, load_routes(routes), evaluated)
+    """Evaluate the alert rules on what is new or late; update alerts and messages.
+
+    Given an end, rules are evaluated up to it even if all targets have fallen silent.
+    """
+    series = renamed(inputs.METRIC_SAMPLES.read(spark, input_dir), dict(alias or []))
+    settings = load_rules(rules).values(), load_routes(routes), end and to_micros(end)
+    alerts.evaluate_rules(Store(spark, output_dir), series, *settings)
 
 
 def dispatch_notifications(
     spark: SparkSession, input_dir: str, output_dir: str, routes: str | None = None
 ):
     """Route and group incoming alerts, and record the messages that are due."""
-    with Store(spark, output_dir) as store:
-        alerts.dispatch(store, inputs.ALERT_FEED.read(spark, input_dir), load_routes(routes))
+    store = Store(spark, output_dir)
+    alerts.dispatch(store, inputs.ALERT_FEED.read(spark, input_dir), load_routes(routes))
 
 
 def replay_monitoring(
@@ -137,42 +181,48 @@ def replay_monitoring(
     rules: str | None = None,
     routes: str | None = None,
 ):
-    """Run the chain from raw requests to notifications, resuming after the last stage done."""
+    """Run the chain from raw requests to notifications, for the requests not yet seen."""
     store, log = Store(spark, output_dir), inputs.REQUEST_LOG.read(spark, input_dir)
     monitoring.replay(store, log, load_rules(rules).values(), load_routes(routes))
 
 
 def ingest_production(spark: SparkSession, input_dir: str, output_dir: str):
     """Validate and store production readings and their wells, applying corrections."""
-    with Store(spark, output_dir) as store:
-        production.ingest(store, *inputs.production_history(spark, input_dir), source=input_dir)
+    store = Store(spark, output_dir)
+    production.ingest(store, *inputs.production_history(spark, input_dir), source=input_dir)
 
 
 def publish_forecasts(spark: SparkSession, input_dir: str, output_dir: str):
     """Publish each well's newest forecast run as daily rows."""
-    with Store(spark, output_dir) as store:
-        production.publish(store, inputs.FORECAST_RUNS.read(spark, input_dir))
+    store = Store(spark, output_dir)
+    production.publish(store, inputs.FORECAST_RUNS.read(spark, input_dir))
+
+
+def audit_forecasts(spark: SparkSession, input_dir: str, output_dir: str):
+    """Store how each run's production history has changed, and the wells to forecast anew."""
+    runs, store = inputs.FORECAST_RUNS.read(spark, input_dir), Store(spark, output_dir)
+    production.audit_inputs(store, runs, *inputs.production_history(spark, input_dir))
 
 
 def merge_scenarios(spark: SparkSession, input_dir: str, output_dir: str):
     """Apply scenario edits to the current assumptions and to their audit trail."""
     edits = inputs.SCENARIO_EDITS.read(spark, input_dir)
-    with Store(spark, output_dir) as store:
-        scenarios.merge_edits(store, edits)
-        scenarios.merge_history(store, edits)
+    store = Store(spark, output_dir)
+    scenarios.merge_edits(store, edits)
+    scenarios.merge_history(store, edits)
 
 
 def backtest(spark: SparkSession, input_dir: str, output_dir: str, cutoff: date):
     """Train the production model up to a cutoff, and show its error and the baseline's."""
-    with Store(spark, output_dir) as store:
-        models.backtest(store, *inputs.production_history(spark, input_dir), cutoff)
+    store = Store(spark, output_dir)
+    models.backtest(store, *inputs.production_history(spark, input_dir), cutoff)
     store.read(models.SCORES).show(truncate=False)
 
 
 def estimate_bands(spark: SparkSession, input_dir: str, output_dir: str, cutoff: date):
     """Store low, middle and high production estimates for the 30 days after a cutoff."""
-    with Store(spark, output_dir) as store:
-        models.estimate_bands(store, *inputs.production_history(spark, input_dir), cutoff)
+    store = Store(spark, output_dir)
+    models.estimate_bands(store, *inputs.production_history(spark, input_dir), cutoff)
 
 
 def issue_forecasts(
@@ -180,13 +230,19 @@ def issue_forecasts(
 ):
     """Train on all production history, and register a new forecast run for every well."""
     runs = inputs.FORECAST_RUNS.read(spark, input_dir)
-    with Store(spark, output_dir) as store:
-        models.issue_forecasts(store, *inputs.production_history(spark, input_dir), runs, days)
+    store = Store(spark, output_dir)
+    models.issue_forecasts(store, *inputs.production_history(spark, input_dir), runs, days)
+
+
+def _report(finding: str, names: list[str]) -> None:
+    for name in names:
+        print(f"{finding}: {name}")
 
 
 COMMANDS = (
     forecast,
     export_responses,
+    serve_forecasts,
     export_listings,
     normalize_requests,
     request_metrics,
@@ -194,12 +250,15 @@ COMMANDS = (
     ingest_scrapes,
     merge_samples,
     refresh_dashboard,
+    custom_panels,
+    custom_rules,
     check_stack,
     evaluate_alerts,
     dispatch_notifications,
     replay_monitoring,
     ingest_production,
     publish_forecasts,
+    audit_forecasts,
     merge_scenarios,
     backtest,
     estimate_bands,

@@ -17,6 +17,7 @@ OPTIONS = {
     "api_key": {"help": f"the valid key; by default from ${API_KEY_VARIABLE}"},
     "rules": {"metavar": "FILE", "help": "TOML file of alert rules to use instead"},
     "routes": {"metavar": "FILE", "help": "TOML file of notification routes to use instead"},
+    "panels": {"metavar": "FILE", "help": "TOML file of panels to use instead"},
     "rule": {"help": "id of the rule whose threshold and hold apply"},
     "day": {"type": date.fromisoformat, "help": "redo only this UTC day, as YYYY-MM-DD"},
     "cutoff": {"type": date.fromisoformat, "help": "last day to train on, as YYYY-MM-DD"},
@@ -28,10 +29,14 @@ OPTIONS = {
     "environment": {"help": "value of the environment label on all samples"},
     "every_s": {"type": int, "help": "keep running, and look for new files this often"},
     "max_files": {"type": int, "help": "the most files per micro-batch"},
-    "horizon_s": {"type": int, "help": "watermark: drop rows this far behind the latest"},
     "rollup": {"choices": ROLLUPS, "help": "the totals to keep"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "as listed by list-queries"},
-    "stale": {"action": "store_true", "help": "list the folders no longer in use instead"},
+    "alias": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("YOURS", "STANDARD"),
+        "help": "read a metric or a job of yours under the standard name; may be repeated",
+    },
 }
 
 

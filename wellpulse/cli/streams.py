@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from wellpulse.config.alerting import load_routes, load_rules
-from wellpulse.functions.clock import MINUTE_S
 from wellpulse.sources import inputs
-from wellpulse.streaming import alerts, live, planning, requests, samples
+from wellpulse.streaming import alerts, planning, requests, samples
 from wellpulse.streaming.rollups import ROLLUPS
 
 
@@ -52,19 +51,12 @@ def stream_rollup(
     input_dir: str,
     output_dir: str,
     rollup: str,
-    horizon_s: int | None = None,
     every_s: int | None = None,
     max_files: int | None = None,
 ):
-    """Keep request counters, latency histograms or sliding rates up to date.
-
-    Without a horizon the totals are exact in any order of arrival. With one they are cheaper.
-    """
+    """Keep request counters, latency histograms or sliding rates up to date."""
     log = inputs.REQUEST_LOG.stream(spark, input_dir, max_files)
-    if horizon_s is None:
-        requests.roll_up(log, ROLLUPS[rollup], output_dir, every_s)
-    else:
-        live.roll_up(log, ROLLUPS[rollup], output_dir, every_s, horizon_s)
+    requests.roll_up(log, ROLLUPS[rollup], output_dir, every_s)
 
 
 def stream_late_requests(
@@ -130,21 +122,6 @@ def stream_alerts(
     alerts.watch_rules(stream, load_rules(rules).values(), output_dir, every_s, load_routes(routes))
 
 
-def stream_scrape_alerts(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    rules: str | None = None,
-    rule: str = "alert_scrape_failed",
-    horizon_s: int = MINUTE_S,
-    every_s: int | None = None,
-    max_files: int | None = None,
-):
-    """Log the states of the scrape-failure alert for paging: quickly, and never taken back."""
-    stream = inputs.METRIC_SAMPLES.stream(spark, input_dir, max_files)
-    live.watch_scrapes(stream, load_rules(rules)[rule], output_dir, every_s, horizon_s)
-
-
 def stream_notifications(
     spark: SparkSession,
     input_dir: str,
@@ -168,6 +145,5 @@ COMMANDS = (
     stream_increases,
     stream_targets,
     stream_alerts,
-    stream_scrape_alerts,
     stream_notifications,
 )

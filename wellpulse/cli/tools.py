@@ -1,11 +1,10 @@
-"""Commands that run a query by name, and that look into a job's output."""
+"""Commands that list the ready-made queries and run one by name."""
 
 import inspect
 
 from pyspark.sql import SparkSession
 
 from wellpulse.queries import catalog
-from wellpulse.sources.store import Store
 
 QUERIES = catalog()
 
@@ -34,10 +33,4 @@ def query(
         rows.show(truncate=60)
 
 
-def list_folders(spark: SparkSession, output_dir: str, stale: bool = False):
-    """List the folders that hold a job's tables, for other programs to read."""
-    store = Store(spark, output_dir)
-    print(*(store.stale_folders() if stale else store.live_folders()), sep="\n")
-
-
-COMMANDS = (list_queries, query, list_folders)
+COMMANDS = (list_queries, query)

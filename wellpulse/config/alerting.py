@@ -7,34 +7,49 @@ from dataclasses import dataclass, field
 from importlib.resources import files
 from pathlib import Path
 
-COMPARISONS = {"==": operator.eq, "<": operator.lt, ">": operator.gt}
+COMPARISONS = {
+    "==": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+}
 
 
-@dataclass(frozen=True)
-class Rule:
-    """An alert rule; ``alert_rules.toml`` explains the fields."""
+@dataclass(frozen=True, kw_only=True)
+class Threshold:
+    """When a rule's value matches, and for how long it must; ``alert_rules.toml`` explains."""
 
     rule_id: str
-    alertname: str
-    signal: str
     comparison: str
     threshold: float
     hold_s: int
-    severity: str
-    component: str
-    summary: str
-    description: str
     decimals: int | None = None
-    kpi: str | None = None
     no_data: str = "ok"
 
     def __post_init__(self):
         if self.comparison not in COMPARISONS:
             raise ValueError(f"{self.rule_id}: comparison must be one of {', '.join(COMPARISONS)}")
+        if not isinstance(self.threshold, int | float) or not isinstance(self.decimals, int | None):
+            raise ValueError(f"{self.rule_id}: threshold and decimals must be numbers")
         if self.no_data not in ("ok", "alerting"):
             raise ValueError(f"{self.rule_id}: no_data must be 'ok' or 'alerting'")
-        if self.hold_s < 0:
-            raise ValueError(f"{self.rule_id}: hold_s must not be negative")
+        if not isinstance(self.hold_s, int) or self.hold_s < 0:
+            raise ValueError(f"{self.rule_id}: hold_s must be whole seconds and not negative")
+
+
+@dataclass(frozen=True, kw_only=True)
+class Rule(Threshold):
+    """An alert rule on one of the service's own signals."""
+
+    alertname: str
+    signal: str
+    severity: str
+    component: str
+    summary: str
+    description: str
+    kpi: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,17 +70,18 @@ class Route:
 
 def load_rules(path: str | None = None) -> dict[str, Rule]:
     """The rules in a TOML file by id, or the standard ones."""
-    settings = _read_toml(path, "alert_rules.toml")
-    return {rule_id: Rule(rule_id, **fields) for rule_id, fields in settings.items()}
+    settings = read_toml(path, "alert_rules.toml")
+    return {rule_id: Rule(rule_id=rule_id, **fields) for rule_id, fields in settings.items()}
 
 
-def load_routes(path: str | None = None) -> list[Route]:
+def load_routes(path: str | None = None, standard: str = "notification_routes.toml") -> list[Route]:
     """The routes in a TOML file, or the standard ones, numbered from 1 with the default last."""
-    settings = _read_toml(path, "notification_routes.toml")
+    settings = read_toml(path, standard)
     overrides = [*settings.get("route", []), {}]
     return [Route(n, **settings["default"] | own) for n, own in enumerate(overrides, start=1)]
 
 
-def _read_toml(path: str | None, standard: str) -> dict:
+def read_toml(path: str | None, standard: str) -> dict:
+    """The file at ``path``, or else the one named ``standard`` in this package."""
     source = Path(path) if path else files(__package__) / standard
     return tomllib.loads(source.read_text(encoding="utf-8"))

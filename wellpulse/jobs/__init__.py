@@ -1,5 +1,5 @@
 """Jobs that write tables.
 
-A job is a function that merges input frames into a ``Store``; the caller commits. A job that
-stops halfway thus leaves nothing visible, and every job can be given the same input again.
+A job is a function that merges input frames into a ``Store``. It appends only what the tables
+lack, so it can be given the same input again, and after a stop a second run completes its work.
 """

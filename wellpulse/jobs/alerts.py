@@ -1,135 +1,251 @@
-"""Keeping the tables of alerts and of notifications up to date, run after run."""
+"""Keeping the tables of alerts and of notifications up to date, run after run.
+
+Input counts however late it comes. It reopens only the rules, instances and groups that it touches,
+from its own time on, and whatever it disproves there is retracted.
+"""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import astuple
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellpulse.config.alerting import Route, Rule
-from wellpulse.operators.holds import continue_runs
+from wellpulse.functions.clock import MICROS, instant, shifted
+from wellpulse.jobs.evaluation import advance, covered_span, progress_table, store_matches
+from wellpulse.operators.backlog import Backlog
+from wellpulse.operators.chunks import BLOCK_S, samples_of
 from wellpulse.operators.ranges import STEP_S
-from wellpulse.operators.spans import BEGINNING, NEVER, Span, time_span
+from wellpulse.operators.rows import matching, stack
+from wellpulse.operators.series import EXTRA_LABELS, SERIES, with_extra_labels
+from wellpulse.operators.spans import BEGINNING, FOREVER, Span, time_span
 from wellpulse.plans import notifications
-from wellpulse.plans.rules import ALERT_KEY, alerts_of, all_matches, as_feed, is_needed
-from wellpulse.sources.inputs import ALERT_FEED, METRIC_SAMPLES
-from wellpulse.sources.merges import append_new, read_span, replace_since
+from wellpulse.plans import rules as plans
+from wellpulse.plans.rules import ALERT_KEY
+from wellpulse.sources.inputs import ALERT_FEED
+from wellpulse.sources.merges import read_span, revise_backlog, taking_in
 from wellpulse.sources.store import ByDay, Store, Table
 
+_ALERT = "rule_id string, job string, instance string, active_since timestamp"
 MATCHES = Table(
     "rule_matches",
-    """rule_id string, job string, instance string, eval_ts timestamp, value double,
-    active_since timestamp""",
+    f"{_ALERT}, eval_ts timestamp, value double",
+    (*ALERT_KEY, "eval_ts"),
     ByDay("eval_ts"),
     ("eval_ts",),
+    revisable=True,
 )
 ALERTS = Table(
     "alerts",
-    """rule_id string, job string, instance string, active_since timestamp,
-    firing_since timestamp, last_active timestamp, evaluations bigint, last_value double,
-    severity string, component string, kpi string, alertname string, summary string,
-    description string""",
+    f"""{_ALERT}, firing_since timestamp, last_active timestamp, evaluations bigint,
+    last_value double, severity string, component string, kpi string, alertname string,
+    summary string, description string""",
+    (*ALERT_KEY, "last_active"),
     ByDay("last_active"),
+    revisable=True,
+)
+STATE_CHANGES = Table(
+    "alert_state_changes",
+    f"{MATCHES.schema}, state string",
+    MATCHES.key,
+    ByDay("eval_ts"),
+    revisable=True,
+)
+LABELS = (*SERIES, EXTRA_LABELS)
+WATCHED = Table(
+    "watched_chunks",
+    f"""metric string, job string, instance string, method string, endpoint string,
+    status_code string, le double, mode string, cpu string, device string,
+    {EXTRA_LABELS} array<string>, last_ts timestamp, times array<bigint>, values array<double>""",
+    (*LABELS, "times"),
+    ByDay("last_ts"),
+    ("metric", "last_ts"),
 )
-WINDOW_SAMPLES = Table("window_samples", METRIC_SAMPLES.schema)
+EVALUATED = progress_table("evaluated")
 
-RECEIVED = Table("received_alerts", ALERT_FEED.schema, ByDay("ends_at"))
+MESSAGE = (*notifications.GROUP, "sent_ts")
+_MESSAGE = "route int, alertname string, component string, sent_ts timestamp"
+RECEIVED = Table("received_alerts", ALERT_FEED.schema, ("alert_id",), ByDay("ends_at"))
 CHECKS = Table(
     "group_checks",
     """route int, receiver string, alertname string, component string, sent_ts timestamp,
     reason string, alerts bigint""",
+    MESSAGE,
     ByDay("sent_ts"),
+    revisable=True,
 )
 NOTIFICATIONS = Table(
-    "notifications",
-    f"{CHECKS.schema}, title string, part int, parts int, text string",
+    "notifications", f"{CHECKS.schema}, title string", MESSAGE, ByDay("sent_ts"), revisable=True
+)
+NOTIFICATION_LINES = Table(
+    "notification_lines",
+    f"{_MESSAGE}, alert_id bigint, description string",
+    (*MESSAGE, "alert_id"),
     ByDay("sent_ts"),
+    (*MESSAGE, "alert_id"),
+    revisable=True,
 )
+DISPATCHED = progress_table("dispatched")
 
 
-def evaluate_rules(store: Store, samples: DataFrame, rules: Collection[Rule]) -> Span:
-    """Evaluate the steps from the previous run's latest sample onward, and upsert the alerts.
+def evaluate_rules(
+    store: Store,
+    samples: DataFrame,
+    rules: Collection[Rule],
+    routes: Sequence[Route] = (),
+    until: int | None = None,
+) -> None:
+    """Evaluate the new steps and those that unseen samples reopen, and update the alerts.
 
-    ``samples`` may be the whole history or only what is new: the store keeps the samples that
-    later steps can still see. Earlier steps are final, as they are for a live evaluator.
-    Returns the time by which the evaluation has advanced.
+    ``samples`` may be the whole history or only what is new. Steps run as far as a sample can be
+    seen, unless ``until`` sets a clock: then they run to that time in microseconds or to the latest
+    sample, even through total silence, and ``STATE_CHANGES`` are logged. Given ``routes``, the
+    messages that the alerts lead to are recorded in the tables that ``dispatch`` also uses.
     """
-    before = evaluated_span(store)
-    known = before.hull(time_span(samples))
+    before, arrived = covered_span(store, EVALUATED), time_span(samples)
+    known = before.hull(arrived)
+    if known.is_empty:
+        return
+    known = Span(known.first, max(known.last, BEGINNING if until is None else until))
+    new = plans.packed(_unseen(store, samples.where(plans.is_needed(rules)), arrived))
+    new = new.withColumn("last_ts", F.timestamp_micros(F.element_at("times", -1)))
+    backlog, visible = Backlog(BEGINNING), new
     if not before.is_empty:
-        samples = samples.unionByName(store.read(WINDOW_SAMPLES))
-    steps = Span(first=before.last)
-    update_alerts(store, update_matches(store, samples, rules, known, steps), rules, steps)
-    still_visible = samples.where(is_needed(rules, Span(first=known.last)))
-    store.replace(WINDOW_SAMPLES, still_visible.distinct())
-    return Span(before.last, known.last)
-
-
-def evaluated_span(store: Store) -> Span:
-    """From the first to the last sample that the rules have been evaluated on."""
-    return Span(*store.notes.get("evaluated", astuple(NEVER)))
-
-
-def update_matches(
-    store: Store, samples: DataFrame, rules: Collection[Rule], known: Span, steps: Span
+        backlog = _reopened(new, rules, before, known)
+        visible = _visible(store, new, rules, backlog)
+
+    steps = Span(backlog.span.first, FOREVER if until is None else known.last)
+    matches = update_alerts(store, plans.all_matches(visible, rules, known, steps), rules, backlog)
+    if until is not None:
+        changes = plans.state_changes(matches, rules).where(steps.covers("eval_ts"))
+        revise_backlog(store, STATE_CHANGES, changes, backlog)
+    if routes:
+        announce_alerts(store, rules, routes, backlog, known.last)
+    advance(store, EVALUATED, before, known)
+    store.append(WATCHED, new)
+
+
+def update_alerts(
+    store: Store, matches: DataFrame, rules: Collection[Rule], backlog: Backlog
 ) -> DataFrame:
-    """Evaluate ``steps``, in place of all matches from its start on, continuing open holds.
-
-    Returns the matches at those steps and at the one before them.
-    """
-    open_runs = read_span(store, MATCHES, steps.preceding(STEP_S))
-    matches = continue_runs(all_matches(samples, rules, known, steps), open_runs, ALERT_KEY)
-    store.notes["evaluated"] = astuple(known)
-    return replace_since(store, MATCHES, matches, steps.first).unionByName(open_runs)
-
-
-def update_alerts(store: Store, matches: DataFrame, rules: Collection[Rule], steps: Span) -> None:
-    """Upsert the alerts of the ``matches`` that ``update_matches`` returned for ``steps``."""
-    replace_since(store, ALERTS, alerts_of(matches, rules), steps.preceding(STEP_S).first)
+    """Store the matches in ``backlog`` and their alerts, and return them as ``store_matches``."""
+    matches = store_matches(store, MATCHES, matches, backlog)
+    revise_backlog(store, ALERTS, plans.alerts_of(matches, rules), backlog.reaching_back(STEP_S))
+    return matches
 
 
-def announce_alerts(store: Store, routes: Sequence[Route], due: Span) -> None:
-    """Record the messages that the store's own alerts lead to at the times just evaluated.
+def announce_alerts(
+    store: Store, rules: Collection[Rule], routes: Sequence[Route], evaluated: Backlog, until: int
+) -> None:
+    """Record the messages up to ``until`` about the store's own alerts, as just ``evaluated``.
 
-    Texts quote each alert's latest value as of this run. The tables are those of ``dispatch``,
-    so a store serves one of the two.
+    Each line quotes the value that its alert had when the message fell due.
     """
 
     def fired(ending: Span) -> DataFrame:
-        return as_feed(read_span(store, ALERTS, ending.reaching_back(STEP_S)))
+        return plans.as_feed(read_span(store, ALERTS, ending.reaching_back(STEP_S)))
+
+    def described(lines: DataFrame) -> DataFrame:
+        matches = read_span(store, MATCHES, evaluated.span.reaching_back(STEP_S))
+        return plans.as_described(lines, matches, rules)
 
-    _record_messages(store, fired, routes, due)
+    backlog = Backlog(evaluated.fresh)
+    if evaluated.late is not None:
+        reopened = evaluated.late.selectExpr("_key.rule_id", "timestamp_micros(_start) AS ts")
+        backlog = _groups_after(evaluated.fresh, plans.with_rule_labels(reopened, rules), "ts")
+    _record_messages(store, fired, routes, backlog, until, described)
 
 
 def dispatch(store: Store, feed: DataFrame, routes: Sequence[Route]) -> None:
     """Take in other evaluators' alerts, and record the messages that have fallen due.
 
     The clock is the latest start of any alert, so every group's timers advance with every batch.
-    If an alert comes late, the messages since its start are put right. Nothing is delivered.
+    Nothing is delivered.
     """
-    before = store.notes.get("dispatched_until", BEGINNING)
-    starts = time_span(append_new(store, RECEIVED, feed, ["alert_id"]), "starts_at")
-    if not starts.is_empty:
-        due = Span(min(starts.first, before + 1), max(starts.last, before))
-        _record_messages(store, partial(read_span, store, RECEIVED), routes, due)
-        store.notes["dispatched_until"] = due.last
+    before = covered_span(store, DISPATCHED)
+    with taking_in(store, RECEIVED, feed) as new:
+        arrived = time_span(new, "starts_at")
+        if arrived.is_empty:
+            return
+        known, backlog = before.hull(arrived), Backlog(BEGINNING)
+        if not before.is_empty:
+            backlog = _groups_after(before.last + 1, new, "starts_at")
+
+        def received(ending: Span) -> DataFrame:
+            return stack([read_span(store, RECEIVED, ending), new])
+
+        _record_messages(store, received, routes, backlog, known.last)
+        advance(store, DISPATCHED, before, known)
 
 
 def messages(store: Store) -> DataFrame:
-    """One row per recorded message, without its text."""
-    return store.read(NOTIFICATIONS).where("part = 1").drop("title", "part", "parts", "text")
+    """The messages that stand, without their title and their lines."""
+    return store.read(NOTIFICATIONS).drop("title")
+
+
+def message_lines(store: Store) -> DataFrame:
+    """The messages that stand, once per line. One that says that all is resolved has none."""
+    key = F.struct(*MESSAGE).alias("key")
+    lines = store.read(NOTIFICATION_LINES).select(key, "alert_id", "description")
+    return store.read(NOTIFICATIONS).select("*", key).join(lines, "key", "left").drop("key")
+
+
+def _unseen(store: Store, samples: DataFrame, arrived: Span) -> DataFrame:
+    samples = with_extra_labels(samples).select(*LABELS, "ts", "value")
+    if not store.has(WATCHED):
+        return samples
+    ending = Span(arrived.first, arrived.last + BLOCK_S * MICROS)
+    seen = samples_of(read_span(store, WATCHED, ending), LABELS).where(arrived.covers("ts"))
+    return matching(samples, seen, [*LABELS, "ts"], "left_anti")
+
+
+def _reopened(new: DataFrame, rules: Collection[Rule], before: Span, known: Span) -> Backlog:
+    """The steps not yet evaluated, and each rule's and instance's since its earliest new sample."""
+    starts = plans.with_readers(new, rules).selectExpr(
+        "rule_id", "instance", "timestamp_micros(times[0]) AS ts"
+    )
+    if known.first < before.first:
+        # Silence is judged from the first sample of any metric on.
+        listening = F.lit([rule.rule_id for rule in rules if rule.no_data == "alerting"])
+        rule_id = F.explode(listening.cast("array<string>")).alias("rule_id")
+        earlier = new.sparkSession.range(1).select(rule_id, instant(known.first).alias("ts"))
+        starts = stack([starts, earlier])
+    return Backlog.after(before.last + 1, starts, "ts", plans.independent_part(rules))
+
+
+def _visible(store: Store, new: DataFrame, rules: Collection[Rule], backlog: Backlog) -> DataFrame:
+    """The new and the stored samples that the steps in ``backlog`` can see, packed together."""
+    reach_s = max(plans.signal_of(rule).reach_s for rule in rules)
+    stored = read_span(store, WATCHED, backlog.span.reaching_back(reach_s))
+    stored = stored.where(plans.is_needed(rules, backlog.span, "last_ts"))
+    seen_until = shifted("last_ts", F.col("reach_s"))
+    read = plans.with_readers(stored, rules).withColumn("seen", seen_until)
+    return plans.packed(samples_of(stack([backlog.covered(read, "seen"), new]), LABELS))
+
+
+def _groups_after(fresh: int, alerts: DataFrame, column: str) -> Backlog:
+    return Backlog.after(fresh, alerts, column, F.struct("alertname", "component"))
 
 
 def _record_messages(
-    store: Store, alerts_ending: Callable[[Span], DataFrame], routes: Sequence[Route], due: Span
+    store: Store,
+    alerts_ending: Callable[[Span], DataFrame],
+    routes: Sequence[Route],
+    backlog: Backlog,
+    until: int,
+    described: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> None:
-    """Continue every group from its last check before ``due``, through the end of that span."""
+    """Continue every group from its last check before its backlog, through ``until``."""
     # An open group is never quiet for longer than this, so nothing older can matter.
     memory_s = max(r.group_wait_s + r.group_interval_s + r.repeat_interval_s for r in routes)
-    remembered = due.preceding(memory_s)
-    alerts = notifications.grouped(alerts_ending(Span(first=remembered.first)), routes, due.last)
-    pending = alerts
-    if store.partitions(CHECKS):
-        pending = notifications.resumed(alerts, read_span(store, CHECKS, remembered))
-    checks = replace_since(store, CHECKS, notifications.schedule(pending, due.last), due.first)
-    replace_since(store, NOTIFICATIONS, notifications.with_texts(checks, alerts), due.first)
+    remembered = backlog.reaching_back(memory_s)
+    feed = notifications.cut_off(alerts_ending(remembered.span), until)
+    alerts = pending = notifications.grouped(remembered.covered(feed, "ends_at"), routes, until)
+    if store.has(CHECKS):
+        earlier = backlog.preceding(read_span(store, CHECKS, remembered.span), "sent_ts", memory_s)
+        pending = notifications.resumed(alerts, earlier)
+    revise_backlog(store, CHECKS, notifications.schedule(pending, until), backlog)
+    sent = backlog.covered(read_span(store, CHECKS, backlog.span), "sent_ts")
+    sent = sent.where(F.col("reason") != notifications.SILENT)
+    lines = described(notifications.lines_of(sent, alerts))
+    revise_backlog(store, NOTIFICATION_LINES, lines, backlog)
+    revise_backlog(store, NOTIFICATIONS, sent.withColumn("title", F.col("alertname")), backlog)

@@ -1,43 +1,53 @@
 """Refreshing the dashboard's tables, and checking the stack that feeds them."""
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.functions.clock import HOUR_S
-from wellpulse.operators.spans import Span, time_span, to_micros
+from wellpulse.functions.clock import DAY_S, HOUR_S
+from wellpulse.operators.spans import Span
 from wellpulse.plans.health import checked_snapshots
 from wellpulse.plans.panels import dashboard_series, legend_values
+from wellpulse.sources.merges import revise
 from wellpulse.sources.store import Store, Table
 
-PANEL_SERIES = Table("panel_series", "panel string, legend string, eval_ts timestamp, value double")
+LINE = ("panel", "legend")
+PANEL_SERIES = Table(
+    "panel_series",
+    "panel string, legend string, eval_ts timestamp, value double",
+    (*LINE, "eval_ts"),
+    revisable=True,
+)
 PANEL_VALUES = Table(
     "panel_values",
     """panel string, legend string, points bigint, last_value double, mean_value double,
     max_value double, sum_value double, color string""",
+    LINE,
+    revisable=True,
 )
 
 _CHECKED = """snapshot_id bigint, ts timestamp, api_health string, node_health string,
     datasource_status string, failed_checks array<string>, passed boolean"""
-HEALTH_CHECKS = Table("health_checks", _CHECKED)
-HEALTH_FAILURES = Table("health_failures", _CHECKED, format="json")
+HEALTH_CHECKS = Table("health_checks", _CHECKED, ["snapshot_id"], revisable=True)
+HEALTH_FAILURES = Table("health_failures", _CHECKED, ["snapshot_id"], format="json", revisable=True)
+
+
+def shown_span(end: int, range_s: int = HOUR_S) -> Span:
+    """The ``range_s`` seconds up to ``end``, a time in microseconds."""
+    return Span(end, end).reaching_back(range_s)
 
 
-def refresh(
-    store: Store, samples: DataFrame, end: datetime | None = None, range_s: int = HOUR_S
-) -> None:
-    """Replace all panels by the ``range_s`` seconds up to ``end``, or up to the latest sample."""
-    last = to_micros(end) if end else time_span(samples).last
-    shown = Span(last, last).reaching_back(range_s)
-    series = store.replace(PANEL_SERIES, dashboard_series(samples, shown))
-    store.replace(PANEL_VALUES, legend_values(series))
+def refresh(store: Store, read_samples: Callable[[Span], DataFrame], shown: Span) -> None:
+    """Make all panels show a span, reading only the samples that they can see from there."""
+    revise(store, PANEL_SERIES, dashboard_series(read_samples(shown.reaching_back(DAY_S)), shown))
+    revise(store, PANEL_VALUES, legend_values(store.read(PANEL_SERIES)))
 
 
 def check_stack(store: Store, snapshots: DataFrame) -> None:
     """Store every snapshot's findings, and a report of the snapshots that failed a check."""
-    checked = store.replace(HEALTH_CHECKS, checked_snapshots(snapshots))
-    store.replace(HEALTH_FAILURES, checked.where("NOT passed"))
+    revise(store, HEALTH_CHECKS, checked_snapshots(snapshots))
+    revise(store, HEALTH_FAILURES, store.read(HEALTH_CHECKS).where("NOT passed"))
 
 
 def is_stack_healthy(store: Store) -> bool:

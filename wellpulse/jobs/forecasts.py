@@ -7,40 +7,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.operators.rows import once, stack, tasks_for
-from wellpulse.plans import forecasts
+from wellpulse.plans import forecasts, serving
 from wellpulse.session import cut_lineage
-from wellpulse.sources.merges import append_batch, append_new
+from wellpulse.sources.merges import absent, append_new, revise, taking_in
 from wellpulse.sources.store import ByDay, Store, Table
 
+CALL = ("request_id",)
 _AS_SENT = """request_id bigint, ts timestamp, caller_id bigint, id_well string,
     date_start string, date_end string, status int, reason string"""
+_RESPONSE = "request_id bigint, id_well string, data array<struct<date: string, prod: double>>"
 
-CALLS = Table("calls", f"{_AS_SENT}, first_day date, last_day date", ByDay("ts"), ("ts",))
-QUARANTINE = Table("rejected_calls", _AS_SENT)
-FORECASTS = Table("daily_forecasts", "request_id bigint, id_well string, date date, prod double")
-RESPONSES = Table(
-    "responses",
-    "request_id bigint, id_well string, data array<struct<date: string, prod: double>>",
-    format="json",
+CALLS = Table("calls", f"{_AS_SENT}, first_day date, last_day date", CALL, ByDay("ts"), ["ts"])
+QUARANTINE = Table("rejected_calls", _AS_SENT, CALL, ByDay("ts"))
+FORECASTS = Table(
+    "daily_forecasts",
+    "request_id bigint, ts timestamp, id_well string, date date, prod double",
+    (*CALL, "date"),
+    ByDay("ts"),
 )
+RESPONSES = Table("responses", _RESPONSE, CALL, format="json", revisable=True)
 REJECTIONS = Table(
-    "rejections", "request_id bigint, id_well string, status int, reason string", format="json"
+    "rejections",
+    "request_id bigint, caller_id bigint, id_well string, status int, reason string",
+    CALL,
+    format="json",
+    revisable=True,
 )
 LISTINGS = Table(
     "well_listings",
     "request_id bigint, status int, query_date date, listing array<struct<id_well: string>>",
+    CALL,
     format="json",
+    revisable=True,
+)
+SERVED = Table(
+    "served_responses", f"{_RESPONSE}, missing_days int", CALL, format="json", revisable=True
+)
+SERVED_RUNS = Table(
+    "served_runs",
+    """request_id bigint, ts timestamp, caller_id bigint, run_id bigint, model_version string,
+    training_set string""",
+    CALL,
+    revisable=True,
 )
 
 
 def answer_calls(store: Store, requests: DataFrame, api_key: str) -> None:
     """Append the daily forecasts of the calls not yet answered, and quarantine rejected ones."""
-    calls = forecasts.validated(requests, api_key, "forecast")
-    new = append_new(store, CALLS, calls, ["request_id"])
-    if not new.isEmpty():
-        append_batch(store, QUARANTINE, new.where(~forecasts.is_accepted()))
-        tasks = tasks_for(new, forecasts.days_asked())
-        append_batch(store, FORECASTS, forecasts.daily_forecasts(new, tasks))
+    calls = forecasts.validated(requests, api_key, "forecast").select(CALLS.columns)
+    with taking_in(store, CALLS, calls) as new:
+        append_new(store, QUARANTINE, new.where(~forecasts.is_accepted()))
+        days = forecasts.daily_forecasts(new, tasks_for(new, forecasts.days_asked()))
+        store.append(FORECASTS, absent(store, FORECASTS, days, like=new), rebalance=False)
 
 
 def answer_totals(store: Store) -> DataFrame:
@@ -58,14 +76,12 @@ def answer_totals(store: Store) -> DataFrame:
 
 
 def export_responses(store: Store, requests: DataFrame, api_key: str) -> None:
-    """Replace the export: one JSON line per nested response, and one per rejection."""
-    needed = ("id_well", "status", "reason", "first_day", "last_day")
-    calls = forecasts.validated(requests, api_key, "forecast")
-    calls = cut_lineage(once(calls, "request_id", *needed))
+    """Make the export one JSON line per nested response, and one per rejection."""
+    calls = _distinct_calls(requests, api_key)
     accepted = calls.where(forecasts.is_accepted())
     spread = accepted.repartition(tasks_for(accepted, forecasts.days_asked()))
-    store.replace(RESPONSES, forecasts.nested_responses(spread))
-    store.replace(REJECTIONS, calls.where(~forecasts.is_accepted()))
+    revise(store, RESPONSES, forecasts.nested_responses(spread))
+    revise(store, REJECTIONS, calls.where(~forecasts.is_accepted()))
 
 
 def exported_responses(store: Store) -> DataFrame:
@@ -78,11 +94,36 @@ def exported_responses(store: Store) -> DataFrame:
 def export_listings(
     store: Store, requests: DataFrame, api_key: str, wells: tuple[str, ...] = forecasts.LISTED_WELLS
 ) -> None:
-    """Replace the exported answers to calls for the list of wells. Fails on an unusable list."""
+    """Export the answers to calls for the list of wells. Fails on an unusable list."""
     answers = forecasts.well_listings(forecasts.validated(requests, api_key, "wells"), wells)
     lacks_id = F.exists("listing", lambda entry: F.coalesce(entry.id_well, F.lit("")) == "")
     checked = F.when(
         forecasts.is_accepted() & ((F.size("listing") == 0) | lacks_id),
         F.raise_error("A listing must have at least one well, and every well an id_well"),
     ).otherwise(F.col("listing"))
-    store.replace(LISTINGS, answers.withColumn("listing", checked))
+    revise(store, LISTINGS, answers.withColumn("listing", checked))
+
+
+def serve_issued(store: Store, requests: DataFrame, runs: DataFrame, api_key: str) -> None:
+    """Export each call's answer from the run in force on its day, and record which run that was."""
+    calls = _distinct_calls(requests, api_key)
+    assigned = serving.with_run_in_force(calls.where(forecasts.is_accepted()), runs)
+    assigned = cut_lineage(assigned)
+    revise(store, SERVED_RUNS, assigned)
+    revise(store, SERVED, serving.responses(assigned, runs))
+    revise(store, REJECTIONS, calls.where(~forecasts.is_accepted()))
+
+
+def served_responses(store: Store) -> DataFrame:
+    """Read back what ``serve_issued`` stored, as one row per call."""
+    accepted = store.read(SERVED).join(store.read(SERVED_RUNS).drop("ts"), "request_id")
+    accepted = accepted.withColumn("status", F.lit(forecasts.STATUSES["ok"]))
+    lineage = ["run_id", "model_version", "training_set"]
+    return stack([accepted, store.read(REJECTIONS)]).select(
+        "request_id", "caller_id", "id_well", "status", *lineage, "data", "missing_days"
+    )
+
+
+def _distinct_calls(requests: DataFrame, api_key: str) -> DataFrame:
+    needed = ("ts", "caller_id", "id_well", "status", "reason", "first_day", "last_day")
+    return cut_lineage(once(forecasts.validated(requests, api_key, "forecast"), *CALL, *needed))

@@ -10,9 +10,10 @@ from wellpulse.operators.rows import stack
 from wellpulse.operators.sequences import sequenced
 from wellpulse.plans import decline
 from wellpulse.plans.production import MEASUREMENTS, actuals
-from wellpulse.plans.runs import RUN_ORDER, current, percent_error
+from wellpulse.plans.runs import PROVENANCE, RUN_ORDER, current, percent_error
 from wellpulse.session import cut_lineage
 from wellpulse.sources.inputs import FORECAST_RUNS
+from wellpulse.sources.merges import absent, revise
 from wellpulse.sources.store import Store, Table
 
 FORECAST_DAYS = 365
@@ -20,24 +21,37 @@ NUMBERING_BLOCKS = 1_024
 
 _MODEL = "model_version string, training_set string"
 MODELS = Table(
-    "models", f"{_MODEL}, trained_through date, readings bigint, last_reading_id bigint"
+    "models",
+    f"""{_MODEL}, trained_through date, readings bigint, last_reading_id bigint,
+    max_daily_change double, max_rate double""",
+    PROVENANCE,
 )
 CURVES = Table(
     "well_curves",
     f"""{_MODEL}, id_well string, first_date date, last_date date, rate double, slope double,
-    uptime double, last_volume double""",
+    uptime double, last_volume double, limited boolean""",
+    (*PROVENANCE, "id_well"),
+)
+SPREADS = Table("forecast_spreads", f"{_MODEL}, ratios array<array<double>>", PROVENANCE)
+SCORES = Table(
+    "model_scores",
+    f"{_MODEL}, scored bigint, mape double, baseline_mape double",
+    PROVENANCE,
+    revisable=True,
 )
-SPREADS = Table("forecast_spreads", f"{_MODEL}, stage int, ratios array<double>")
-SCORES = Table("model_scores", f"{_MODEL}, scored bigint, mape double, baseline_mape double")
 BACKTEST = Table(
     "backtest",
     f"{_MODEL}, id_well string, date date, predicted double, baseline double, actual double",
+    ("id_well", "date"),
+    revisable=True,
 )
 BANDS = Table(
     "forecast_bands",
     f"{_MODEL}, id_well string, date date, p10 double, p50 double, p90 double, actual double",
+    ("id_well", "date"),
+    revisable=True,
 )
-ISSUED_RUNS = Table(FORECAST_RUNS.name, f"{FORECAST_RUNS.schema}, basis string")
+ISSUED_RUNS = Table(FORECAST_RUNS.name, f"{FORECAST_RUNS.schema}, basis string", ("run_id",))
 
 
 @dataclass(frozen=True)
@@ -71,8 +85,9 @@ def train(store: Store, history: DataFrame) -> Model:
     ).first()
     model = Model(f"production-{data.trained_through}-{data.checksum}", data.trained_through)
     if model.load(store, MODELS).isEmpty():
-        store.append(CURVES, model.stamp(decline.fit_curves(history)))
-        entry = {name: F.lit(value) for name, value in data.asDict().items()}
+        store.append(CURVES, absent(store, CURVES, model.stamp(decline.fit_curves(history))))
+        limits = {"max_daily_change": decline.MAX_DAILY_CHANGE, "max_rate": decline.MAX_RATE}
+        entry = {name: F.lit(value) for name, value in (data.asDict() | limits).items()}
         store.append(MODELS, model.stamp(_one_row(store).withColumns(entry)))
     return model
 
@@ -82,25 +97,25 @@ def backtest(store: Store, readings: DataFrame, wells: DataFrame, cutoff: date)
     history, held_out = _split(readings, wells, cutoff)
     model = train(store, history)
     days = decline.with_actuals(decline.outlook(model.load(store), cutoff), held_out)
-    scores = store.replace(BACKTEST, model.stamp(days)).agg(
+    revise(store, BACKTEST, model.stamp(days))
+    scores = store.read(BACKTEST).agg(
         F.count_if(F.col("actual") > 0).alias("scored"),
         percent_error("predicted", "actual").alias("mape"),
         percent_error("baseline", "actual").alias("baseline_mape"),
     )
-    store.replace(SCORES, model.stamp(scores))
+    revise(store, SCORES, model.stamp(scores))
 
 
 def estimate_bands(store: Store, readings: DataFrame, wells: DataFrame, cutoff: date) -> None:
     """Train up to ``cutoff``, and store low, middle and high volumes for the 30 days after it."""
     history, held_out = _split(readings, wells, cutoff)
     model = train(store, history)
-    spread = dict(model.load(store, SPREADS).select("stage", "ratios").collect())
-    if not spread and (spread := decline.fit_spread(history)):
-        stages = F.map_from_arrays(F.lit(list(spread)), F.lit(list(spread.values())))
-        rows = _one_row(store).select(F.explode(stages).alias("stage", "ratios"))
-        store.append(SPREADS, model.stamp(rows))
+    if model.load(store, SPREADS).isEmpty():
+        ratios = F.lit(decline.fit_spread(history)).alias("ratios")
+        store.append(SPREADS, model.stamp(_one_row(store).select(ratios)))
+    spread = model.load(store, SPREADS).first().ratios
     bands = decline.with_bands(decline.outlook(model.load(store), cutoff), spread)
-    store.replace(BANDS, model.stamp(decline.with_actuals(bands, held_out)))
+    revise(store, BANDS, model.stamp(decline.with_actuals(bands, held_out)))
 
 
 def issue_forecasts(

@@ -1,71 +1,111 @@
 """The whole monitoring chain, replayed from the raw request log.
 
 It answers "who would have been told what, and when" for any stretch of traffic, so rules and
-routes can be tried on past incidents. Each stage reads the one before and commits on its own.
+routes can be tried on past incidents. Each stage is stored, and read back by the next.
 """
 
-import hashlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.config.alerting import Route, Rule
-from wellpulse.jobs.alerts import ALERTS, NOTIFICATIONS
+from wellpulse.jobs.alerts import announce_alerts, update_alerts
+from wellpulse.jobs.evaluation import advance, changed_settings, covered_span, progress_table
 from wellpulse.jobs.requests import METRICS
-from wellpulse.operators.spans import Span, time_span
-from wellpulse.plans import notifications
-from wellpulse.plans.instrumentation import COUNTER, final_series, scraped_samples
-from wellpulse.plans.requests import counted, observed
-from wellpulse.plans.rules import alerts_of, all_matches, as_feed
+from wellpulse.operators.backlog import Backlog
+from wellpulse.operators.ranges import WINDOW_S
+from wellpulse.operators.rows import matching, stack
+from wellpulse.operators.spans import BEGINNING, Span, time_span
+from wellpulse.plans.instrumentation import COUNTER, PROCESS, final_series, scraped_samples
+from wellpulse.plans.requests import observed
+from wellpulse.plans.rules import all_matches, is_needed, packed
+from wellpulse.sources.merges import (
+    partitions_within,
+    read_matching,
+    read_span,
+    revise,
+    revise_matching,
+    taking_in,
+    upsert,
+)
 from wellpulse.sources.store import ByDay, Store, Table
 
 # The signals that can be computed from requests alone.
 REQUEST_SIGNALS = ("forecast_latency_p99", "server_error_ratio")
 
-_COUNTER = """instance string, process_start timestamp, method string, endpoint string,
-    status_code string"""
+_PROCESS = "instance string, process_start timestamp"
+_COUNTER = f"{_PROCESS}, method string, endpoint string, status_code string"
 REQUESTS = Table(
     "observed_requests",
     f"request_id bigint, {_COUNTER}, ts timestamp, status int, latency_us bigint",
+    ("request_id",),
     ByDay("ts"),
 )
+PROCESSES = Table(
+    "processes", f"{_PROCESS}, first_ts timestamp, last_ts timestamp", PROCESS, revisable=True
+)
 SAMPLES = Table(
     "replayed_samples",
     f"metric string, job string, {_COUNTER}, le double, ts timestamp, value double",
+    ("metric", *COUNTER, "le", "ts"),
+    ByDay("ts"),
+    revisable=True,
 )
+REPLAYED = progress_table("replayed")
 
 
 def replay(store: Store, log: DataFrame, rules: Collection[Rule], routes: Sequence[Route]) -> None:
-    """Store requests, counters, 15-second samples, alerts and notifications, in that order.
+    """Store counters, 15-second samples, alerts and notifications, and last the requests.
 
-    A stage is skipped if it was last built from the same requests and the same settings, so a
-    stopped run resumes where it was, and changed rules or routes redo only what they affect.
+    Only the processes with unseen requests are counted again, and rules are evaluated from the
+    first sample that this changes. Changed rules or routes redo their own stages over all history.
     """
     rules = [rule for rule in rules if rule.signal in REQUEST_SIGNALS]
     if not rules:
         raise ValueError(f"No rule watches any of {', '.join(REQUEST_SIGNALS)}")
-    known = time_span(log)
-    checksum = F.sum(F.xxhash64("request_id").cast("decimal(38, 0)"))
-    ingredients = [known, log.agg(checksum).first()[0]]
+    before = covered_span(store, REPLAYED)
+    known = before.hull(time_span(log))
+    with (
+        changed_settings(store, replayed_rules=rules, replayed_routes=[*rules, *routes]) as changed,
+        taking_in(store, REQUESTS, observed(log).select(REQUESTS.columns)) as new,
+    ):
+        since = min(_sample_anew(store, new), before.last + 1)
+        steps = Span(BEGINNING if "replayed_rules" in changed else since)
+        if steps.first <= known.last:
+            samples = read_span(store, SAMPLES, steps.reaching_back(WINDOW_S))
+            matches = all_matches(packed(samples.where(is_needed(rules))), rules, known, steps)
+            update_alerts(store, matches, rules, Backlog(steps.first))
+        due = BEGINNING if "replayed_routes" in changed else since
+        if due <= known.last:
+            announce_alerts(store, rules, routes, Backlog(due), known.last)
+        advance(store, REPLAYED, before, known)
+        lives = new.selectExpr(*PROCESS, "ts AS first_ts", "ts AS last_ts")
+        upsert(store, PROCESSES, lives, _whole_lives)
+
+
+def _sample_anew(store: Store, new: DataFrame) -> int:
+    """Count and sample the processes of ``new`` requests; return the first time changed."""
+    arrived = time_span(new)
+    if arrived.is_empty:
+        return arrived.first
+    requests, changed = new, Span(arrived.first)
+    if store.has(PROCESSES):
+        lives = read_matching(store, PROCESSES, new, PROCESS)
+        stored = read_span(store, REQUESTS, Span(time_span(lives, "first_ts").first))
+        requests = stack([new, matching(stored, new, PROCESS)])
+        # A process that lives longer than was known has also been scraped in between.
+        changed = Span(min(arrived.first, time_span(lives, "last_ts").first))
 
-    def stage(table: Table, build: Callable[[], DataFrame], *settings) -> DataFrame:
-        ingredients.extend(settings)
-        digest = hashlib.sha256(repr(ingredients).encode()).hexdigest()
-        if store.notes.get(table.name) != digest:
-            store.replace(table, build())
-            store.notes[table.name] = digest
-            store.commit()
-        return store.read(table)
+    def affected(samples: DataFrame) -> DataFrame:
+        return matching(samples.where(changed.covers("ts")), new, PROCESS)
 
-    columns = [*COUNTER, "ts", "status", "latency_us"]
-    requests = stage(REQUESTS, lambda: counted(observed(log), *columns))
-    stage(METRICS, lambda: final_series(requests))
-    samples = stage(SAMPLES, lambda: scraped_samples(requests))
-    alerts = stage(ALERTS, lambda: alerts_of(all_matches(samples, rules, known), rules), *rules)
-    stage(NOTIFICATIONS, lambda: _messages(alerts, routes, known), *routes)
+    revise_matching(store, METRICS, final_series(requests), new, PROCESS)
+    samples = scraped_samples(requests).where(changed.covers("ts"))
+    revise(store, SAMPLES, samples, partitions_within(store, SAMPLES, changed), affected)
+    return changed.first
 
 
-def _messages(alerts: DataFrame, routes: Sequence[Route], known: Span) -> DataFrame:
-    fired = notifications.grouped(as_feed(alerts), routes, known.last)
-    return notifications.with_texts(notifications.schedule(fired, known.last), fired)
+def _whole_lives(lives: DataFrame) -> DataFrame:
+    ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return lives.groupBy(*PROCESS).agg(*ends)

@@ -1,79 +1,91 @@
-"""Loading production history, and publishing each well's current forecast."""
+"""Loading production history, publishing current forecasts, and auditing what they rest on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.operators.rows import stack
+from wellpulse.operators.rows import matching, stack
+from wellpulse.plans.audit import input_audit
 from wellpulse.plans.production import MEASUREMENTS, with_defect
 from wellpulse.plans.runs import RUN_ORDER, current, daily_volumes
 from wellpulse.sources.inputs import WELL_PRODUCTION, WELLS
-from wellpulse.sources.merges import append_batch, append_new, remove_matching, unseen, upsert
+from wellpulse.sources.merges import (
+    absent,
+    read_matching,
+    revise,
+    revise_matching,
+    taking_in,
+    upsert,
+)
 from wellpulse.sources.store import ByHash, ByMonth, Store, Table
 
-REGISTER = Table(WELLS.name, WELLS.schema)
-READINGS = Table(WELL_PRODUCTION.name, WELL_PRODUCTION.schema, ByMonth("prod_date"))
+WELL, READING, WELL_DAY = ("id_well",), ("reading_id",), ("id_well", "prod_date")
+BY_MONTH, BY_WELL = ByMonth("prod_date"), ByHash("id_well", buckets=16)
+
+REGISTER = Table(WELLS.name, WELLS.schema, WELL, revisable=True)
+READINGS = Table(WELL_PRODUCTION.name, WELL_PRODUCTION.schema, READING, BY_MONTH)
 QUARANTINE = Table(
-    "invalid_readings", f"{WELL_PRODUCTION.schema}, defect string", ByMonth("prod_date")
+    "invalid_readings", f"{READINGS.schema}, defect string", READING, BY_MONTH, revisable=True
 )
 PRODUCTION = Table(
     "production",
     """id_well string, prod_date date, reading_id bigint, prod double, hours_on double,
     pressure_bar double, versions bigint""",
-    ByMonth("prod_date"),
-    ("id_well",),
+    WELL_DAY,
+    BY_MONTH,
+    WELL,
+    revisable=True,
 )
 LOADS = Table(
     "loads",
-    """store_version int, source string, loaded_at timestamp, valid_readings bigint,
+    """source string, checksum bigint, loaded_at timestamp, valid_readings bigint,
     invalid_readings bigint, first_reading_id bigint, last_reading_id bigint""",
+    ("source", "checksum"),
 )
 
 PUBLISHED_RUNS = Table(
-    "published_runs", "id_well string, issued_on date, run_id bigint", ByHash("id_well")
+    "published_runs", "id_well string, issued_on date, run_id bigint", WELL, BY_WELL, revisable=True
 )
 PUBLISHED = Table(
     "current_forecasts",
     """id_well string, date date, prod double, run_id bigint, issued_on date,
     model_version string, training_set string""",
-    ByHash("id_well"),
-    ("id_well",),
+    (*WELL, "date"),
+    BY_WELL,
+    WELL,
+    revisable=True,
 )
 
+_DAYS = "run_id bigint, id_well string, known_days bigint, late_days bigint, corrected_days bigint"
+INPUT_AUDIT = Table(
+    "input_audit",
+    f"{_DAYS}, known_total double, present_total double, needs_reissue boolean",
+    ("run_id",),
+    revisable=True,
+)
+TO_REISSUE = Table("wells_to_reissue", _DAYS, WELL, format="json", revisable=True)
+
 
 def ingest(store: Store, readings: DataFrame, wells: DataFrame, source: str) -> None:
     """Store the register of wells as it is now, and merge readings validated against it."""
-    checksum = wells.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
-    if store.notes.get("register_checksum") != checksum:
-        store.replace(REGISTER, wells)
-        store.notes["register_checksum"] = checksum
+    revise(store, REGISTER, wells)
     merge_readings(store, readings, wells, source)
 
 
 def merge_readings(store: Store, readings: DataFrame, wells: DataFrame, source: str) -> None:
-    """Quarantine invalid readings, upsert valid ones by well and day, and log what was new.
+    """Log what is new, quarantine invalid readings, and upsert valid ones by well and day.
 
     The greatest ``reading_id`` of a day holds, in whatever order readings come. A reading
     quarantined for its unknown well is judged anew if it is loaded again once the well is known.
     """
     checked = with_defect(readings, wells)
-    valid = append_new(store, READINGS, checked.where("defect IS NULL"), ["reading_id"])
-    invalid = checked.where("defect IS NOT NULL")
-    invalid = unseen(store, QUARANTINE, invalid, ["reading_id", "defect"])
-    remove_matching(store, QUARANTINE, stack([valid, invalid]), "reading_id")
-    new = stack([valid, append_batch(store, QUARANTINE, invalid)])
-    if new.isEmpty():
-        return
-    upsert(store, PRODUCTION, valid.drop("loaded_at").withColumn("versions", F.lit(1)), _corrected)
-    load = new.agg(
-        F.lit(store.version + 1).alias("store_version"),
-        F.lit(source).alias("source"),
-        F.current_timestamp().alias("loaded_at"),
-        F.count_if(F.col("defect").isNull()).alias("valid_readings"),
-        F.count("defect").alias("invalid_readings"),
-        F.min("reading_id").alias("first_reading_id"),
-        F.max("reading_id").alias("last_reading_id"),
-    )
-    append_batch(store, LOADS, load)
+    invalid = checked.where("defect IS NOT NULL").distinct()
+    with taking_in(store, READINGS, checked.where("defect IS NULL")) as valid:
+        held = read_matching(store, QUARANTINE, invalid, READING)
+        newly_invalid = matching(invalid, held, [*READING, "defect"], "left_anti")
+        _log_load(store, source, checked, stack([valid, newly_invalid]))
+        revise_matching(store, QUARANTINE, invalid, checked, READING)
+        versions = stack([valid, read_matching(store, READINGS, valid, WELL_DAY)])
+        revise_matching(store, PRODUCTION, _corrected(versions), valid, WELL_DAY)
 
 
 def reading_outcomes(store: Store) -> DataFrame:
@@ -96,14 +108,37 @@ def publish(store: Store, runs: DataFrame) -> None:
         is_newer = F.col("old").isNull() | (F.struct(*RUN_ORDER) > F.col("old"))
         newest = newest.join(published, "id_well", "left").where(is_newer)
     headers = newest.select("id_well", *RUN_ORDER)
-    remove_matching(store, PUBLISHED, headers, "id_well")
-    append_batch(store, PUBLISHED, daily_volumes(newest))
+    revise_matching(store, PUBLISHED, daily_volumes(newest), headers, WELL)
     upsert(store, PUBLISHED_RUNS, headers, current)
 
 
-def _corrected(days: DataFrame) -> DataFrame:
-    return days.groupBy("id_well", "prod_date").agg(
+def audit_inputs(store: Store, runs: DataFrame, readings: DataFrame, wells: DataFrame) -> None:
+    """Store how every run's history has changed since its issue, and the wells to forecast anew."""
+    revise(store, INPUT_AUDIT, input_audit(runs, readings, wells))
+    revise(store, TO_REISSUE, store.read(INPUT_AUDIT).where("needs_reissue"))
+
+
+def _log_load(store: Store, source: str, offered: DataFrame, new: DataFrame) -> None:
+    """Count the ``new`` readings, unless there are none or a stopped run has logged this load."""
+    hashes = F.sum(F.xxhash64(*READING, "defect").cast("decimal(38, 0)"))
+    load = new.agg(
+        F.count_if(F.col("defect").isNull()).alias("valid_readings"),
+        F.count("defect").alias("invalid_readings"),
+        F.min("reading_id").alias("first_reading_id"),
+        F.max("reading_id").alias("last_reading_id"),
+    ).withColumns(
+        {
+            "source": F.lit(source),
+            "checksum": offered.agg(F.xxhash64(hashes)).scalar(),
+            "loaded_at": F.current_timestamp(),
+        }
+    )
+    store.append(LOADS, absent(store, LOADS, load.where("first_reading_id IS NOT NULL")))
+
+
+def _corrected(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*WELL_DAY).agg(
         F.max("reading_id").alias("reading_id"),
         *(F.max_by(name, "reading_id").alias(name) for name in MEASUREMENTS),
-        F.sum("versions").alias("versions"),
+        F.count("*").alias("versions"),
     )

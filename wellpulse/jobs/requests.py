@@ -8,50 +8,73 @@ from pyspark.sql import functions as F
 from wellpulse.operators.spans import day_span
 from wellpulse.plans.instrumentation import exposition_lines, final_series
 from wellpulse.plans.requests import normalized, observed
-from wellpulse.sources.merges import replace_partitions
+from wellpulse.sources.merges import partitions_within, revise, revise_matching
 from wellpulse.sources.store import ByDay, Store, Table
 
 REQUESTS = Table(
     "requests",
     """request_id bigint, ts timestamp, instance string, method string, endpoint string,
     status_code string, is_error boolean, latency_s double, caller_id bigint""",
+    ("request_id", "ts"),
     ByDay("ts"),
     ("ts",),
+    revisable=True,
 )
 METRICS = Table(
     "process_metrics",
     """instance string, process_start timestamp, metric string, method string, endpoint string,
     status_code string, le double, value double""",
+    ("instance", "process_start", "metric", "method", "endpoint", "status_code", "le"),
+    revisable=True,
+)
+EXPOSITION_LINES = Table(
+    "exposition_lines",
+    "instance string, line_no int, line string",
+    ("instance", "line_no"),
+    revisable=True,
+)
+EXPOSITION_DOCUMENTS = Table("exposition_documents", "line string", (), format="text")
+EXPOSITION_INDEX = Table(
+    "exposition_index", "instance string, document string", ["instance"], revisable=True
 )
-EXPOSITION_LINES = Table("exposition_lines", "instance string, line_no int, line string")
-EXPOSITION_DOCUMENTS = Table("exposition_documents", "line string", format="text")
-
-# Escaped, a longer name could exceed what file systems allow.
-MAX_FOLDER_NAME_BYTES = 80
 
 
 def store_requests(store: Store, log: DataFrame, day: date | None = None) -> None:
-    """Replace the stored requests of one UTC ``day``, or of every day that the log has any for."""
+    """Merge the log's requests into the stored ones, or make them all that one UTC ``day`` has."""
     if day is None:
-        replace_partitions(store, REQUESTS, normalized(observed(log)))
+        revise_matching(store, REQUESTS, normalized(observed(log)), log, REQUESTS.key)
     else:
-        of_day = log.where(day_span(day).covers("ts"))
-        store.replace(REQUESTS, normalized(observed(of_day)), [day.isoformat()])
+        requests = normalized(observed(log.where(day_span(day).covers("ts"))))
+        revise(store, REQUESTS, requests, partitions_within(store, REQUESTS, day_span(day)))
 
 
 def store_metrics(store: Store, log: DataFrame) -> None:
-    """Replace the metrics table by every process's counters and histogram, as the log has them."""
-    store.replace(METRICS, final_series(observed(log)))
+    """Make the metrics table every process's counters and histogram, as the log has them."""
+    revise(store, METRICS, final_series(observed(log)))
 
 
 def export_metrics(store: Store, log: DataFrame) -> None:
-    """Write what each instance would serve at /metrics: one text file in a folder of its name."""
-    lines = store.replace(EXPOSITION_LINES, exposition_lines(final_series(observed(log))))
-    is_plain = F.col("instance").rlike(rf"\A[ -~]{{1,{MAX_FOLDER_NAME_BYTES}}}\z")
-    name = F.when(is_plain, F.col("instance")).otherwise(F.sha2("instance", 256))
-    documents = (
-        lines.withColumn("instance", name)
-        .repartition("instance")
-        .sortWithinPartitions("instance", "line_no")
+    """Write what each instance would serve at /metrics, as one text file in a folder of its own.
+
+    Instances can have names that no file system allows, so the folder is ``document=`` and a digest
+    of instance and content, which ``EXPOSITION_INDEX`` gives. Each is written only once.
+    """
+    revise(store, EXPOSITION_LINES, exposition_lines(final_series(observed(log))))
+    lines = store.read(EXPOSITION_LINES)
+    content = F.bit_xor(F.xxhash64("line_no", "line")).cast("string")
+    index = lines.groupBy("instance").agg(
+        F.sha2(F.concat_ws(" ", content, "instance"), 256).alias("document")
     )
-    store.export(EXPOSITION_DOCUMENTS, documents.select("instance", "line"), by="instance")
+    documents = lines.join(_unwritten(store, index), "instance").repartition("document")
+    documents = documents.sortWithinPartitions("document", "line_no").select("document", "line")
+    store.write(EXPOSITION_DOCUMENTS, documents, by="document")
+    revise(store, EXPOSITION_INDEX, index)
+
+
+def _unwritten(store: Store, index: DataFrame) -> DataFrame:
+    if not store.has(EXPOSITION_DOCUMENTS):
+        return index
+    folder = store.folder(EXPOSITION_DOCUMENTS)
+    files = store.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    document = F.regexp_extract("path", r"document=(\w+)/[^/]+$", 1).alias("document")
+    return index.join(files.select(document), "document", "left_anti")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import DAY_S
-from wellpulse.operators.series import SERIES
+from wellpulse.operators.series import EXTRA_LABELS, SERIES, with_extra_labels
 from wellpulse.operators.spans import BEGINNING, Span, time_span
-from wellpulse.plans.scrapes import malformed_lines, parsed_samples
+from wellpulse.plans.scrapes import as_series, malformed_lines, parsed_samples
 from wellpulse.sources.inputs import METRIC_SAMPLES
-from wellpulse.sources.merges import append_batch, append_new, remove_span, unseen
+from wellpulse.sources.merges import absent, append_new, partitions_within, read_span
 from wellpulse.sources.store import ByDay, Store, Table
 
 RETENTION_DAYS = 15
@@ -17,20 +17,29 @@ RETENTION_DAYS = 15
 MONITOR = "wellpulse"
 ENVIRONMENT = "production"
 
+LINE = ("scrape_id", "line_no")
+_TARGET = "service string, env string, component string"
 SCRAPED = Table(
     "scraped_samples",
-    """scrape_id bigint, line_no int, metric string, labels array<string>, value double,
-    job string, instance string, ts timestamp, service string, env string, component string,
-    monitor string, environment string""",
+    f"""scrape_id bigint, line_no int, metric string, labels array<string>, value double,
+    job string, instance string, ts timestamp, {_TARGET}, monitor string, environment string""",
+    LINE,
     ByDay("ts"),
     ("metric",),
 )
 QUARANTINE = Table(
     "malformed_lines",
     "scrape_id bigint, line_no int, job string, instance string, ts timestamp, line string",
+    LINE,
     ByDay("ts"),
 )
-SAMPLES = Table(METRIC_SAMPLES.name, METRIC_SAMPLES.schema, ByDay("ts"), ("metric",))
+SAMPLES = Table(
+    METRIC_SAMPLES.name,
+    f"{METRIC_SAMPLES.schema}, {EXTRA_LABELS} array<string>, {_TARGET}",
+    (*SERIES, EXTRA_LABELS, "ts"),
+    ByDay("ts"),
+    ("metric",),
+)
 
 
 def ingest_scrapes(
@@ -39,21 +48,37 @@ def ingest_scrapes(
     targets: DataFrame,
     monitor: str = MONITOR,
     environment: str = ENVIRONMENT,
-) -> DataFrame:
-    """Add and return the samples of the scrapes that the store lacks. Quarantine bad lines."""
-    append_new(store, QUARANTINE, malformed_lines(scrapes), ["scrape_id", "line_no"])
-    samples = parsed_samples(unseen(store, SCRAPED, scrapes, ["scrape_id"]), targets)
+) -> None:
+    """Add the parsed lines of scrapes that the store lacks, and quarantine malformed ones."""
+    append_new(store, QUARANTINE, malformed_lines(scrapes))
     origin = {"monitor": F.lit(monitor), "environment": F.lit(environment)}
-    return append_batch(store, SCRAPED, samples.withColumns(origin))
+    samples = parsed_samples(scrapes.distinct(), targets).withColumns(origin)
+    store.append(SCRAPED, absent(store, SCRAPED, samples, like=scrapes))
+
+
+def merge_scraped(store: Store, scraped: Span, retention_days: int = RETENTION_DAYS) -> None:
+    """Merge the lines that were ``scraped`` within a span into the store's series."""
+    merge_samples(store, as_series(read_span(store, SCRAPED, scraped)), retention_days)
 
 
 def merge_samples(store: Store, samples: DataFrame, retention_days: int = RETENTION_DAYS) -> None:
-    """Keep one sample per series and time, for ``retention_days`` back from the latest ever seen.
-
-    Expired days leave the table without being read; only the day on the boundary is rewritten.
-    """
-    latest = max(store.notes.get("latest_sample", BEGINNING), time_span(samples).last)
-    kept = Span(first=latest).reaching_back(retention_days * DAY_S)
-    remove_span(store, SAMPLES, Span(last=kept.first - 1))
-    append_new(store, SAMPLES, samples.where(kept.covers("ts")), [*SERIES, "ts"])
-    store.notes["latest_sample"] = latest
+    """Keep one sample per series and time, unless it has expired by the time it arrives."""
+    kept = _retained_span(store, retention_days, time_span(samples).last)
+    append_new(store, SAMPLES, with_extra_labels(samples).where(kept.covers("ts")))
+
+
+def retained_samples(store: Store, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """The samples at most ``retention_days`` older than the latest. No expired day is opened."""
+    return read_span(store, SAMPLES, _retained_span(store, retention_days))
+
+
+def expired_folders(store: Store, retention_days: int = RETENTION_DAYS) -> list[str]:
+    """The days that hold only expired samples. Nothing refers to them, so they can be cleared."""
+    kept = partitions_within(store, SAMPLES, _retained_span(store, retention_days))
+    return [store.folder(SAMPLES, day) for day in store.partitions(SAMPLES) if day not in kept]
+
+
+def _retained_span(store: Store, retention_days: int, arriving: int = BEGINNING) -> Span:
+    if newest := store.partitions(SAMPLES)[-1:]:
+        arriving = max(arriving, time_span(store.read(SAMPLES, newest)).last)
+    return Span(first=arriving).reaching_back(retention_days * DAY_S)

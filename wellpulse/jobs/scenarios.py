@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 
 from wellpulse.plans.scenarios import ASSUMPTIONS, PAIR, holding_edits, versions
 from wellpulse.sources.inputs import SCENARIO_EDITS
-from wellpulse.sources.merges import unseen, upsert
+from wellpulse.sources.merges import upsert
 from wellpulse.sources.store import ByHash, Store, Table
 
-HOLDING_EDITS = Table("assumptions", SCENARIO_EDITS.schema, ByHash("scenario_id"), ("scenario_id",))
+BY_SCENARIO = ByHash("scenario_id", buckets=16)
+HOLDING_EDITS = Table("assumptions", SCENARIO_EDITS.schema, PAIR, BY_SCENARIO, PAIR, revisable=True)
 HISTORY = Table(
     "assumption_history",
     f"""{SCENARIO_EDITS.schema}, version int, valid_from timestamp, valid_to timestamp,
     change string, changed_fields array<string>""",
-    ByHash("scenario_id"),
-    ("scenario_id",),
+    (*PAIR, "edit_id"),
+    BY_SCENARIO,
+    PAIR,
+    revisable=True,
 )
 
 
@@ -30,7 +33,7 @@ def assumptions(store: Store) -> DataFrame:
 
 def merge_history(store: Store, edits: DataFrame) -> None:
     """Add edits to the audit trail. A late edit takes its place and renumbers those after it."""
-    upsert(store, HISTORY, unseen(store, HISTORY, edits, ["edit_id"]), versions)
+    upsert(store, HISTORY, edits, lambda both: versions(both.distinct()), PAIR)
 
 
 def audit_trail(store: Store) -> DataFrame:

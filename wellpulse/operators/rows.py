@@ -41,6 +41,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows that share ``keys`` with any of ``others``, or with none. Null keys are equal."""
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(others.select(key), "_key", how).drop("_key")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with nulls for the columns one lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -4,6 +4,7 @@ A sample is a row with a metric name, labels, ``ts`` and ``value``. A series is
 agree in name and labels, nulls being equal; samples that also agree in ``ts`` are copies.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -17,19 +18,40 @@ OPTIONAL_LABELS = ("method", "endpoint", "status_code", "le", "mode", "cpu", "de
 LABELS = (*TARGET_LABELS, *OPTIONAL_LABELS)
 SERIES = ("metric", *LABELS)
 SERIES_ID = ("series_high", "series_low")
+# The labels that have no column of their own, as sorted ``key=value`` texts.
+EXTRA_LABELS = "extra_labels"
 
 
-def equals(label: str, text: str) -> Column:
+def with_extra_labels(samples: DataFrame) -> DataFrame:
+    """The samples with the column ``EXTRA_LABELS``, which is empty if they come without it."""
+    if EXTRA_LABELS in samples.columns:
+        return samples
+    return samples.withColumn(EXTRA_LABELS, F.array().cast("array<string>"))
+
+
+def renamed(samples: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The samples with their own names of metrics and jobs replaced by the standard ones."""
+    return samples.replace(dict(aliases), subset=["metric", "job"]) if aliases else samples
+
+
+def pair_value(pairs: Column | str, name: Column | str) -> Column:
+    """The value of the label ``name`` in an array of ``key=value`` texts; null if it has none."""
+    key = F.concat(F.lit(name), F.lit("="))
+    return F.substr(F.get(F.filter(pairs, lambda pair: pair.startswith(key)), 0), F.length(key) + 1)
+
+
+def equals(label: Column | str, text: str) -> Column:
     """Matcher ``label="text"``. In all matchers a null label is the empty text."""
-    return F.col(label).eqNullSafe(text) if text else F.col(label).isNull() | (F.col(label) == "")
+    label = F.col(label) if isinstance(label, str) else label
+    return label.eqNullSafe(text) if text else label.isNull() | (label == "")
 
 
-def differs(label: str, text: str) -> Column:
+def differs(label: Column | str, text: str) -> Column:
     """Matcher ``label!="text"``."""
     return ~equals(label, text)
 
 
-def matches(label: str, pattern: str) -> Column:
+def matches(label: Column | str, pattern: str) -> Column:
     """Matcher ``label=~"pattern"``: the whole label must match, so ``5..`` rejects 1503."""
     return F.coalesce(label, F.lit("")).rlike(rf"(?s)\A(?:{pattern})\z")
 

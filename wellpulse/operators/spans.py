@@ -40,14 +40,6 @@ class Span:
             condition &= F.col(column) <= instant(self.last)
         return condition
 
-    def touches_day(self, day: str) -> bool:
-        """Whether the span overlaps the UTC day spelt YYYY-MM-DD."""
-        return _day(self.first) <= day and (self.last >= FOREVER or day <= _day(self.last))
-
-    def covers_day(self, day: str) -> bool:
-        """Whether all of the UTC day spelt YYYY-MM-DD lies within the span."""
-        return _day(self.first - 1) < day < _day(self.last + 1)
-
     def reaching_back(self, seconds: int) -> "Span":
         """The span, begun ``seconds`` earlier."""
         return Span(max(self.first - seconds * MICROS, BEGINNING), self.last)
@@ -83,8 +75,3 @@ def time_span(rows: DataFrame, column: str = "ts") -> Span:
     """From the earliest to the latest value of a timestamp column. Runs a small aggregation."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     return NEVER if first is None else Span(first, last)
-
-
-def _day(micros: int) -> str:
-    within_calendar = min(max(micros, BEGINNING), FOREVER)
-    return (EPOCH + timedelta(microseconds=within_calendar)).date().isoformat()

@@ -7,7 +7,8 @@ so slopes are pulled towards what the fleet suggests for a well with that trend
 Everything is learned from sums per well, so training is one aggregation over the history.
 """
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ HALF_LIFE_DAYS = 60
 # Days' squared distance from their mean at which a well's own slope and the fleet's weigh the
 # same. About five weeks of readings reach it.
 SLOPE_EVIDENCE = 4_000.0
-# Limits that keep forecasts finite whatever the readings say.
+# Limits that keep forecasts finite whatever the readings say. They are saved with each model.
 MAX_DAILY_CHANGE = 0.05
 MAX_RATE = 1e100
 # Declines flatten with age: after this many days a well's has slowed to half.
@@ -34,8 +35,11 @@ DECIMALS = 9
 BAND_PERCENTILES = (10, 50, 90)
 HOLDOUT_DAYS = 30
 STAGE_DAYS = 10
-MIN_DAYS_PER_STAGE = 200
-MAX_RATIO = 10
+# A stage's spread is pulled towards that of all stages as if by so many more days, and that in turn
+# towards a wide guess, which is all there is to go by without any history.
+STAGE_EVIDENCE_DAYS = 200
+POOLED_EVIDENCE_DAYS = 2
+GUESSED_RATIOS = (0.5, 1.0, 1.5)
 
 
 def fit_curves(actuals: DataFrame) -> DataFrame:
@@ -44,6 +48,7 @@ def fit_curves(actuals: DataFrame) -> DataFrame:
     ``rate`` holds on ``last_date``, the well's latest day, and is 0 if it never produced.
     ``slope`` is the daily change of the rate's logarithm. ``uptime`` is the share of time that
     the well was on, and ``last_volume`` what the keep-the-last-value baseline would forecast.
+    A curve is ``limited`` if ``MAX_DAILY_CHANGE`` or ``MAX_RATE`` has held it back.
     """
     wells = cut_lineage(_sums_per_well(actuals))
     own_slope, own_pressure = F.try_divide("xy", "xx"), F.try_divide("xp", "xx_p")
@@ -71,6 +76,7 @@ def fit_curves(actuals: DataFrame) -> DataFrame:
         "slope",
         F.round("uptime", DECIMALS).alias("uptime"),
         "last_volume",
+        ((F.abs("slope") >= limit) | (rate > MAX_RATE)).eqNullSafe(True).alias("limited"),
     )
 
 
@@ -80,32 +86,35 @@ def rate_on(day: Column | str) -> Column:
     return F.col("rate") * F.exp(F.col("slope") * flattened)
 
 
-def fit_spread(actuals: DataFrame) -> dict[int, list[float]]:
+def fit_spread(actuals: DataFrame) -> list[list[float]]:
     """The ``BAND_PERCENTILES`` of real volume over forecast rate, per stage of ten days ahead.
 
     Each well's last 30 days, or the later half of a shorter history, are forecast from the days
-    before them, so the spread includes the model's own error. Thin stages are left out.
+    before them, so the spread includes the model's own error. Every such day counts.
     """
     of_well = Window.partitionBy("id_well")
     first, last = F.min("prod_date").over(of_well), F.max("prod_date").over(of_well)
     held_days = F.least(F.ceil(F.datediff(last, first) / 2), F.lit(HOLDOUT_DAYS))
     days = actuals.withColumn("ahead", F.datediff("prod_date", last) + held_days)
-    # Ratios are counted in thousandths, which bounds the memory of an exact percentile.
-    ratio = F.least(F.col("prod") / F.col("forecast"), F.lit(MAX_RATIO))
+    # Ratios are counted in steps of a thousandth of themselves, which bounds a percentile's memory.
+    ratio = F.exp(F.rint(1000 * (F.log("prod") - F.log("forecast"))) / 1000)
     stages = (
         days.where("ahead > 0")
         .join(fit_curves(days.where("ahead <= 0")), "id_well")
-        .withColumn("forecast", rate_on("prod_date"))
+        .withColumns({"forecast": rate_on("prod_date"), "stage": _stage(F.col("ahead"))})
         .where("forecast > 0")
-        .groupBy(_stage(F.col("ahead")).alias("stage"))
-        .agg(
-            F.count("*").alias("days"),
-            F.percentile(F.rint(1000 * ratio) / 1000, [p / 100 for p in BAND_PERCENTILES]),
-        )
-        .collect()
+        .rollup("stage")
+        .agg(F.count("*"), F.percentile(_finite(ratio), [p / 100 for p in BAND_PERCENTILES]))
     )
-    enough = min(MIN_DAYS_PER_STAGE, max((row.days for row in stages), default=0))
-    return {stage: ratios for stage, count, ratios in stages if count >= enough}
+    seen = {stage: (count, ratios) for stage, count, ratios in stages.collect()}
+
+    def pulled(stage: int | None, towards: Sequence[float], evidence: int) -> list[float]:
+        count, ratios = seen.get(stage, (0, towards))
+        share = count / (count + evidence)
+        return [share * own + (1 - share) * other for own, other in zip(ratios, towards)]
+
+    pooled = pulled(None, GUESSED_RATIOS, POOLED_EVIDENCE_DAYS)
+    return [pulled(n, pooled, STAGE_EVIDENCE_DAYS) for n in range(HOLDOUT_DAYS // STAGE_DAYS)]
 
 
 def outlook(curves: DataFrame, cutoff: date, days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -121,19 +130,11 @@ def outlook(curves: DataFrame, cutoff: date, days: int = HOLDOUT_DAYS) -> DataFr
     )
 
 
-def with_bands(forecast: DataFrame, spread: Mapping[int, Sequence[float]]) -> DataFrame:
-    """Add ``p10``, ``p50`` and ``p90`` to an ``outlook``, from the nearest stage of ``spread``."""
-
-    def ratios(stage: int) -> Sequence[float]:
-        if not spread:
-            return [1.0] * len(BAND_PERCENTILES)
-        return spread[min(sorted(spread), key=lambda known: abs(known - stage))]
-
-    last_stage = HOLDOUT_DAYS // STAGE_DAYS - 1
-    by_stage = F.lit([list(ratios(stage)) for stage in range(last_stage + 1)])
-    own = by_stage[F.least(_stage(F.col("ahead")), F.lit(last_stage))]
+def with_bands(forecast: DataFrame, spread: list[list[float]]) -> DataFrame:
+    """Add ``p10``, ``p50`` and ``p90`` to an ``outlook``. The last stage serves all later days."""
+    own = F.lit(spread)[F.least(_stage(F.col("ahead")), F.lit(len(spread) - 1))]
     return forecast.withColumns(
-        {f"p{p}": F.col("predicted") * own[n] for n, p in enumerate(BAND_PERCENTILES)}
+        {f"p{p}": _finite(F.col("predicted") * own[n]) for n, p in enumerate(BAND_PERCENTILES)}
     )
 
 
@@ -178,6 +179,11 @@ def base_forecasts(curves: DataFrame, wells: DataFrame, issued_on: date, days: i
     )
 
 
+def _finite(amount: Column) -> Column:
+    """0 for a null, and the greatest float in place of an overflow."""
+    return F.least(F.coalesce(amount, F.lit(0.0)), F.lit(sys.float_info.max))
+
+
 def _stage(ahead: Column) -> Column:
     return F.floor((ahead - 1) / STAGE_DAYS).cast("int")
 

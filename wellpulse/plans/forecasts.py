@@ -80,6 +80,7 @@ def daily_forecasts(calls: DataFrame, tasks: int | None = None) -> DataFrame:
     days = expand(calls.where(is_accepted()), F.lit(0), _days_in("last_day"), "days_in", tasks)
     return days.select(
         "request_id",
+        "ts",
         "id_well",
         F.date_add("first_day", "days_in").alias("date"),
         volume(F.col("days_in")).alias("prod"),

@@ -7,14 +7,12 @@ first, if the active alerts have changed, if the repeat interval has passed, or
 resolved. A group whose alerts all end during the wait closes without sending anything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from wellpulse.config.alerting import Route
 from wellpulse.functions.clock import (
@@ -25,6 +23,7 @@ from wellpulse.functions.clock import (
     next_period,
     period,
     period_start,
+    whole_periods,
 )
 from wellpulse.functions.templates import render
 from wellpulse.operators.rows import expand, once
@@ -34,9 +33,7 @@ GROUP = ("route", "alertname", "component")
 ROUTE_SETTINGS = ("receiver", "group_wait_s", "group_interval_s", "repeat_interval_s")
 SILENT = "silent"
 
-LINES_PER_PART = 1_000
-MERGE_BLOCK_S = 10 * MINUTE_S
-MERGE_SALTS = 32
+TICKS_PER_BLOCK = 256
 
 
 def summaries(feed: DataFrame) -> DataFrame:
@@ -46,11 +43,13 @@ def summaries(feed: DataFrame) -> DataFrame:
     return alerts.select("alert_id", summary.alias("summary"))
 
 
-def routed(feed: DataFrame, routes: Sequence[Route]) -> DataFrame:
+def routed(
+    feed: DataFrame, routes: Sequence[Route], label_of: Callable[[str], Column] = F.col
+) -> DataFrame:
     """Add ``route``, the number of the first route that matches, and that route's settings."""
 
     def choice(route: Route) -> Column:
-        tests = (F.col(label) == text for label, text in route.match.items())
+        tests = (label_of(label) == text for label, text in route.match.items())
         settings = (F.lit(getattr(route, name)).alias(name) for name in ROUTE_SETTINGS)
         chosen = F.struct(F.lit(route.number).alias("route"), *settings)
         return F.when(reduce(and_, tests, F.lit(True)), chosen)
@@ -64,11 +63,15 @@ def is_ever_active() -> Column:
     return F.col("ends_at").isNull() | (F.col("ends_at") > F.col("starts_at"))
 
 
+def cut_off(feed: DataFrame, until: int) -> DataFrame:
+    """The alerts, ending just after ``until`` at the latest."""
+    return feed.withColumn("ends_at", F.least("ends_at", instant(until + 1)))
+
+
 def grouped(feed: DataFrame, routes: Sequence[Route], until: int) -> DataFrame:
     """The alerts active at some time up to ``until``, cut off there, with the struct ``group``."""
     return (
-        routed(feed, routes)
-        .withColumn("ends_at", F.least("ends_at", instant(until + 1)))
+        routed(cut_off(feed, until), routes)
         .where(is_ever_active())
         .select(
             "alert_id",
@@ -81,22 +84,38 @@ def grouped(feed: DataFrame, routes: Sequence[Route], until: int) -> DataFrame:
 
 
 def payloads(alerts: DataFrame, tick_s: int = 5 * MINUTE_S) -> DataFrame:
-    """The message that each group of distinct ``grouped`` alerts would send at every tick."""
-    ticks = expand(
-        alerts, next_period("starts_at", tick_s), next_period("ends_at", tick_s) - 1, "tick"
+    """The message that each group of distinct ``grouped`` alerts would send at every tick.
+
+    Within a block of ticks, a body is built once for as long as its alerts stay the same.
+    """
+    ticks = alerts.withColumns(
+        {"enters": next_period("starts_at", tick_s), "leaves": next_period("ends_at", tick_s)}
+    ).where("enters < leaves")
+    blocks = (F.floor(F.expr(tick) / TICKS_PER_BLOCK) for tick in ("enters", "leaves - 1"))
+    stays = expand(ticks, *blocks, "block").withColumns(
+        {
+            "enters": F.greatest("enters", F.col("block") * TICKS_PER_BLOCK),
+            "leaves": F.least("leaves", (F.col("block") + 1) * TICKS_PER_BLOCK),
+        }
     )
-    return (
-        ticks.groupBy("tick", "group")
+    changes = stays.groupBy("group", "block").agg(
+        F.expr("sort_array(array_union(collect_set(enters), collect_set(leaves))) AS changes")
+    )
+    steady = (
+        stays.join(changes, ["group", "block"])
+        .selectExpr("*", "posexplode(changes) AS (position, since)")
+        .where("enters <= since AND since < leaves")
+        .groupBy("group", "since", F.expr("get(changes, position + 1) - 1 AS until"))
         .agg(F.count("*").alias("alerts"), _text().alias("body"))
-        .select(
-            "group.route",
-            F.col("group.alertname").alias("title"),
-            "group.component",
-            period_start(F.col("tick"), tick_s).alias("tick"),
-            "group.receiver",
-            "alerts",
-            "body",
-        )
+    )
+    return steady.withColumn("tick", F.explode(F.sequence("since", "until"))).select(
+        "group.route",
+        F.col("group.alertname").alias("title"),
+        "group.component",
+        period_start(F.col("tick"), tick_s).alias("tick"),
+        "group.receiver",
+        "alerts",
+        "body",
     )
 
 
@@ -169,33 +188,20 @@ def resumed(alerts: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def with_texts(checks: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The messages of a schedule with their ``title`` and ``text``, one description per line.
-
-    The message about a storm is split into ``parts`` of about ``LINES_PER_PART`` lines, so that
-    no task has to put all of it together. Nearly every message has just part 1.
-    """
-    messages = checks.where(F.col("reason") != SILENT).withColumns(
-        {
-            "title": F.col("alertname"),
-            "parts": F.greatest(F.ceil(F.col("alerts") / LINES_PER_PART), F.lit(1)).cast("int"),
-        }
-    )
+def lines_of(messages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each message once per ``grouped`` alert that is active at its time, with its description."""
     hourly_alerts = expand(
         alerts.withColumn("key", _group_key()).drop("group"),
         period("starts_at", HOUR_S),
         period("ends_at", HOUR_S),
         "hour",
     )
-    described = (
+    return (
         messages.withColumns({"key": F.struct(*GROUP), "hour": period("sent_ts", HOUR_S)})
         .join(hourly_alerts, ["hour", "key"])
         .where("starts_at <= sent_ts AND sent_ts < ends_at")
-        .groupBy(*messages.columns, F.expr("int(pmod(xxhash64(alert_id), parts)) + 1 AS part"))
-        .agg(_text().alias("text"))
+        .select(*messages.columns, "alert_id", "description")
     )
-    resolved = messages.where("alerts = 0").selectExpr("*", "1 AS part", "'' AS text")
-    return described.unionByName(resolved)
 
 
 def _group_key() -> Column:
@@ -210,42 +216,70 @@ def _text() -> Column:
 def _with_first_check(alerts: DataFrame) -> DataFrame:
     """Add ``first_check``, in microseconds, of the opening of the group that each alert is in.
 
-    When a group closes depends on when it opened, which depends on when it closed before, so
-    this one step is sequential. Overlapping alerts act on it just as one long alert would, so they
-    are first merged into *spells*, in parallel. A storm shrinks to a few rows per ten minutes.
+    When a group closes depends on when it opened, which depends on when it closed before, so this
+    one step is sequential. But after a gap longer than wait and interval together a group is closed
+    whatever came before, so its timeline is cut at such gaps and the pieces are followed apart.
     """
-    share = ["block", "salt", "group"]
-    in_share = Window.partitionBy(*share).orderBy("starts_at")
-    covered_until = F.max("ends_at").over(in_share.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("starts_at") <= covered_until, None).otherwise(F.unix_micros("starts_at"))
-    in_spells = (
-        alerts.withColumn("block", period("starts_at", MERGE_BLOCK_S))
-        .withColumn("salt", F.pmod(F.xxhash64("alert_id"), F.lit(MERGE_SALTS)))
-        .withColumn("spell", begins)
-        .withColumn("spell", F.max("spell").over(in_share))
+    alerts = alerts.withColumn("hour", period("starts_at", HOUR_S))
+    openings = _openings(_spells(alerts))
+    hours = (F.expr(whole_periods(end, HOUR_S)) for end in ("opened", "last_start"))
+    return (
+        alerts.join(expand(openings, *hours, "hour"), ["group", "hour"])
+        .where("unix_micros(starts_at) BETWEEN opened AND last_start")
+        .selectExpr(*alerts.columns, f"opened + group.group_wait_s * {MICROS}L AS first_check")
+    )
+
+
+def _spells(alerts: DataFrame) -> DataFrame:
+    """Per group and hour, the ``spells`` in which alerts that start in the hour are active.
+
+    Overlapping alerts act on a group just as one long alert would. Those whose roundest instant in
+    binary is the same all overlap there, so each task merges them, and a storm shrinks unshuffled.
+    """
+    roundest = "shiftright(end, length(bin(start ^ end)) - 1)"
+    return (
+        alerts.selectExpr("*", "unix_micros(starts_at) AS start", "unix_micros(ends_at) AS end")
+        .groupBy("group", "hour", F.expr("length(bin(start ^ end))"), F.expr(roundest))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("group", "hour")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spells"))
+    )
+
+
+def _openings(hours: DataFrame) -> DataFrame:
+    """When each group ``opened``, and the ``last_start`` of an alert that could find it open."""
+    wait, interval = (f"(group.group_{name}_s * {MICROS}L)" for name in ("wait", "interval"))
+    in_order = Window.partitionBy("group").orderBy("hour")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    idle = F.expr("spells[0].start") - F.max(F.array_max("spells.end")).over(earlier)
+    begins_piece = F.when(idle <= F.expr(f"{wait} + {interval}"), None).otherwise(F.col("hour"))
+    pieces = hours.withColumn("piece", begins_piece).select(
+        "group", "hour", F.max("piece").over(in_order).alias("piece")
+    )
+
+    def closing(opened: str) -> str:
+        at_end = f"spell.end + pmod({opened} + {wait} - spell.end, {interval})"
+        return f"greatest({opened} + {wait}, {at_end})"
+
+    follow = f"""aggregate(
+        spells, struct(CAST(array() AS array<bigint>) AS times, bigint(NULL) AS closes),
+        (so_far, spell) -> if(
+            spell.start <= so_far.closes,
+            struct(so_far.times AS times,
+                greatest(so_far.closes, {closing("element_at(so_far.times, -1)")}) AS closes),
+            struct(so_far.times || array(spell.start) AS times,
+                {closing("spell.start")} AS closes)),
+        finished -> finished.times)"""
+    return (
+        hours.join(pieces, ["group", "hour"])
+        .groupBy("group", "piece")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("spells"))).alias("spells"),
+            ((F.max("hour") + 1) * HOUR_S * MICROS).alias("piece_end"),
+        )
+        .selectExpr("group", "piece_end", f"{follow} AS times")
+        .selectExpr("*", "posexplode(times) AS (position, opened)")
+        .selectExpr(
+            "group", "opened", "coalesce(get(times, position + 1), piece_end) - 1 AS last_start"
+        )
     )
-    spells = in_spells.groupBy(*share, "spell").agg(F.unix_micros(F.max("ends_at")).alias("end"))
-    opened = in_spells.join(_openings(spells), [*share, "spell"])
-    return opened.select(*alerts.columns, "first_check")
-
-
-def _openings(spells: DataFrame) -> DataFrame:
-    """Add ``first_check`` to each group's spells, which stream past in order and are never held."""
-
-    def follow_groups(batches):
-        current, first_check, closing_check = None, 0, 0
-        for batch in batches:
-            first_checks = []
-            columns = (batch[name].to_pylist() for name in ("group", "spell", "end"))
-            for group, start, end in zip(*columns):
-                if group != current or start > closing_check:
-                    current = group
-                    first_check = closing_check = start + group["group_wait_s"] * MICROS
-                if end > closing_check:
-                    closing_check = end + (first_check - end) % (group["group_interval_s"] * MICROS)
-                first_checks.append(first_check)
-            yield batch.append_column("first_check", pa.array(first_checks, pa.int64()))
-
-    in_order = spells.repartition("group").sortWithinPartitions("group", "spell")
-    schema = StructType([*spells.schema, StructField("first_check", LongType())])
-    return in_order.mapInArrow(follow_groups, schema)

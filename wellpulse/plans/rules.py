@@ -5,15 +5,15 @@ unbroken run of matches; it is pending at first and fires once it has lasted the
 """
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.config.alerting import COMPARISONS, Rule
-from wellpulse.functions.clock import seconds_between, shifted
+from wellpulse.config.alerting import COMPARISONS, Rule, Threshold
+from wellpulse.functions.clock import floor_time, seconds_between, shifted
 from wellpulse.functions.numbers import judged
 from wellpulse.functions.templates import render
 from wellpulse.operators.chunks import chunked
@@ -27,7 +27,8 @@ from wellpulse.plans.signals import SIGNALS, Signal
 from wellpulse.session import cut_lineage
 
 ALERT_KEY = ("rule_id", *TARGET_LABELS)
-TEMPLATE_LABELS = ("alertname", "severity", "component", *TARGET_LABELS)
+RULE_LABELS = ("alertname", "severity", "component")
+TEMPLATE_LABELS = (*RULE_LABELS, *TARGET_LABELS)
 
 
 def signal_of(rule: Rule) -> Signal:
@@ -37,13 +38,31 @@ def signal_of(rule: Rule) -> Signal:
     return SIGNALS[rule.signal]
 
 
-def is_needed(rules: Collection[Rule], steps: Span = ALWAYS) -> Column:
+def is_needed(rules: Collection[Rule], steps: Span = ALWAYS, time: str = "ts") -> Column:
     """Selects the samples that any of ``rules`` can see from the steps within a span."""
     signals = dict.fromkeys(map(signal_of, rules))
-    return reduce(or_, (s.reads() & steps.reaching_back(s.reach_s).covers("ts") for s in signals))
+    return reduce(or_, (s.reads() & steps.reaching_back(s.reach_s).covers(time) for s in signals))
 
 
-def breaches(rule: Rule, value: Column) -> Column:
+def with_readers(samples: DataFrame, rules: Collection[Rule]) -> DataFrame:
+    """Each sample or chunk once per rule that reads it, with its ``rule_id`` and ``reach_s``."""
+
+    def reader(rule: Rule) -> Column:
+        fields = {"rule_id": rule.rule_id, "reach_s": signal_of(rule).reach_s}
+        own = F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
+        return F.when(signal_of(rule).reads(), own)
+
+    return samples.select("*", F.inline(F.array_compact(F.array(*map(reader, rules)))))
+
+
+def independent_part(rules: Collection[Rule]) -> Column:
+    """A key within which a sample can change matches: the rule, and where possible the instance."""
+    shared = [r.rule_id for r in rules if signal_of(r).service_wide or r.no_data == "alerting"]
+    instance = F.when(~F.col("rule_id").isin(shared), F.col("instance"))
+    return F.named_struct(F.lit("rule_id"), F.col("rule_id"), F.lit("instance"), instance)
+
+
+def breaches(rule: Threshold, value: Column) -> Column:
     """Whether ``value`` meets the condition of ``rule``."""
     compared = value
     if rule.decimals is not None:
@@ -54,11 +73,20 @@ def breaches(rule: Rule, value: Column) -> Column:
     return COMPARISONS[rule.comparison](compared, rule.threshold) & ~F.isnan(value)
 
 
-def fires_after_s(rule: Rule) -> int:
+def fires_after_s(rule: Threshold) -> int:
     """The seconds from an alert's first match to the step at which it fires."""
     return math.ceil(rule.hold_s / STEP_S) * STEP_S
 
 
+def matches_of(vector: DataFrame, rule: Threshold, steps: Span) -> DataFrame:
+    """The rows of a vector, within a span, that match. Silence matches as a row of nulls."""
+    value = F.col("value")
+    vector = vector.where(steps.covers("eval_ts") & value.isNotNull())
+    if rule.no_data == "alerting":
+        return _matches_or_silence(vector, breaches(rule, value), steps)
+    return vector.where(breaches(rule, value))
+
+
 def rule_states(samples: DataFrame, rule: Rule) -> DataFrame:
     """One rule's matches, each with ``active_since`` and its ``state``."""
     known = time_span(samples) if _is_bounded(rule) else ALWAYS
@@ -67,15 +95,18 @@ def rule_states(samples: DataFrame, rule: Rule) -> DataFrame:
     return with_active_since(matches, labels).withColumn("state", hold_state(rule.hold_s))
 
 
+def packed(samples: DataFrame) -> DataFrame:
+    """The samples as chunks that any number of rules can read without another shuffle."""
+    return cut_lineage(chunked(samples, WINDOW_S))
+
+
 def all_matches(
-    samples: DataFrame, rules: Collection[Rule], known: Span, steps: Span = ALWAYS
+    chunks: DataFrame, rules: Collection[Rule], known: Span, steps: Span = ALWAYS
 ) -> DataFrame:
-    """The matches of all ``rules`` at the steps within a span, with ``active_since``.
+    """The matches of all ``rules`` at the steps within a span, from samples ``packed`` once.
 
-    ``known`` reaches from the first to the last sample of any metric. The samples are read and
-    packed once, however many rules there are.
+    ``known`` reaches from the first to the last sample of any metric.
     """
-    chunks = cut_lineage(chunked(samples.where(is_needed(rules, steps)), WINDOW_S))
 
     def keyed(rule: Rule) -> DataFrame:
         matches = _matches(chunks, rule, known, steps)
@@ -85,7 +116,24 @@ def all_matches(
         ]
         return matches.select(F.lit(rule.rule_id).alias("rule_id"), *labels, "eval_ts", "value")
 
-    return with_active_since(cut_lineage(stack(map(keyed, rules))), ALERT_KEY)
+    return stack(map(keyed, rules))
+
+
+def runs_of(
+    matches: DataFrame, rules: Collection[Threshold], keys: Sequence[str] = ALERT_KEY
+) -> DataFrame:
+    """One row per unbroken run of matches, with when it fired and ended, and its values."""
+    due = shifted("active_since", _setting(rules, fires_after_s))
+    return (
+        matches.groupBy(*keys, "active_since")
+        .agg(
+            F.max("eval_ts").alias("last_active"),
+            F.max_by("value", "eval_ts").alias("last_value"),
+            F.expr("max(if(eval_ts = active_since, value, NULL)) AS first_value"),
+            F.max(F.when(F.col("eval_ts") == due, F.col("value"))).alias("firing_value"),
+        )
+        .withColumn("firing_since", F.when(due <= F.col("last_active"), due))
+    )
 
 
 def alerts_of(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
@@ -93,15 +141,13 @@ def alerts_of(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
 
     Everything follows from an alert's latest match, so earlier ones need not be present.
     """
-    labels = ("alertname", "severity", "component", "kpi")
     steps = (seconds_between("active_since", "last_active") / STEP_S).cast("long") + 1
     texts = F.transform(
         F.array(*(_setting(rules, attrgetter(name)) for name in ("summary", "description"))),
         lambda template: render(template, TEMPLATE_LABELS, F.col("last_value")),
     )
     return (
-        _runs(matches, rules)
-        .withColumns({name: _setting(rules, attrgetter(name)).cast("string") for name in labels})
+        with_rule_labels(runs_of(matches, rules), rules)
         .withColumns({"evaluations": steps, "texts": texts})
         .selectExpr(
             "* EXCEPT (texts, first_value, firing_value)",
@@ -117,7 +163,7 @@ def state_changes(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
     ``value`` is that of the match at the change, and null if that is not among ``matches``.
     """
     return (
-        _runs(matches, rules)
+        runs_of(matches, rules)
         .withColumn("ended", shifted("last_active", STEP_S))
         .selectExpr(
             *ALERT_KEY,
@@ -135,7 +181,7 @@ def state_changes(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
 def as_feed(alerts: DataFrame) -> DataFrame:
     """The alerts that fired, in the form in which an evaluator hands them to the notifier."""
     return alerts.where(F.col("firing_since").isNotNull()).select(
-        F.xxhash64(*ALERT_KEY, "active_since").alias("alert_id"),
+        _alert_id().alias("alert_id"),
         *TEMPLATE_LABELS,
         F.col("firing_since").alias("starts_at"),
         shifted("last_active", STEP_S).alias("ends_at"),
@@ -143,22 +189,26 @@ def as_feed(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _setting(rules: Collection[Rule], of: Callable[[Rule], object]) -> Column:
-    return F.coalesce(*(F.when(F.col("rule_id") == rule.rule_id, of(rule)) for rule in rules))
+def as_described(lines: DataFrame, matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
+    """Give each line about an ``alert_id`` the description that held at its ``sent_ts``."""
+    text = render(_setting(rules, attrgetter("description")), TEMPLATE_LABELS, F.col("value"))
+    stepped = lines.withColumn("eval_ts", floor_time("sent_ts", STEP_S))
+    matched = stepped.join(matches.withColumn("alert_id", _alert_id()), ["alert_id", "eval_ts"])
+    return with_rule_labels(matched, rules).withColumn("description", text)
 
 
-def _runs(matches: DataFrame, rules: Collection[Rule]) -> DataFrame:
-    due = shifted("active_since", _setting(rules, fires_after_s))
-    return (
-        matches.groupBy(*ALERT_KEY, "active_since")
-        .agg(
-            F.max("eval_ts").alias("last_active"),
-            F.max_by("value", "eval_ts").alias("last_value"),
-            F.expr("max(if(eval_ts = active_since, value, NULL)) AS first_value"),
-            F.max(F.when(F.col("eval_ts") == due, F.col("value"))).alias("firing_value"),
-        )
-        .withColumn("firing_since", F.when(due <= F.col("last_active"), due))
-    )
+def with_rule_labels(rows: DataFrame, rules: Collection[Rule]) -> DataFrame:
+    """Add the labels and the ``kpi`` of each row's rule."""
+    names = (*RULE_LABELS, "kpi")
+    return rows.withColumns({n: _setting(rules, attrgetter(n)).cast("string") for n in names})
+
+
+def _alert_id() -> Column:
+    return F.xxhash64(*ALERT_KEY, "active_since")
+
+
+def _setting(rules: Collection[Threshold], of: Callable[[Threshold], object]) -> Column:
+    return F.coalesce(*(F.when(F.col("rule_id") == rule.rule_id, of(rule)) for rule in rules))
 
 
 def _is_bounded(rule: Rule) -> bool:
@@ -168,12 +218,7 @@ def _is_bounded(rule: Rule) -> bool:
 def _matches(samples: DataFrame, rule: Rule, known: Span, steps: Span) -> DataFrame:
     if _is_bounded(rule):
         steps = steps.overlap(known)
-    value = F.col("value")
-    is_wanted = steps.covers("eval_ts") & value.isNotNull()
-    vector = signal_of(rule).compute(samples, steps).where(is_wanted)
-    if rule.no_data == "alerting":
-        return _matches_or_silence(vector, breaches(rule, value), steps)
-    return vector.where(breaches(rule, value))
+    return matches_of(signal_of(rule).compute(samples, steps), rule, steps)
 
 
 def _matches_or_silence(vector: DataFrame, condition: Column, steps: Span) -> DataFrame:

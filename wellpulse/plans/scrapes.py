@@ -7,7 +7,7 @@ from wellpulse.functions import exposition
 from wellpulse.functions.clock import HOUR_S, period, period_start
 from wellpulse.operators.rows import expand, once
 from wellpulse.operators.sequences import sequenced
-from wellpulse.operators.series import OPTIONAL_LABELS, SERIES
+from wellpulse.operators.series import EXTRA_LABELS, OPTIONAL_LABELS, SERIES, pair_value
 from wellpulse.plans.instrumentation import API_JOB, REQUESTS_TOTAL, SCRAPE_INTERVAL_S
 from wellpulse.plans.requests import FORECAST_ROUTE, WELLS_ROUTE
 
@@ -41,21 +41,22 @@ def parsed_samples(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def as_series(parsed: DataFrame) -> DataFrame:
-    """``parsed_samples`` in the form that panels and rules read, with a column per label.
+    """``parsed_samples`` in the form that panels and rules read, with their target's labels.
 
-    Samples with labels that have no column are left out, as their series would run together.
+    The usual labels get a column each. All others stay in ``EXTRA_LABELS``, as does a label's
+    second value and a bound that is no number, so no sample is lost and no series run together.
     Where lines disagree about a series' value at one instant, the greatest holds.
     """
-
-    def label(name: str) -> Column:
-        pair = F.get(F.filter("labels", lambda text: text.startswith(f"{name}=")), 0)
-        return F.substr(pair, F.lit(len(name) + 2)).try_cast("double" if name == "le" else "string")
-
-    # Unpacking keeps Spark from copying the parsing of the labels into the filter seven times.
-    columns = F.inline(F.array(F.struct(*(label(name).alias(name) for name in OPTIONAL_LABELS))))
-    placed = sum(F.col(name).isNotNull().cast("int") for name in OPTIONAL_LABELS)
-    complete = parsed.select("*", columns).where(F.size("labels") == placed)
-    return complete.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+    texts = {name: pair_value("labels", name) for name in OPTIONAL_LABELS}
+    bound = F.col("le").try_cast("double")
+    spelt = {name: F.col(name) for name in texts} | {"le": F.when(bound.isNotNull(), F.col("le"))}
+    placed = F.array(*(F.concat(F.lit(f"{name}="), text) for name, text in spelt.items()))
+    return (
+        parsed.withColumns(texts)
+        .withColumns({"le": bound, EXTRA_LABELS: F.array_except("labels", placed)})
+        .groupBy(*SERIES, EXTRA_LABELS, *STATIC_LABELS, "ts")
+        .agg(F.max("value").alias("value"))
+    )
 
 
 def malformed_lines(scrapes: DataFrame) -> DataFrame:

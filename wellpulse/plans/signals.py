@@ -82,11 +82,16 @@ def request_rate(samples: DataFrame, by: Sequence[str] = (), window_s: int = WIN
     return aggregate(rate(samples.where(is_request_count()), by, window_s), F.sum, by)
 
 
-def server_error_rates(samples: DataFrame) -> DataFrame:
-    """``requests`` and server ``errors`` per second; the latter is null if no series has any."""
+def request_outcome_rates(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rate of each request counter, which has ``failed`` if it counts server errors."""
     is_error = matches("status_code", SERVER_ERROR_CODES)
     counters = chunked(samples.where(is_request_count()), WINDOW_S).withColumn("failed", is_error)
-    rates = rate(counters, ["failed"])
+    return rate(counters, [*keep, "failed"])
+
+
+def server_error_rates(samples: DataFrame) -> DataFrame:
+    """``requests`` and server ``errors`` per second; the latter is null if no series has any."""
+    rates = request_outcome_rates(samples)
     return side_by_side(rates, [], errors=F.col("failed"), requests=F.lit(True))
 
 
@@ -140,13 +145,14 @@ class Signal:
     ``compute`` gets the samples and the span of steps wanted. It depends only on the samples
     that ``reads`` selects, up to ``reach_s`` seconds before a step. A ``bounded`` signal is
     evaluated only between the first and the last sample known, because it would take the
-    silence outside for news.
+    silence outside for news. Unless ``service_wide``, it keeps every instance apart.
     """
 
     compute: Callable[[DataFrame, Span], DataFrame]
     reads: Callable[[], Column]
     reach_s: int = WINDOW_S
     bounded: bool = False
+    service_wide: bool = False
 
 
 SIGNALS = {
@@ -157,9 +163,11 @@ SIGNALS = {
     "api_uptime_24h": Signal(api_uptime, is_api_up, DAY_S, bounded=True),
     "target_up": Signal(lambda samples, _: target_up(samples), is_up),
     "forecast_latency_p99": Signal(
-        lambda samples, _: forecast_latency_p99(samples), is_forecast_bucket
+        lambda samples, _: forecast_latency_p99(samples), is_forecast_bucket, service_wide=True
+    ),
+    "server_error_ratio": Signal(
+        lambda samples, _: server_error_ratio(samples), is_request_count, service_wide=True
     ),
-    "server_error_ratio": Signal(lambda samples, _: server_error_ratio(samples), is_request_count),
     "host_cpu_pct": Signal(lambda samples, _: host_cpu(samples), is_idle_time),
     "host_memory_pct": Signal(lambda samples, _: host_memory(samples), is_memory_gauge),
 }

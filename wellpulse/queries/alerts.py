@@ -59,17 +59,16 @@ def alert_scrape_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the pending and firing alerts of all rules, with their labels."""
-    with scratch_store(spark, "alerts") as store:
-        jobs.evaluate_rules(store, METRIC_SAMPLES.read(spark, data_dir), load_rules().values())
+    store = scratch_store(spark, "alerts")
+    jobs.evaluate_rules(store, METRIC_SAMPLES.read(spark, data_dir), load_rules().values())
     return store.read(jobs.ALERTS).drop("alertname", "summary", "description")
 
 
 def rule_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages that the samples lead to, through all rules and the routes."""
     samples = METRIC_SAMPLES.read(spark, data_dir)
-    with scratch_store(spark, "alerts") as store:
-        evaluated = jobs.evaluate_rules(store, samples, load_rules().values())
-        jobs.announce_alerts(store, load_routes(), evaluated)
+    store = scratch_store(spark, "alerts")
+    jobs.evaluate_rules(store, samples, load_rules().values(), load_routes())
     return jobs.messages(store)
 
 
@@ -93,16 +92,16 @@ def notification_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notification_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages that the incoming alerts lead to, with their time and reason."""
-    with scratch_store(spark, "notifications") as store:
-        jobs.dispatch(store, ALERT_FEED.read(spark, data_dir), load_routes())
+    store = scratch_store(spark, "notifications")
+    jobs.dispatch(store, ALERT_FEED.read(spark, data_dir), load_routes())
     return jobs.messages(store)
 
 
 def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notifications that raw requests lead to, through counters, samples and rules."""
+    """The lines of the messages that raw requests lead to, through counters, samples and rules."""
     store = scratch_store(spark, "monitoring")
     replay(store, REQUEST_LOG.read(spark, data_dir), load_rules().values(), load_routes())
-    return store.read(jobs.NOTIFICATIONS)
+    return jobs.message_lines(store)
 
 
 def _states(spark: SparkSession, data_dir: str, rule_id: str) -> DataFrame:

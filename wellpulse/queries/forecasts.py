@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellpulse.jobs import forecasts as jobs
 from wellpulse.plans import forecasts
 from wellpulse.plans.production import actuals
-from wellpulse.sources.inputs import API_REQUESTS, WELLS, production_history
+from wellpulse.sources.inputs import API_REQUESTS, FORECAST_RUNS, WELLS, production_history
 from wellpulse.sources.store import scratch_store
 
 # The placeholder key of sample installations. Real ones pass their own.
@@ -14,24 +14,33 @@ SAMPLE_KEY = "sample-key"
 
 def forecast_batch_job(spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY) -> DataFrame:
     """The stored linear forecast for every day of every accepted call."""
-    with scratch_store(spark, "forecasts") as store:
-        jobs.answer_calls(store, API_REQUESTS.read(spark, data_dir), api_key)
-    return store.read(jobs.FORECASTS)
+    store = scratch_store(spark, "forecasts")
+    jobs.answer_calls(store, API_REQUESTS.read(spark, data_dir), api_key)
+    return store.read(jobs.FORECASTS).drop("ts")
 
 
 def forecast_response_export(
     spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY
 ) -> DataFrame:
     """Every forecast call's status and nested response, exported as JSON and read back."""
-    with scratch_store(spark, "responses") as store:
-        jobs.export_responses(store, API_REQUESTS.read(spark, data_dir), api_key)
+    store = scratch_store(spark, "responses")
+    jobs.export_responses(store, API_REQUESTS.read(spark, data_dir), api_key)
     return jobs.exported_responses(store)
 
 
+def issued_forecast_serving_job(
+    spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY
+) -> DataFrame:
+    """Every forecast call's answer from the model run in force on its day, with its lineage."""
+    store, runs = scratch_store(spark, "served"), FORECAST_RUNS.read(spark, data_dir)
+    jobs.serve_issued(store, API_REQUESTS.read(spark, data_dir), runs, api_key)
+    return jobs.served_responses(store)
+
+
 def wells_listing_job(spark: SparkSession, data_dir: str, api_key: str = SAMPLE_KEY) -> DataFrame:
     """The answer to every call for the list of wells, exported as JSON and read back."""
-    with scratch_store(spark, "listings") as store:
-        jobs.export_listings(store, API_REQUESTS.read(spark, data_dir), api_key)
+    store = scratch_store(spark, "listings")
+    jobs.export_listings(store, API_REQUESTS.read(spark, data_dir), api_key)
     return store.read(jobs.LISTINGS)
 
 

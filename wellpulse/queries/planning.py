@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellpulse.jobs import scenarios as scenario_jobs
-from wellpulse.jobs.production import PUBLISHED, publish
+from wellpulse.jobs.production import INPUT_AUDIT, PUBLISHED, audit_inputs, publish
 from wellpulse.plans import runs, scenarios
 from wellpulse.plans.production import actuals
 from wellpulse.sources.inputs import FORECAST_RUNS, SCENARIO_EDITS, WELLS, production_history
@@ -12,8 +12,8 @@ from wellpulse.sources.store import scratch_store
 
 def current_forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of each well's newest forecast, by day, with its provenance."""
-    with scratch_store(spark, "published") as store:
-        publish(store, FORECAST_RUNS.read(spark, data_dir))
+    store = scratch_store(spark, "published")
+    publish(store, FORECAST_RUNS.read(spark, data_dir))
     return store.read(PUBLISHED)
 
 
@@ -43,6 +43,13 @@ def model_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.changes(FORECAST_RUNS.read(spark, data_dir))
 
 
+def forecast_input_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that each run knew, how it has changed since, and whether to reissue the run."""
+    store = scratch_store(spark, "input-audit")
+    audit_inputs(store, FORECAST_RUNS.read(spark, data_dir), *production_history(spark, data_dir))
+    return store.read(INPUT_AUDIT)
+
+
 def run_lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin of every run, with broken and circular lineage flagged."""
     return runs.origins(FORECAST_RUNS.read(spark, data_dir))
@@ -55,15 +62,15 @@ def training_set_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assumptions that hold for each scenario and well after all edits."""
-    with scratch_store(spark, "assumptions") as store:
-        scenario_jobs.merge_edits(store, SCENARIO_EDITS.read(spark, data_dir))
+    store = scratch_store(spark, "assumptions")
+    scenario_jobs.merge_edits(store, SCENARIO_EDITS.read(spark, data_dir))
     return scenario_jobs.assumptions(store)
 
 
 def assumption_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit trail of assumptions: who changed what, and when each version held."""
-    with scratch_store(spark, "assumption-history") as store:
-        scenario_jobs.merge_history(store, SCENARIO_EDITS.read(spark, data_dir))
+    store = scratch_store(spark, "assumption-history")
+    scenario_jobs.merge_history(store, SCENARIO_EDITS.read(spark, data_dir))
     return scenario_jobs.audit_trail(store)
 
 

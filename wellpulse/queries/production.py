@@ -16,8 +16,8 @@ BACKTEST_CUTOFF = date(2026, 2, 15)
 
 def production_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every reading loaded: current, superseded, or quarantined and why."""
-    with scratch_store(spark, "production") as store:
-        jobs.ingest(store, *production_history(spark, data_dir), source=data_dir)
+    store = scratch_store(spark, "production")
+    jobs.ingest(store, *production_history(spark, data_dir), source=data_dir)
     return jobs.reading_outcomes(store)
 
 
@@ -42,8 +42,8 @@ def production_model_backtest(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
     """The decline model's 30 days after ``cutoff``, beside the last value and the real volume."""
-    with scratch_store(spark, "backtest") as store:
-        models.backtest(store, *production_history(spark, data_dir), cutoff)
+    store = scratch_store(spark, "backtest")
+    models.backtest(store, *production_history(spark, data_dir), cutoff)
     return store.read(models.BACKTEST).drop(*runs.PROVENANCE)
 
 
@@ -51,15 +51,15 @@ def forecast_uncertainty_bands(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
     """Low, middle and high volumes for the 30 days after ``cutoff``, beside the real volume."""
-    with scratch_store(spark, "bands") as store:
-        models.estimate_bands(store, *production_history(spark, data_dir), cutoff)
+    store = scratch_store(spark, "bands")
+    models.estimate_bands(store, *production_history(spark, data_dir), cutoff)
     return store.read(models.BANDS).drop(*runs.PROVENANCE)
 
 
 def base_forecast_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly issued run for every well, summed up per horizon, with its lineage."""
     register = FORECAST_RUNS.read(spark, data_dir)
-    with scratch_store(spark, "base-forecast") as store:
-        models.issue_forecasts(store, *production_history(spark, data_dir), register)
+    store = scratch_store(spark, "base-forecast")
+    models.issue_forecasts(store, *production_history(spark, data_dir), register)
     lineage = ["issued_on", *runs.PROVENANCE, "parent_run_id", "basis"]
     return runs.horizon_totals(store.read(models.ISSUED_RUNS), lineage)

@@ -11,22 +11,22 @@ from wellpulse.sources.store import scratch_store
 
 def request_log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of HTTP requests, each with its endpoint, status label and latency."""
-    with scratch_store(spark, "requests") as store:
-        jobs.store_requests(store, REQUEST_LOG.read(spark, data_dir))
+    store = scratch_store(spark, "requests")
+    jobs.store_requests(store, REQUEST_LOG.read(spark, data_dir))
     return store.read(jobs.REQUESTS)
 
 
 def request_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored request counter, error counter and latency histogram of every process."""
-    with scratch_store(spark, "metrics") as store:
-        jobs.store_metrics(store, REQUEST_LOG.read(spark, data_dir))
+    store = scratch_store(spark, "metrics")
+    jobs.store_metrics(store, REQUEST_LOG.read(spark, data_dir))
     return store.read(jobs.METRICS)
 
 
 def metrics_exposition_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample lines of the metrics document exported for each API instance."""
-    with scratch_store(spark, "exposition") as store:
-        jobs.export_metrics(store, REQUEST_LOG.read(spark, data_dir))
+    store = scratch_store(spark, "exposition")
+    jobs.export_metrics(store, REQUEST_LOG.read(spark, data_dir))
     lines = store.read(jobs.EXPOSITION_LINES)
     return lines.where(~F.col("line").startswith("#")).select("instance", "line")
 

@@ -16,13 +16,13 @@ from wellpulse.sources.store import scratch_store
 def scrape_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples stored from scraped text, with ``up`` and the labels of their target."""
     targets = SCRAPE_TARGETS.read(spark, data_dir)
-    with scratch_store(spark, "scraped") as store:
-        jobs.ingest_scrapes(store, SCRAPES.read(spark, data_dir), targets)
+    store = scratch_store(spark, "scraped")
+    jobs.ingest_scrapes(store, SCRAPES.read(spark, data_dir), targets)
     return store.read(jobs.SCRAPED).drop("monitor", "environment")
 
 
 def scraped_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped text as samples with a column per label, ready for any panel or rule."""
+    """Scraped text as samples with all their labels, ready for any panel or rule."""
     targets = SCRAPE_TARGETS.read(spark, data_dir)
     parsed = scrapes.parsed_samples(SCRAPES.read(spark, data_dir).distinct(), targets)
     return scrapes.as_series(parsed)
@@ -40,9 +40,9 @@ def up_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sample store holds per day, job and metric once copies and old samples are gone."""
-    with scratch_store(spark, "samples") as store:
-        jobs.merge_samples(store, METRIC_SAMPLES.read(spark, data_dir))
-    return inventory.holdings(store.read(jobs.SAMPLES))
+    store = scratch_store(spark, "samples")
+    jobs.merge_samples(store, METRIC_SAMPLES.read(spark, data_dir))
+    return inventory.holdings(jobs.retained_samples(store))
 
 
 def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

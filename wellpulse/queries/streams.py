@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from wellpulse.config.alerting import Rule, load_routes, load_rules
-from wellpulse.jobs.alerts import messages
+from wellpulse.jobs.alerts import STATE_CHANGES, messages
 from wellpulse.jobs.forecasts import answer_totals
 from wellpulse.jobs.production import PRODUCTION
 from wellpulse.plans.rules import ALERT_KEY
@@ -23,7 +23,8 @@ from wellpulse.sources.inputs import (
     WELL_PRODUCTION,
     WELLS,
 )
-from wellpulse.streaming import alerts, live, planning, requests, rollups, samples
+from wellpulse.sources.store import Store, Table
+from wellpulse.streaming import alerts, planning, requests, rollups, samples
 
 
 def stream_forecast_responses(
@@ -79,7 +80,7 @@ def stream_late_requests(
 ) -> DataFrame:
     """Per hour and instance, the records that came in time for the live counters and too late."""
     log = REQUEST_LOG.stream(spark, data_dir)
-    return requests.set_aside_late(log, _folder(spark, output_dir)).read(requests.LATENESS)
+    return _totals(requests.set_aside_late(log, _folder(spark, output_dir)), requests.LATENESS)
 
 
 def stream_error_rate_alert(
@@ -96,7 +97,7 @@ def stream_counter_increase(
 ) -> DataFrame:
     """Hourly increases of the streamed request counters per instance and endpoint."""
     stream = METRIC_SAMPLES.stream(spark, data_dir)
-    return samples.track_increases(stream, _folder(spark, output_dir)).read(samples.INCREASES)
+    return _totals(samples.track_increases(stream, _folder(spark, output_dir)), samples.INCREASES)
 
 
 def stream_target_health(
@@ -104,7 +105,7 @@ def stream_target_health(
 ) -> DataFrame:
     """Each scrape target's current health and its run of failures."""
     store = samples.track_targets(SCRAPES.stream(spark, data_dir), _folder(spark, output_dir))
-    return store.read(samples.TARGET_HEALTH)
+    return _totals(store, samples.TARGET_HEALTH)
 
 
 def stream_alert_states(
@@ -112,7 +113,8 @@ def stream_alert_states(
 ) -> DataFrame:
     """Every change of state of the scrape-failure alerts, also of targets that fall silent."""
     rule = load_rules()["alert_scrape_failed"]
-    return _state_changes(spark, data_dir, output_dir, [rule]).drop("rule_id", "value")
+    changes = _state_changes(spark, data_dir, output_dir, [rule])
+    return changes.select("job", "instance", "eval_ts", "state", "active_since")
 
 
 def stream_rule_evaluation(
@@ -134,35 +136,23 @@ def stream_notification_timers(
     return messages(alerts.notify(feed, load_routes(), _folder(spark, output_dir)))
 
 
-def stream_live_sliding_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Sliding request rates from Spark's own state, which forgets behind an hour's watermark."""
-    log, rollup = REQUEST_LOG.stream(spark, data_dir), rollups.TRAFFIC
-    return rollups.rates(live.roll_up(log, rollup, _folder(spark, output_dir)).read(rollup.table))
-
-
-def stream_live_scrape_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The scrape-failure alerts' changes of state, each final once it is a minute old."""
-    stream, rule = METRIC_SAMPLES.stream(spark, data_dir), load_rules()["alert_scrape_failed"]
-    return live.watch_scrapes(stream, rule, _folder(spark, output_dir))
-
-
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "stream")
 
 
+def _totals(store: Store, table: Table) -> DataFrame:
+    return store.read(table).drop("batch_id")
+
+
 def _rolled_up(
     spark: SparkSession, data_dir: str, output_dir: str | None, rollup: rollups.Rollup
 ) -> DataFrame:
     log = REQUEST_LOG.stream(spark, data_dir)
-    return requests.roll_up(log, rollup, _folder(spark, output_dir)).read(rollup.table)
+    return _totals(requests.roll_up(log, rollup, _folder(spark, output_dir)), rollup.table)
 
 
 def _state_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: Collection[Rule]
 ) -> DataFrame:
     stream = METRIC_SAMPLES.stream(spark, data_dir)
-    return alerts.watch_rules(stream, rules, _folder(spark, output_dir)).read(alerts.STATE_CHANGES)
+    return alerts.watch_rules(stream, rules, _folder(spark, output_dir)).read(STATE_CHANGES)

@@ -1,49 +1,11 @@
-"""Listing folders and keeping small text files, on any file system that Spark is set up for."""
-
-import uuid
+"""Listing a folder on any file system that Spark is set up for."""
 
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder, reached through the session's Hadoop file system. Names are relative to it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
-
-    def names(self, pattern: str) -> list[str]:
-        """The last path component of everything that matches a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a new file, which appears complete or not at all."""
-        draft, final = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another writer has already created {self.path}/{name}")
-
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The last path component of everything in ``folder`` that matches a glob, ascending."""
+    context = spark.sparkContext
+    glob = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or []
+    return sorted(status.getPath().getName() for status in matches)

@@ -11,8 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellpulse.sources.files import Folder
-from wellpulse.sources.store import Store, Table
+from wellpulse.operators.series import EXTRA_LABELS
+from wellpulse.operators.spans import Span, time_span
+from wellpulse.sources.files import names_in
+from wellpulse.sources.merges import read_span
+from wellpulse.sources.store import ByDay, Store, Table
 
 # How each format is read, in order of preference. A row that does not fit its schema is an error.
 FORMATS = {
@@ -33,19 +36,39 @@ MAX_BATCH_BYTES = 256 * 2**30
 
 @dataclass(frozen=True)
 class Input:
-    """An input table that can be read whole or as a stream."""
+    """An input table that can be read whole or as a stream.
+
+    Where a job has written the table, it also has the ``stored_columns``, and may have revised
+    the rows of a ``revised_key``.
+    """
 
     name: str
     schema: str
+    stored_columns: tuple[str, ...] = ()
+    revised_key: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table as it is now."""
         store = Store(spark, data_dir)
-        if self.name in store.table_names():
-            return store.read(Table(self.name, self.schema))
+        if store.has(self._stored()):
+            return store.read(self._stored())
         form = self._format(spark, data_dir)
         return spark.read.load(f"{data_dir}/{self.name}.{form}", form, self.schema, **FORMATS[form])
 
+    def during(self, spark: SparkSession, data_dir: str, span: Span) -> DataFrame:
+        """The rows whose ``ts`` is within ``span``. Of a store, only those days are opened."""
+        store = Store(spark, data_dir)
+        if store.partitions(self._stored()):
+            return read_span(store, self._stored(), span)
+        return self.read(spark, data_dir).where(span.covers("ts"))
+
+    def latest_time(self, spark: SparkSession, data_dir: str) -> int:
+        """The greatest ``ts``, in microseconds. Of a store, only the newest day is opened."""
+        store = Store(spark, data_dir)
+        if newest := store.partitions(self._stored())[-1:]:
+            return time_span(store.read(self._stored(), newest)).last
+        return time_span(self.read(spark, data_dir)).last
+
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         """Read the table's files as they appear, at most ``max_files`` per micro-batch."""
         form = self._format(spark, data_dir)
@@ -57,8 +80,12 @@ class Input:
         # Spark streams from a plain path only if it is a folder; a glob also matches one file.
         return reader.load(f"{data_dir}/{{{self.name}.{form}}}")
 
+    def _stored(self) -> Table:
+        schema, key = ", ".join([self.schema, *self.stored_columns]), self.revised_key
+        return Table(self.name, schema, key, ByDay("ts"), revisable=bool(key))
+
     def _format(self, spark: SparkSession, data_dir: str) -> str:
-        present = Folder(spark, data_dir).names(f"{self.name}.*")
+        present = names_in(spark, data_dir, f"{self.name}.*")
         for form in FORMATS:
             if f"{self.name}.{form}" in present:
                 return form
@@ -82,6 +109,7 @@ METRIC_SAMPLES = Input(
     """metric string, job string, instance string, method string, endpoint string,
     status_code string, le double, mode string, cpu string, device string, ts timestamp,
     value double""",
+    stored_columns=(f"{EXTRA_LABELS} array<string>",),
 )
 SCRAPES = Input(
     "scrapes",
@@ -102,7 +130,9 @@ ALERT_FEED = Input(
     description string""",
 )
 WELLS = Input(
-    "wells", "id_well string, field string, asset string, turn_on_date date, depth_m double"
+    "wells",
+    "id_well string, field string, asset string, turn_on_date date, depth_m double",
+    revised_key=("id_well",),
 )
 WELL_PRODUCTION = Input(
     "well_production",
@@ -124,3 +154,8 @@ SCENARIO_EDITS = Input(
 def production_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The production readings, and the register of wells without which none counts."""
     return WELL_PRODUCTION.read(spark, data_dir), WELLS.read(spark, data_dir)
+
+
+def monitoring_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The exported samples, the raw scrapes, and the register of targets that labels both."""
+    return tuple(feed.read(spark, data_dir) for feed in (METRIC_SAMPLES, SCRAPES, SCRAPE_TARGETS))

@@ -1,122 +1,196 @@
-"""Ways to merge a batch into a stored table that read and rewrite only the partitions touched."""
+"""Ways to merge a batch into a stored table, which append only what the table lacks.
 
-from collections.abc import Callable, Sequence
+Doing any of them twice changes nothing, so a job that was stopped is simply run again.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from wellpulse.operators.backlog import Backlog
+from wellpulse.operators.rows import matching
 from wellpulse.operators.spans import Span, time_span
+from wellpulse.session import cut_lineage
 from wellpulse.sources.store import ByDay, Store, Table
 
-MAX_FOLDERS_PER_PARTITION = 100
+# Sums of floats differ by this share of themselves from run to run, which is no change.
+ROUNDING_NOISE = 1e-12
 
 
-def touched_partitions(store: Store, table: Table, rows: DataFrame) -> list[str]:
-    """The stored partitions into which any of ``rows`` falls."""
-    stored = store.partitions(table)
-    if not stored or table.partition is None:
-        return stored
-    touched = {row[0] for row in rows.select(table.partition.value()).distinct().collect()}
-    return [key for key in stored if key in touched]
+def touched_partitions(store: Store, table: Table, rows: DataFrame) -> list[str] | None:
+    """The stored partitions into which any of ``rows`` falls; None if the table has no such."""
+    if table.partition is None:
+        return None if store.has(table) else []
+    if stored := store.partitions(table):
+        touched = {row[0] for row in rows.select(table.partition.value()).distinct().collect()}
+        return [partition for partition in stored if partition in touched]
+    return []
 
 
-def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of each of ``rows`` whose key the table lacks. Rows with equal keys must be copies.
+def partitions_within(store: Store, table: Table, span: Span) -> list[str]:
+    """The stored partitions, of a table partitioned by time, that overlap ``span``."""
+    stored = store.partitions(table)
+    return [name for name in stored if not table.partition.span(name).overlap(span).is_empty]
 
-    A copy has its original's time and partition however late it comes, so looking only there is
-    exact, without a horizon and without state that grows in the executors.
-    """
-    partitions = touched_partitions(store, table, rows)
-    if not partitions:
-        return rows.distinct()
-    stored = store.read(table, partitions)
-    if isinstance(table.partition, ByDay):
-        stored = stored.where(_is_within(table, time_span(rows, table.partition.column)))
-    # Structs compare nulls as equal. Narrowing the stored keys to the batch's first lets Spark
-    # avoid shuffling them whenever it finds the batch small.
-    key = F.struct(*keys).alias("_key")
-    keyed = rows.distinct().select("*", key)
-    seen = stored.select(key).join(keyed, "_key", "left_semi")
-    return keyed.join(seen, "_key", "left_anti").drop("_key")
 
+def read_span(store: Store, table: Table, span: Span) -> DataFrame:
+    """The rows of a table partitioned by time that lie within ``span``.
 
-def append_batch(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Append one of many batches, first uniting the folders of partitions that have too many."""
-    crowded = [
-        key
-        for key in store.partitions(table)
-        if len(store.folders(table, [key])) >= MAX_FOLDERS_PER_PARTITION
-    ]
-    if crowded:
-        store.replace(table, store.read(table, crowded), crowded)
-    return store.append(table, rows)
+    A null time has yet to come, so it lies within every span that has no end.
+    """
+    return store.read(table, partitions_within(store, table, span)).where(_is_within(table, span))
 
 
-def append_new(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append the rows that the table lacks, and return them. A replayed batch adds nothing."""
-    return append_batch(store, table, unseen(store, table, rows.select(table.columns), keys))
+def read_matching(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share ``keys``, and with them the partition, with any of ``rows``."""
+    return matching(store.read(table, touched_partitions(store, table, rows)), rows, keys)
 
 
-def upsert(
-    store: Store, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge ``rows`` into the table, and return the rewritten partitions.
+def absent(store: Store, table: Table, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Those of ``rows`` whose key the table lacks. ``like`` are cheaper rows with the same times.
 
-    ``combine`` reduces old and new rows to one per key.
+    A copy has its original's time and partition however late it comes, so looking only there is
+    exact, without a horizon and without state that grows in the executors.
     """
-    partitions = touched_partitions(store, table, rows)
-    if partitions:
-        rows = rows.unionByName(store.read(table, partitions).select(rows.columns))
-    return store.replace(table, combine(rows), partitions)
+    like = rows if like is None else like
+    partitions = touched_partitions(store, table, like)
+    if partitions == []:
+        return rows
+    stored = store.read(table, partitions).where(_is_near(table, like))
+    return matching(rows, stored, table.key, "left_anti")
 
 
-def replace_partitions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the content of the partitions that they fall into, and keep all others."""
-    return store.replace(table, rows, touched_partitions(store, table, rows))
+def append_new(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append one of each of ``rows`` that the table lacks. Rows with equal keys must be copies."""
+    store.append(table, absent(store, table, rows.to(table.written_schema).distinct(), like=rows))
 
 
-def remove_matching(store: Store, table: Table, rows: DataFrame, key: str) -> None:
-    """Take out the stored rows that share ``key``, and with it the partition, with ``rows``."""
-    if partitions := touched_partitions(store, table, rows):
-        keys = rows.select(key)
-        matched = store.read(table, partitions).join(keys, key, "left_semi")
-        if partitions := touched_partitions(store, table, matched):
-            kept = store.read(table, partitions).join(keys, key, "left_anti")
-            store.replace(table, kept, partitions)
+@contextmanager
+def taking_in(store: Store, ledger: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """Work on one of each of ``rows`` that the ``ledger`` lacks, and enter them once that is done.
 
+    Rows count as seen only after all that follows from them is stored, so a stop loses none.
+    """
+    new = cut_lineage(absent(store, ledger, rows.distinct(), like=rows))
+    yield new
+    store.append(ledger, new)
 
-def read_span(store: Store, table: Table, span: Span) -> DataFrame:
-    """The rows of a table partitioned by day whose time lies within ``span``.
 
-    A null time has yet to come, so it lies within every span that has no end.
+def revise(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    partitions: Sequence[str] | None = None,
+    scope: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> None:
+    """Make ``rows`` all that stands in a revisable table, by appending only the difference.
+
+    Given ``partitions`` and a ``scope`` that picks rows by their key, the others stay as they are.
     """
-    return store.read(table, _days(store, table, span)).where(_is_within(table, span))
+    if partitions == [] or not store.has(table):
+        store.append(table, rows)
+        return
+    schema = StructType.fromDDL(table.schema)
+    key, row = F.struct(*table.key).alias("key"), F.struct(*schema.names)
+    before = scope(store.latest(table, partitions)).select(
+        key,
+        F.when(~F.col("retracted").eqNullSafe(True), row).alias("old"),
+        F.coalesce("revision", F.lit(0)).alias("last"),
+    )
+    is_same = F.col("old").isNull() == F.col("new").isNull()
+    changes = (
+        before.join(rows.to(schema).select(key, row.alias("new")), "key", "full")
+        .where(~reduce(and_, map(_is_unchanged, schema), is_same))
+        .selectExpr("last", "old", "posexplode(array_compact(array(old, new))) AS (nth, row)")
+        .selectExpr(
+            "row.*",
+            "last + nth + 1 AS revision",
+            "if(nth = 0 AND old IS NOT NULL, true, NULL) AS retracted",
+        )
+    )
+    store.append(table, changes)
+
+
+def revise_matching(
+    store: Store, table: Table, rows: DataFrame, touched: DataFrame, keys: Sequence[str]
+) -> None:
+    """Make ``rows`` all that stands for the values of ``keys`` that ``touched`` has."""
+    partitions = touched_partitions(store, table, touched)
+    revise(store, table, rows, partitions, lambda stored: matching(stored, touched, keys))
+
+
+def revise_backlog(store: Store, table: Table, rows: DataFrame, backlog: Backlog) -> None:
+    """Make ``rows`` all that stands, in a table partitioned by time, at the times in ``backlog``.
 
+    While input arrives in order the table has nothing that recent, and this is a plain append.
+    """
 
-def remove_span(store: Store, table: Table, span: Span) -> None:
-    """Take ``span`` out of a table partitioned by day. Only the days at its ends are read."""
-    days = _days(store, table, span)
-    cut = [day for day in days if not span.covers_day(day)]
-    store.drop(table, set(days) - set(cut))
-    if cut:
-        rows, is_within = store.read(table, cut), span.covers(table.partition.column)
-        if not rows.where(is_within).isEmpty():
-            store.replace(table, rows.where(~is_within), cut)
+    def due(some: DataFrame) -> DataFrame:
+        return backlog.covered(some, table.partition.column)
 
+    revise(store, table, due(rows), partitions_within(store, table, backlog.span), due)
 
-def replace_since(store: Store, table: Table, rows: DataFrame, since: int) -> DataFrame:
-    """Make ``rows`` the content of a table partitioned by day from the time ``since`` onward.
 
-    While input arrives in order the table has nothing that recent, and this is a plain append.
+def upsert(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] | None = None,
+) -> None:
+    """Replace the stored rows that share ``keys`` with ``rows`` by what ``combine`` makes of both.
+
+    The keys are the table's unless given. Combining the same rows again must change nothing.
     """
-    recent = Span(first=since)
-    remove_span(store, table, recent)
-    return append_batch(store, table, rows.where(recent.covers(table.partition.column)))
+    keys, both = keys or table.key, rows
+    partitions, is_near = touched_partitions(store, table, rows), F.lit(True)
 
+    def touched(stored: DataFrame) -> DataFrame:
+        return matching(stored.where(is_near), rows, keys)
 
-def _days(store: Store, table: Table, span: Span) -> list[str]:
-    return [day for day in store.partitions(table) if span.touches_day(day)]
+    if partitions != []:
+        is_near = _is_near(table, rows)
+        both = rows.unionByName(touched(store.read(table, partitions)).select(rows.columns))
+    revise(store, table, combine(both), partitions, touched)
+
+
+def accumulate(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    add_up: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+) -> None:
+    """Add a micro-batch's ``rows`` to stored totals, which remember the last ``batch_id`` added.
+
+    Adding is not harmless to repeat, so totals that already have this batch are left alone.
+    """
+    if store.has(table):
+        stored = store.history(table, touched_partitions(store, table, rows))
+        done = stored.where(F.col("batch_id") == batch_id)
+        rows = cut_lineage(matching(rows, done, table.key, "left_anti"))
+    upsert(store, table, rows, lambda both: add_up(both).withColumn("batch_id", F.lit(batch_id)))
 
 
 def _is_within(table: Table, span: Span) -> Column:
     return span.covers(table.partition.column) | F.col(table.partition.column).isNull()
+
+
+def _is_near(table: Table, rows: DataFrame) -> Column:
+    """Narrows a table partitioned by time to the times of ``rows``, which its files can skip by."""
+    if isinstance(table.partition, ByDay):
+        return _is_within(table, time_span(rows, table.partition.column))
+    return F.lit(True)
+
+
+def _is_unchanged(field: StructField) -> Column:
+    old, new = F.col("old")[field.name], F.col("new")[field.name]
+    if isinstance(field.dataType, DoubleType):
+        is_close = F.abs(F.try_divide(old, new) - 1) < ROUNDING_NOISE
+        return old.eqNullSafe(new) | is_close.eqNullSafe(True)
+    return old.eqNullSafe(new)

@@ -1,42 +1,64 @@
-"""The output folder of a job: a few tables that change together or not at all.
+"""The output folder of a job: plain partitioned tables at fixed paths, which only ever grow.
 
-Overwriting Parquet in place loses rows when a job stops halfway, and cannot change two tables
-at once. Every write therefore goes to a new folder, and a job ends by adding a small index
-that lists the folders of each table::
+::
 
-    <store>/<table>/<write id>/day=2026-03-01/part-*.parquet
-    <store>/_index/0000000007.json
+    <store>/<table>/day=2026-03-01/part-*.parquet
 
-Readers follow the highest index. Nothing is ever deleted: lower indexes and the folders that
-``Store.stale_folders`` names are the storage owner's to clear. A store has one writer at a time.
+Spark's writer appends to them and any reader can open them. No job deletes or overwrites what an
+earlier run wrote. Where a row can change, its table is *revisable*: the old row is appended again
+as ``retracted``, and any replacement after it, each with the next ``revision`` of its key. Both
+columns are null in a key's first row. The row that stands is the last, unless it is a retraction.
+
+A store has one writer at a time.
 """
 
-import json
-import uuid
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellpulse.functions.clock import utc_day
+from wellpulse.functions.clock import DAY_S, HOUR_S, period, utc_day
+from wellpulse.operators.spans import FOREVER, Span, to_micros
 from wellpulse.session import scratch_path
-from wellpulse.sources.files import Folder
+from wellpulse.sources.files import names_in
 
-WRITE_ID = "[0-9a-f]" * 32
+REVISION_COLUMNS = ("revision", "retracted")
+OPEN = "open"
 
 
 @dataclass(frozen=True)
 class ByDay:
-    """Partitions by the UTC day of a timestamp. Null goes to 'open', which sorts after all days."""
+    """Partitions by the UTC day of a timestamp. A null time has yet to come, and is 'open'."""
 
     column: str
-    name = "day"
+    name, seconds = "day", DAY_S
 
     def value(self) -> Column:
-        return F.coalesce(utc_day(self.column).cast("string"), F.lit("open"))
+        return F.coalesce(self._label(), F.lit(OPEN))
+
+    def span(self, value: str) -> Span:
+        """The times in the partition of this name."""
+        if value == OPEN:
+            return Span(FOREVER, FOREVER)
+        start = datetime.fromisoformat(value)
+        return Span(to_micros(start), to_micros(start + timedelta(0, self.seconds, -1)))
+
+    def _label(self) -> Column:
+        return utc_day(self.column).cast("string")
+
+
+class ByHour(ByDay):
+    """Partitions by the UTC hour, for tables that a stream looks into with every micro-batch."""
+
+    name, seconds = "hour", HOUR_S
+
+    def _label(self) -> Column:
+        hour = F.pmod(period(self.column, HOUR_S), F.lit(DAY_S // HOUR_S)).cast("string")
+        return F.concat(super()._label(), F.lit("T"), F.lpad(hour, 2, "0"))
 
 
 @dataclass(frozen=True)
@@ -52,10 +74,10 @@ class ByMonth:
 
 @dataclass(frozen=True)
 class ByHash:
-    """Partitions by a hash of a key, so that a change to a few keys rewrites a few partitions."""
+    """Partitions by a hash of a key, so that looking up a few keys reads a few partitions."""
 
     column: str
-    buckets: int = 16
+    buckets: int
     name = "bucket"
 
     def value(self) -> Column:
@@ -64,144 +86,102 @@ class ByHash:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. ``sort_by`` orders a partition's files, so that filters can skip parts.
+    """A table of a store, with one standing row per ``key``, whose values decide its partition.
 
-    Without a ``partition``, rows are written as they come and filed under the day of writing.
+    ``sort_by`` orders a partition's files, so that filters can skip parts of them.
     """
 
     name: str
     schema: str
+    key: Sequence[str]
     partition: ByDay | ByMonth | ByHash | None = None
-    sort_by: tuple[str, ...] = ()
+    sort_by: Sequence[str] = ()
     format: str = "parquet"
+    revisable: bool = False
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def written_schema(self) -> StructType:
+        """The columns of the table's files."""
+        bookkeeping = ", revision int, retracted boolean" if self.revisable else ""
+        return StructType.fromDDL(self.schema + bookkeeping)
 
-class Store:
-    """A job's tables as of the last commit, plus this object's own uncommitted writes.
 
-    ``notes`` holds a few JSON values, such as how far a job has got, committed with the tables.
-    As a context manager, a store commits at the end of the block unless the block failed.
-    """
+class Store:
+    """The tables in a folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._root = Folder(spark, path)
-        latest = self._root.last_name("_index/*.json")
-        index = json.loads(self._root.read_text(f"_index/{latest}")) if latest else {}
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self.notes: dict = index.get("notes", {})
-        self._tables: dict[str, dict[str, list[str]]] = index.get("tables", {})
-        self._committed = self._index()
-
-    def __enter__(self) -> "Store":
-        return self
+        self.path = str(path).rstrip("/")
+        # Tables that this object has begun and written once, which thus hold no revisions.
+        self._unrevised: set[str] = set()
 
-    def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
-            self.commit()
+    def folder(self, table: Table, partition: str | None = None) -> str:
+        """Where the table, or one partition of it, lies."""
+        below = f"/{table.partition.name}={partition}" if partition else ""
+        return f"{self.path}/{table.name}{below}"
 
-    def table_names(self) -> list[str]:
-        """The tables that have been written, even if without rows."""
-        return sorted(self._tables)
+    def has(self, table: Table) -> bool:
+        """Whether the table has been written, even if without rows."""
+        return bool(names_in(self.spark, self.path, table.name))
 
     def partitions(self, table: Table) -> list[str]:
-        """The partitions that have been written."""
-        return sorted(self._tables.get(table.name, {}))
+        """The table's partitions, ascending."""
+        names = names_in(self.spark, self.folder(table), f"{table.partition.name}=*")
+        return [name.partition("=")[2] for name in names]
+
+    def history(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows written so far to the table, or to some partitions; none if it is not there."""
+        if partitions is None:
+            partitions = [None] if self.has(table) else []
+        schema = table.written_schema
+        if folders := [self.folder(table, partition) for partition in partitions]:
+            return self.spark.read.load(folders, table.format, schema).select(schema.names)
+        nothing = F.lit(None).cast(schema).alias("row")
+        return self.spark.range(1).select(nothing).select("row.*").limit(0)
 
-    def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
-        stored = self._tables.get(table.name, {})
-        chosen = self.partitions(table) if partitions is None else partitions
-        return [f"{self._root.path}/{name}" for key in chosen for name in stored.get(key, [])]
+    def latest(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Each key's last row in the ``history``, even if it is a retraction."""
+        rows = self.history(table, partitions)
+        if not table.revisable or table.name in self._unrevised:
+            return rows
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("revision"))
+        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where("_age = 1").drop("_age")
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of the given partitions; none if it was never written."""
-        return self._load(table, self.folders(table, partitions))
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition is None:
-            return self._list(table, {_today(): self._write(table, rows)})
-        by = table.partition.name
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        rows = rows.withColumn(by, table.partition.value()).hint("rebalance", by)
-        folder = self._write(table, rows.sortWithinPartitions(by, *table.sort_by), by)
-        names = self._root.names(f"{folder}/{by}=*")
-        return self._list(table, {name.partition("=")[2]: f"{folder}/{name}" for name in names})
-
-    def export(self, table: Table, rows: DataFrame, by: str) -> None:
-        """Replace a table meant for other programs by one folder, with a subfolder per ``by``.
-
-        Rows are written in the tasks and in the order in which they come.
+        """The rows that stand in the table, or in some partitions."""
+        rows = self.latest(table, partitions)
+        if table.revisable:
+            return rows.where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
+        return rows
+
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows`` as they are.
+
+        Rebalancing splits a large partition over many tasks and gives a small one a single file.
         """
-        self._tables[table.name] = {_today(): [self._write(table, rows, by)]}
-
-    def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
-        """Take the given partitions, or all of them, out of the table."""
-        for key in self.partitions(table) if partitions is None else partitions:
-            self._tables.get(table.name, {}).pop(key, None)
-
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None
-    ) -> DataFrame:
-        """Put ``rows``, which may read the table, in place of it or of some of its partitions."""
-        self.drop(table, partitions)
-        return self.append(table, rows)
-
-    def commit(self) -> None:
-        """Publish everything written since the last commit, if there is anything."""
-        index = self._index()
-        if index != self._committed:
-            self._root.create_text(f"_index/{self.version + 1:010d}.json", index)
-            self.version += 1
-            self._committed = index
-
-    def live_folders(self) -> list[str]:
-        """The folders of all tables."""
-        return [path for name in self.table_names() for path in self.folders(Table(name, ""))]
-
-    def stale_folders(self) -> list[str]:
-        """Folders of replaced rows and of stopped runs. Meaningful only while no job is writing."""
-        written = []
-        for table in self._root.names("*"):
-            for write in self._root.names(f"{table}/{WRITE_ID}"):
-                parts = [f"/{name}" for name in self._root.names(f"{table}/{write}/*=*")]
-                written += [(f"{self._root.path}/{table}/{write}", part) for part in parts or [""]]
-        live = set(self.live_folders())
-        return [write + part for write, part in written if not {write, write + part} & live]
-
-    def _write(self, table: Table, rows: DataFrame, by: str | None = None) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        # The index says which folders are complete, so they need no marker of their own.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.save(f"{self._root.path}/{folder}", format=table.format, partitionBy=by)
-        return folder
-
-    def _list(self, table: Table, written: dict[str, str]) -> DataFrame:
-        stored = self._tables.setdefault(table.name, {})
-        for key, name in written.items():
-            stored.setdefault(key, []).append(name)
-        return self._load(table, [f"{self._root.path}/{name}" for name in written.values()])
-
-    def _index(self) -> str:
-        return json.dumps({"notes": self.notes, "tables": self._tables}, indent=1, sort_keys=True)
-
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.load(folders, format=table.format, schema=table.schema)
-        nothing = F.lit(None).cast(StructType.fromDDL(table.schema)).alias("row")
-        return self.spark.range(1).select(nothing).select("row.*").limit(0)
+        if self.has(table):
+            self._unrevised.discard(table.name)
+        else:
+            self._unrevised.add(table.name)
+        rows, by = rows.to(table.written_schema), table.partition and table.partition.name
+        if by:
+            rows = rows.withColumn(by, table.partition.value())
+            rows = rows.hint("rebalance", by) if rebalance else rows
+            rows = rows.sortWithinPartitions(by, *table.sort_by)
+        self.write(table, rows, by)
+
+    def write(self, table: Table, rows: DataFrame, by: str | None) -> None:
+        """Add files, with a folder per value of ``by``, in the tasks and the order of ``rows``."""
+        # Under the usual attempt number, Spark would also publish what a killed write had staged.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.save(self.folder(table), table.format, "append", by)
 
 
 def scratch_store(spark: SparkSession, name: str) -> Store:
     """A new, empty store in the cluster's shared folder."""
     return Store(spark, scratch_path(spark, name))
-
-
-def _today() -> str:
-    return datetime.now(UTC).date().isoformat()

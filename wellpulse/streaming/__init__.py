@@ -1,6 +1,6 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
-Each takes a streaming frame, from files or from any other source, and an output folder. Most
-keep their state in the output tables, so that no lateness and no order of arrival can change a
-result. Those in ``live`` keep it in Spark's state store instead, bounded by a watermark.
+Each takes a streaming frame, from files or from any other source, and an output folder. They keep
+their state in the output tables and not behind a watermark, so that no lateness, order of arrival
+or size of batch can change a result.
 """

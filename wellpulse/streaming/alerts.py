@@ -4,7 +4,7 @@ The clock of both is the latest time seen in any row. It moves every hold and ev
 each micro-batch, so a target that falls silent or a group that gets no news is still acted on.
 It stands still while no row at all arrives, so watch the stream's own progress from outside.
 
-Results are appended; only input that is older than the clock rewrites those that it changes.
+Results are only ever appended. Input that is older than the clock retracts those that it changes.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,29 +12,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from wellpulse.config.alerting import Route, Rule
-from wellpulse.jobs.alerts import (
-    announce_alerts,
-    dispatch,
-    evaluated_span,
-    update_alerts,
-    update_matches,
-)
-from wellpulse.operators.series import SERIES
-from wellpulse.operators.spans import Span, time_span
-from wellpulse.plans.rules import is_needed, signal_of, state_changes
-from wellpulse.sources.inputs import METRIC_SAMPLES
-from wellpulse.sources.merges import append_new, read_span, replace_since
-from wellpulse.sources.store import ByDay, Store, Table
+from wellpulse.jobs.alerts import dispatch, evaluate_rules
+from wellpulse.operators.spans import BEGINNING
+from wellpulse.sources.store import Store
 from wellpulse.streaming.runner import run_into_store
 
-WATCHED_SAMPLES = Table("watched_samples", METRIC_SAMPLES.schema, ByDay("ts"), ("metric", "ts"))
-STATE_CHANGES = Table(
-    "alert_state_changes",
-    """rule_id string, job string, instance string, eval_ts timestamp, state string,
-    active_since timestamp, value double""",
-    ByDay("eval_ts"),
-)
-
 
 def watch_rules(
     samples: DataFrame,
@@ -45,27 +27,11 @@ def watch_rules(
 ) -> Store:
     """Evaluate ``rules`` at every step up to the latest sample, and log ``STATE_CHANGES``.
 
-    Given ``routes``, also keep the alerts with their texts, and the messages that they lead to.
+    Given ``routes``, also record the messages that the alerts lead to.
     """
-    reach_s = max(signal_of(rule).reach_s for rule in rules)
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        before = evaluated_span(store)
-        known = before.hull(time_span(batch))
-        new = append_new(store, WATCHED_SAMPLES, batch.where(is_needed(rules)), [*SERIES, "ts"])
-        if known.first < before.first:
-            steps = known
-        else:
-            steps = Span(min(time_span(new).first, before.last + 1), known.last)
-        if steps.is_empty:
-            return
-        visible = read_span(store, WATCHED_SAMPLES, steps.reaching_back(reach_s))
-        matches = update_matches(store, visible, rules, known, steps)
-        changes = state_changes(matches, rules).where(steps.covers("eval_ts"))
-        replace_since(store, STATE_CHANGES, changes, steps.first)
-        if routes:
-            update_alerts(store, matches, rules, steps)
-            announce_alerts(store, routes, steps)
+    def merge(store: Store, batch: DataFrame, _: int) -> None:
+        evaluate_rules(store, batch, rules, routes, until=BEGINNING)
 
     return run_into_store(samples, output_dir, merge, every_s)
 
@@ -75,5 +41,5 @@ def notify(
 ) -> Store:
     """Record first, changed, repeat and resolved messages as they fall due."""
     return run_into_store(
-        feed, output_dir, lambda store, batch: dispatch(store, batch, routes), every_s
+        feed, output_dir, lambda store, batch, _: dispatch(store, batch, routes), every_s
     )

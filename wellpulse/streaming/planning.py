@@ -13,7 +13,7 @@ from wellpulse.streaming.runner import run_into_store
 def answer(requests: DataFrame, api_key: str, output_dir: str, every_s: int | None = None) -> Store:
     """Append each forecast call's daily rows, or its rejection, exactly once."""
 
-    def merge(store: Store, batch: DataFrame) -> None:
+    def merge(store: Store, batch: DataFrame, _: int) -> None:
         answer_calls(store, batch, api_key)
 
     return run_into_store(requests.where("resource = 'forecast'"), output_dir, merge, every_s)
@@ -31,7 +31,7 @@ def track_production(
     The register is read anew for every micro-batch, so that new wells need no restart.
     """
 
-    def merge(store: Store, batch: DataFrame) -> None:
+    def merge(store: Store, batch: DataFrame, _: int) -> None:
         merge_readings(store, batch, read_wells(), source)
 
     return run_into_store(readings, output_dir, merge, every_s)

@@ -1,73 +1,73 @@
 """Streams over the request log, which its collector delivers at least once and in no firm order.
 
-Every stream records the ids it has counted in a table organised by day, and checks a micro-batch
-against the times that it spans. A copy is thus known for one however late it comes.
+Every stream records the ids it has counted in a table organised by hour, and checks a micro-batch
+against the hours that it touches. A copy is thus known for one however late it comes.
 """
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.config.alerting import Rule
 from wellpulse.functions.clock import HOUR_S, floor_time
+from wellpulse.operators.backlog import Backlog
 from wellpulse.operators.holds import continue_runs, hold_state, with_active_since
 from wellpulse.operators.ranges import STEP_S
 from wellpulse.operators.spans import Span, time_span
 from wellpulse.plans.requests import collector_delay_s, is_late, observed
 from wellpulse.plans.rules import breaches
 from wellpulse.sources.inputs import REQUEST_LOG
-from wellpulse.sources.merges import append_new, read_span, replace_since, upsert
-from wellpulse.sources.store import ByDay, Store, Table
+from wellpulse.sources.merges import accumulate, append_new, read_span, revise_backlog, taking_in
+from wellpulse.sources.store import ByDay, ByHour, Store, Table
 from wellpulse.streaming.rollups import TRAFFIC, Rollup
 from wellpulse.streaming.runner import run_into_store
 
-RECORDS = Table(REQUEST_LOG.name, REQUEST_LOG.schema, ByDay("ts"), ("ts",))
-COUNTED = Table(
-    "counted_requests",
-    """request_id bigint, ts timestamp, method string, endpoint string, status int,
-    status_code string, latency_us bigint""",
-    ByDay("ts"),
-    ("ts",),
-)
-ARRIVALS = Table(
-    "arrivals",
-    "request_id bigint, instance string, ts timestamp, logged_at timestamp",
-    ByDay("ts"),
-    ("ts",),
-)
-LATE_RECORDS = Table("late_records", REQUEST_LOG.schema, ByDay("ts"))
+REQUEST = ("request_id",)
+RECORDS = Table(REQUEST_LOG.name, REQUEST_LOG.schema, REQUEST, ByHour("ts"), ("ts",))
+COUNTED = Table("counted_ids", "request_id bigint, ts timestamp", REQUEST, ByHour("ts"), ("ts",))
+LATE_RECORDS = Table("late_records", REQUEST_LOG.schema, REQUEST, ByDay("ts"))
 LATENESS = Table(
     "lateness",
-    "hour_start timestamp, instance string, on_time bigint, late bigint, max_delay_s double",
+    """hour_start timestamp, instance string, on_time bigint, late bigint, max_delay_s double,
+    batch_id bigint""",
+    ("hour_start", "instance"),
     ByDay("hour_start"),
+    revisable=True,
 )
 ERROR_ALERT = Table(
     "error_alert_states",
     """eval_ts timestamp, requests bigint, server_errors bigint, active_since timestamp,
     state string""",
+    ("eval_ts",),
     ByDay("eval_ts"),
+    revisable=True,
 )
 
 
 def land(log: DataFrame, output_dir: str, every_s: int | None = None) -> Store:
     """Append every record, of any kind, to ``RECORDS`` exactly once."""
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        append_new(store, RECORDS, batch, ["request_id"])
+    def merge(store: Store, batch: DataFrame, _: int) -> None:
+        append_new(store, RECORDS, batch)
 
     return run_into_store(log, output_dir, merge, every_s)
 
 
 def punctual_requests(log: DataFrame) -> DataFrame:
     """The requests that reached the collector in time for the live counters. Keeps copies."""
-    return observed(log.where(~is_late())).select(COUNTED.columns)
+    labels = ("method", "endpoint", "status", "status_code", "latency_us")
+    return observed(log.where(~is_late())).select(*COUNTED.columns, *labels)
 
 
 def roll_up(log: DataFrame, rollup: Rollup, output_dir: str, every_s: int | None = None) -> Store:
     """Keep the table of ``rollup`` up to date with the punctual requests, open windows included."""
-    return run_into_store(punctual_requests(log), output_dir, partial(_add_new, rollup), every_s)
+
+    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
+        with taking_in(store, COUNTED, batch) as new:
+            accumulate(store, rollup.table, rollup.of(new), rollup.added, batch_id)
+
+    return run_into_store(punctual_requests(log), output_dir, merge, every_s)
 
 
 def watch_error_rate(
@@ -81,11 +81,7 @@ def watch_error_rate(
     # A ratio of two counts has no rounding noise to allow for.
     rule = replace(rule, decimals=None)
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        changed = time_span(_add_new(TRAFFIC, store, batch))
-        if changed.is_empty:
-            return
-        steps = Span(first=changed.first)
+    def evaluate(store: Store, steps: Span) -> None:
         matches = (
             read_span(store, TRAFFIC.table, steps)
             .groupBy(F.col("window_end").alias("eval_ts"))
@@ -95,7 +91,14 @@ def watch_error_rate(
         open_run = read_span(store, ERROR_ALERT, steps.preceding(STEP_S))
         runs = continue_runs(with_active_since(matches, []), open_run, [])
         states = runs.withColumn("state", hold_state(rule.hold_s))
-        replace_since(store, ERROR_ALERT, states, steps.first)
+        revise_backlog(store, ERROR_ALERT, states, Backlog(steps.first))
+
+    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
+        with taking_in(store, COUNTED, batch) as new:
+            changed = time_span(new)
+            if not changed.is_empty:
+                accumulate(store, TRAFFIC.table, TRAFFIC.of(new), TRAFFIC.added, batch_id)
+                evaluate(store, Span(first=changed.first))
 
     return run_into_store(punctual_requests(log), output_dir, merge, every_s)
 
@@ -106,27 +109,22 @@ def set_aside_late(log: DataFrame, output_dir: str, every_s: int | None = None)
     ``LATENESS`` accounts for all records per hour and instance, so the counters can be reconciled.
     """
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        append_new(store, LATE_RECORDS, batch.where(is_late()), ["request_id"])
-        new = append_new(store, ARRIVALS, batch, ["request_id"]).select(
-            floor_time("ts", HOUR_S).alias("hour_start"),
-            "instance",
-            (~is_late()).cast("long").alias("on_time"),
-            is_late().cast("long").alias("late"),
-            collector_delay_s().alias("max_delay_s"),
-        )
-        upsert(store, LATENESS, new, _hourly_lateness)
+    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
+        append_new(store, LATE_RECORDS, batch.where(is_late()))
+        arrivals = batch.select(*COUNTED.columns, "instance", "logged_at")
+        with taking_in(store, COUNTED, arrivals) as new:
+            counts = new.select(
+                floor_time("ts", HOUR_S).alias("hour_start"),
+                "instance",
+                (~is_late()).cast("long").alias("on_time"),
+                is_late().cast("long").alias("late"),
+                collector_delay_s().alias("max_delay_s"),
+            )
+            accumulate(store, LATENESS, _hourly_lateness(counts), _hourly_lateness, batch_id)
 
     return run_into_store(log, output_dir, merge, every_s)
 
 
-def _add_new(rollup: Rollup, store: Store, batch: DataFrame) -> DataFrame:
-    """Add the requests not yet counted to the stored totals, and return them."""
-    new = append_new(store, COUNTED, batch, ["request_id"])
-    upsert(store, rollup.table, rollup.of(new), rollup.added)
-    return new
-
-
 def _hourly_lateness(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hour_start", "instance").agg(
         F.sum("on_time").alias("on_time"),

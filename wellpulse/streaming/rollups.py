@@ -36,9 +36,10 @@ class Rollup:
         columns = [
             "window_start timestamp, window_end timestamp",
             *(f"{label} string" for label in self.labels),
-            *(f"{total} bigint" for total in self.totals),
+            *(f"{total} bigint" for total in (*self.totals, "batch_id")),
         ]
-        return Table(self.name, ", ".join(columns), ByDay("window_end"), ("window_end",))
+        by_end = {"partition": ByDay("window_end"), "sort_by": ["window_end"]}
+        return Table(self.name, ", ".join(columns), self.keys, **by_end, revisable=True)
 
     def of(self, requests: DataFrame) -> DataFrame:
         """The totals of distinct observed requests, a batch or a stream."""

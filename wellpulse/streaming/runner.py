@@ -21,19 +21,16 @@ def run(writer: DataStreamWriter, output_dir: str, every_s: int | None = None) -
 def run_into_store(
     stream: DataFrame,
     output_dir: str,
-    merge: Callable[[Store, DataFrame], object],
+    merge: Callable[[Store, DataFrame, int], object],
     every_s: int | None = None,
-    output_mode: str = "append",
 ) -> Store:
-    """``run`` a stream, merging each micro-batch into the store with one commit.
+    """``run`` a stream, merging each micro-batch, given with its id, into the store.
 
-    Spark repeats a micro-batch if it stops between the store's commit and its own, so merging the
-    same rows again must change nothing.
+    Spark repeats a micro-batch that was stopped, so merging it again must only complete the work.
     """
 
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with Store(batch.sparkSession, output_dir) as store:
-            merge(store, batch)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge(Store(batch.sparkSession, output_dir), batch, batch_id)
 
-    run(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), output_dir, every_s)
+    run(stream.writeStream.foreachBatch(merge_batch), output_dir, every_s)
     return Store(stream.sparkSession, output_dir)

@@ -1,57 +1,77 @@
 """Streams over samples and scrapes: how much counters grew, and how healthy targets are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import HOUR_S, floor_time
 from wellpulse.operators.chunks import consecutive
-from wellpulse.operators.rows import latest_per_key, stack
+from wellpulse.operators.rows import matching, stack
 from wellpulse.operators.series import SERIES_ID, TARGET_LABELS, identified
 from wellpulse.plans.scrapes import succeeded
 from wellpulse.plans.signals import is_request_count
-from wellpulse.sources.merges import append_new, replace_partitions, upsert
-from wellpulse.sources.store import ByDay, ByHash, Store, Table
+from wellpulse.session import cut_lineage
+from wellpulse.sources.merges import (
+    accumulate,
+    append_new,
+    read_matching,
+    taking_in,
+    touched_partitions,
+    upsert,
+)
+from wellpulse.sources.store import ByDay, ByHash, ByHour, Store, Table
 from wellpulse.streaming.runner import run_into_store
 
-_POINT = """series_high bigint, series_low bigint, instance string, endpoint string, ts timestamp,
-    value double"""
-COUNTER_SAMPLES = Table("counter_samples", _POINT, ByDay("ts"))
-LAST_VALUES = Table("last_values", _POINT)
+_MOMENT = "series_high bigint, series_low bigint, ts timestamp"
+COUNTER_SAMPLES = Table(
+    "counter_samples",
+    f"{_MOMENT}, instance string, endpoint string, value double",
+    (*SERIES_ID, "ts"),
+    ByHour("ts"),
+)
+SERIES_HOURS = Table("series_hours", _MOMENT, COUNTER_SAMPLES.key, ByDay("ts"))
 INCREASES = Table(
     "hourly_increases",
-    "hour_start timestamp, instance string, endpoint string, increase double, resets bigint",
+    """hour_start timestamp, instance string, endpoint string, increase double, resets bigint,
+    batch_id bigint""",
+    ("hour_start", "instance", "endpoint"),
     ByDay("hour_start"),
+    revisable=True,
 )
 
-_OUTCOME = "job string, instance string, ts timestamp, scrape_id bigint, succeeded boolean"
-OUTCOMES = Table("scrape_outcomes", _OUTCOME, ByDay("ts"))
-STREAKS = Table("failure_streaks", f"{_OUTCOME}, attempts bigint", ByHash("instance"))
+BY_TARGET = ByHash("instance", buckets=16)
+SEEN_SCRAPES = Table("seen_scrapes", "scrape_id bigint, ts timestamp", ["scrape_id"], ByHour("ts"))
+STREAKS = Table(
+    "failure_streaks",
+    "job string, instance string, ts timestamp, scrape_id bigint, succeeded boolean",
+    (*TARGET_LABELS, "scrape_id"),
+    BY_TARGET,
+    revisable=True,
+)
 TARGET_HEALTH = Table(
     "target_health",
     """job string, instance string, attempts bigint, last_scrape timestamp, health string,
-    last_success timestamp, failures_in_row bigint""",
-    ByHash("instance"),
+    last_success timestamp, failures_in_row bigint, batch_id bigint""",
+    TARGET_LABELS,
+    BY_TARGET,
+    revisable=True,
 )
 
 
 def track_increases(samples: DataFrame, output_dir: str, every_s: int | None = None) -> Store:
     """Keep ``INCREASES``, the hourly growth of the request counters, corrected for restarts.
 
-    A series continues from its stored last value. Only if a sample turns out to be older than
-    that is the series' history read, to correct the steps on both sides of it.
+    A sample changes only the steps to its neighbours, however late it is. ``SERIES_HOURS`` says in
+    which hours those lie, so no other stored samples are read.
     """
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        history = store.partitions(COUNTER_SAMPLES)
-        new = append_new(store, COUNTER_SAMPLES, batch, [*SERIES_ID, "ts"])
-        if history:
-            earlier = _samples_to_continue(store, new)
-            undone = {name: -F.col(name) for name in ("increase", "resets")}
-            steps = stack([_steps(stack([earlier, new])), _steps(earlier).withColumns(undone)])
-        else:
+    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
+        with taking_in(store, COUNTER_SAMPLES, batch) as new:
+            hours = new.select(*SERIES_ID, floor_time("ts", HOUR_S).alias("ts")).distinct()
             steps = _steps(new)
-        upsert(store, INCREASES, steps, _hourly_sums)
-        upsert(store, LAST_VALUES, new, lambda rows: latest_per_key(rows, SERIES_ID, ["ts"]))
+            if store.has(COUNTER_SAMPLES):
+                steps = _changed_steps(cut_lineage(_neighbours(store, hours)), new)
+            accumulate(store, INCREASES, _hourly_sums(steps), _hourly_sums, batch_id)
+            append_new(store, SERIES_HOURS, hours)
 
     counters = identified(samples.where(is_request_count()), "instance", "endpoint")
     return run_into_store(counters.fillna({"endpoint": ""}), output_dir, merge, every_s)
@@ -64,35 +84,47 @@ def track_targets(scrapes: DataFrame, output_dir: str, every_s: int | None = Non
     a scrape arriving late can still change.
     """
 
-    def merge(store: Store, batch: DataFrame) -> None:
-        new = append_new(store, OUTCOMES, batch, ["scrape_id"]).withColumn("attempts", F.lit(1))
-        health = (
-            upsert(store, STREAKS, new, _streaks)
-            .groupBy(*TARGET_LABELS)
-            .agg(
-                F.sum("attempts").alias("attempts"),
-                F.max("ts").alias("last_scrape"),
-                F.expr("if(bool_and(succeeded), 'up', 'down') AS health"),
-                F.expr("max(if(succeeded, ts, NULL)) AS last_success"),
-                F.expr("count_if(NOT succeeded) AS failures_in_row"),
-            )
-        )
-        replace_partitions(store, TARGET_HEALTH, health)
-
-    outcomes = scrapes.withColumn("succeeded", succeeded()).select(OUTCOMES.columns)
+    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
+        with taking_in(store, SEEN_SCRAPES, batch) as new:
+            upsert(store, STREAKS, new, _streaks, TARGET_LABELS)
+            health = _health(read_matching(store, STREAKS, new, TARGET_LABELS))
+
+            def add_up(attempts: DataFrame) -> DataFrame:
+                totals = attempts.groupBy(*TARGET_LABELS).agg(F.sum("attempts").alias("attempts"))
+                return totals.join(health, list(TARGET_LABELS))
+
+            attempts = new.groupBy(*TARGET_LABELS).agg(F.count("*").alias("attempts"))
+            accumulate(store, TARGET_HEALTH, attempts, add_up, batch_id)
+
+    outcomes = scrapes.withColumn("succeeded", succeeded()).select(STREAKS.columns)
     return run_into_store(outcomes, output_dir, merge, every_s)
 
 
-def _samples_to_continue(store: Store, new: DataFrame) -> DataFrame:
-    """For each series in ``new``, its last earlier sample, or all of them if ``new`` is late."""
-    series = list(SERIES_ID)
-    starts = new.groupBy(series).agg(F.min("ts").alias("start"))
-    last = store.read(LAST_VALUES).join(starts, series)
-    in_order, overtaken = last.where("ts < start").drop("start"), last.where("ts > start")
-    if overtaken.isEmpty():
-        return in_order
-    history = store.read(COUNTER_SAMPLES).join(overtaken, series, "left_semi")
-    return stack([in_order, history.join(new, [*series, "ts"], "left_anti")])
+def _neighbours(store: Store, hours: DataFrame) -> DataFrame:
+    """The stored samples of each series in these hours, and in its hours next to them."""
+    known = matching(store.read(SERIES_HOURS), hours, SERIES_ID)
+    next_to_it = Window.partitionBy(*SERIES_ID).orderBy("ts").rowsBetween(-1, 1)
+    wanted = cut_lineage(
+        stack([known, hours.withColumn("touched", F.lit(True))])
+        .groupBy(*SERIES_ID, "ts")
+        .agg(F.bool_or(F.bool_or("touched")).over(next_to_it).alias("wanted"))
+        .where("wanted")
+    )
+    stored = store.read(COUNTER_SAMPLES, touched_partitions(store, COUNTER_SAMPLES, wanted))
+    hourly = (rows.withColumn("hour", floor_time("ts", HOUR_S)) for rows in (stored, wanted))
+    return matching(*hourly, [*SERIES_ID, "hour"]).drop("hour")
+
+
+def _changed_steps(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The steps that ``new`` samples add among ``stored`` ones, and negated those they split."""
+    after, before = _steps(stack([stored, new])), _steps(stored)
+    return (
+        stack([after.withColumn("n", F.lit(1)), before.withColumn("n", F.lit(-1))])
+        .groupBy(after.columns)
+        .agg(F.sum("n").alias("n"))
+        .where("n != 0")
+        .withColumns({name: F.col(name) * F.col("n") for name in ("increase", "resets")})
+    )
 
 
 def _steps(points: DataFrame) -> DataFrame:
@@ -112,12 +144,17 @@ def _hourly_sums(steps: DataFrame) -> DataFrame:
 
 
 def _streaks(outcomes: DataFrame) -> DataFrame:
-    """Fold each target's scrapes up to its last success into that one, which counts them."""
-    scrape = F.struct("ts", "scrape_id", "succeeded")
+    """Each target's last successful scrape and all since."""
+    scrape = F.struct("ts", "scrape_id")
     successes = outcomes.where("succeeded").groupBy(*TARGET_LABELS).agg(F.max(scrape).alias("last"))
-    return (
-        outcomes.join(successes, list(TARGET_LABELS), "left")
-        .groupBy(*TARGET_LABELS, F.greatest(scrape, "last").alias("scrape"))
-        .agg(F.sum("attempts").alias("attempts"))
-        .select(*TARGET_LABELS, "scrape.*", "attempts")
+    compared = outcomes.join(successes, list(TARGET_LABELS), "left")
+    return compared.where(scrape == F.greatest(scrape, "last")).drop("last").distinct()
+
+
+def _health(streaks: DataFrame) -> DataFrame:
+    return streaks.groupBy(*TARGET_LABELS).agg(
+        F.max("ts").alias("last_scrape"),
+        F.expr("if(bool_and(succeeded), 'up', 'down') AS health"),
+        F.expr("max(if(succeeded, ts, NULL)) AS last_success"),
+        F.expr("count_if(NOT succeeded) AS failures_in_row"),
     )
