@@ -32,7 +32,7 @@ def test_the_common_prefix_is_the_prompt_and_only_answers_are_learned(spark):
 
 
 def test_odd_pairs(spark):
-    long = ("user", "w" * 500_000)
+    long = [("user", "w" * 500_000), *[ASK] * 5_000]
     cases = [
         (([ASK, YES], [ASK, YES]), (2, False, "", "")),
         (([ASK], [ASK, NO]), (1, False, "", "<assistant>no$|")),
@@ -40,7 +40,7 @@ def test_odd_pairs(spark):
         (([("user", "no")], [NO]), (0, False, "<user>no$|", "<assistant>no$|")),
         ((None, []), (0, False, "", "")),
         (([("user", None), None], [("user", "")]), (1, False, "<unknown>$|", "")),
-        (([long, *[ASK] * 5_000, NO], [long, *[ASK] * 5_000]), (5_001, False, "<assistant>no$|", "")),
+        (([*long, NO], long), (5_001, False, "<assistant>no$|", "")),
     ]
     rows = formatted(spark, [pair for pair, _ in cases] * 2).collect()
     found = [(r.shared_turns, r.usable, r.chosen_completion, r.rejected_completion) for r in rows]

@@ -215,4 +215,5 @@ def _merge_hits(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Unite the spans that different blocks of the benchmark have found."""
     starts, ends = (bounds.to_numpy() for bounds in batch["hits"].flatten().flatten())
     spans = merge_spans(batch["hits"].value_parent_indices().to_numpy(), starts, ends)
-    return batch.set_column(batch.schema.names.index("hits"), "hits", span_lists(*spans, len(batch)))
+    position = batch.schema.names.index("hits")
+    return batch.set_column(position, "hits", span_lists(*spans, len(batch)))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellpulse.session import scratch_path
+from wellpulse.session import as_table
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A table of a few numbers per row stays under 100 MB in memory up to this size.
@@ -37,11 +37,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Nothing reads the shuffles that led to the table again, so Spark is told to release them.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    with _setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with _setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return as_table(rows)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -41,9 +41,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 8_192, page_size: int = 64
         }
         sizes = np.diff(tree.offsets)
         pages = list_array(owners_of(sizes), pa.record_batch(columns).to_struct_array(), len(sizes))
-        return pa.table(
-            {"shard": pa.repeat(key[0], len(sizes)), "page": np.arange(len(sizes)), "entries": pages}
-        )
+        shard = pa.repeat(key[0], len(sizes))
+        return pa.table({"shard": shard, "page": np.arange(len(sizes)), "entries": pages})
 
     rows = _usable(vectors)
     entry = f"""struct<vec_id: long, vector: {rows.schema["vector"].dataType.simpleString()},
@@ -67,7 +66,8 @@ def search_top_k(
         raise ValueError("k must be positive")
     queries = _usable(queries)
     stored = index.schema["entries"].dataType.elementType
-    score_type = pa.int64() if _is_integral(stored) and _is_integral(queries.schema) else pa.float64()
+    is_exact = _is_integral(stored) and _is_integral(queries.schema)
+    score_type = pa.int64() if is_exact else pa.float64()
     found = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
     def search(pages: pa.Table, block: pa.Table) -> pa.Table:
