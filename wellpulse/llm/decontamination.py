@@ -30,7 +30,7 @@ from wellpulse.llm.arrays import (
     span_lists,
     window_hashes,
 )
-from wellpulse.llm.frames import SPANS, covered, text_bytes, texts_of, without_ids
+from wellpulse.llm.frames import SPANS, covered, text_bytes, texts_of, to_tasks, without_ids
 from wellpulse.llm.parcels import count_keys
 from wellpulse.llm.tokens import ALPHANUMERIC, Words, sliced
 from wellpulse.operators.rows import stack
@@ -80,7 +80,7 @@ def find_contamination(
 
         shingles = index.shingles()
         index.choose_prefixes(shingles, count_keys(texts, shingles_of, shingles))
-        shared = texts.sparkSession.sparkContext.broadcast(index)
+        shared = to_tasks(texts.sparkSession, index)
         return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
             lambda batches: map(shared.value.hits, sliced(batches)), HITS
         )

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,11 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return materialise(ranked.where(F.col(rank) == 1).drop(rank).union(documents.where(~has_id)))
 
 
+def to_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size with the code of its classes, which executors lack."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}
@@ -84,6 +90,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+class _WithCode:
+    """Unpickles as the value itself. Broadcasts use plain pickle, which only names classes."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

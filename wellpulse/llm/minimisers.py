@@ -31,7 +31,7 @@ from wellpulse.llm.arrays import (
     span_lists,
     window_hashes,
 )
-from wellpulse.llm.frames import SPANS, materialise, texts_of
+from wellpulse.llm.frames import SPANS, materialise, texts_of, to_tasks
 from wellpulse.llm.parcels import PARCELS, Route, blocks, bucket_count, hot_keys
 from wellpulse.llm.tokens import Tokens, sliced
 
@@ -104,9 +104,8 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule, hot_runs: int = HOT_R
 
 def _repeated_spans(texts: DataFrame, rule: RepeatRule, hot_runs: int) -> DataFrame:
     """Spans of tokens that together cover exactly the repeated windows."""
-    hot = texts.sparkSession.sparkContext.broadcast(
-        hot_keys(texts, lambda batch: _runs(rule.tokenise(batch["text"]), rule)[0], hot_runs)
-    )
+    crowded = hot_keys(texts, lambda batch: _runs(rule.tokenise(batch["text"]), rule)[0], hot_runs)
+    hot = to_tasks(texts.sparkSession, crowded)
     route = Route(bucket_count(texts), lambda runs: runs["key"].to_numpy())
 
     def send(batches):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpulse.llm.arrays import HashSet, runs_of
-from wellpulse.llm.frames import text_bytes
+from wellpulse.llm.frames import text_bytes, to_tasks
 from wellpulse.llm.tokens import sliced
 
 PARCELS = "bucket long, parcel binary"
@@ -125,7 +125,7 @@ def count_keys(
     totals = np.zeros(len(wanted), np.int64)
     if not len(wanted):
         return totals
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = to_tasks(texts.sparkSession, wanted)
 
     def count(batches):
         counts = np.zeros(len(shared.value), np.int64)

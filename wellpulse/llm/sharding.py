@@ -26,7 +26,7 @@ from wellpulse.llm.frames import MAX_BROADCAST_ROWS, unused_name
 
 @dataclass(frozen=True)
 class Ring:
-    """Virtual nodes in clockwise order. Arc ``i`` ends at ``points[i]``, a node of ``owners[i]``."""
+    """Virtual nodes, clockwise. Arc ``i`` ends at ``points[i]``, a node of ``owners[i]``."""
 
     points: np.ndarray
     owners: np.ndarray
