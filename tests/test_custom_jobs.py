@@ -59,7 +59,7 @@ def test_late_samples_give_the_alerts_of_a_single_run(spark, tmp_path, data_dir)
     assert evaluate(scrapes.where("scrape_id IN (30, 90)"), 450) == ["misspelt"]
     evaluate(scrapes, 900)
     with adding_nothing(tmp_path / "output"):
-        evaluate(scrapes, 900)
+        assert evaluate(scrapes, 900) == ["misspelt"]
     assert tuples(store.read(custom.ALERTS)) == [
         ("deep", ["env=trial", "queue=mail"], 60, 120, 210, 9, "post"),
         ("mute", [], 630, 690, 900, None, "all"),

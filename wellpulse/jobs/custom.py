@@ -61,8 +61,8 @@ def evaluate_rules(
     """Update the alerts through ``until``, in microseconds, or else through the latest sample.
 
     ``samples`` are those of ``both_feeds``, the whole history or only what is new. Steps are
-    evaluated from the earliest unseen sample on, or from the very start if rules, routes or the
-    labels of targets have changed. Returns the rules that select no series at those steps.
+    evaluated from the earliest unseen sample on, or from the very start if that, rules, routes or
+    the labels of targets have changed. Returns the rules that select no series of ``samples``.
     """
     measures = {rule.rule_id: rule.measure for rule in rules}
     before = evaluation.covered_span(store, EVALUATED)
@@ -77,7 +77,8 @@ def evaluate_rules(
         evaluation.changed_settings(store, custom_rules=settings) as changed,
         taking_in(store, WATCHED, samples.where(custom.is_of_metrics(measures.values()))) as new,
     ):
-        backlog = Backlog(BEGINNING if changed else min(time_span(new).first, before.last + 1))
+        is_afresh = changed or known.first < before.first
+        backlog = Backlog(BEGINNING if is_afresh else min(time_span(new).first, before.last + 1))
         seen = backlog.span.reaching_back(max(measure.window_s for measure in measures.values()))
         visible = stack([new, read_span(store, WATCHED, seen)])
         chunks = custom.packed(visible, targets, measures.values())
@@ -86,7 +87,7 @@ def evaluate_rules(
         alerts = custom.alerts_of(found, rules, routes)
         revise_backlog(store, ALERTS, alerts, backlog.reaching_back(STEP_S))
         evaluation.advance(store, EVALUATED, before, known)
-    return custom.without_series(chunks, measures)
+    return custom.without_series(samples, targets, measures)
 
 
 def refresh_panels(
@@ -96,4 +97,4 @@ def refresh_panels(
     measures = {panel.name: panel.measure for panel in panels}
     chunks = custom.packed(samples, targets, measures.values())
     revise(store, PANELS, custom.panel_series(chunks, panels, Span(last=time_span(samples).last)))
-    return custom.without_series(chunks, measures)
+    return custom.without_series(samples, targets, measures)

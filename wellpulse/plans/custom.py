@@ -57,14 +57,17 @@ def packed(samples: DataFrame, targets: DataFrame, measures: Collection[Measure]
     samples = samples.where(is_of_metrics(measures))
     settled = samples.groupBy(*SAMPLE).agg(F.max_by("value", "scraped").alias("value"))
     reach_s = max(0 if measure.function == "mean" else measure.window_s for measure in measures)
-    static = targets.select("instance", *STATIC_LABELS)
-    chunks = chunked(settled, reach_s).join(static, "instance", "left")
+    chunks = _with_target_labels(chunked(settled, reach_s), targets)
     return cut_lineage(chunks.where(reduce(or_, map(_selects, measures))))
 
 
-def without_series(chunks: DataFrame, measures: Mapping[str, Measure]) -> list[str]:
-    """The names of the measures that select none of the chunks."""
-    counts = chunks.agg(*(F.count_if(_selects(measure)) for measure in measures.values())).first()
+def without_series(
+    samples: DataFrame, targets: DataFrame, measures: Mapping[str, Measure]
+) -> list[str]:
+    """The names of the measures that select none of the samples."""
+    series = samples.where(is_of_metrics(measures.values())).select(*SERIES, EXTRA_LABELS)
+    selected = (F.count_if(_selects(measure)) for measure in measures.values())
+    counts = _with_target_labels(series.distinct(), targets).agg(*selected).first()
     return [name for name, count in zip(measures, counts, strict=True) if not count]
 
 
@@ -124,6 +127,10 @@ def alerts_of(
     return routed(runs_of(found, rules, ["rule_id", "labels"]), routes, label_of)
 
 
+def _with_target_labels(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return rows.join(targets.select("instance", *STATIC_LABELS), "instance", "left")
+
+
 def _label(name: str) -> Column:
     if name in SERIES:
         return F.col(name).cast("string")
