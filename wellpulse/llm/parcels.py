@@ -18,10 +18,12 @@ from wellpulse.llm.arrays import HashSet, runs_of
 from wellpulse.llm.frames import text_bytes, to_tasks
 from wellpulse.llm.tokens import sliced
 
-PARCELS = "bucket long, parcel binary"
+PARCELS = "bucket int, parcel binary"
 # A bucket holds the records of about this much text, and a task packs this many bytes at a time.
 BUCKET_TEXT_BYTES = 4 * 2**20
 BLOCK_BYTES = 24 * 2**20
+# Up to this many buckets get a task each; more share tasks, unless the session asks for more.
+MAX_TASKS = 20_000
 # Hot keys are looked for in one text of so many. They decide where records go, never a result.
 HOT_KEY_STRIDE = 64
 MIN_HOT_SIGHTINGS = 8
@@ -50,7 +52,10 @@ class Route:
         """Apply ``work`` to the records of each bucket that has any."""
         for width in self._range_widths()[:-1]:
             parcels = self._refine(parcels, width)
-        return parcels.groupBy("bucket").applyInArrow(lambda group: work(_unpack(group)), schema)
+        # Buckets are of one size, so dealing them out in turn is more even than by their hash.
+        tasks = min(self.buckets, max(MAX_TASKS, _shuffle_partitions(parcels)))
+        dealt = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return dealt.applyInArrow(lambda group: work(_unpack(group)), schema)
 
     def _range_widths(self) -> list[int]:
         widths = [1]
@@ -73,14 +78,13 @@ class Route:
         starts, sizes = runs_of(buckets)
         parcels = [_compress(records.slice(*rows)) for rows in zip(starts, sizes, strict=True)]
         return pa.table(
-            {"bucket": buckets[starts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+            {"bucket": buckets[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
         )
 
 
 def bucket_count(texts: DataFrame) -> int:
     """Enough buckets for each to fit a task's memory, and for every shuffle partition."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(text_bytes(texts) / BUCKET_TEXT_BYTES))
+    return max(_shuffle_partitions(texts), math.ceil(text_bytes(texts) / BUCKET_TEXT_BYTES))
 
 
 def blocks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -138,6 +142,10 @@ def count_keys(
     return totals
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _compress(records: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
