@@ -48,12 +48,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def in_groups(rows: DataFrame, key: str, summary: Column) -> DataFrame:
-    """The rows whose ``key`` others have too, with their group's ``summary`` and its size ``n``.
+def in_groups(rows: DataFrame, key: str, *summaries: Column) -> DataFrame:
+    """The rows whose ``key`` others have too, with their group's ``summaries`` and size ``n``.
 
     Unlike a window, this pre-aggregates and then joins two plain tables, so a hot key is split.
     """
-    groups = rows.groupBy(key).agg(summary, F.count("*").alias("n")).where("n > 1")
+    groups = rows.groupBy(key).agg(*summaries, F.count("*").alias("n")).where("n > 1")
     return rows.join(materialise(groups), key)
 
 
