@@ -214,7 +214,9 @@ def _reachable(files: DataFrame, candidates: DataFrame, hops: int) -> DataFrame:
     place = ["path", "offset"]
     targets = candidates.select("path", F.col("target").alias("offset")).dropna()
     entries = targets.union(files.select("path", F.lit(0))).distinct()
-    links = entries.join(candidates, place, "left").withColumn("reached", F.col("offset") == 0)
+    # The candidates compress so well that Spark would take them for few enough to broadcast.
+    links = entries.join(candidates.hint("merge"), place, "left")
+    links = links.withColumn("reached", F.col("offset") == 0)
     for _ in range((hops - 1).bit_length()):
         links = materialise(links)
         marks = links.where("reached").selectExpr("path", "target AS offset", "true AS marked")
