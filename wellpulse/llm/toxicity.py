@@ -28,6 +28,8 @@ STEM_BYTES = (4, 5, 6, 7)
 ROW_BITS = 20
 # The log-likelihood ratio statistic that chance exceeds once in ten thousand times.
 MIN_EVIDENCE = 15.14
+# With many labels, even common words that lean only slightly towards toxic documents reach that.
+MIN_LIFT = 2
 # A toxic document's sentences are named as offending from this share of its worst one's hazard.
 OFFENDING_SHARE = 0.1
 L1_PENALTY, LEARNING_RATE, STEPS = 1.0, 0.15, 300
@@ -212,7 +214,7 @@ def _telling_features(examples: DataFrame, max_features: int, max_sightings: int
         examples.mapInArrow(count, "feature long, toxic long, clean long, sightings long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .where(toxic * (1 - share) > clean * share)
+        .where(toxic * (1 - share) > MIN_LIFT * clean * share)
         .where((evidence >= MIN_EVIDENCE) & (F.col("sightings") <= max_sightings))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
