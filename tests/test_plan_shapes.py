@@ -35,6 +35,7 @@ def test_a_range_operator_shuffles_once_and_sorts_nothing(final_plan, name):
     plan = final_plan(name)
     assert plan.count("Exchange ") == 1
     assert not re.search(r"\b(Sort|Window|\w+Join) ", plan)
+    assert not re.search(r"Filter .*lambda|samples#\d+\.\w+\[", plan), "arrays are built only once"
 
 
 def test_jobs_shuffle_no_rate_by_series_and_compute_each_once(spark, odd_dir, capsys):

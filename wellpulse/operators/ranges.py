@@ -134,7 +134,10 @@ def _window_ends(samples: DataFrame, keep: Sequence[str], window_s: int, step_s:
             "*",
             f"{first} AS opening_step",
             f"{last} AS closing_step",
-            "filter(sequence(0, size(values) - 1), i -> values[i] < get(values, i - 1)) AS falls",
+            """if(values = sort_array(values), NULL, array_compact(transform(
+                zip_with(values, slice(values, 2, size(values)), (value, next) -> next < value),
+                (is_fall, i) -> if(is_fall, i + 1, NULL)
+            ))) AS falls""",
         )
         .selectExpr("*", f"transform(times, t -> {until}) AS until")
         .selectExpr(
@@ -142,15 +145,16 @@ def _window_ends(samples: DataFrame, keep: Sequence[str], window_s: int, step_s:
             """flatten(transform(until, (step, i) ->
                 array_repeat(i, int(step - coalesce(get(until, i - 1), opening_step - 1)))
             )) AS openers""",
-            f"""if(size(falls) = 0, NULL, transform(sequence(opening_step, closing_step), step ->
+            f"""if(falls IS NULL, NULL, transform(sequence(opening_step, closing_step), step ->
                 aggregate(falls, 0D, (sum, fall) -> if({sees_fall}, sum + values[fall - 1], sum))
             )) AS taken""",
         )
     )
+    # An opener that could be null would have Spark list them all a second time, to filter on that.
     lookups = ["times", "values", "opening_step", "openers", "taken"]
     return (
         _latest_per_step(chunks, [*keep, *lookups], window_s, step_s)
-        .selectExpr("*", "get(openers, int(step - opening_step)) AS opener")
+        .selectExpr("*", "coalesce(get(openers, int(step - opening_step)), position) AS opener")
         .where("opener < position")
         .selectExpr(
             *keep,
