@@ -1,7 +1,9 @@
 """Dropping copies, keeping the latest row of a key, and multiplying rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +56,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_planned(plans: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    """``stack`` the frames of several functions, which wait for Spark's analyzer side by side."""
+    with ThreadPoolExecutor() as pool:
+        return stack(pool.map(call, plans))
+
+
 def expand(
     rows: DataFrame, first: Column, last: Column, name: str, tasks: int | None = None
 ) -> DataFrame:

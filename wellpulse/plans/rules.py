@@ -6,7 +6,7 @@ unbroken run of matches; it is pending at first and fires once it has lasted the
 
 import math
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from wellpulse.functions.templates import render
 from wellpulse.operators.chunks import chunked
 from wellpulse.operators.holds import hold_state, with_active_since
 from wellpulse.operators.ranges import STEP_S, WINDOW_S
-from wellpulse.operators.rows import stack
+from wellpulse.operators.rows import stack, stack_planned
 from wellpulse.operators.series import TARGET_LABELS
 from wellpulse.operators.spans import ALWAYS, Span, time_span
 from wellpulse.operators.vectors import step_grid
@@ -116,7 +116,7 @@ def all_matches(
         ]
         return matches.select(F.lit(rule.rule_id).alias("rule_id"), *labels, "eval_ts", "value")
 
-    return stack(map(keyed, rules))
+    return stack_planned(partial(keyed, rule) for rule in rules)
 
 
 def runs_of(
