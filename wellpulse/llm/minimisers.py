@@ -6,7 +6,8 @@ same one, and neighbouring windows mostly do. Consecutive windows that share a m
 text in all, where single windows would be the text times their width.
 
 Two things keep a bucket small when a passage is everywhere. Equal runs collapse before the
-shuffle, and the windows of a hot minimiser are dealt out by the hash of their whole content.
+shuffle, and the windows of a hot minimiser are dealt out by a longer one, in the end by their whole
+content. The larger the corpus, the longer the minimisers thus become.
 """
 
 from abc import ABC, abstractmethod
@@ -50,6 +51,13 @@ class RepeatRule(ABC):
         if not 1 <= self.minimiser_width <= self.width:
             raise ValueError("A window needs at least one token, and must hold its minimiser")
 
+    def minimiser_widths(self) -> list[int]:
+        """The widths to try in turn: doubling up to half the window, and then all of it."""
+        widths = [self.minimiser_width]
+        while widths[-1] < self.width:
+            widths.append(2 * widths[-1] if 4 * widths[-1] <= self.width else self.width)
+        return widths
+
     @abstractmethod
     def tokenise(self, texts: pa.Array) -> Tokens:
         """The tokens of these texts."""
@@ -104,8 +112,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule, hot_runs: int = HOT_R
 
 def _repeated_spans(texts: DataFrame, rule: RepeatRule, hot_runs: int) -> DataFrame:
     """Spans of tokens that together cover exactly the repeated windows."""
-    crowded = hot_keys(texts, lambda batch: _runs(rule.tokenise(batch["text"]), rule)[0], hot_runs)
-    hot = to_tasks(texts.sparkSession, crowded)
+    hot = to_tasks(texts.sparkSession, _hot_minimisers(texts, rule, hot_runs))
     route = Route(bucket_count(texts), lambda runs: runs["key"].to_numpy())
 
     def send(batches):
@@ -128,10 +135,40 @@ def _repeated_spans(texts: DataFrame, rule: RepeatRule, hot_runs: int) -> DataFr
     return spans.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
 
 
-def _runs(tokens: Tokens, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hot_minimisers(texts: DataFrame, rule: RepeatRule, hot_runs: int) -> HashSet:
+    """The hot minimisers, then those that are hot among the longer ones that replace them."""
+    hot = HashSet(np.empty(0, np.uint64))
+
+    def minimisers_of(batch: pa.RecordBatch) -> np.ndarray:
+        return _runs(rule.tokenise(batch["text"]), rule, hot)[0]
+
+    for _ in rule.minimiser_widths()[:-1]:
+        if not len(more := hot_keys(texts, minimisers_of, hot_runs)):
+            break
+        hot = HashSet(np.concatenate([hot.hashes, more.hashes]))
+    return hot
+
+
+def _minimisers(codes: np.ndarray, rule: RepeatRule, hot: HashSet) -> np.ndarray:
+    """Each window's shortest minimiser that is not hot, or else the hash of all of it."""
+    by_width = (
+        sliding_min(window_hashes(codes, width), rule.width - width + 1)
+        for width in rule.minimiser_widths()
+    )
+    minimisers = next(by_width)
+    for _ in rule.minimiser_widths()[1:]:
+        starts, lengths = runs_of(minimisers)
+        crowded, _ = hot.find(minimisers[starts])
+        if not len(crowded):
+            break
+        windows = ranges(starts[crowded], lengths[crowded])
+        minimisers[windows] = next(by_width)[windows]
+    return minimisers
+
+
+def _runs(tokens: Tokens, rule: RepeatRule, hot: HashSet) -> tuple[np.ndarray, ...]:
     """Each run's minimiser, first token and number of windows."""
-    stretches = window_hashes(tokens.codes(), rule.minimiser_width)
-    minimisers = sliding_min(stretches, rule.width - rule.minimiser_width + 1)
+    minimisers = _minimisers(tokens.codes(), rule, hot)
     opens = is_first(minimisers)
     opens[tokens.offsets[tokens.offsets < len(opens)]] = True
     starts = np.flatnonzero(opens)
@@ -142,16 +179,9 @@ def _runs(tokens: Tokens, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _packed_runs(batch: pa.RecordBatch, rule: RepeatRule, hot: HashSet) -> pa.Table:
-    """The runs of these documents, with those of hot minimisers cut into single windows."""
+    """The runs of these documents as records."""
     tokens = rule.tokenise(batch["text"])
-    keys, starts, windows = _runs(tokens, rule)
-    crowded, _ = hot.find(keys)
-    if len(crowded):
-        single = ranges(starts[crowded], windows[crowded])
-        contents = window_hashes(tokens.codes(), rule.width)[single]
-        keys = np.concatenate([np.delete(keys, crowded), contents])
-        starts = np.concatenate([np.delete(starts, crowded), single])
-        windows = np.concatenate([np.delete(windows, crowded), np.ones_like(single)])
+    keys, starts, windows = _runs(tokens, rule, hot)
     rows, lengths = tokens.text_of(starts), windows + rule.width - 1
     doc_ids, strings = batch["doc_id"].to_numpy()[rows], tokens.cut(starts, starts + lengths)
     return _records(keys, doc_ids, starts - tokens.offsets[rows], lengths, strings)

@@ -16,7 +16,7 @@ from wellpulse.llm.arrays import has_equal_neighbour, is_first
 from wellpulse.llm.minimisers import HOT_RUNS, RepeatRule, remove_repeats
 from wellpulse.llm.tokens import Bytes, octets_at
 
-MINIMISER_BYTES = 12
+MINIMISER_BYTES = 10
 # Sorting few suffixes at a time leaves more bits of a 64-bit sort key to the digit.
 SUFFIXES_PER_SORT = 2**16
 
