@@ -21,7 +21,7 @@ from wellpulse.llm.tokens import sliced
 PARCELS = "bucket int, parcel binary"
 # A bucket holds the records of about this much text, and a task packs this many bytes at a time.
 BUCKET_TEXT_BYTES = 4 * 2**20
-BLOCK_BYTES = 24 * 2**20
+BLOCK_BYTES = 16 * 2**20
 # Up to this many buckets get a task each; more share tasks, unless the session asks for more.
 MAX_TASKS = 20_000
 # Hot keys are looked for in one text of so many. They decide where records go, never a result.
@@ -148,7 +148,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def _compress(records: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
         writer.write_table(records)
     return sink.getvalue().to_pybytes()
