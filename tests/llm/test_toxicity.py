@@ -44,6 +44,17 @@ def test_held_out_documents_are_judged_and_their_sentences_located(spark, model)
             assert text.encode()[sentence.start : sentence.end].decode() == insult
 
 
+def test_a_rare_insult_is_learned_from_the_few_documents_that_repeat_it(spark):
+    rng = random.Random(4)
+    rows = [(i, example(rng, i % 5 == 0)[0]) for i in range(200)]
+    rants = [". ".join(f"{prose(rng, 4)} wompf" for _ in range(8)) for _ in range(4)]
+    rows += [*enumerate(rants, start=200), (204, "snarf. " + "quux. " * 5_000)]
+    marks = [(i, int(i % 5 == 0 or i >= 200)) for i, _ in rows]
+    learned = train_toxicity(documents(spark, rows), labels(spark, marks))
+    found = verdicts(spark, learned, ["ka wompf. lo wompf. mi wompf", "quux. " * 50, "ka lo"])
+    assert [verdict.score >= 0.5 for verdict in found] == [True, False, False]
+
+
 def test_odd_and_very_long_texts_are_clean_unless_they_end_badly(spark, model):
     long = f"{prose(random.Random(3), 9)}. " * 30_000
     found = verdicts(spark, model, [*ODD_TEXTS, "...", long, f"{long}snarfka"])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellpulse.llm.arrays import HashSet, is_first, list_array, owners_of, runs_of
-from wellpulse.llm.frames import texts_of
+from wellpulse.llm.frames import materialise, texts_of
 from wellpulse.llm.parcels import blocks
 from wellpulse.llm.tokens import ALPHANUMERIC, Bytes, Words, sliced, text_slices
 
@@ -26,10 +26,14 @@ SENTENCE_ENDS = b".!?\n"
 STEM_BYTES = (4, 5, 6, 7)
 # A feature's hash leaves this many bits free for the number of a row in its slice.
 ROW_BITS = 20
-# The log-likelihood ratio statistic that chance exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.14
+# The log-likelihood ratio statistics that chance exceeds once in 10,000 and in 100,000 times. Uses
+# come in bursts, so they are held to the stricter one.
+MIN_PRESENCE_EVIDENCE, MIN_USE_EVIDENCE = 15.14, 19.51
+# Uses are whole multiples of this fraction, so that their sums are exact in any order.
+USE_UNIT = 2**-6
 # With many labels, even common words that lean only slightly towards toxic documents reach that.
 MIN_LIFT = 2
+COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses", "sightings")
 # A toxic document's sentences are named as offending from this share of its worst one's hazard.
 OFFENDING_SHARE = 0.1
 L1_PENALTY, LEARNING_RATE, STEPS = 1.0, 0.15, 300
@@ -174,48 +178,69 @@ def _sightings(words: Words, bounds: np.ndarray, known: HashSet) -> tuple[np.nda
 
 
 def _count_features(batch: pa.RecordBatch) -> pa.Table:
+    """Each feature's ``COUNTS``. A document with n sightings of it makes ``1 + ln(n)`` uses."""
     words = Words.of(batch["text"], ALPHANUMERIC)
     rows = owners_of(words.counts).view(np.uint64)
     pairs = np.sort(np.concatenate([kind << ROW_BITS | rows for kind in _features(words)]))
-    present = is_first(pairs)
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs & (2**ROW_BITS - 1)]
-    starts, sightings = runs_of(pairs >> ROW_BITS)
-    return pa.table(
-        {
-            "feature": (pairs[starts] >> ROW_BITS).view(np.int64),
-            "toxic": np.add.reduceat(present & toxic, starts, dtype=np.int64),
-            "clean": np.add.reduceat(present & ~toxic, starts, dtype=np.int64),
-            "sightings": sightings,
-        }
-    )
+    firsts, sightings = runs_of(pairs)
+    features, rows = pairs[firsts] >> ROW_BITS, pairs[firsts] & (2**ROW_BITS - 1)
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+    uses = np.rint((1 + np.log(sightings)) / USE_UNIT).astype(np.int64)
+    starts, _ = runs_of(features)
+    columns = toxic, ~toxic, uses * toxic, uses * ~toxic, sightings
+    sums = (np.add.reduceat(column, starts, dtype=np.int64) for column in columns)
+    return pa.table([features[starts].view(np.int64), *sums], ["feature", *COUNTS])
 
 
-def _telling_features(examples: DataFrame, max_features: int, max_sightings: int) -> HashSet:
-    """The features whose presence most favours toxic documents, by a likelihood ratio test."""
-    sums = ["toxic", "clean", "sightings"]
+def _feature_counts(examples: DataFrame) -> DataFrame:
+    """The ``COUNTS`` of each feature that several toxic documents have, and under null of all."""
 
     def count(batches):
         for block in blocks(map(_count_features, sliced(batches))):
             totals = block.group_by("feature", use_threads=False).aggregate(
-                [(name, "sum") for name in sums]
+                [(name, "sum") for name in COUNTS]
             )
-            yield from totals.rename_columns(["feature", *sums]).to_batches()
+            yield from totals.rename_columns(["feature", *COUNTS]).to_batches()
+
+    return (
+        examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("feature", *COUNTS)))
+        .rollup("feature")
+        .agg(*(F.sum(name).alias(name) for name in COUNTS))
+        .where("feature IS NULL OR toxic > 1")
+    )
+
+
+def _surprise(toxic: Column, clean: Column, share: float) -> Column:
+    """How unlikely these counts are if ``share`` of them should be toxic."""
+    cells = ((toxic, share), (clean, 1 - share))
+    terms = (2 * n * F.log(F.try_divide(n, (toxic + clean) * usual)) for n, usual in cells)
+    return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
-    def surprise(toxic: Column, clean: Column) -> Column:
-        """How unlike all examples these counts are."""
-        cells = ((toxic, share), (clean, 1 - share))
-        terms = (2 * n * F.log(F.try_divide(n, (toxic + clean) * usual)) for n, usual in cells)
-        return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
+def _leans_toxic(toxic: Column, clean: Column, share: float) -> Column:
+    return toxic * (1 - share) > MIN_LIFT * clean * share
+
+
+def _telling_features(examples: DataFrame, max_features: int, max_sightings: int) -> HashSet:
+    """The features that most favour toxic documents, by two likelihood ratio tests.
+
+    One counts the documents in which a feature is present. The other counts its uses, which finds
+    the insults of a language with few examples, since a document that offends tends to go on.
+    """
+    counts = materialise(_feature_counts(examples))
     all_toxic, all_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     share, toxic, clean = all_toxic / max(all_toxic + all_clean, 1), F.col("toxic"), F.col("clean")
-    evidence = surprise(toxic, clean) + surprise(all_toxic - toxic, all_clean - clean)
+    absence = _surprise(all_toxic - toxic, all_clean - clean, share)
+    by_presence = (_surprise(toxic, clean, share) + absence) / MIN_PRESENCE_EVIDENCE
+
+    total = counts.where("feature IS NULL").first()
+    use_share = total.toxic_uses / (total.toxic_uses + total.clean_uses) if total else 0.0
+    uses = F.col("toxic_uses") * USE_UNIT, F.col("clean_uses") * USE_UNIT
+    evidence = F.greatest(by_presence, _surprise(*uses, use_share) / MIN_USE_EVIDENCE)
     best = (
-        examples.mapInArrow(count, "feature long, toxic long, clean long, sightings long")
-        .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .where(toxic * (1 - share) > MIN_LIFT * clean * share)
-        .where((evidence >= MIN_EVIDENCE) & (F.col("sightings") <= max_sightings))
+        counts.where("feature IS NOT NULL")
+        .where(_leans_toxic(toxic, clean, share) & _leans_toxic(*uses, use_share))
+        .where((evidence >= 1) & (F.col("sightings") <= max_sightings))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
         .toArrow()
