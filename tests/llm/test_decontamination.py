@@ -3,10 +3,12 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, spans_of, with_clashes
+from wellpulse.llm import frames
 from wellpulse.llm.decontamination import drop_contaminated, find_contamination
 
 
@@ -74,7 +76,18 @@ def test_a_twentieth_of_the_words_is_enough_even_at_the_end_of_a_long_text(spark
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+def test_a_row_goes_for_its_own_text_whatever_its_id(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    item, clean = prose(random.Random(3), 13), [(1, "w"), (1, "w"), (1, None), (None, "w")]
+    table = documents(spark, [*clean, (1, item), (None, item)])
+    table = table.withColumnRenamed("key", "text_hash")
+    kept = drop_contaminated(table, benchmark(spark, [(1, item)])).collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
+
+
 def test_empty_sides(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    (row,) = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()
+    found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    (row,) = found.drop("text_hash").collect()
     assert tuple(row) == (1, 2, [], [], 0, False)

@@ -30,7 +30,7 @@ from wellpulse.llm.arrays import (
     span_lists,
     window_hashes,
 )
-from wellpulse.llm.frames import SPANS, covered, text_bytes, texts_of, to_tasks, without_ids
+from wellpulse.llm.frames import SPANS, covered, lookup_table, text_bytes, texts_of, to_tasks
 from wellpulse.llm.parcels import count_keys
 from wellpulse.llm.tokens import ALPHANUMERIC, Words, sliced
 from wellpulse.operators.rows import stack
@@ -55,8 +55,9 @@ def find_contamination(
     characters beyond ASCII, with A-Z in lower case. The corpus is read twice for each
     ``block_bytes`` of benchmark text.
 
-    Returns ``doc_id``, ``n_words``, the maximal ``hits`` as spans of word positions, the sorted
-    ``items`` that occur, ``n_hit``, and ``contaminated`` if at least ``min_hit_share`` is hit.
+    Returns ``doc_id``, a ``text_hash`` that tells rows with one id apart, ``n_words``, the maximal
+    ``hits`` as spans of word positions, the sorted ``items`` that occur, ``n_hit``, and
+    ``contaminated`` if at least ``min_hit_share`` is hit.
 
     Null texts have no words. Rows equal in id and text give one row, also if the id is null. An
     item with a null id hits words but is not listed. An empty benchmark hits nothing, an empty
@@ -94,16 +95,18 @@ def find_contamination(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
         .mapInArrow(lambda batches: map(_merge_hits, batches), HITS)
-        .drop("text_hash")
         .withColumn("n_hit", covered("hits"))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (hit_share >= min_hit_share))
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, whose id is not that of a contaminated document."""
-    found = find_contamination(documents, benchmark, **options)
-    return without_ids(documents, found.where("contaminated"))
+    """The clean rows, with all their columns. Each is judged by its own text, whatever its id."""
+    found = find_contamination(documents, benchmark, **options).where("contaminated")
+    unwanted = lookup_table(found.select("doc_id", "text_hash"))
+    same_id = documents["doc_id"].cast("long").eqNullSafe(unwanted["doc_id"])
+    same_text = F.xxhash64(documents["text"].cast("string")) == unwanted["text_hash"]
+    return documents.join(unwanted, same_id & same_text, "left_anti")
 
 
 class WindowIndex:
