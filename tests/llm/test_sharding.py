@@ -26,6 +26,14 @@ def test_counts_are_one_apart_and_slots_gapless_despite_a_hot_key(spark):
     assert Counter(assign_shards(table.repartition(7), 8).collect()) == Counter(placed)
 
 
+def test_lanes_spread_a_hot_key_and_change_no_place(spark):
+    rows = [(None if i % 3 else i, str(i % 2_900)) for i in range(3_000)]
+    table = documents(spark, rows).withColumns({"lane": F.lit("theirs"), "rank": F.lit("theirs")})
+    in_lanes = assign_shards(table, 8, lane_rows=10)
+    assert Counter(in_lanes.collect()) == Counter(assign_shards(table, 8).collect())
+    assert in_lanes.columns == [*table.columns, "shard", "slot"]
+
+
 def test_with_room_every_key_goes_to_the_next_node_clockwise(spark):
     rows = spark.range(2_000).toDF("doc_id").withColumn("position", F.xxhash64("doc_id"))
     ring = Ring.of(5, 3)

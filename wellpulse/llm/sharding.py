@@ -7,6 +7,7 @@ moves few of the others.
 Rows arrive in hash-chosen *waves*, and within a wave arc by arc, so all rows of one *cell*, a wave
 and an arc, find the same shards full. Spark counts the cells, whose number does not depend on the
 data; the ring is walked over these counts, and each row then needs only its rank in its cell.
+Large cells are ranked in *lanes*, so neither a hot key nor a larger table makes a task larger.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from wellpulse.llm.arrays import mix
-from wellpulse.llm.frames import MAX_BROADCAST_ROWS, unused_name
+from wellpulse.llm.frames import MAX_BROADCAST_ROWS, lookup_table, unused_name
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def assign_shards(
     slack: float = 0.0,
     virtual_nodes: int = 128,
     waves: int = 16,
+    lane_rows: int = 100_000,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
@@ -85,10 +87,11 @@ def assign_shards(
     Null is a key like any other. Rows that share a key start from the same point of the ring but
     arrive in the waves of their content, and ties go by content, so reruns agree. Repeated rows get
     a slot each, and an empty table stays empty. Columns named ``shard`` or ``slot`` are replaced,
-    and all others kept whatever their names.
+    and all others kept whatever their names. About ``lane_rows`` different rows at most are sorted
+    together, which changes no result.
     """
-    if min(shards, virtual_nodes, waves) < 1 or slack < 0:
-        raise ValueError("Shards, virtual nodes and waves must be positive, and slack not negative")
+    if min(shards, virtual_nodes, waves, lane_rows) < 1 or slack < 0:
+        raise ValueError("Counts must be positive, and slack not negative")
     ring = Ring.of(shards, virtual_nodes)
     plain = (f.name for f in rows.schema if isinstance(f.dataType, NumericType | StringType))
     content = F.xxhash64(F.lit(waves), key, *(f"`{name.replace('`', '``')}`" for name in plain))
@@ -104,9 +107,9 @@ def assign_shards(
     table = pa.table(columns, ["cell", "first", "last", "shard", "slot"])
     plan = rows.sparkSession.createDataFrame(table).select(F.struct("*").alias(share))
 
-    own, in_cell = F.col(share), Window.partitionBy(cell).orderBy(content)
+    own, lanes = F.col(share), math.ceil(max(sizes, default=1) / lane_rows)
     return (
-        rows.withColumn(rank, F.row_number().over(in_cell) - 1)
+        _ranked(rows, rank, cell, content, lanes)
         .join(
             F.broadcast(plan) if len(shares) <= MAX_BROADCAST_ROWS else plan,
             (F.col(cell) == own.cell) & F.col(rank).between(own.first, own.last),
@@ -128,6 +131,27 @@ def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) ->
     )
 
 
+def _ranked(rows: DataFrame, rank: str, cell: str, order: Column, lanes: int) -> DataFrame:
+    """Add each row's ``rank`` in its ``cell``, from 0, by a 64-bit hash.
+
+    A lane is a range of that hash, so a rank is that in the lane plus the rows of earlier lanes.
+    """
+    if lanes == 1:
+        in_cell = Window.partitionBy(cell).orderBy(order)
+        return rows.withColumn(rank, F.row_number().over(in_cell) - 1)
+    lane = unused_name(rows, "lane")
+    rows = rows.withColumn(lane, F.shiftright(order, 64 - (lanes - 1).bit_length()))
+    passed = F.sum(F.count("*")).over(Window.partitionBy(cell).orderBy(lane)) - F.count("*")
+    start = F.struct(F.col(cell).alias("cell"), F.col(lane).alias("lane"), passed.alias("passed"))
+    starts = lookup_table(rows.groupBy(cell, lane).agg(start.alias(rank)).select(rank))
+    own, in_lane = F.col(rank), Window.partitionBy(cell, lane).orderBy(order)
+    return (
+        rows.join(starts, (F.col(cell) == own.cell) & (F.col(lane) == own.lane))
+        .withColumn(rank, own.passed + F.row_number().over(in_lane) - 1)
+        .drop(lane)
+    )
+
+
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     each, larger = divmod(rows + math.ceil(rows * slack), shards)
     return [each + (shard < larger) for shard in range(shards)]
