@@ -1,6 +1,9 @@
 """Round trips through archives whose payloads pretend to be records. All pages are made up."""
 
+import gzip
+import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,28 @@ def test_an_empty_table(spark, tmp_path):
     assert round_trip(spark, tmp_path / "archive", []) == []
 
 
+@pytest.mark.parametrize("split_bytes", [1_000, 2**20])
+def test_gzipped_records_come_back_and_members_in_payloads_do_not(spark, tmp_path, split_bytes):
+    quoted = gzip.compress(record("quoted").encode()) * 40
+    payloads = [b"", quoted, b"plain" * 900, random.Random(1).randbytes(70_000), quoted, b"last"]
+    members = [
+        gzip.compress(record("", length=len(p))[:-4].encode() + p + b"\r\n\r\n", int(p != quoted))
+        for p in payloads
+    ]
+    assert quoted in members[1]
+    (tmp_path / "whole.warc.gz").write_bytes(b"".join(members) + gzip.compress(b""))
+    # Deliberately cut off.
+    (tmp_path / "cut.warc.gz").write_bytes(members[0] + members[1][:-3])
+    found = read_archives(spark, str(tmp_path), split_bytes).collect()
+    offsets = accumulate(map(len, members[:-1]), initial=0)
+    assert sorted((r.path.rpartition("/")[2], r.offset, r.payload) for r in found) == [
+        ("cut.warc.gz", 0, b""),
+        ("cut.warc.gz", len(members[0]), None),
+        *(("whole.warc.gz", *row) for row in zip(offsets, payloads, strict=True)),
+    ]
+    assert [r.record_type for r in found if r.payload is None] == ["damaged"]
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     # Deliberately corrupted archives.
     whole = record("first", "warcinfo")

@@ -1,4 +1,4 @@
-"""Writing pages to uncompressed WARC archives, and reading archives in parallel byte ranges.
+"""Writing pages to WARC archives, and reading plain or gzipped archives in parallel byte ranges.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 each task reports every *candidate* header in its split with the offset at which its successor
@@ -10,7 +10,8 @@ Tasks read byte ranges through pyarrow, so archives must be on a file system tha
 
 import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -30,6 +31,8 @@ MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 FIELDS = re.compile(rb"(?:[^\r\n: \t][^\r\n:]*+:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+")
 CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.I | re.M)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# How a gzip member with deflated content begins.
+GZIP_MAGIC = b"\x1f\x8b\x08"
 
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 READ_AHEAD_BYTES = 2**16
@@ -73,6 +76,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20)
     Returns each record's file ``path``, ``offset``, ``record_type``, ``headers`` by their names in
     lower case, and ``payload``, which is its block without any HTTP header. Where a file's chain
     of records breaks, one row of type ``damaged`` stands for the rest of the file.
+
+    A file may be gzipped record by record, as crawls are; a record then has its member's offset.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     splits = F.ceil(F.col("length") / split_bytes)
@@ -85,7 +90,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20)
                 system, name = FileSystem.from_uri(quote(row["path"], safe=":/@"))
                 with system.open_input_file(name) as file:
                     stop = (row["offset"] // split_bytes + 1) * split_bytes
-                    yield read(Split(row["path"], file, row["offset"], stop))
+                    kind = GzipSplit if file.read_at(len(GZIP_MAGIC), 0) == GZIP_MAGIC else Split
+                    yield read(kind(row["path"], file, row["offset"], stop))
 
         return ranges.select("path", "offset").repartition(tasks).mapInArrow(run, schema)
 
@@ -132,26 +138,21 @@ def resolve_revisits(pages: DataFrame, **values: Column) -> DataFrame:
 class Split:
     """A file's bytes from ``start`` to ``stop``, and on to the end of any header begun there."""
 
+    magic = MAGIC
+
     def __init__(self, path: str, file: pa.NativeFile, start: int, stop: int):
         self.path, self.file, self.size = path, file, file.size()
         self.start, self.stop = start, min(stop, self.size)
-        end = self.stop
-        while end < self.size:
-            more = file.read_at(min(READ_AHEAD_BYTES + len(BLANK_LINE), self.size - end), end)
-            if BLANK_LINE in more:
-                end += more.index(BLANK_LINE) + len(BLANK_LINE)
-                break
-            end += READ_AHEAD_BYTES
-        self.data = file.read_at(min(end, self.size) - start, start)
+        self.data = file.read_at(min(self._reach(), self.size) - start, start)
 
     def candidates(self) -> pa.RecordBatch:
         """Each apparent record's ``offset``, and the ``target`` where its chain leaves the split.
 
         A chain that breaks within the split or ends with the file has no target.
         """
-        found = (self.start + magic.start() for magic in MAGIC.finditer(self.data))
-        extents = ((offset, self._extent(offset)) for offset in found if offset < self.stop)
-        links = [(offset, extent[2] + len(BLANK_LINE)) for offset, extent in extents if extent]
+        found = (self.start + magic.start() for magic in self.magic.finditer(self.data))
+        apparent = ((offset, self._successor(offset)) for offset in found if offset < self.stop)
+        links = [(offset, successor) for offset, successor in apparent if successor]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
         ahead = np.searchsorted(offsets, successors).clip(max=len(offsets) - 1)
         ahead = np.where(offsets[ahead] == successors, ahead, np.arange(len(offsets)))
@@ -165,6 +166,18 @@ class Split:
         """The records that begin in the split, given that one does at its start."""
         return pa.RecordBatch.from_pylist(list(self._chain()), RECORDS)
 
+    def _reach(self) -> int:
+        """Where the last header that begins in the split has ended."""
+        for begin in range(self.stop, self.size, READ_AHEAD_BYTES):
+            length = min(READ_AHEAD_BYTES + len(BLANK_LINE), self.size - begin)
+            if BLANK_LINE in (more := self.file.read_at(length, begin)):
+                return begin + more.index(BLANK_LINE) + len(BLANK_LINE)
+        return self.size
+
+    def _successor(self, offset: int) -> int | None:
+        extent = self._extent(offset)
+        return extent and extent[2] + len(BLANK_LINE)
+
     def _chain(self) -> Iterator[dict]:
         offset = self.start
         while offset < self.stop:
@@ -200,6 +213,45 @@ class Split:
         return self.data[begin - self.start : end - self.start]
 
 
+class GzipSplit(Split):
+    """A split of a file of gzip members. A candidate is a member whose checksum is right.
+
+    That proves no boundary, since a gzipped payload can stand in its member byte for byte.
+    """
+
+    magic = re.compile(re.escape(GZIP_MAGIC))
+
+    def _reach(self) -> int:
+        return self.stop + len(GZIP_MAGIC)
+
+    def _successor(self, offset: int) -> int | None:
+        return self._inflate(offset, lambda _: None)
+
+    def _chain(self) -> Iterator[dict]:
+        offset = self.start
+        while offset < self.stop:
+            place, content = {"path": self.path, "offset": offset}, bytearray()
+            offset = self._inflate(offset, content.extend)
+            if offset is None:
+                yield place | {"record_type": "damaged"}
+                return
+            member = Split(self.path, pa.BufferReader(content), 0, len(content))
+            yield from (record | place for record in member._chain())
+
+    def _inflate(self, offset: int, take: Callable[[bytes], None]) -> int | None:
+        """Hand on the content of the member here, and return where it ends if it is whole."""
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        for begin in range(offset, self.size, READ_AHEAD_BYTES):
+            end = min(begin + READ_AHEAD_BYTES, self.size)
+            try:
+                take(inflater.decompress(self._bytes(begin, end)))
+            except zlib.error:
+                return None
+            if inflater.eof:
+                return end - len(inflater.unused_data)
+        return None
+
+
 def _parse_fields(fields: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r\n[ \t]+", " ", fields.decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split(CRLF)[:-1])
