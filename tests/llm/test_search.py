@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import with_clashes
 from wellpulse.llm.mtree import LEAF, MAX_SCORE, MTree
-from wellpulse.llm.search import build_index, search_top_k
+from wellpulse.llm.search import QUERIES_PER_WALK, build_index, search_top_k
 
 
 def by_hand(rows, queries, k):
@@ -36,6 +36,13 @@ def test_matches_brute_force_with_ties_copies_and_odd_lengths(spark):
     assert sorted(map(tuple, found.collect())) == by_hand(rows, queries, 7)
 
 
+def test_a_block_with_more_queries_than_walk_together(spark):
+    points = np.random.default_rng(3).integers(-9, 10, size=(2 * QUERIES_PER_WALK + 1, 3))
+    rows = list(enumerate(points.tolist()))
+    found = search_top_k(build_index(vectors(spark, rows[::9])), vectors(spark, rows), 3)
+    assert sorted(map(tuple, found.collect())) == by_hand(rows[::9], rows, 3)
+
+
 def test_floats_with_fewer_candidates_than_k(spark):
     rows = [(1, [0.5, -1.0]), (2, [0.25, 2.0]), (3, [-8.0, 0.0])]
     table = vectors(spark, [*rows, (4, [math.nan, 1.0]), (5, [1.0, -math.inf])], "float")

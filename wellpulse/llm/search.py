@@ -18,6 +18,9 @@ from pyspark.sql.types import IntegralType
 from wellpulse.llm.arrays import is_first, list_array, owners_of, ranges
 from wellpulse.llm.mtree import MTree
 
+# So many queries walk a tree together, which bounds a task's working arrays whatever the block.
+QUERIES_PER_WALK = 256
+
 
 def build_index(vectors: DataFrame, shard_rows: int = 8_192, page_size: int = 64) -> DataFrame:
     """The pages of M-trees over all rows of ``vec_id`` and ``vector``, one page per row.
@@ -53,14 +56,18 @@ def build_index(vectors: DataFrame, shard_rows: int = 8_192, page_size: int = 64
 
 
 def search_top_k(
-    index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = True, block_rows: int = 256
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    skip_own: bool = True,
+    block_rows: int = 4_096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are rows like those of ``build_index``, under the same rules. With ``skip_own`` a query
     does not find the row with its own id. Ties go to the smaller id; a query with fewer than ``k``
     candidates gets them all, and an empty side gives no rows. Scores of integer vectors are exact,
-    and stop at the ends of the 64-bit range.
+    and stop at the ends of the 64-bit range. The index is shuffled once per ``block_rows`` queries.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -73,9 +80,12 @@ def search_top_k(
     def search(pages: pa.Table, block: pa.Table) -> pa.Table:
         if not len(pages) or not len(block):
             return found.empty_table()
-        ids, matrix = _distinct_rows(block)
-        asking, neighbours, scores, _ = _tree(pages).search(matrix, k, ids if skip_own else None)
-        return pa.table([ids[asking], neighbours, scores], schema=found)
+        tree, columns, parts = _tree(pages), _distinct_rows(block), []
+        walks = math.ceil(len(columns[0]) / QUERIES_PER_WALK)
+        for ids, matrix in zip(*(np.array_split(column, walks) for column in columns), strict=True):
+            asking, neighbours, scores, _ = tree.search(matrix, k, ids if skip_own else None)
+            parts.append(pa.table([ids[asking], neighbours, scores], schema=found))
+        return pa.concat_tables(parts)
 
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(1, math.ceil(queries.count() / block_rows))
