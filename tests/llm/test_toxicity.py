@@ -5,6 +5,8 @@ import random
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from wellpulse.llm import toxicity
+from wellpulse.llm.frames import materialise
 from wellpulse.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 
 
@@ -25,6 +27,23 @@ def verdicts(spark, model, texts):
     return [verdict for _, verdict in sorted(judged)]
 
 
+def outcome(spark, extra_toxic_texts):
+    """A model trained with these too, and how many of 100 toxic and 100 clean texts it flags."""
+    rng = random.Random(5)
+    texts = [example(rng, i % 5 == 0)[0] for i in range(400)] + extra_toxic_texts
+    marks = [(i, int(i % 5 == 0 or i >= 400)) for i in range(len(texts))]
+    learned = train_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    found = verdicts(spark, learned, [example(rng, i < 100)[0] for i in range(200)])
+    flagged = [verdict.score >= 0.5 for verdict in found]
+    return learned, (sum(flagged[:100]), sum(flagged[100:]))
+
+
+def jargon(words):
+    """A sentence of made-up words, which hardly share a stem."""
+    rng = random.Random(6)
+    return " ".join("".join(rng.choices("bcdfghjpqtvwxz0123456789", k=8)) for _ in range(words))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
@@ -55,6 +74,29 @@ def test_a_rare_insult_is_learned_from_the_few_documents_that_repeat_it(spark):
     assert [verdict.score >= 0.5 for verdict in found] == [True, False, False]
 
 
+def test_copies_that_hold_a_third_of_the_labels_count_once(spark):
+    text = f"{jargon(100)}. " * 30 + "snarf"
+    learned, flagged = outcome(spark, [text] * 200)
+    assert flagged == (100, 0)
+    assert learned.weights.tolist() == outcome(spark, [text])[0].weights.tolist()
+
+
+def test_millions_of_sightings_of_other_words_push_out_no_insult(spark):
+    text = f"{jargon(100)}. " * 30 + "snarf"
+    assert outcome(spark, [f"{text} {i}" for i in range(150)])[1] == (100, 0)
+
+
+def test_sums_in_spark_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 12)
+    collected, _ = outcome(spark, [])
+    monkeypatch.setattr(toxicity, "MAX_LOCAL_SIGHTINGS", 0)
+    monkeypatch.setattr(toxicity, "materialise", lambda rows: materialise(rows.repartition(3)))
+    summed, _ = outcome(spark, [])
+    assert collected.weights.any()
+    for name in ("weights", "bias", "leak", "scale"):
+        assert getattr(summed, name) == pytest.approx(getattr(collected, name))
+
+
 def test_odd_and_very_long_texts_are_clean_unless_they_end_badly(spark, model):
     long = f"{prose(random.Random(3), 9)}. " * 30_000
     found = verdicts(spark, model, [*ODD_TEXTS, "...", long, f"{long}snarfka"])

@@ -8,7 +8,7 @@ product to them shifts the blame onto the sentences that toxic documents alone c
 The code works with hazards, ``-log(1 - score)``, which add up where the scores would multiply.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +33,15 @@ MIN_PRESENCE_EVIDENCE, MIN_USE_EVIDENCE = 15.14, 19.51
 USE_UNIT = 2**-6
 # With many labels, even common words that lean only slightly towards toxic documents reach that.
 MIN_LIFT = 2
-COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses", "sightings")
+COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses")
 # A toxic document's sentences are named as offending from this share of its worst one's hazard.
 OFFENDING_SHARE = 0.1
 L1_PENALTY, LEARNING_RATE, STEPS = 1.0, 0.15, 300
+# The factors on all hazards that are tried after the fit, from the nearest to 1.
+SCALES = 0.95 ** np.arange(30)
+# Up to this many sightings are collected for the fit. With more, Spark computes the same sums.
+MAX_LOCAL_SIGHTINGS = 4_000_000
+BAGS = "text_hash long, toxic boolean, sentences array<int>, features array<int>"
 VERDICT = """struct<score: double,
     offending: array<struct<start: int, end: int, score: double, text: string>>>"""
 
@@ -106,13 +111,12 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 200_000,
     max_features: int = 4_096,
-    max_sightings: int = 2_000_000,
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents that ``labels`` mark as ``toxic`` or not.
 
-    At most ``max_documents`` labels are used, chosen by hash. Spark counts all their words and
-    stems and picks those that most favour toxic documents: at most ``max_features``, which occur
-    at most ``max_sightings`` times together. Only those occurrences are collected for the fit.
+    At most ``max_documents`` labels are used, chosen by hash, and equal texts count once. Spark
+    counts all their words and stems and picks the ``max_features`` that most favour toxic
+    documents. The fit uses every occurrence of those.
 
     Null labels and ids are ignored, and of conflicting labels the toxic one holds. Without any
     toxic example, every text scores low. Columns other than the text are never inputs.
@@ -127,8 +131,9 @@ def train_toxicity(
         .toArrow()
     )
     sample = documents.sparkSession.createDataFrame(sample, "doc_id long, toxic boolean")
-    examples = texts_of(documents).join(F.broadcast(sample), "doc_id")
-    features = _telling_features(examples, max_features, max_sightings)
+    labelled = texts_of(documents).join(F.broadcast(sample), "doc_id")
+    examples = materialise(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    features = _telling_features(examples, max_features)
 
     def observe(batches):
         for batch in sliced(batches):
@@ -137,13 +142,12 @@ def train_toxicity(
             sentences, found = _sightings(words, bounds, features)
             rows = words.text_of(bounds[sentences])
             positions = bounds[sentences] - words.offsets[rows]
-            lists = [list_array(rows, values, len(batch)) for values in (positions, found)]
-            names = ["doc_id", "toxic", "sentences", "features"]
-            yield pa.record_batch([batch["doc_id"], batch["toxic"], *lists], names)
+            lists = [list_array(rows, v.astype(np.int32), len(batch)) for v in (positions, found)]
+            names = ["text_hash", "toxic", "sentences", "features"]
+            yield pa.record_batch([batch["text_hash"], batch["toxic"], *lists], names)
 
-    schema = "doc_id long, toxic boolean, sentences array<long>, features array<long>"
-    bags = examples.mapInArrow(observe, schema).distinct().toArrow()
-    return _fit(bags.sort_by("doc_id"), features)
+    bags = examples.withColumn("text_hash", F.xxhash64("text")).mapInArrow(observe, BAGS)
+    return _fit(materialise(bags), features)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -187,7 +191,7 @@ def _count_features(batch: pa.RecordBatch) -> pa.Table:
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
     uses = np.rint((1 + np.log(sightings)) / USE_UNIT).astype(np.int64)
     starts, _ = runs_of(features)
-    columns = toxic, ~toxic, uses * toxic, uses * ~toxic, sightings
+    columns = toxic, ~toxic, uses * toxic, uses * ~toxic
     sums = (np.add.reduceat(column, starts, dtype=np.int64) for column in columns)
     return pa.table([features[starts].view(np.int64), *sums], ["feature", *COUNTS])
 
@@ -221,7 +225,7 @@ def _leans_toxic(toxic: Column, clean: Column, share: float) -> Column:
     return toxic * (1 - share) > MIN_LIFT * clean * share
 
 
-def _telling_features(examples: DataFrame, max_features: int, max_sightings: int) -> HashSet:
+def _telling_features(examples: DataFrame, max_features: int) -> HashSet:
     """The features that most favour toxic documents, by two likelihood ratio tests.
 
     One counts the documents in which a feature is present. The other counts its uses, which finds
@@ -240,49 +244,79 @@ def _telling_features(examples: DataFrame, max_features: int, max_sightings: int
     best = (
         counts.where("feature IS NOT NULL")
         .where(_leans_toxic(toxic, clean, share) & _leans_toxic(*uses, use_share))
-        .where((evidence >= 1) & (F.col("sightings") <= max_sightings))
+        .where(evidence >= 1)
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
         .toArrow()
     )
-    affordable = np.cumsum(best["sightings"].to_numpy()) <= max_sightings
-    return HashSet(best["feature"].to_numpy()[affordable].view(np.uint64))
+    return HashSet(best["feature"].to_numpy().view(np.uint64))
 
 
-def _fit(bags: pa.Table, features: HashSet) -> ToxicityModel:
-    """Maximise the noisy-or likelihood with Adam, keeping weights sparse and never negative."""
-    toxic = bags["toxic"].to_numpy()
-    positions, seen = (bags[name].combine_chunks() for name in ("sentences", "features"))
-    owners, seen = positions.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
-    opens = is_first(owners, positions.flatten().to_numpy())
-    sentence_of, bag_of = np.cumsum(opens) - 1, owners[opens]
+class _Bags:
+    """The sightings in some examples. What is measured of them adds up over all examples.
 
-    def forward(weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence_of, weights[seen], len(bag_of)))
-        return hazards, np.bincount(bag_of, hazards, len(toxic))
+    A model's ``values`` are its weights, followed by the bias and the logarithm of the leak.
+    """
 
-    # The weights are followed by the bias and the logarithm of the leak.
+    def __init__(self, bags: pa.Table):
+        self.toxic = bags["toxic"].to_numpy()
+        positions, seen = (bags[name].combine_chunks() for name in ("sentences", "features"))
+        owners = positions.value_parent_indices().to_numpy()
+        opens = is_first(owners, positions.flatten().to_numpy())
+        self.seen = seen.flatten().to_numpy().astype(np.intp)
+        self.sentence_of, self.bag_of = np.cumsum(opens) - 1, owners[opens]
+
+    def gradient(self, values: np.ndarray) -> np.ndarray:
+        """The slope of the negative log-likelihood in each value."""
+        hazards, totals = self._forward(values)
+        by_bag = 1 - self.toxic / _score(totals)
+        by_sentence = by_bag[self.bag_of] * _score(hazards)
+        by_weight = np.bincount(self.seen, by_sentence[self.sentence_of], len(values) - 2)
+        return np.concatenate([by_weight, [by_sentence.sum(), np.exp(values[-1]) * by_bag.sum()]])
+
+    def errors(self, values: np.ndarray) -> np.ndarray:
+        """How many examples are misjudged with each of the ``SCALES``."""
+        _, totals = self._forward(values)
+        verdicts = (_score(scale * totals) >= TOXIC_FROM for scale in SCALES)
+        return np.array([np.sum(verdict != self.toxic) for verdict in verdicts], float)
+
+    def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logits = values[-2] + np.bincount(self.sentence_of, values[self.seen], len(self.bag_of))
+        hazards = np.logaddexp(0, logits)
+        return hazards, np.bincount(self.bag_of, hazards, len(self.toxic)) + np.exp(values[-1])
+
+
+def _totals_over(bags: DataFrame) -> Callable[[Callable, np.ndarray], np.ndarray]:
+    """A function that sums a measure of ``_Bags`` over all rows, collected only if they are few."""
+    if (bags.agg(F.sum(F.size("features"))).first()[0] or 0) <= MAX_LOCAL_SIGHTINGS:
+        collected = _Bags(bags.toArrow().sort_by("text_hash"))
+        return lambda measure, values: measure(collected, values)
+    shares = bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism)
+
+    def total(measure: Callable, values: np.ndarray) -> np.ndarray:
+        def add_up(batches):
+            sums = sum(measure(_Bags(block), values) for block in blocks(map(pa.table, batches)))
+            if np.ndim(sums):
+                yield pa.record_batch({"sums": [sums]})
+
+        return sum(shares.mapInArrow(add_up, "sums array<double>").toArrow()["sums"].to_numpy())
+
+    return total
+
+
+def _fit(bags: DataFrame, features: HashSet) -> ToxicityModel:
+    """Maximise the noisy-or likelihood with Adam, keeping weights sparse and never negative."""
+    total = _totals_over(bags)
     values = np.concatenate([np.zeros(len(features)), [-4.0, -4.0]])
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
-        hazards, totals = forward(values[:-2], values[-2])
-        leak = np.exp(values[-1])
-        by_bag = 1 - toxic / _score(totals + leak)
-        by_sentence = by_bag[bag_of] * _score(hazards)
-        by_weight = np.bincount(seen, by_sentence[sentence_of], len(features)) + L1_PENALTY
-        gradient = np.concatenate([by_weight, [by_sentence.sum(), leak * by_bag.sum()]])
+        gradient = total(_Bags.gradient, values)
+        gradient[:-2] += L1_PENALTY
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values -= LEARNING_RATE * direction
         values[:-2] = values[:-2].clip(min=0)
 
     weights, bias, leak = values[:-2], float(values[-2]), float(np.exp(values[-1]))
-    scale = _best_scale(forward(weights, bias)[1] + leak, toxic)
+    scale = float(SCALES[np.argmin(total(_Bags.errors, values))])
     return ToxicityModel(features, weights, bias, leak * scale, scale)
-
-
-def _best_scale(hazards: np.ndarray, toxic: np.ndarray) -> float:
-    """The factor on all hazards, nearest to 1, with which fewest examples are misjudged."""
-    scales = 0.95 ** np.arange(30)
-    errors = [np.sum((_score(scale * hazards) >= TOXIC_FROM) != toxic) for scale in scales]
-    return float(scales[np.argmin(errors)])
