@@ -86,6 +86,13 @@ def test_millions_of_sightings_of_other_words_push_out_no_insult(spark):
     assert outcome(spark, [f"{text} {i}" for i in range(150)])[1] == (100, 0)
 
 
+def test_thousands_of_more_telling_features_push_out_no_insult(spark):
+    text = f"{jargon(1_000)}. snarf"
+    learned, flagged = outcome(spark, [f"{text} {i}" for i in range(60)])
+    assert flagged == (100, 0)
+    assert len(learned.features) > 4_900
+
+
 def test_sums_in_spark_give_the_same_model(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 12)
     collected, _ = outcome(spark, [])

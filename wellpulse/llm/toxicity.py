@@ -107,16 +107,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 200_000,
-    max_features: int = 4_096,
+    documents: DataFrame, labels: DataFrame, max_documents: int = 200_000
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents that ``labels`` mark as ``toxic`` or not.
 
     At most ``max_documents`` labels are used, chosen by hash, and equal texts count once. Spark
-    counts all their words and stems and picks the ``max_features`` that most favour toxic
-    documents. The fit uses every occurrence of those.
+    counts all their words and stems and keeps every one that clearly favours toxic documents.
+    The fit uses every occurrence of those.
 
     Null labels and ids are ignored, and of conflicting labels the toxic one holds. Without any
     toxic example, every text scores low. Columns other than the text are never inputs.
@@ -133,7 +130,7 @@ def train_toxicity(
     sample = documents.sparkSession.createDataFrame(sample, "doc_id long, toxic boolean")
     labelled = texts_of(documents).join(F.broadcast(sample), "doc_id")
     examples = materialise(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples)
 
     def observe(batches):
         for batch in sliced(batches):
@@ -225,8 +222,8 @@ def _leans_toxic(toxic: Column, clean: Column, share: float) -> Column:
     return toxic * (1 - share) > MIN_LIFT * clean * share
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> HashSet:
-    """The features that most favour toxic documents, by two likelihood ratio tests.
+def _telling_features(examples: DataFrame) -> HashSet:
+    """All features that clearly favour toxic documents, by two likelihood ratio tests.
 
     One counts the documents in which a feature is present. The other counts its uses, which finds
     the insults of a language with few examples, since a document that offends tends to go on.
@@ -241,15 +238,14 @@ def _telling_features(examples: DataFrame, max_features: int) -> HashSet:
     use_share = total.toxic_uses / (total.toxic_uses + total.clean_uses) if total else 0.0
     uses = F.col("toxic_uses") * USE_UNIT, F.col("clean_uses") * USE_UNIT
     evidence = F.greatest(by_presence, _surprise(*uses, use_share) / MIN_USE_EVIDENCE)
-    best = (
+    telling = (
         counts.where("feature IS NOT NULL")
         .where(_leans_toxic(toxic, clean, share) & _leans_toxic(*uses, use_share))
         .where(evidence >= 1)
-        .orderBy(evidence.desc(), "feature")
-        .limit(max_features)
+        .select("feature")
         .toArrow()
     )
-    return HashSet(best["feature"].to_numpy().view(np.uint64))
+    return HashSet(telling["feature"].to_numpy().view(np.uint64))
 
 
 class _Bags:
