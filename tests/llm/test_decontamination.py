@@ -41,7 +41,8 @@ def benchmark(spark, items):
     return with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 2**20), (1.0, 700), (0.7, 2**20)])
+@pytest.mark.parametrize("containment", [1.0, 0.7])
+@pytest.mark.parametrize("block_bytes", [2**20, 700])
 def test_matches_brute_force(spark, containment, block_bytes):
     rng = random.Random(1)
     items = [(i, prose(rng, n)) for i, n in zip(range(5, 14), [1, 2, 3, 7, 12, 13, 14, 20, 25])]
@@ -86,6 +87,33 @@ def test_a_row_goes_for_its_own_text_whatever_its_id(spark, monkeypatch, broadca
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch, broadcast_rows):
+    rng = random.Random(4)
+    items = [(i, prose(rng, 15)) for i in range(30)]
+    texts = [f"{prose(rng, 5)} {item}" for _, item in items[::3]] + [prose(rng, 20), None]
+    table, collected = documents(spark, enumerate(texts)), []
+    to_arrow = type(table).toArrow
+
+    def watched(rows):
+        collected.extend(kind for _, kind in rows.dtypes)
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(table), "toArrow", watched)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    found = find_contamination(table, benchmark(spark, items), block_bytes=2_000).collect()
+    assert not {"string", "binary"} & set(collected)
+    for row, text in zip(sorted(found), texts, strict=True):
+        got = (row.n_words, list(map(tuple, row.hits)), row.items, row.n_hit, row.contaminated)
+        assert got == by_hand(text, items, 1.0)
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    items = benchmark(spark, [(1, "?!" * 10)])
+    found = find_contamination(documents(spark, [(1, "a b")]), items, block_bytes=10)
+    assert list(map(tuple, found.drop("text_hash").collect())) == [(1, 2, [], [], 0, False)]
+
+
 def test_empty_sides(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))

@@ -6,17 +6,17 @@ one of the window's *prefix*: its rarest shingles in the corpus, one more than m
 
 Only prefix shingles are joined with the documents'. A match fixes where the window would lie;
 bounds on length and position discard it if that is not within the document, and the stretches that
-remain are compared word by word. The benchmark is indexed in blocks of bounded size and sent to the
-documents, whose texts are never shuffled.
+remain are compared word by word. A small benchmark is indexed whole and sent to the documents,
+whose texts are then never shuffled. The windows and prefixes of a larger one are tables in Spark,
+and a join brings each document the windows that it may contain.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.llm.arrays import (
@@ -30,13 +30,22 @@ from wellpulse.llm.arrays import (
     span_lists,
     window_hashes,
 )
-from wellpulse.llm.frames import SPANS, covered, lookup_table, text_bytes, texts_of, to_tasks
+from wellpulse.llm.frames import (
+    SPANS,
+    covered,
+    lookup_table,
+    materialise,
+    text_bytes,
+    texts_of,
+    to_tasks,
+)
 from wellpulse.llm.parcels import count_keys
 from wellpulse.llm.tokens import ALPHANUMERIC, Words, sliced
-from wellpulse.operators.rows import stack
 
 SHINGLE_WORDS = 3
 ROWS_PER_STEP = 2**16
+# A table of so many flags keeps most shingles out of a join in which they would find no partner.
+SIEVE_BITS = 2**26
 HITS = f"doc_id long, text_hash long, n_words long, hits {SPANS}, items array<string>"
 
 
@@ -52,8 +61,8 @@ def find_contamination(
 
     A window is ``window`` consecutive words of an item, or all words of a shorter one, and occurs
     where ``containment`` of its shingles do. Words are runs of ASCII letters, ASCII digits and
-    characters beyond ASCII, with A-Z in lower case. The corpus is read twice for each
-    ``block_bytes`` of benchmark text.
+    characters beyond ASCII, with A-Z in lower case. A benchmark of up to ``block_bytes`` of text
+    is collected and broadcast; a larger one is joined, with the same result.
 
     Returns ``doc_id``, a ``text_hash`` that tells rows with one id apart, ``n_words``, the maximal
     ``hits`` as spans of word positions, the sorted ``items`` that occur, ``n_hit``, and
@@ -67,34 +76,12 @@ def find_contamination(
         raise ValueError("A window needs a word, and containment must be above 0 and at most 1")
     texts = texts_of(documents)
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
-    blocks = max(1, math.ceil(text_bytes(items) / block_bytes))
-
-    def hits_of(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = WindowIndex(own.distinct().toArrow(), window, containment)
-        widths = index.widths
-
-        def shingles_of(batch: pa.RecordBatch) -> np.ndarray:
-            words = Words.of(batch["text"], ALPHANUMERIC)
-            codes = words.codes()
-            return np.concatenate([window_hashes(codes, w)[words.window_starts(w)] for w in widths])
-
-        shingles = index.shingles()
-        index.choose_prefixes(shingles, count_keys(texts, shingles_of, shingles))
-        shared = to_tasks(texts.sparkSession, index)
-        return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            lambda batches: map(shared.value.hits, sliced(batches)), HITS
-        )
-
+    hits_of = _broadcast_hits if text_bytes(items) <= block_bytes else _joined_hits
     hit_share = F.try_divide("n_hit", "n_words")
     return (
-        stack(map(hits_of, range(blocks)))
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            F.flatten(F.collect_set("hits")).alias("hits"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
-        .mapInArrow(lambda batches: map(_merge_hits, batches), HITS)
+        hits_of(texts, items, window, containment)
+        .withColumn("items", F.sort_array(F.array_distinct("items")))
+        .distinct()
         .withColumn("n_hit", covered("hits"))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (hit_share >= min_hit_share))
     )
@@ -131,6 +118,20 @@ class WindowIndex:
         found = [np.unique(shingles) for _, _, shingles in self._positional_shingles()]
         return HashSet(np.concatenate([np.empty(0, np.uint64), *found]))
 
+    def window_rows(self) -> pa.RecordBatch:
+        """The ``text`` of each window, once with the ``item_id`` of each item that has it."""
+        texts = self.words.cut(self.starts, self.starts + self.sizes)
+        texts = texts.take(owners_of(np.diff(self.item_offsets)))
+        return pa.record_batch({"item_id": self.item_ids.take(self.items), "text": texts})
+
+    def shingle_rows(self) -> Iterator[pa.RecordBatch]:
+        """Each shingle of each window, which goes by its first item, and its prefix's size."""
+        sizes = self._shingle_count(self.sizes) - self.needed.astype(np.int64) + 1
+        for windows, _, hashes in self._positional_shingles():
+            ids = self.item_ids.take(self.items[self.item_offsets[windows]])
+            columns = [ids, hashes.view(np.int64), sizes[windows]]
+            yield pa.record_batch(columns, ["window_id", "shingle", "prefix_size"])
+
     def choose_prefixes(self, shingles: HashSet, frequencies: np.ndarray) -> None:
         """Index each window by its rarest shingles, given how often the corpus has each."""
         entries = [np.empty((3, 0), np.int64)]
@@ -214,9 +215,142 @@ class WindowIndex:
         return sizes - cls._width(sizes) + 1
 
 
-def _merge_hits(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Unite the spans that different blocks of the benchmark have found."""
-    starts, ends = (bounds.to_numpy() for bounds in batch["hits"].flatten().flatten())
-    spans = merge_spans(batch["hits"].value_parent_indices().to_numpy(), starts, ends)
-    position = batch.schema.names.index("hits")
-    return batch.set_column(position, "hits", span_lists(*spans, len(batch)))
+def _broadcast_hits(
+    texts: DataFrame, items: DataFrame, window: int, containment: float
+) -> DataFrame:
+    """``HITS`` from one index of all items, which every task gets."""
+    index = WindowIndex(items.distinct().toArrow(), window, containment)
+    shingles, widths = index.shingles(), index.widths
+    frequencies = count_keys(texts, lambda batch: _shingles(batch, widths)[1], shingles)
+    index.choose_prefixes(shingles, frequencies)
+    shared = to_tasks(texts.sparkSession, index)
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        lambda batches: map(shared.value.hits, sliced(batches)), HITS
+    )
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame, window: int, containment: float) -> DataFrame:
+    """``HITS`` for which tasks index only the windows that their documents have a prefix of."""
+
+    def cut(batches):
+        for batch in sliced(batches):
+            yield WindowIndex(pa.table(batch), window, containment).window_rows()
+
+    def verify(batches):
+        for batch in sliced(batches):
+            sizes = batch["candidates"].value_lengths().fill_null(0).to_numpy()
+            for rows in portions(sizes, ROWS_PER_STEP):
+                yield _candidate_hits(batch[rows], window, containment)
+
+    # Many items may share a passage, so one digest stands for a window's items until it is found.
+    windows = materialise(
+        items.mapInArrow(cut, "item_id string, text binary")
+        .groupBy("text")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        .withColumn("digest", F.sha2(F.to_json("items"), 256))
+        .withColumn("window_id", F.monotonically_increasing_id())
+    )
+    # Rows that share a key by chance only get further candidates, which are then rejected.
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    candidates = (
+        _prefix_matches(keyed, windows, window, containment)
+        .join(windows, "window_id")
+        .withColumnRenamed("digest", "item_id")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("candidates"))
+    )
+    hits = (
+        keyed.join(candidates.hint("merge"), "key", "left")
+        .withColumn("text_hash", F.xxhash64("text"))
+        .mapInArrow(verify, HITS)
+    )
+    return _name_items(materialise(hits), windows.select("digest", "items").distinct())
+
+
+def _name_items(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """``HITS`` in which the digests of sets of items are replaced by the items themselves."""
+    hits = hits.withColumn("row", F.struct("doc_id", "text_hash"))
+    names = (
+        hits.select("row", F.explode(F.array_distinct("items")).alias("digest"))
+        .join(item_sets, "digest")
+        .select("row", F.explode("items").alias("item_id"))
+        .groupBy("row")
+        .agg(F.collect_set("item_id").alias("names"))
+    )
+    named = hits.join(names.hint("merge"), "row", "left")
+    return named.withColumn("items", F.coalesce("names", F.array())).drop("row", "names")
+
+
+def _prefix_matches(
+    texts: DataFrame, windows: DataFrame, window: int, containment: float
+) -> DataFrame:
+    """The pairs of ``key`` and ``window_id`` whose text has a shingle of the window's prefix."""
+
+    def spell_out(batches):
+        for batch in sliced(batches):
+            yield from WindowIndex(pa.table(batch), window, containment).shingle_rows()
+
+    as_items = windows.select(F.col("window_id").alias("item_id"), "text")
+    shingles = as_items.mapInArrow(spell_out, "window_id long, shingle long, prefix_size long")
+    width = F.least(F.regexp_count(F.col("text").cast("string"), F.lit(" ")), F.lit(SHINGLE_WORDS))
+    widths = [row[0] for row in windows.select(width).distinct().collect()]
+    in_windows = _sieve(shingles)
+
+    def count(batches):
+        for batch in sliced(batches):
+            hashes = _shingles(batch, widths)[1].view(np.int64)
+            found, counts = np.unique(hashes[in_windows(hashes)], return_counts=True)
+            yield pa.record_batch({"shingle": found, "n": counts})
+
+    counts = texts.select("text").mapInArrow(count, "shingle long, n long")
+    by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("n"), "shingle")
+    prefixes = lookup_table(
+        shingles.join(counts.groupBy("shingle").agg(F.sum("n").alias("n")), "shingle", "left")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where("rank <= prefix_size AND n IS NOT NULL")
+        .select("shingle", "window_id")
+    )
+    in_prefixes = _sieve(prefixes)
+
+    def probe(batches):
+        for batch in sliced(batches):
+            rows, hashes = _shingles(batch, widths)
+            hashes = hashes.view(np.int64)
+            kept = in_prefixes(hashes)
+            pairs = pa.table({"key": batch["key"].take(rows[kept]), "shingle": hashes[kept]})
+            distinct = pairs.group_by(["key", "shingle"], use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    probes = texts.mapInArrow(probe, "key long, shingle long")
+    return probes.join(prefixes, "shingle").select("key", "window_id").distinct()
+
+
+def _candidate_hits(batch: pa.RecordBatch, window: int, containment: float) -> pa.RecordBatch:
+    """A row of ``HITS`` for each document, from the windows among the batch's ``candidates``."""
+    candidates = pa.Table.from_struct_array(batch["candidates"].flatten())
+    distinct = candidates.group_by(["item_id", "text"], use_threads=False).aggregate([])
+    index = WindowIndex(distinct, window, containment)
+    shingles = index.shingles()
+    _, ranks = shingles.find(_shingles(batch, index.widths)[1])
+    index.choose_prefixes(shingles, np.bincount(ranks, minlength=len(shingles)))
+    return index.hits(batch)
+
+
+def _shingles(batch: pa.RecordBatch, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every shingle of these widths in a batch's texts."""
+    words = Words.of(batch["text"], ALPHANUMERIC)
+    codes, rows, hashes = words.codes(), [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for width in widths:
+        rows.append(owners_of(np.maximum(words.counts - width + 1, 0)))
+        hashes.append(window_hashes(codes, width)[words.window_starts(width)])
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def _sieve(rows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size that every ``shingle`` of these rows passes, and some others too."""
+    cell = F.shiftright(F.col("shingle").bitwiseAND(SIEVE_BITS - 1), 6)
+    cells = rows.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow()
+    flags = np.zeros(SIEVE_BITS // 64, np.int64)
+    flags[cells[0].to_numpy()] = cells[1].to_numpy()
+    shared = to_tasks(rows.sparkSession, flags)
+    return lambda hashes: (shared.value[(hashes & (SIEVE_BITS - 1)) >> 6] >> (hashes & 63)) & 1 == 1
