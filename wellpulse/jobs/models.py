@@ -131,8 +131,9 @@ def issue_forecasts(
     if model.trained_through is None or waiting.isEmpty():
         return
     register = stack([runs, store.read(ISSUED_RUNS)]).select("id_well", *RUN_ORDER)
-    forecasts = decline.base_forecasts(model.load(store), wells, model.trained_through, days)
-    store.append(ISSUED_RUNS, model.stamp(forecasts.join(_next_runs(waiting, register), "id_well")))
+    new = _next_runs(waiting, register)
+    forecasts = decline.base_forecasts(model.load(store), wells, new, model.trained_through, days)
+    store.append(ISSUED_RUNS, model.stamp(forecasts))
 
 
 def _next_runs(wells: DataFrame, register: DataFrame) -> DataFrame:

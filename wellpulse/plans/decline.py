@@ -144,11 +144,15 @@ def with_actuals(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
     return forecast.join(volumes, ["id_well", "date"], "left")
 
 
-def base_forecasts(curves: DataFrame, wells: DataFrame, issued_on: date, days: int) -> DataFrame:
-    """Each registered well's expected volumes, allowing for downtime, as an array of ``points``.
+def base_forecasts(
+    curves: DataFrame, wells: DataFrame, runs: DataFrame, issued_on: date, days: int
+) -> DataFrame:
+    """Each of ``runs`` with its well's expected volumes, allowing for downtime, as ``points``.
 
     A well without history starts on its turn-on date as the wells of its field did on average,
     or failing that all wells. ``basis`` says which of the three a forecast rests on.
+
+    The points are made after all joins: Spark reckons one element per array and would broadcast.
     """
     history_days = F.datediff("last_date", "first_date")
     typical = F.struct(
@@ -167,15 +171,18 @@ def base_forecasts(curves: DataFrame, wells: DataFrame, issued_on: date, days: i
         .withColumn("curve", F.coalesce("own", "of_field", producers.agg(typical).scalar()))
         .withColumn("last_date", F.coalesce("last_date", "turn_on_date", issue))
         .select("id_well", "last_date", "curve.*", basis)
+        .join(runs, "id_well")
         .repartition(tasks_for(wells, F.lit(days)), "id_well")
     )
-    day = F.date_add(issue, "ahead")
-    volume = F.when(day >= F.col("last_date"), rate_on(day) * F.col("uptime"))
-    return (
-        expand(chosen, F.lit(1), F.lit(days), "ahead")
-        .withColumns({"date": day, "prod": F.coalesce(volume, F.lit(0.0))})
-        .groupBy("id_well", "basis", issue.alias("issued_on"))
-        .agg(F.sort_array(F.collect_list(F.struct("date", "prod"))).alias("points"))
+
+    def point(ahead: Column) -> Column:
+        day = F.date_add(issue, ahead)
+        volume = F.when(day >= F.col("last_date"), rate_on(day) * F.col("uptime"))
+        return F.struct(day.alias("date"), F.coalesce(volume, F.lit(0.0)).alias("prod"))
+
+    points = F.transform(F.sequence(F.lit(1), F.lit(days)), point)
+    return chosen.where(F.lit(days > 0)).select(
+        *runs.columns, "basis", issue.alias("issued_on"), points.alias("points")
     )
 
 
