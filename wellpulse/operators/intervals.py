@@ -17,6 +17,8 @@ from wellpulse.session import cut_lineage
 
 TIME_BLOCK_S = MINUTE_S
 POSITION_BLOCK_BITS = 12
+# About how many rows ``totals_within`` makes of an event or an interval. It only sizes tasks.
+TILES_PER_ROW = 4
 
 
 def overlap_summary(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,10 +15,10 @@ from wellpulse.functions.clock import (
 from wellpulse.functions.numbers import is_finite, judged
 from wellpulse.operators.asof import with_latest_reading
 from wellpulse.operators.chunks import BLOCK_S
-from wellpulse.operators.intervals import overlap_summary, totals_within
+from wellpulse.operators.intervals import TILES_PER_ROW, overlap_summary, totals_within
 from wellpulse.operators.quantiles import exact_percentiles
 from wellpulse.operators.ranges import WINDOW_S
-from wellpulse.operators.rows import once, stack
+from wellpulse.operators.rows import once, stack, tasks_to_hold
 from wellpulse.operators.series import TARGET_LABELS, identified, selector
 from wellpulse.plans import signals
 from wellpulse.plans.instrumentation import API_JOB
@@ -31,6 +31,7 @@ from wellpulse.plans.requests import (
     is_server_error,
     is_slow,
 )
+from wellpulse.session import cut_lineage, in_tasks
 
 # The service's targets, and the UTC hours of Monday to Friday in which it must be available.
 UPTIME_TARGET_PCT = 99.5
@@ -175,9 +176,10 @@ def alert_impact(feed: DataFrame, requests: DataFrame) -> DataFrame:
         "server_errors": is_server_error(),
         "slow_requests": is_slow(),
     }
-    totals = totals_within(
-        alerts.where(is_ever_active()), "alert_id", calls, ["instance"], counts, "caller_id"
-    )
+    active = alerts.where(is_ever_active())
+    with in_tasks(feed.sparkSession, tasks_to_hold(stack([located, requests]), TILES_PER_ROW)):
+        totals = totals_within(active, "alert_id", calls, ["instance"], counts, "caller_id")
+        totals = cut_lineage(totals)
     return (
         alerts.select("alert_id", "alertname", "instance")
         .join(totals.withColumnRenamed("visitors", "callers"), "alert_id", "left")
