@@ -15,6 +15,7 @@ from wellpulse.operators.series import EXTRA_LABELS
 from wellpulse.operators.spans import BEGINNING, Span, time_span
 from wellpulse.plans import custom
 from wellpulse.plans.scrapes import STATIC_LABELS
+from wellpulse.session import in_tasks
 from wellpulse.sources.inputs import METRIC_SAMPLES
 from wellpulse.sources.merges import read_span, revise, revise_backlog, taking_in
 from wellpulse.sources.store import ByDay, Store, Table
@@ -75,15 +76,18 @@ def evaluate_rules(
     settings = [*rules, *routes, targets.agg(F.bit_xor(labelled)).first()[0]]
     with (
         evaluation.changed_settings(store, custom_rules=settings) as changed,
+        in_tasks(store.spark, custom.tasks_to_measure(samples, measures.values())),
         taking_in(store, WATCHED, samples.where(custom.is_of_metrics(measures.values()))) as new,
     ):
         is_afresh = changed or known.first < before.first
         backlog = Backlog(BEGINNING if is_afresh else min(time_span(new).first, before.last + 1))
         seen = backlog.span.reaching_back(max(measure.window_s for measure in measures.values()))
         visible = stack([new, read_span(store, WATCHED, seen)])
-        chunks = custom.packed(visible, targets, measures.values())
-        found = custom.rule_matches(chunks, rules, backlog.span.overlap(known))
-        found = evaluation.store_matches(store, MATCHES, found, backlog)
+        # A small batch can reopen a long history.
+        with in_tasks(store.spark, custom.tasks_to_measure(visible, measures.values())):
+            chunks = custom.packed(visible, targets, measures.values())
+            found = custom.rule_matches(chunks, rules, backlog.span.overlap(known))
+            found = evaluation.store_matches(store, MATCHES, found, backlog)
         alerts = custom.alerts_of(found, rules, routes)
         revise_backlog(store, ALERTS, alerts, backlog.reaching_back(STEP_S))
         evaluation.advance(store, EVALUATED, before, known)
@@ -95,6 +99,8 @@ def refresh_panels(
 ) -> list[str]:
     """Make the table every panel's series up to the latest sample; return the panels with none."""
     measures = {panel.name: panel.measure for panel in panels}
-    chunks = custom.packed(samples, targets, measures.values())
-    revise(store, PANELS, custom.panel_series(chunks, panels, Span(last=time_span(samples).last)))
+    steps = Span(last=time_span(samples).last)
+    with in_tasks(store.spark, custom.tasks_to_measure(samples, measures.values())):
+        chunks = custom.packed(samples, targets, measures.values())
+        revise(store, PANELS, custom.panel_series(chunks, panels, steps))
     return custom.without_series(samples, targets, measures)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from wellpulse.config.alerting import Route
 from wellpulse.config.custom import LABEL_NAME, CustomPanel, CustomRule, Measure
+from wellpulse.functions.clock import period
 from wellpulse.functions.numbers import is_finite
-from wellpulse.operators.chunks import chunked
+from wellpulse.operators.chunks import BLOCK_S, chunked
 from wellpulse.operators.quantiles import bucket_percentiles
 from wellpulse.operators.ranges import latest_value, mean_over_time, rate
-from wellpulse.operators.rows import stack
+from wellpulse.operators.rows import stack, tasks_to_hold
 from wellpulse.operators.series import (
     EXTRA_LABELS,
     SERIES,
@@ -30,8 +31,8 @@ from wellpulse.operators.series import (
 from wellpulse.operators.spans import Span
 from wellpulse.plans.notifications import routed
 from wellpulse.plans.rules import matches_of, runs_of
-from wellpulse.plans.scrapes import STATIC_LABELS, as_series, parsed_samples
-from wellpulse.session import cut_lineage
+from wellpulse.plans.scrapes import STATIC_LABELS, as_series, line_count, parsed_samples
+from wellpulse.session import cut_lineage, in_tasks
 
 SAMPLE = (*SERIES, EXTRA_LABELS, "ts")
 
@@ -39,7 +40,8 @@ SAMPLE = (*SERIES, EXTRA_LABELS, "ts")
 def both_feeds(exported: DataFrame, scrapes: DataFrame, targets: DataFrame) -> DataFrame:
     """The finite samples of both feeds, with whether they were ``scraped``."""
     scraped = as_series(parsed_samples(scrapes.distinct(), targets)).drop(*STATIC_LABELS)
-    feeds = {True: cut_lineage(scraped), False: with_extra_labels(exported)}
+    with in_tasks(scrapes.sparkSession, tasks_to_hold(scrapes, line_count())):
+        feeds = {True: cut_lineage(scraped), False: with_extra_labels(exported)}
     marked = (feed.withColumn("scraped", F.lit(origin)) for origin, feed in feeds.items())
     return stack(marked).where(is_finite(F.col("value")))
 
@@ -49,13 +51,25 @@ def is_of_metrics(measures: Collection[Measure]) -> Column:
     return F.col("metric").isin([measure.metric for measure in measures])
 
 
+def tasks_to_measure(samples: DataFrame, measures: Collection[Measure]) -> int:
+    """The tasks that can hold the samples which ``measures`` read, and what is made of them."""
+    return tasks_to_hold(samples.where(is_of_metrics(measures)))
+
+
 def packed(samples: DataFrame, targets: DataFrame, measures: Collection[Measure]) -> DataFrame:
     """The series that ``measures`` select, as chunks with the labels of their target.
 
     Of ``both_feeds``, the scraped sample holds where they have the same series and time.
     """
-    samples = samples.where(is_of_metrics(measures))
-    settled = samples.groupBy(*SAMPLE).agg(F.max_by("value", "scraped").alias("value"))
+    # Dealt out chunk by chunk first, or each task would hold all samples of the files it reads.
+    settled = (
+        samples.where(is_of_metrics(measures))
+        .withColumn("_block", period("ts", BLOCK_S))
+        .repartition(*SERIES, EXTRA_LABELS, "_block")
+        .groupBy(*SAMPLE, "_block")
+        .agg(F.max_by("value", "scraped").alias("value"))
+        .drop("_block")
+    )
     reach_s = max(0 if measure.function == "mean" else measure.window_s for measure in measures)
     chunks = _with_target_labels(chunked(settled, reach_s), targets)
     return cut_lineage(chunks.where(reduce(or_, map(_selects, measures))))

@@ -19,6 +19,11 @@ def succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("body").isNotNull()
 
 
+def line_count() -> Column:
+    """The most samples that a scrape can give: one per line, and ``up``."""
+    return F.size(F.split(F.coalesce("body", F.lit("")), "\n")) + 1
+
+
 def parsed_samples(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
     """One sample per well-formed line, plus ``up`` as line 0, with the target's static labels."""
     line = F.col("line")
