@@ -5,11 +5,14 @@ import re
 import pytest
 
 from wellpulse.config.alerting import load_rules
+from wellpulse.jobs.samples import merge_samples
+from wellpulse.operators import rows as row_operators
 from wellpulse.operators.spans import time_span
 from wellpulse.plans.panels import dashboard_series
 from wellpulse.plans.rules import all_matches, packed
 from wellpulse.queries import catalog
 from wellpulse.sources.inputs import METRIC_SAMPLES
+from wellpulse.sources.store import Store
 
 QUERIES = catalog()
 PAIRWISE_OR_PER_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -52,6 +55,17 @@ def test_jobs_shuffle_no_rate_by_series_and_compute_each_once(spark, odd_dir, ca
         assert plan.count("Scan ExistingRDD") == scans
 
 
+def test_samples_reach_the_store_by_one_shuffle_and_one_sort(
+    spark, odd_dir, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(row_operators, "MAX_HELD_PER_TASK", 1_000)
+    monkeypatch.setattr(Store, "write", lambda store, table, rows, by: rows.explain())
+    merge_samples(Store(spark, tmp_path), METRIC_SAMPLES.read(spark, odd_dir))
+    plan = capsys.readouterr().out
+    assert re.findall(r"- (Exchange|Sort|\w+Aggregate)\b", plan) == ["Sort", "Exchange"]
+    assert "SinglePartition" not in plan
+
+
 def test_label_matchers_reach_the_scan(final_plan):
     (pushed,) = re.findall(r"PushedFilters: (.*?), ReadSchema", final_plan("host_cpu_pct"))
     assert all(text in pushed for text in ("node_cpu_seconds_total", "node-exporter", "idle"))

sample_store_retention: shuffle samples once on their way in

Symptom: Loading samples into the store shuffled nearly 20 times the bytes it read.
Evidence: On 0.04 GB, every sample crossed two shuffles with all its labels: 317 MB to drop copies, then 356 MB to regroup by day for writing. Hashing on the exact time scattered each series, so labels compressed badly.
Fix: Each day gets tasks in proportion to its rows, and an hour of a series stays together. One sort in each task drops the copies and orders the files, which that task then writes. The number of tasks is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 1078 s, shuffle 7.17 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.98 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 151 MB; at 6 GB of input CPU 5727 -> 4609 s, shuffle 48.97 -> 8.67 GB, spill 22.11 -> 8.12 GB, read 9.37 -> 7.61 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1208 -> 1510 MB; with hot keys, at 1 GB of input CPU 1209 -> 1045 s, shuffle 7.17 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.98 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 503 -> 151 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellpulse.functions.clock import DAY_S
+from wellpulse.functions.clock import DAY_S, HOUR_S, period
 from wellpulse.operators.series import EXTRA_LABELS, SERIES, with_extra_labels
 from wellpulse.operators.spans import BEGINNING, Span, time_span
 from wellpulse.plans.scrapes import as_series, malformed_lines, parsed_samples
@@ -64,7 +64,8 @@ def merge_scraped(store: Store, scraped: Span, retention_days: int = RETENTION_D
 def merge_samples(store: Store, samples: DataFrame, retention_days: int = RETENTION_DAYS) -> None:
     """Keep one sample per series and time, unless it has expired by the time it arrives."""
     kept = _retained_span(store, retention_days, time_span(samples).last)
-    append_new(store, SAMPLES, with_extra_labels(samples).where(kept.covers("ts")))
+    series_hour = (*SERIES, EXTRA_LABELS, period("ts", HOUR_S))
+    append_new(store, SAMPLES, with_extra_labels(samples).where(kept.covers("ts")), series_hour)
 
 
 def retained_samples(store: Store, retention_days: int = RETENTION_DAYS) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import accumulate
 from operator import call
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXPANSION_CHUNK = 4_096
@@ -23,6 +24,17 @@ def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     return rows.select(key, *columns).distinct()
 
 
+def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """One of each of ``rows``, in ``order`` within each task.
+
+    The sort also finds the copies, so no hash table holds the rows a second time.
+    """
+    copies = Window.partitionBy(*order, *rows.columns).orderBy(F.lit(0))
+    first = rows.withColumn("_nth", F.row_number().over(copies)).where("_nth = 1").drop("_nth")
+    # As with ``distinct``, -0.0 is a copy of 0.0 and comes out as that.
+    return first.withColumns({name: F.col(name) + 0 for name, t in rows.dtypes if t == "double"})
+
+
 def count_once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """Per value of ``columns``, ``n``, the exact number of distinct values of the integer ``key``.
 
@@ -96,3 +108,20 @@ def tasks_to_hold(rows: DataFrame, outputs: Column | int = 1) -> int:
     Spark sizes tasks by compressed bytes, of which a row of repetitive labels has only a few.
     """
     return tasks_for(rows, F.lit(outputs), MAX_HELD_PER_TASK)
+
+
+def task_by_group(rows: DataFrame, group: Column, hashed: Column, tasks: int) -> Column:
+    """Which of so many ``tasks`` takes a row, so that they are even and each sees few groups.
+
+    A group gets neighbouring tasks in proportion to its ``rows``, and ``hashed`` picks among them.
+    Collects a count per group, so groups must be few, like the days of a store, and not null.
+    """
+    if tasks == 1:
+        return F.lit(0)
+    names, sizes = zip(*rows.groupBy(group).count().collect(), strict=True)
+
+    def of_group(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(names)), F.lit(list(numbers)))[group]
+
+    place = of_group(accumulate(sizes[:-1], initial=0)) + F.pmod(hashed, of_group(sizes))
+    return (place / sum(sizes) * tasks).cast("int")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from wellpulse.functions.clock import period
 from wellpulse.operators.backlog import Backlog
-from wellpulse.operators.rows import matching, tasks_to_hold
+from wellpulse.operators.rows import matching, sorted_once, task_by_group, tasks_to_hold
 from wellpulse.operators.spans import Span, time_span
 from wellpulse.session import cut_lineage
 from wellpulse.sources.store import ByDay, Store, Table
@@ -65,11 +66,30 @@ def absent(store: Store, table: Table, rows: DataFrame, like: DataFrame | None =
     return matching(rows, stored, table.key, "left_anti")
 
 
-def append_new(store: Store, table: Table, rows: DataFrame) -> None:
-    """Append one of each of ``rows`` that the table lacks. Rows with equal keys must be copies."""
+def append_new(
+    store: Store, table: Table, rows: DataFrame, together: Sequence[Column | str] = ()
+) -> None:
+    """Append one of each of ``rows`` that the table lacks. Rows with equal keys must be copies.
+
+    A large load into a few partitions of time can name small groups of similar rows to keep
+    ``together``. These compress well, and the task that drops their copies also writes them.
+    """
     # Dealt out first, or each task would hold all rows of the files it reads, however many.
-    dealt = rows.to(table.written_schema).repartition(tasks_to_hold(rows), *table.key)
-    store.append(table, absent(store, table, dealt.distinct(), like=rows))
+    tasks = tasks_to_hold(rows)
+    if not together:
+        dealt = rows.to(table.written_schema).repartition(tasks, *table.key)
+        store.append(table, absent(store, table, dealt.distinct(), like=rows))
+        return
+    by, hashed = table.partition, F.xxhash64(*together)
+    task = task_by_group(rows, F.zeroifnull(period(by.column, by.seconds)), hashed, tasks)
+
+    def arrange(new: DataFrame) -> DataFrame:
+        # The partition is derived again to keep it out of the shuffle. Having the task in the
+        # order tells Spark that copies have already met.
+        dealt = new.repartitionById(tasks, task).withColumn(by.name, by.value())
+        return sorted_once(dealt, by.name, *table.sort_by, hashed, by.column, task)
+
+    store.append(table, absent(store, table, rows), rebalance=False, arrange=arrange)
 
 
 @contextmanager

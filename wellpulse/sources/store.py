@@ -13,7 +13,7 @@ A store has one writer at a time.
 """
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -159,10 +159,18 @@ class Store:
             return rows.where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
         return rows
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        rebalance: bool = True,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         """Add ``rows`` as they are.
 
         Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        ``arrange`` gets the rows of a partitioned table with their partition's column. If it sorts
+        them by that and ``sort_by``, they are not sorted again.
         """
         if self.has(table):
             self._unrevised.discard(table.name)
@@ -172,7 +180,7 @@ class Store:
         if by:
             rows = rows.withColumn(by, table.partition.value())
             rows = rows.hint("rebalance", by) if rebalance else rows
-            rows = rows.sortWithinPartitions(by, *table.sort_by)
+            rows = arrange(rows).sortWithinPartitions(by, *table.sort_by)
         self.write(table, rows, by)
 
     def write(self, table: Table, rows: DataFrame, by: str | None) -> None:
