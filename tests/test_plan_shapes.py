@@ -41,6 +41,14 @@ def test_a_range_operator_shuffles_once_and_sorts_nothing(final_plan, name):
     assert not re.search(r"Filter .*lambda|samples#\d+\.\w+\[", plan), "arrays are built only once"
 
 
+@pytest.mark.parametrize("name", ["counter_rate"])
+def test_a_whole_table_is_dealt_out_without_labels_before_it_is_packed(final_plan, name):
+    packing, reading = final_plan(name).split("Exchange ")
+    assert "Aggregate" not in reading
+    assert "null AS labels" in reading
+    assert packing.count("partial_first(") == 1
+
+
 def test_jobs_shuffle_no_rate_by_series_and_compute_each_once(spark, odd_dir, capsys):
     samples = METRIC_SAMPLES.read(spark, odd_dir)
     known = time_span(samples)

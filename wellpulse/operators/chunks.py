counter_rate: deal out bare samples before packing them

Symptom: Tasks spilled to disk once each read a few million samples.
Evidence: On 0.07 GB in files of 12 MB, all 251 MB of spill came from the scan stage. Collecting samples into chunks falls back to sorting everything a task has read, with ten labels on every sample.
Fix: The new spread option of chunked gathers labels once per chunk in a pass of their own, and deals out the samples without them, about a million to a task. If a single chunk is too large for that, copies still collapse before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 990 -> 1021 s, shuffle 1.59 -> 1.38 GB, spill 1.11 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 0 -> 38 MB; at 6 GB of input CPU 4424 -> 4481 s, shuffle 9.55 -> 8.34 GB, spill 7.79 -> 0.00 GB, read 3.36 -> 6.73 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 0 -> 570 MB; with hot keys, at 1 GB of input CPU 949 -> 1100 s, shuffle 1.59 -> 1.38 GB, spill 1.19 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 0 -> 38 MB.

@@ -3,25 +3,30 @@
 A *chunk* is a row with a series' labels and its finite samples of one two-hour ``block``, as the
 sorted arrays ``times``, in microseconds, and ``values``. Its size depends on how often the series
 is scraped, some 500 samples at 15 seconds, and not on how long the series or how large the table
-is. Copies collapse before the shuffle, and labels cross it once per chunk, not once per sample.
+is. Copies count once, and labels cross the shuffle once per chunk, not once per sample.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpulse.functions.clock import HOUR_S, MICROS, whole_periods
+from wellpulse.operators.rows import MAX_HELD_PER_TASK, stack, tasks_to_hold
 from wellpulse.operators.series import SERIES_ID, identified
+from wellpulse.session import cut_lineage
 
 BLOCK_S = 2 * HOUR_S
 
 
-def chunked(samples: DataFrame, reach_s: int = 0) -> DataFrame:
+def chunked(samples: DataFrame, reach_s: int = 0, spread: bool = False) -> DataFrame:
     """Pack samples into chunks that also hold the ``reach_s`` seconds before their block.
 
     Chunks are passed through as they are. Label matchers work on both forms, so a job that needs
     several operators can pack its samples once and hand the chunks to each of them.
+
+    Each task sorts all samples that it reads, labels included. For most of a table that is too
+    much, so ``spread`` deals them out first, without labels. It reads them twice, once right away.
     """
     if "block" in samples.columns:
         if samples.schema["block"].metadata["reach_s"] < reach_s:
@@ -30,14 +35,16 @@ def chunked(samples: DataFrame, reach_s: int = 0) -> DataFrame:
     labels = [name for name in samples.columns if name not in (*SERIES_ID, "ts", "value")]
     points = samples if SERIES_ID[0] in samples.columns else identified(samples, *labels)
     first, last = (whole_periods(f"sample.t + {s * MICROS}L", BLOCK_S) for s in (0, reach_s))
+    timed = points.selectExpr("*", "struct(unix_micros(ts) AS t, value) AS sample")
+    placed = timed.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+    if spread:
+        placed = _dealt_out(placed, labels)
+        kept = [F.first("labels", ignorenulls=True)[name].alias(name) for name in labels]
+    else:
+        kept = map(_first, labels)
     return (
-        points.selectExpr("*", "struct(unix_micros(ts) AS t, value) AS sample")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-        .groupBy(*SERIES_ID, F.col("block").alias("block", metadata={"reach_s": reach_s}))
-        .agg(
-            F.expr("sort_array(collect_set(sample)) AS samples"),
-            *(F.expr(f"first(`{name}`) AS `{name}`") for name in labels),
-        )
+        placed.groupBy(*SERIES_ID, F.col("block").alias("block", metadata={"reach_s": reach_s}))
+        .agg(F.expr("sort_array(collect_set(sample)) AS samples"), *kept)
         .selectExpr("* EXCEPT (samples)", "samples.t AS times", "samples.value AS values")
     )
 
@@ -92,3 +99,25 @@ def consecutive(samples: DataFrame, keep: Sequence[str]) -> DataFrame:
             "previous_value",
         )
     )
+
+
+def _dealt_out(placed: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A row per ``sample`` and one with each chunk's ``labels``, in tasks that can hold them."""
+    chunk, quoted = [*SERIES_ID, "block"], {name: f"`{name}`" for name in labels}
+    # Grouping by a number would turn a label of -0.0 into 0.0.
+    numbers = [name for name in labels if dict(placed.dtypes)[name] in ("float", "double")]
+    heads = cut_lineage(
+        placed.groupBy(*chunk, *(quoted[name] for name in labels if name not in numbers))
+        .agg(F.count("*").alias("_size"), *map(_first, numbers))
+        .select(*chunk, F.struct(*quoted.values()).alias("labels"), "_size")
+    )
+    rows = stack([placed.select(*chunk, "sample.*"), heads.drop("_size")])
+    # If one chunk alone would flood a task, copies must still collapse before the shuffle.
+    if heads.where(F.col("_size") > MAX_HELD_PER_TASK).isEmpty():
+        # Two bare samples take about the room of one with labels.
+        rows = rows.repartition(tasks_to_hold(heads, F.expr("1 + _size div 2")), *chunk)
+    return rows.selectExpr(*chunk, "labels", "if(t IS NULL, NULL, struct(t, value)) AS sample")
+
+
+def _first(name: str) -> Column:
+    return F.expr(f"first(`{name}`) AS `{name}`")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellpulse.jobs import samples as jobs
-from wellpulse.operators.ranges import latest_value, rate
+from wellpulse.operators.chunks import chunked
+from wellpulse.operators.ranges import WINDOW_S, latest_value, rate
 from wellpulse.operators.series import SERIES, differs, matches, selector
 from wellpulse.plans import inventory, scrapes
 from wellpulse.plans.instrumentation import API_JOB, REQUESTS_TOTAL
@@ -68,7 +69,7 @@ def instant_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute rate of every counter series, corrected for restarts."""
     counters = METRIC_SAMPLES.read(spark, data_dir).where(inventory.is_counter())
-    return rate(counters, SERIES).withColumnRenamed("value", "rate")
+    return rate(chunked(counters, WINDOW_S, spread=True), SERIES).withColumnRenamed("value", "rate")
 
 
 def process_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
