instant_lookback: deal out bare samples before packing them

Symptom: Tasks spilled to disk once each read a few million samples.
Evidence: On 0.07 GB in files of 12 MB, all 246 MB of spill came from the scan stage, where packing sorted everything a task had read, labels included.
Fix: The table is packed with the spread option of chunked, so labels travel once per chunk and a task sorts about a million bare samples.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 962 s, shuffle 1.67 -> 1.47 GB, spill 1.18 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 0 -> 38 MB; at 6 GB of input CPU 4026 -> 4129 s, shuffle 10.05 -> 8.78 GB, spill 7.83 -> 0.00 GB, read 3.20 -> 6.40 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 0 -> 604 MB; with hot keys, at 1 GB of input CPU 967 -> 932 s, shuffle 1.67 -> 1.47 GB, spill 1.09 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 0 -> 38 MB.

@@ -63,7 +63,8 @@ def series_selector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instant_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on the 30-second grid, by its latest sample of the last five minutes."""
-    return latest_value(METRIC_SAMPLES.read(spark, data_dir), SERIES)
+    chunks = chunked(METRIC_SAMPLES.read(spark, data_dir), WINDOW_S, spread=True)
+    return latest_value(chunks, SERIES)
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
